@@ -1,0 +1,76 @@
+"""Keeping the zone dimension current, and releasing the trips that waited for it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterhouse.model.dimensions import stored_dimensions
+from meterhouse.model.trips import to_fact, to_quarantine, to_silver
+from meterhouse.plans.steps import loading
+from meterhouse.session import concurrently
+from meterhouse.sources.zone_csv import screen_zone_drafts
+from meterhouse.warehouse.constraints import enforce_constraints
+from meterhouse.warehouse.store import Warehouse
+from meterhouse.warehouse.tables import DIM_ZONE, FACT, QUARANTINE, RAW, SILVER, Table
+
+# One typed zone table per accepted draft, each in the partition of its file.
+ZONE_EDITIONS = Table(
+    "zone_editions", {"file_name": "string", **DIM_ZONE.columns}, partition_by="file_name"
+)
+
+_ATTRIBUTES = ("borough", "zone", "service_zone")
+
+
+def load_zone_drafts(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Store the drafts that pass `screen_zone_drafts`, whole, and return the verdict on each line."""
+    screened = screen_zone_drafts(lines)
+    with warehouse.change() as change:
+        change.replace(ZONE_EDITIONS, screened.where("file_accepted"))
+    return screened
+
+
+def merge_zones(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
+    """Merge a newer edition of the lookup into the dimension, and return what became of each zone.
+
+    The edition's attributes overwrite the stored ones. A zone that it no longer lists is marked
+    'retired' in the result but stays, because facts still point at it.
+    """
+
+    def packed(zones: DataFrame, name: str) -> DataFrame:
+        return zones.select("location_id", F.struct(*_ATTRIBUTES).alias(name))
+
+    stored, new = F.col("stored"), F.col("new")
+    with warehouse.change() as change:
+        merged = (
+            packed(change.read(DIM_ZONE), "stored")
+            .join(packed(DIM_ZONE.conform(edition), "new"), "location_id", "full")
+            .select(
+                "location_id",
+                *(F.coalesce(new, stored)[name].alias(name) for name in _ATTRIBUTES),
+                F.when(stored.isNull(), "inserted")
+                .when(new.isNull(), "retired")
+                .when(stored == new, "unchanged")
+                .otherwise("updated")
+                .alias("action"),
+                stored["borough"].alias("previous_borough"),
+            )
+        )
+        change.replace(DIM_ZONE, merged)
+        enforce_constraints({DIM_ZONE: change.read(DIM_ZONE)})
+    return merged
+
+
+def replay_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Put the quarantined rows through the rules again, and return the facts that this recovers.
+
+    Rows that resolve against today's dimensions leave quarantine, which is what makes a second
+    replay add nothing. No trip file is read and no stored trip is rewritten.
+    """
+    with loading(warehouse) as change:
+        dimensions = stored_dimensions(change)
+        waiting = change.read(QUARANTINE).select(*RAW.columns)
+        released, _ = concurrently(
+            change.spark,
+            lambda: change.append(SILVER, to_silver(waiting, dimensions)),
+            lambda: change.replace(QUARANTINE, to_quarantine(waiting, dimensions)),
+        )
+        return change.append(FACT, to_fact(released))
