@@ -1,0 +1,214 @@
+"""Build, maintain, check and query a trip warehouse."""
+
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+
+from meterhouse.errors import CheckFailure, MeterhouseError
+from meterhouse.model.cleaning import REJECTED, rejected_rows
+from meterhouse.model.dimensions import FIRST_DAY, LAST_DAY, stored_dimensions
+from meterhouse.plans import months, zones
+from meterhouse.plans.merge import upsert_trips
+from meterhouse.plans.refresh import STAGES, Inputs, land_files, refresh, resume
+from meterhouse.quality.gates import enforce_gates
+from meterhouse.quality.timeliness import enforce_freshness, enforce_volumes
+from meterhouse.reports.star import export_wide_trips
+from meterhouse.reports.views import publish_views, published_snapshot
+from meterhouse.session import build_session
+from meterhouse.sources.trip_files import read_trip_files, require_trip_files
+from meterhouse.sources.zone_csv import read_zone_csv
+from meterhouse.streaming import demand, facts, landing, reversals, routing
+from meterhouse.streaming.runner import read_trip_stream, start_stream
+from meterhouse.warehouse.store import Warehouse
+from meterhouse.warehouse.tables import DIM_VENDOR, FACT, RAW
+
+# Each stream's reader, and the job that it runs on every batch.
+STREAMS = {
+    "months": (landing.read_landing_stream, landing.load_landed_months),
+    "facts": (read_trip_stream, facts.upsert_facts),
+    "daily-metrics": (read_trip_stream, facts.update_daily_metrics),
+    "routing": (read_trip_stream, routing.route_trips),
+    "demand-windows": (read_trip_stream, demand.update_demand_windows),
+    "busy-spells": (read_trip_stream, demand.update_busy_spells),
+    "reversal-alerts": (read_trip_stream, reversals.raise_reversal_alerts),
+}
+
+_LANDING = "folder of monthly trip files"
+_ZONES = "zone lookup CSV"
+_MONTH = "file month as YYYY-MM"
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 0, or 1 after printing why the job refused to go on."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("meterhouse").setLevel(logging.INFO)
+    try:
+        args.run(Warehouse(build_session(args.master), args.warehouse), args)
+    except MeterhouseError as refusal:
+        print(f"error: {refusal}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _refresh(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild all tables, run the gates and publish the reports."""
+    inputs = Inputs(
+        args.landing,
+        args.zones,
+        args.payment_codes,
+        args.vendor_codes,
+        args.first_day,
+        args.last_day,
+    )
+    if args.resume or args.start:
+        resume(warehouse, inputs, args.start)
+    else:
+        refresh(warehouse, inputs, [args.only] if args.only else STAGES)
+
+
+def _land(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the raw table and check that every row has a file month."""
+    land_files(warehouse, args.landing)
+
+
+def _reload(warehouse: Warehouse, args: Namespace) -> None:
+    """Add or replace one file month."""
+    months.reload_month(warehouse, args.landing, args.month)
+
+
+def _delete(warehouse: Warehouse, args: Namespace) -> None:
+    """Withdraw one file month."""
+    months.delete_month(warehouse, args.month)
+
+
+def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """Add or replace every month of a delivery that is not loaded from it yet."""
+    for what, names in months.backfill(warehouse, args.landing)._asdict().items():
+        print(f"{what.replace('_', ' ')}: {', '.join(names) or 'none'}")
+
+
+def _publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Load only those months of a delivery that keep the fact sound."""
+    verdicts = months.publish_passing_months(warehouse, args.landing).orderBy("source_month")
+    _show(verdicts)
+    if refused := [month.source_month for month in verdicts.where("NOT published").collect()]:
+        raise CheckFailure(f"months not published: {refused}")
+
+
+def _upsert(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the trips of a delivery into the fact by their key."""
+    raw = read_trip_files(warehouse.spark, require_trip_files(warehouse.spark, args.landing))
+    _show(upsert_trips(warehouse, raw).groupBy("action").count())
+
+
+def _merge_zones(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge a newer zone lookup into the zone dimension."""
+    merged = zones.merge_zones(warehouse, read_zone_csv(warehouse.spark, args.zones))
+    _show(merged.where("action <> 'unchanged'").orderBy("location_id"))
+
+
+def _replay(warehouse: Warehouse, _: Namespace) -> None:
+    """Release the quarantined trips that now resolve."""
+    print(f"recovered trips: {zones.replay_quarantine(warehouse).count()}")
+
+
+def _rejects(warehouse: Warehouse, _: Namespace) -> None:
+    """Store the raw rows that cleaning drops, with the rules they broke."""
+    print(f"rejected rows: {warehouse.replace(REJECTED, rejected_rows(warehouse.read(RAW))).count()}")
+
+
+def _gates(warehouse: Warehouse, _: Namespace) -> None:
+    """Run the eleven gates and fail at the first that finds violations."""
+    stored = warehouse.snapshot()
+    enforce_gates(stored.read(RAW), stored.read(FACT), stored_dimensions(stored))
+
+
+def _volumes(warehouse: Warehouse, _: Namespace) -> None:
+    """Fail if a month is missing, or much smaller or larger than its neighbours."""
+    enforce_volumes(warehouse.read(RAW))
+
+
+def _freshness(warehouse: Warehouse, args: Namespace) -> None:
+    """Fail if the newest month is too old."""
+    stored = warehouse.snapshot()
+    enforce_freshness(stored.read(RAW), stored.read(DIM_VENDOR), args.as_of)
+
+
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run Spark SQL on the published tables and report views."""
+    publish_views(warehouse)
+    _show(warehouse.spark.sql(args.statement), args.rows)
+
+
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    """Export one wide row per trip, and print the Parquet folder that holds them."""
+    stored = published_snapshot(warehouse)
+    print(export_wide_trips(stored.read(FACT), stored_dimensions(stored), args.to))
+
+
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Follow a folder, going on from where the same stream last stopped."""
+    read, job = STREAMS[args.name]
+    rows = read(warehouse.spark, args.source)
+    start_stream(warehouse, args.name, rows, job, args.every).awaitTermination()
+
+
+def _show(rows: DataFrame, at_most: int = 1000) -> None:
+    rows.show(at_most, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="meterhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, **required: str) -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        for option, meaning in {"warehouse": "folder of the warehouse", **required}.items():
+            options.add_argument(f"--{option}", required=True, help=meaning)
+        options.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        return options
+
+    _add_refresh_options(command("refresh", _refresh))
+    command("land", _land, landing=_LANDING)
+    command("reload", _reload, landing=_LANDING, month=_MONTH)
+    command("delete", _delete, month=_MONTH)
+    command("backfill", _backfill, landing=_LANDING)
+    command("publish", _publish, landing=_LANDING)
+    command("upsert", _upsert, landing=_LANDING)
+    command("merge-zones", _merge_zones, zones=_ZONES)
+    command("replay-quarantine", _replay)
+    command("rejects", _rejects)
+    command("gates", _gates)
+    command("check-volumes", _volumes)
+    command("check-freshness", _freshness).add_argument(
+        "--as-of", required=True, type=datetime.fromisoformat, help="time to judge by"
+    )
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=100, help="how many rows to print")
+    command("export", _export, to="export folder")
+    stream = command("stream", _stream, source="folder in which files arrive")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    return parser
+
+
+def _add_refresh_options(options: ArgumentParser) -> None:
+    options.add_argument("--landing", help=_LANDING)
+    options.add_argument("--zones", help=_ZONES)
+    options.add_argument("--payment-codes", help="Parquet table to use for the built-in codes")
+    options.add_argument("--vendor-codes", help="Parquet table to use for the built-in vendors")
+    for option, default in (("--first-day", FIRST_DAY), ("--last-day", LAST_DAY)):
+        options.add_argument(
+            option, type=date.fromisoformat, default=default, help=f"of the calendar ({default})"
+        )
+    scope = options.add_mutually_exclusive_group()
+    scope.add_argument("--only", choices=STAGES, help="run this stage alone")
+    scope.add_argument("--from", dest="start", choices=STAGES, help="run this and later stages")
+    scope.add_argument("--resume", action="store_true", help="run the stages that have not finished")

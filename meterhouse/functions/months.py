@@ -46,7 +46,8 @@ def month_number_of(day: Column) -> Column:
 
 def month_label(number: Column) -> Column:
     """The inverse of `month_number`."""
-    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+    year, month = F.floor(number / 12).cast("string"), (number % 12 + 1).cast("string")
+    return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))
 
 
 def month_label_of(day: Column) -> Column:

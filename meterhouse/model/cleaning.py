@@ -51,9 +51,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def _rules() -> tuple[Column, ...]:
     """What a row must satisfy, in the order of `RULE_FLAGS`."""
+    shortest, longest = MINUTES_RANGE
     return (
         F.col("fare_amount") > 0,
         F.col("trip_distance").between(*MILES_RANGE),
         F.col("pickup_datetime") < F.col("dropoff_datetime"),
-        trip_minutes().between(*MINUTES_RANGE),
+        # `between` would work out the duration twice, once for each end of the range.
+        F.abs(trip_minutes() - (shortest + longest) / 2) <= (longest - shortest) / 2,
     )

@@ -135,4 +135,5 @@ def stored_dimensions(snapshot: Snapshot) -> Dimensions:
 def _code_table(spark: SparkSession, table: Table, seed: tuple, path: str | None) -> DataFrame:
     if path:
         return table.conform(spark.read.parquet(path))
-    return spark.createDataFrame(seed, table.ddl).coalesce(1)
+    rows = F.array(*(F.struct(*map(F.lit, row)) for row in seed))
+    return table.conform(spark.tvf.inline(rows).toDF(*table.columns))

@@ -1,6 +1,6 @@
 """From raw rows to silver trips, quarantined rows and facts."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import surrogate_key
@@ -55,16 +55,11 @@ def trip_sk() -> Column:
 def trip_identity() -> list[Column]:
     """Expressions that group raw rows just as `trip_sk` does, without formatting and hashing.
 
-    The total counts as its text, because grouping takes 0.0 and -0.0 for one value and the key
-    does not.
+    Grouping takes totals of 0.0 and -0.0 for one value and the key does not, hence the last one.
     """
-    *others, total = map(F.col, TRIP_KEY)
-    return [*others, total.cast("string")]
-
-
-def group_by_trip(raw: DataFrame) -> GroupedData:
-    """Group the copies of each trip. `trip_sk` can still be computed from the groups' keys."""
-    return raw.groupBy(*(part.alias(name) for part, name in zip(trip_identity(), TRIP_KEY)))
+    total = F.col("total_amount")
+    zero_is_negative = F.when(total == 0, total.cast("string").startswith("-"))
+    return [*map(F.col, TRIP_KEY), zero_is_negative]
 
 
 def file_months(rows: DataFrame) -> set[str]:

@@ -1,7 +1,5 @@
 """Service areas: groups of zones that exchange more trips with each other than chance would give."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,30 +7,42 @@ from meterhouse.functions.measures import sum_if
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.network.flows import zone_flows
 from meterhouse.operators.frames import add_up, union_all
+from meterhouse.session import concurrently
 from meterhouse.sources.scratch import materialize
 
 
 def service_areas(fact: DataFrame, dimensions: Dimensions, min_gain: float = 0.001) -> DataFrame:
     """Split the zones so that no move of one zone and no merge adds `min_gain` to the modularity.
 
-    The search starts from the boroughs and only accepts improvements, so it ends and is never
-    worse than they are. A `community` is named after its lowest zone.
+    The search starts with every zone on its own and accepts only improvements. Should it end
+    below the boroughs, or below leaving the city whole, it starts over from there. A `community`
+    is named after its lowest zone.
     """
     edges = materialize(_undirected(zone_flows(fact)), "edges")
     zones = edges.groupBy("zone_key").agg(F.sum("trips").alias("linked_trips"))
     edge_ends = float(edges.agg(F.sum("trips")).first()[0] or 1)
     boroughs = dimensions.zone.selectExpr("location_id AS zone_key", "borough AS community")
 
-    split = _Split(zones.join(boroughs, "zone_key"), edges, edge_ends)
-    while split.best_gain > min_gain:
-        for proposal in split.proposals():
-            trial = _Split(proposal, edges, edge_ends)
-            if trial.modularity >= split.modularity + split.best_gain:
-                break
-        split = trial
-    if split.modularity < 0:
-        split = _Split(zones.withColumn("community", F.lit(0)), edges, edge_ends)
-    return split.members.withColumn("modularity", F.lit(split.modularity))
+    def judge(assignment: DataFrame) -> _Split:
+        return _Split(assignment, edges, edge_ends)
+
+    def improve(split: _Split) -> _Split:
+        while split.best_gain > min_gain:
+            bold = judge(split.bold_step()) if split.is_worth_a_bold_step else None
+            paid_off = bold and bold.modularity >= split.modularity + split.best_gain
+            split = bold if paid_off else judge(split.safe_step())
+        return split
+
+    best, by_borough = concurrently(
+        fact.sparkSession,
+        lambda: improve(judge(zones.withColumn("community", F.col("zone_key")))),
+        lambda: judge(zones.join(boroughs, "zone_key")),
+    )
+    if best.modularity < by_borough.modularity:
+        best = improve(by_borough)
+    if best.modularity < 0:
+        best = judge(zones.withColumn("community", F.lit(0)))
+    return best.members.withColumn("modularity", F.lit(max(best.modularity, 0.0)))
 
 
 class _Split:
@@ -52,35 +62,50 @@ class _Split:
                 F.max_by("target", F.struct("pull", "target")).alias("target"),
             )
         )
-        merges = (
-            self._ties.where(~own)
+        self._merges = (
+            self._ties.where("community > target")
             .groupBy("community", "target")
             .agg(F.expr("2 * (sum(tie) - max(own_size * target_size))").alias("gain"))
         )
         figures = union_all(
             [
                 self._ties.where(own).selectExpr("tie - zone_size * target_size AS part"),
-                self._moves.select(F.struct("gain", "zone_key").alias("move")),
-                merges.select(F.struct("gain", "community", "target").alias("merge")),
+                self._moves.select("gain", F.struct("gain", "zone_key").alias("move")),
+                self._merges.selectExpr("gain AS merge_gain"),
             ]
         )
-        self.modularity, self._move, self._merge = figures.agg(
-            F.zeroifnull(F.sum("part")), F.max("move"), F.max("merge")
-        ).first()
-        self.best_gain = max((best.gain for best in (self._move, self._merge) if best), default=0)
-
-    def proposals(self) -> Iterator[DataFrame]:
-        """Next assignments, boldest first. Only the last is sure to add `best_gain`.
-
-        Zones that move at the same time can spoil each other's gains, but if they don't, one step
-        does the work of many.
-        """
-        if self._merge and self._merge.gain >= self._move.gain:
-            yield self.members.replace(self._merge.community, self._merge.target, "community")
-            return
-        for fraction in (0.0, 0.25):
-            yield self._after_moving(F.col("gain") > self._move.gain * fraction)
-        yield self._after_moving(F.col("zone_key") == self._move.zone_key)
+        self.modularity, all_moves_gain, self._move_gain, self._merge_gain, self._mover = (
+            figures.agg(
+                *map(F.zeroifnull, (F.sum("part"), F.sum("gain"), F.max("gain"), F.max("merge_gain"))),
+                F.max("move")["zone_key"],
+            ).first()
+        )
+        self.best_gain = max(self._move_gain, self._merge_gain)
+        self.is_worth_a_bold_step = all_moves_gain > self.best_gain
+
+    def bold_step(self) -> DataFrame:
+        """Move every zone that gains by it. The moves may spoil each other, but mostly don't."""
+        return self._after_moving(F.col("gain") > 0)
+
+    def safe_step(self) -> DataFrame:
+        """A change that is sure to add `best_gain`: the best move, or the best merges."""
+        if self._move_gain > self._merge_gain:
+            return self._after_moving(F.col("zone_key") == self._mover)
+        # Two communities merge if each is the other's first choice, so no merge affects another.
+        choices = self._merges.where("gain > 0").select(
+            F.explode(F.array("community", "target")).alias("chooser"),
+            F.struct("gain", "community", "target").alias("merge"),
+        )
+        agreed = (
+            choices.groupBy("chooser")
+            .agg(F.max("merge").alias("merge"))
+            .groupBy("merge.community", "merge.target")
+            .count()
+            .where("count = 2")
+        )
+        return self.members.join(agreed, "community", "left").select(
+            "zone_key", "linked_trips", F.coalesce("target", "community").alias("community")
+        )
 
     def _after_moving(self, chosen: Column) -> DataFrame:
         community = F.when(chosen, F.col("target")).otherwise(F.col("community"))

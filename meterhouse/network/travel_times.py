@@ -17,14 +17,14 @@ _LEG_BITS = 24
 
 def observed_legs(fact: DataFrame, dimensions: Dimensions, min_trips: int = 3) -> DataFrame:
     """The median `direct_minutes` between different real places with at least `min_trips` trips."""
-    medians = exact_percentiles(fact, ROUTE, {"direct_minutes": ("trip_minutes", 50)}, "trips")
+    crossings = fact.where("pickup_zone_key <> dropoff_zone_key")
     for end in ROUTE:
-        medians = keep_listed(medians, F.col(end), dimensions.places(), "location_id")
+        crossings = keep_listed(crossings, F.col(end), dimensions.places(), "location_id")
     return (
-        medians.where(F.col("trips") >= min_trips)
-        .select(*ROUTE, "direct_minutes")
+        exact_percentiles(crossings, ROUTE, {"direct_minutes": ("trip_minutes", 50)}, "trips")
+        .where(F.col("trips") >= min_trips)
+        .drop("trips")
         .toDF("from_zone_key", "to_zone_key", "direct_minutes")
-        .where("from_zone_key <> to_zone_key")
     )
 
 

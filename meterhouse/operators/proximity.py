@@ -5,14 +5,13 @@ copied to the block next door, so that even a key with most of the rows becomes
 independent pieces of work.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import whole_units
 from meterhouse.operators.frames import union_all
-from meterhouse.operators.joins import join_null_safe
 
 # A block's width in units of the distance searched. Wider blocks copy fewer rows but hold more.
 _BLOCK_REACHES = 6
@@ -83,19 +82,24 @@ def close_pairs(
     The row with the lower id keeps its column names and the other's start with `other_`. Only
     rows in touching blocks of every time column are compared, so the work follows the output.
     """
-    blocks = [f"_block_{time}" for time in times]
+    def cell(blocks: Iterable[Column | str]) -> Column:
+        return F.xxhash64(*keys, *blocks).alias("_cell")
+
     seekers = rows
-    for block, time in zip(blocks, map(F.col, times)):
-        seekers = seekers.withColumn(block, _each_block(time - reach, time + reach, reach))
+    for time in times:
+        around = _each_block(F.col(time) - reach, F.col(time) + reach, reach)
+        seekers = seekers.withColumn(f"_block_{time}", around)
+    seekers = seekers.select(cell(f"_block_{time}" for time in times), *rows.columns)
     others = rows.select(
-        *keys,
-        *(_block_of(F.col(time), reach).alias(block) for block, time in zip(blocks, times)),
-        *(F.col(name).alias(f"other_{name}") for name in rows.columns if name not in keys),
+        cell(_block_of(F.col(time), reach) for time in times),
+        *(F.col(name).alias(f"other_{name}") for name in rows.columns),
     )
-    pairs = join_null_safe(seekers, others, [*blocks, *keys]).drop(*blocks)
-    for time in times:
-        pairs = pairs.where(F.abs(F.col(time) - F.col(f"other_{time}")) <= reach)
-    return pairs.where(F.col(row_id) < F.col(f"other_{row_id}"))
+    conditions = [
+        f"{row_id} < other_{row_id}",
+        *(f"{key} <=> other_{key}" for key in keys),
+        *(f"abs({time} - other_{time}) <= {reach}" for time in times),
+    ]
+    return seekers.join(others, "_cell").where(" AND ".join(conditions)).drop("_cell")
 
 
 def _block_of(time: Column, reach: int) -> Column:

@@ -42,10 +42,8 @@ def with_running_total(
     bucketed = rows.withColumn("_bucket", bucket)
     offsets = bucket_offsets(bucketed, groups, "_bucket", F.col(weight))
     within = F.sum(weight).over(Window.partitionBy(*groups, "_bucket").orderBy(order))
-    return (
-        bucketed.join(offsets, [*groups, "_bucket"])
-        .withColumn("running_total", F.col("offset") + within)
-        .drop("_bucket", "offset")
+    return bucketed.join(offsets, [*groups, "_bucket"]).select(
+        *rows.columns, (F.col("offset") + within).alias("running_total"), "group_total"
     )
 
 

@@ -14,7 +14,7 @@ from meterhouse.model import dimensions as dims
 from meterhouse.plans.steps import loading, write_fact, write_raw, write_silver
 from meterhouse.quality.gates import enforce_gates, enforce_lineage
 from meterhouse.reports.views import hold_views, publish_views, release_views
-from meterhouse.sources.trip_files import list_trip_files, read_trip_files
+from meterhouse.sources.trip_files import read_trip_files, require_trip_files
 from meterhouse.sources.zone_csv import read_zone_csv
 from meterhouse.warehouse.store import Change, Warehouse
 from meterhouse.warehouse.tables import FACT, RAW, SILVER, Table
@@ -37,9 +37,7 @@ class Inputs:
 
 
 def _raw_stage(change: Change, inputs: Inputs) -> None:
-    files = list_trip_files(change.spark, inputs.landing) if inputs.landing else []
-    if not files:
-        raise MissingInput(f"no trip files in the landing folder ({inputs.landing})")
+    files = require_trip_files(change.spark, inputs.landing)
     write_raw(change, read_trip_files(change.spark, files))
 
 

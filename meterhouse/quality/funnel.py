@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import percent, sum_if_or_zero
 from meterhouse.model.cleaning import RULE_FLAGS, is_clean, keep_clean, with_rule_flags
 from meterhouse.model.dimensions import Dimensions
-from meterhouse.model.trips import TRIP_DETAILS, group_by_trip, has_issue, trip_sk, with_issues
+from meterhouse.model.trips import (
+    TRIP_DETAILS,
+    TRIP_KEY,
+    deduplicate,
+    has_issue,
+    trip_sk,
+    with_issues,
+)
+from meterhouse.operators.repeats import keep_possible_repeats
 
 
 def monthly_funnel(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -23,9 +31,8 @@ def monthly_funnel(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
             F.count_if(has_issue()).alias("quarantine_rows"),
         )
     )
-    kept_copies = group_by_trip(keep_clean(raw)).agg(F.min("source_month").alias("source_month"))
     kept = (
-        with_issues(kept_copies, dimensions)
+        with_issues(deduplicate(keep_clean(raw)), dimensions)
         .groupBy("source_month")
         .agg(
             F.count_if(has_issue()).alias("orphan_rows"),
@@ -71,7 +78,9 @@ def rule_counts(raw: DataFrame) -> DataFrame:
 def repeated_trips(raw: DataFrame) -> DataFrame:
     """The clean trips that came more than once: in how many months, and in how many variants."""
     return (
-        group_by_trip(keep_clean(raw))
+        keep_possible_repeats(raw, TRIP_KEY)
+        .transform(keep_clean)
+        .groupBy(trip_sk().alias("trip_sk"))
         .agg(
             F.count("*").alias("copies"),
             F.collect_set("source_month").alias("month_set"),
@@ -79,7 +88,7 @@ def repeated_trips(raw: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
         .select(
-            trip_sk().alias("trip_sk"),
+            "trip_sk",
             "copies",
             F.size("month_set").cast("bigint").alias("months"),
             F.array_min("month_set").alias("first_month"),

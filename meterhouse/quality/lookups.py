@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import percent
 from meterhouse.model.cleaning import is_clean
 from meterhouse.model.dimensions import Dimensions
-from meterhouse.model.trips import pickup_date
+from meterhouse.model.trips import ROUTE, pickup_date
 from meterhouse.operators.frames import union_labelled
+from meterhouse.operators.joins import keep_listed
 
 
 def code_coverage(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -78,24 +79,23 @@ def quarantine_causes(quarantine: DataFrame, raw: DataFrame) -> DataFrame:
 def facts_orphaned_by(fact: DataFrame, zones: DataFrame, next_zones: DataFrame) -> DataFrame:
     """Each fact and `role` whose zone would be gone if `next_zones` replaced the dimension."""
     dropped = zones.join(next_zones, "location_id", "left_anti")
+
+    def orphans(role: str) -> DataFrame:
+        zone_key = F.col(f"{role}_zone_key")
+        return keep_listed(fact, zone_key, dropped, "location_id").withColumn("zone_key", zone_key)
+
     return (
-        _zone_roles(fact, "trip_sk", "source_month", "total_amount")
-        .join(dropped, "location_id")
-        .withColumnRenamed("location_id", "zone_key")
+        union_labelled("role", {role: orphans(role) for role in ("pickup", "dropoff")})
+        .join(zones.withColumnRenamed("location_id", "zone_key"), "zone_key")
         .select("trip_sk", "role", "zone_key", "zone", "source_month", "total_amount")
     )
 
 
 def zone_usage(fact: DataFrame) -> DataFrame:
     """The `pickups` and `dropoffs` of every `location_id` that the fact uses."""
-    is_pickup = F.col("role") == "pickup"
+    is_pickup = F.col("role") == "pickup_zone_key"
     return (
-        _zone_roles(fact)
+        fact.unpivot([], list(ROUTE), "role", "location_id")
         .groupBy("location_id")
         .agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))
     )
-
-
-def _zone_roles(fact: DataFrame, *kept: str) -> DataFrame:
-    roles = [F.col(f"{role}_zone_key").alias(role) for role in ("pickup", "dropoff")]
-    return fact.unpivot(list(kept), roles, "role", "location_id")

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.errors import CheckFailure
-from meterhouse.functions.measures import percent, sum_if
+from meterhouse.functions.measures import percent
 from meterhouse.functions.months import month_label, month_number, month_number_of
 from meterhouse.functions.wallclock import reading
 from meterhouse.operators.frames import union_labelled
+from meterhouse.operators.joins import join_null_safe
 
 # A month is in order if it has this multiple of its neighbours' rows, ends included.
 VOLUME_RATIO_RANGE = (0.6, 1.4)
@@ -25,24 +26,32 @@ def month_volumes(
 
     The `status` is 'missing', 'low', 'high' or 'ok'. A cut-off download shows as 'low'.
     """
+    number = month_number(F.col("source_month"))
+    entry = F.when(number.isNotNull(), F.struct(number, "count"))
     counts = (
         raw.groupBy("source_month")
-        .agg(F.count("*").alias("rows"))
-        .select(month_number(F.col("source_month")).alias("month"), "rows")
+        .count()
+        .agg(
+            F.min(number).alias("first"),
+            F.max(number).alias("last"),
+            F.map_from_entries(F.collect_list(entry)).alias("rows"),
+        )
     )
-    span = counts.agg(F.explode(F.sequence(F.min("month"), F.max("month"))).alias("month"))
-    itself = F.col("step") == 0
+
+    def rows_in(month: Column) -> Column:
+        in_range = month.between(F.col("first"), F.col("last"))
+        return F.when(in_range, F.zeroifnull(F.try_element_at("rows", month)))
+
+    month = F.col("month")
+    before, after = rows_in(month - 1), rows_in(month + 1)
     low, high = ratio_range
     return (
-        span.join(counts, "month", "left")
-        .fillna(0, ["rows"])
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(month_label(F.col("month") + F.col("step")).alias("source_month"))
-        .agg(
-            sum_if(itself, "rows").alias("raw_rows"),
-            F.avg(F.when(~itself, F.col("rows"))).alias("neighbour_rows"),
+        counts.withColumn("month", F.explode(F.sequence("first", "last")))
+        .select(
+            month_label(month).alias("source_month"),
+            rows_in(month).alias("raw_rows"),
+            F.coalesce((before + after) / 2, before, after).alias("neighbour_rows"),
         )
-        .where(F.isnotnull("raw_rows"))
         .withColumn("ratio", F.try_divide("raw_rows", "neighbour_rows"))
         .withColumn(
             "status",
@@ -78,10 +87,8 @@ def freshness(
         F.max(F.when(valid, F.col("source_month"))).alias("newest_month"),
         F.max(F.when(valid, F.col("pickup"))).alias("latest_pickup"),
     )
-    scopes = {
-        "all": by_month.agg(*newest),
-        "vendor": vendors.join(by_month, "vendor_key", "left").groupBy("vendor_key").agg(*newest),
-    }
+    of_vendors = join_null_safe(vendors, by_month, ["vendor_key"], "left").groupBy("vendor_key")
+    scopes = {"all": by_month.agg(*newest), "vendor": of_vendors.agg(*newest)}
     behind = month_number_of(now.cast("date")) - month_number(F.col("newest_month"))
     return union_labelled("scope", scopes).select(
         "scope",

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets a task write a few months at once instead of first sorting its rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Spreads even a small delivery over all cores. Large ones are split by size as usual.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A load runs the same few hundred generated classes for every month or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingInput
 from meterhouse.model.cleaning import keep_clean
-from meterhouse.model.trips import group_by_trip, trip_sk
+from meterhouse.model.trips import deduplicate, trip_sk
 from meterhouse.operators.bloom import WORDS, BloomFilter
 from meterhouse.warehouse.store import Snapshot, Warehouse
 from meterhouse.warehouse.tables import Table
@@ -28,9 +28,5 @@ def screen_delivery(snapshot: Snapshot, raw: DataFrame) -> DataFrame:
     if not snapshot.has(KEY_FILTER):
         raise MissingInput("the warehouse has no key filter yet")
     keys = BloomFilter(snapshot.read(KEY_FILTER), snapshot.notes[_BLOCK_COUNT])
-    trips = (
-        group_by_trip(keep_clean(raw))
-        .agg(F.min("source_month").alias("source_month"))
-        .select(trip_sk().alias("trip_sk"), "source_month")
-    )
+    trips = deduplicate(keep_clean(raw)).select(trip_sk().alias("trip_sk"), "source_month")
     return keys.flag_members(trips, "trip_sk", "maybe_loaded")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.session import concurrently
 from meterhouse.sources.filesystem import Entry, FileSystem
+from meterhouse.sources.parquet import write_parquet
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.trip_files import CURRENT_LAYOUT, SUFFIX
 
@@ -61,7 +62,7 @@ class Archive:
         files.make_folder(landing)
 
         def split(delivery: str) -> list[Entry]:
-            self.read(delivery).write.partitionBy("source_file").parquet(f"{work}/{delivery}")
+            write_parquet(self.read(delivery), f"{work}/{delivery}", "source_file")
             return files.entries(f"{work}/{delivery}")
 
         for entries in concurrently(self.spark, *(partial(split, name) for name in deliveries)):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.errors import MissingInput
 from meterhouse.sources.filesystem import FileSystem, literal_path
+from meterhouse.sources.parquet import write_parquet
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,7 +28,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     table = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(table)
+    write_parquet(rows, table)
     return spark.read.schema(rows.schema).parquet(literal_path(table))
 
 

@@ -13,6 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.errors import MissingInput
 from meterhouse.functions.months import extract_month, month_in_name
 from meterhouse.operators.frames import empty_frame, union_all
 from meterhouse.session import concurrently
@@ -59,6 +60,14 @@ def list_trip_files(spark: SparkSession, landing: str) -> list[TripFile]:
     return [TripFile(entry.name, entry.path) for entry in entries if entry.name.endswith(SUFFIX)]
 
 
+def require_trip_files(spark: SparkSession, landing: str | None) -> list[TripFile]:
+    """`list_trip_files` for a job that a mistyped folder must not turn into an empty load."""
+    files = list_trip_files(spark, landing) if landing else []
+    if not files:
+        raise MissingInput(f"no trip files in the landing folder ({landing})")
+    return files
+
+
 def fingerprint(spark: SparkSession, files: Sequence[TripFile]) -> str:
     """A digest of names, sizes and modification times, which changes when a file is re-issued."""
     parts = [

@@ -13,6 +13,7 @@ from meterhouse.reports.daily_table import DAILY_REPORT
 from meterhouse.session import concurrently
 from meterhouse.sources.archive import Archive
 from meterhouse.sources.filesystem import Entry, FileSystem
+from meterhouse.sources.parquet import write_parquet
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.streaming import demand, facts, landing, reversals, routing
 from meterhouse.streaming.runner import BatchJob, read_trip_stream, start_stream
@@ -28,7 +29,7 @@ def stream_month_loading(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, feeds = Archive(spark, data_dir), ("trip_feed", "trip_redelivery")
     warehouse, *deliveries = concurrently(
         spark,
-        partial(_with_dimensions, spark, data_dir),
+        partial(warehouse_with_dimensions, spark, data_dir),
         *(partial(archive.restore, feed) for feed in feeds),
     )
     folder = scratch_folder(spark, "landing")
@@ -85,7 +86,7 @@ def stream_reversal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(spark: SparkSession, data_dir: str, job: BatchJob) -> Snapshot:
     warehouse, files = concurrently(
-        spark, partial(_with_dimensions, spark, data_dir), partial(_feed_files, spark, data_dir)
+        spark, partial(warehouse_with_dimensions, spark, data_dir), partial(_feed_files, spark, data_dir)
     )
     feed_dir = scratch_folder(spark, "feed")
     for wave in range(WAVES):
@@ -99,11 +100,11 @@ def _feed_files(spark: SparkSession, data_dir: str) -> list[Entry]:
     """The first delivery's rows as they are, in one folder per original file."""
     folder = f"{scratch_folder(spark, 'outbox')}/files"
     feed = Archive(spark, data_dir).read("trip_feed")
-    feed.withColumn("file", F.col("source_file")).write.partitionBy("file").parquet(folder)
+    write_parquet(feed.withColumn("file", F.col("source_file")), folder, "file")
     return FileSystem(spark, folder).entries(folder)
 
 
-def _with_dimensions(spark: SparkSession, data_dir: str) -> Warehouse:
+def warehouse_with_dimensions(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     with warehouse.change() as change:
         store_dimensions(change, Layers(spark, data_dir).dimensions)
