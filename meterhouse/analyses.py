@@ -1,0 +1,69 @@
+"""The audits and analyses that need nothing but a warehouse, by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from meterhouse.analytics import demand, fleet, revenue, routes
+from meterhouse.learning import faults, profiles
+from meterhouse.model.dimensions import stored_dimensions
+from meterhouse.network import balancing, communities, pagerank, travel_times
+from meterhouse.quality import billing, deliveries, differences, drift, funnel, lookups, timeliness
+from meterhouse.quality.gates import gate_report
+from meterhouse.reports import star
+from meterhouse.sketches import feed, sampling
+from meterhouse.warehouse.store import Snapshot
+from meterhouse.warehouse.tables import FACT, QUARANTINE, RAW, SILVER
+
+ANALYSES: dict[str, Callable[..., DataFrame]] = {
+    "gate-report": gate_report,
+    "cleaning-funnel": funnel.monthly_funnel,
+    "rule-counts": funnel.rule_counts,
+    "repeated-trips": funnel.repeated_trips,
+    "column-profile": deliveries.column_profile,
+    "month-volumes": timeliness.month_volumes,
+    "late-arrivals": timeliness.arrival_matrix,
+    "rebuild-differences": differences.rebuild_differences,
+    "code-coverage": lookups.code_coverage,
+    "quarantine-causes": lookups.quarantine_causes,
+    "reversals": billing.match_reversals,
+    "net-revenue": billing.net_revenue,
+    "near-duplicates": billing.near_duplicates,
+    "unusual-fares": billing.unusual_fares,
+    "tip-capture": billing.tip_capture,
+    "monthly-drift": drift.monthly_drift,
+    "demand-drops": drift.demand_drops,
+    "calendar-series": star.calendar_series,
+    "report-reconciliation": star.reconcile_reports,
+    "revenue-rollup": revenue.rollup_by_place,
+    "highest-charges": revenue.highest_charges,
+    "borough-flows": routes.borough_flows,
+    "route-percentiles": routes.route_percentiles,
+    "rank-movement": routes.rank_movement,
+    "weekly-rhythm": demand.weekly_rhythm,
+    "net-flow": demand.hourly_net_flow,
+    "sharing-potential": demand.sharing_potential,
+    "peak-load": fleet.daily_peak_load,
+    "next-pickups": fleet.next_pickups,
+    "cab-runs": fleet.cab_runs,
+    "hub-scores": pagerank.hub_scores,
+    "travel-times": travel_times.travel_time_table,
+    "service-areas": communities.service_areas,
+    "balanced-matrix": balancing.balanced_matrix,
+    "raw-quantiles": feed.measure_quantiles,
+    "heavy-pairs": feed.heavy_pairs,
+    "sample": sampling.stratified_sample,
+    "zone-types": profiles.cluster_zones,
+    "meter-faults": faults.fault_scores,
+}
+
+
+def run_analysis(snapshot: Snapshot, name: str) -> DataFrame:
+    """Call an analysis with the tables that its parameters name, and its default thresholds."""
+    tables = {"raw": RAW, "silver": SILVER, "quarantine": QUARANTINE, "fact": FACT}
+    wanted = inspect.signature(ANALYSES[name]).parameters
+    inputs = {role: snapshot.read(table) for role, table in tables.items() if role in wanted}
+    if "dimensions" in wanted:
+        return ANALYSES[name](**inputs, dimensions=stored_dimensions(snapshot))
+    return ANALYSES[name](**inputs)

@@ -8,19 +8,23 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from meterhouse.analyses import ANALYSES, run_analysis
 from meterhouse.errors import CheckFailure, MeterhouseError
 from meterhouse.model.cleaning import REJECTED, rejected_rows
 from meterhouse.model.dimensions import FIRST_DAY, LAST_DAY, stored_dimensions
 from meterhouse.plans import months, zones
+from meterhouse.plans.housekeeping import compact, obsolete_folders
 from meterhouse.plans.merge import upsert_trips
 from meterhouse.plans.refresh import STAGES, Inputs, land_files, refresh, resume
 from meterhouse.quality.gates import enforce_gates
+from meterhouse.quality.integrity import enforce_integrity
 from meterhouse.quality.timeliness import enforce_freshness, enforce_volumes
 from meterhouse.reports.star import export_wide_trips
 from meterhouse.reports.views import publish_views, published_snapshot
 from meterhouse.session import build_session
+from meterhouse.sources.parquet import write_parquet
 from meterhouse.sources.trip_files import read_trip_files, require_trip_files
-from meterhouse.sources.zone_csv import read_zone_csv
+from meterhouse.sources.zone_csv import read_draft_lines, read_zone_csv
 from meterhouse.streaming import demand, facts, landing, reversals, routing
 from meterhouse.streaming.runner import read_trip_stream, start_stream
 from meterhouse.warehouse.store import Warehouse
@@ -112,6 +116,15 @@ def _merge_zones(warehouse: Warehouse, args: Namespace) -> None:
     _show(merged.where("action <> 'unchanged'").orderBy("location_id"))
 
 
+def _screen_zones(warehouse: Warehouse, args: Namespace) -> None:
+    """Check drafts of the zone lookup line by line, and store those without an issue."""
+    screened = zones.load_zone_drafts(warehouse, read_draft_lines(warehouse.spark, args.drafts))
+    issues = screened.where("issue IS NOT NULL").orderBy("file_name", "line_id")
+    if not issues.isEmpty():
+        _show(issues)
+        raise CheckFailure("the drafts with these lines were refused")
+
+
 def _replay(warehouse: Warehouse, _: Namespace) -> None:
     """Release the quarantined trips that now resolve."""
     print(f"recovered trips: {zones.replay_quarantine(warehouse).count()}")
@@ -119,7 +132,8 @@ def _replay(warehouse: Warehouse, _: Namespace) -> None:
 
 def _rejects(warehouse: Warehouse, _: Namespace) -> None:
     """Store the raw rows that cleaning drops, with the rules they broke."""
-    print(f"rejected rows: {warehouse.replace(REJECTED, rejected_rows(warehouse.read(RAW))).count()}")
+    rejected = warehouse.replace(REJECTED, rejected_rows(warehouse.read(RAW)))
+    print(f"rejected rows: {rejected.count()}")
 
 
 def _gates(warehouse: Warehouse, _: Namespace) -> None:
@@ -128,6 +142,11 @@ def _gates(warehouse: Warehouse, _: Namespace) -> None:
     enforce_gates(stored.read(RAW), stored.read(FACT), stored_dimensions(stored))
 
 
+def _integrity(warehouse: Warehouse, _: Namespace) -> None:
+    """Fail if the stored tables break a constraint or disagree with each other."""
+    enforce_integrity(warehouse.snapshot())
+
+
 def _volumes(warehouse: Warehouse, _: Namespace) -> None:
     """Fail if a month is missing, or much smaller or larger than its neighbours."""
     enforce_volumes(warehouse.read(RAW))
@@ -145,6 +164,15 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     _show(warehouse.spark.sql(args.statement), args.rows)
 
 
+def _analyse(warehouse: Warehouse, args: Namespace) -> None:
+    """Run an audit or analysis on the stored tables, and print it or write it as Parquet."""
+    result = run_analysis(warehouse.snapshot(), args.name)
+    if args.to:
+        write_parquet(result, args.to)
+    else:
+        _show(result, args.rows)
+
+
 def _export(warehouse: Warehouse, args: Namespace) -> None:
     """Export one wide row per trip, and print the Parquet folder that holds them."""
     stored = published_snapshot(warehouse)
@@ -158,6 +186,17 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     start_stream(warehouse, args.name, rows, job, args.every).awaitTermination()
 
 
+def _compact(warehouse: Warehouse, _: Namespace) -> None:
+    """Rewrite the partitions that streams and merges have left in many small pieces."""
+    print(f"compacted: {', '.join(compact(warehouse)) or 'nothing'}")
+
+
+def _obsolete(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the folders that no recent version needs, for a retention job to remove."""
+    for folder in obsolete_folders(warehouse, args.keep_versions):
+        print(folder)
+
+
 def _show(rows: DataFrame, at_most: int = 1000) -> None:
     rows.show(at_most, truncate=False)
 
@@ -182,20 +221,30 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, landing=_LANDING)
     command("upsert", _upsert, landing=_LANDING)
     command("merge-zones", _merge_zones, zones=_ZONES)
+    command("screen-zones", _screen_zones, drafts="file or folder of CSV drafts")
     command("replay-quarantine", _replay)
     command("rejects", _rejects)
     command("gates", _gates)
+    command("check-integrity", _integrity)
     command("check-volumes", _volumes)
     command("check-freshness", _freshness).add_argument(
         "--as-of", required=True, type=datetime.fromisoformat, help="time to judge by"
     )
     sql = command("sql", _sql)
     sql.add_argument("statement")
-    sql.add_argument("--rows", type=int, default=100, help="how many rows to print")
+    analyse = command("analyse", _analyse)
+    analyse.add_argument("name", choices=ANALYSES, metavar="name", help=", ".join(ANALYSES))
+    analyse.add_argument("--to", help="new folder for the whole result")
+    for printing in (sql, analyse):
+        printing.add_argument("--rows", type=int, default=100, help="how many rows to print")
     command("export", _export, to="export folder")
     stream = command("stream", _stream, source="folder in which files arrive")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    command("compact", _compact)
+    command("obsolete", _obsolete).add_argument(
+        "--keep-versions", type=int, default=10, help="versions that must stay readable (10)"
+    )
     return parser
 
 

@@ -4,7 +4,8 @@
 moves readings that fall near a daylight saving change. Nothing here does.
 """
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,5 +55,11 @@ def day_of_week(day: Column) -> Column:
     return F.dayofweek(day) - 1
 
 
+def among_dates(column: str, days: Iterable[date]) -> Column:
+    """`isin` for hundreds of dates, built in one call to the JVM instead of several per date."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def _minute_number(time: Column) -> Column:
     return whole_units((time - reading(_ORIGIN)).cast("bigint"), 60)

@@ -1,5 +1,7 @@
 """From raw rows to silver trips, quarantined rows and facts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,12 @@ def pickup_date() -> Column:
     return F.col("pickup_datetime").cast("date")
 
 
+def calendar_dates(raw: DataFrame, dimensions: Dimensions) -> list[date]:
+    """The days of the calendar on which raw rows start; never more than the calendar has."""
+    days = raw.select(pickup_date().alias("date_key")).join(dimensions.date, "date_key", "semi")
+    return sorted(row.date_key for row in days.distinct().collect())
+
+
 def with_trip_columns(raw: DataFrame) -> DataFrame:
     """Add the four columns by which silver is wider than raw."""
     return raw.withColumns(

@@ -6,7 +6,7 @@ from meterhouse.model.layers import Layers
 from meterhouse.network.balancing import balanced_matrix
 from meterhouse.network.communities import service_areas
 from meterhouse.network.pagerank import hub_scores
-from meterhouse.network.travel_times import observed_legs, shortest_times
+from meterhouse.network.travel_times import travel_time_table
 
 
 def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_shortest_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest way between any two zones over well-observed legs."""
     layers = Layers(spark, data_dir)
-    return shortest_times(observed_legs(layers.fact, layers.dimensions))
+    return travel_time_table(layers.fact, layers.dimensions)
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ from meterhouse.sources.scratch import materialize
 _LEG_BITS = 24
 
 
+def travel_time_table(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The `shortest_times` over the fact's `observed_legs`."""
+    return shortest_times(observed_legs(fact, dimensions))
+
+
 def observed_legs(fact: DataFrame, dimensions: Dimensions, min_trips: int = 3) -> DataFrame:
     """The median `direct_minutes` between different real places with at least `min_trips` trips."""
     crossings = fact.where("pickup_zone_key <> dropoff_zone_key")

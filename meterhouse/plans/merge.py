@@ -1,14 +1,14 @@
 """Merging trips into the stored fact by surrogate key, instead of replacing whole months."""
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import nulls_last_key
-from meterhouse.model.dimensions import Dimensions, stored_dimensions
-from meterhouse.model.trips import COPY_PREFERENCE, FACT_KEYS, pickup_date, to_fact, to_silver
+from meterhouse.functions.wallclock import among_dates
+from meterhouse.model.dimensions import stored_dimensions
+from meterhouse.model.trips import COPY_PREFERENCE, FACT_KEYS, calendar_dates, to_fact, to_silver
 from meterhouse.operators.frames import union_all
 from meterhouse.plans.steps import loading
 from meterhouse.sources.scratch import materialize
@@ -52,7 +52,7 @@ def merge_trips(change: Change, raw: DataFrame, takes_over: Policy) -> DataFrame
     copy = nulls_last_key(*map(F.col, _COMPARED))
     stored = (
         change.read_parts(FACT, change.parts(FACT))
-        .where(F.col("pickup_date_key").isin(calendar_dates(raw, dimensions)))
+        .where(among_dates("pickup_date_key", calendar_dates(raw, dimensions)))
         .select("trip_sk", "part_id", copy.alias("stored_copy"))
     )
     action = (
@@ -76,9 +76,3 @@ def merge_trips(change: Change, raw: DataFrame, takes_over: Policy) -> DataFrame
         change.unlist(FACT, stale)
     change.append(FACT, written)
     return decided.select("trip_sk", "action")
-
-
-def calendar_dates(raw: DataFrame, dimensions: Dimensions) -> list[date]:
-    """The days of the calendar on which raw rows start; never more than the calendar has."""
-    days = raw.select(pickup_date().alias("date_key")).distinct()
-    return sorted(row.date_key for row in days.join(dimensions.date, "date_key", "semi").collect())

@@ -13,6 +13,7 @@ from meterhouse.plans import months, zones
 from meterhouse.plans.merge import upsert_trips
 from meterhouse.plans.refresh import Inputs, refresh
 from meterhouse.plans.steps import build_tables, loading, month_totals
+from meterhouse.quality.integrity import integrity_report
 from meterhouse.quality.lookups import zone_usage
 from meterhouse.reports.daily_table import DAILY_REPORT, keep_daily_report
 from meterhouse.reports.views import VIEW_NAMES, publish_views
@@ -171,6 +172,13 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.replay_quarantine(warehouse)
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks beyond the gates, after a zone merge whose quarantine replay is still to come."""
+    warehouse = _loaded(spark, data_dir)
+    zones.merge_zones(warehouse, Archive(spark, data_dir).zones("zone_lookup_next"))
+    return integrity_report(warehouse.snapshot())
+
+
 def restore_inputs(archive: Archive, *deliveries: str) -> Inputs:
     """Lay out an archive as a refresh expects it: monthly files, a zone CSV and code tables."""
     zone_csv = f"{scratch_folder(archive.spark, 'lookup')}/zones.csv"

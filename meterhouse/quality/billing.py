@@ -8,6 +8,7 @@ from meterhouse.functions.months import extract_month
 from meterhouse.functions.wallclock import SECOND, to_micros
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.model.trips import ROUTE, TRIP_KEY, trip_sk
+from meterhouse.operators.joins import flag_listed
 from meterhouse.operators.proximity import close_pairs
 from meterhouse.operators.running import exact_percentiles
 from meterhouse.sources.scratch import materialize
@@ -79,6 +80,22 @@ def match_reversals(raw: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(raw: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each pickup date's revenue before and after the trips whose charge was taken back."""
+    refunded = as_reversed_charge(reversals(raw)).select("trip_sk").distinct()
+    return (
+        flag_listed(fact, F.col("trip_sk"), refunded, "trip_sk", "reversed")
+        .groupBy(F.col("pickup_date_key").alias("date_key"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if("reversed").alias("reversed_trips"),
+            F.sum("total_amount").alias("revenue"),
+            sum_if_or_zero(F.col("reversed"), "total_amount").alias("refunds"),
+        )
+        .withColumn("net_revenue", F.col("revenue") - F.col("refunds"))
+    )
+
+
 def near_duplicates(silver: DataFrame, max_seconds: int = 2) -> DataFrame:
     """Pairs of trips by one vendor on one route whose clocks all but agree at both ends.
 

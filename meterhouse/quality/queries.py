@@ -120,6 +120,12 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.match_reversals(layers.raw, layers.silver)
 
 
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much reversed charges make the daily report overstate each date's revenue."""
+    layers = Layers(spark, data_dir)
+    return billing.net_revenue(layers.raw, layers.fact)
+
+
 def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of trips that are one ride, kept apart by another total or a drifting clock."""
     return billing.near_duplicates(Layers(spark, data_dir).stored_silver(*TRIP_KEY, "trip_sk"))

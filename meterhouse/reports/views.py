@@ -6,7 +6,7 @@ from meterhouse.errors import MissingInput
 from meterhouse.model.dimensions import Dimensions, stored_dimensions
 from meterhouse.reports.marts import REPORTS
 from meterhouse.warehouse.store import Change, Snapshot, Warehouse
-from meterhouse.warehouse.tables import FACT, TRIP_TABLES
+from meterhouse.warehouse.tables import FACT
 
 VIEW_NAMES = {report: f"v_{report}" for report in REPORTS}
 
@@ -14,7 +14,7 @@ _HELD_AT = "views_held_at_version"
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Register the eight tables and the five `v_*` reports as temporary views of the session.
+    """Register all stored tables and the five `v_*` reports as temporary views of the session.
 
     The views hold no rows, and they follow every later commit made through this `warehouse`.
     """
@@ -22,11 +22,11 @@ def publish_views(warehouse: Warehouse) -> None:
     def register() -> None:
         snapshot = published_snapshot(warehouse)
         dimensions = stored_dimensions(snapshot)
-        tables = {table: snapshot.read(table) for table in TRIP_TABLES} | dimensions.by_table()
-        for table, rows in tables.items():
-            rows.createOrReplaceTempView(table.name)
+        fact = snapshot.read(FACT)
+        for table in snapshot.all_tables():
+            snapshot.read(table).createOrReplaceTempView(table.name)
         for report in REPORTS:
-            publish_report(report, tables[FACT], dimensions)
+            publish_report(report, fact, dimensions)
 
     register()
     warehouse.after_commit = register
@@ -42,14 +42,18 @@ def publish_report(report: str, fact: DataFrame, dimensions: Dimensions) -> Data
 def published_snapshot(warehouse: Warehouse) -> Snapshot:
     """What reports may show: the newest tables, unless they are part of an unfinished refresh."""
     newest = warehouse.snapshot()
-    if _HELD_AT not in newest.notes:
+    if published_version(newest) == newest.version:
         return newest
-    last_good = warehouse.snapshot(newest.notes[_HELD_AT])
+    last_good = warehouse.snapshot(published_version(newest))
     if not last_good.has(FACT):
         raise MissingInput("no refresh of this warehouse has passed its gates yet")
     return last_good
 
 
+def published_version(newest: Snapshot) -> int:
+    return newest.notes.get(_HELD_AT, newest.version)
+
+
 def hold_views(change: Change) -> None:
     """Keep reports on the tables as they were before this change, until `release_views`."""
     change.notes.setdefault(_HELD_AT, change.base.version)

@@ -43,6 +43,13 @@ def write_zone_csv(zones: DataFrame, path: str) -> None:
     zones.select(*HEADER).toDF(*HEADER.values()).write.options(**_DIALECT).csv(path)
 
 
+def read_draft_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of some lookup files, numbered within each file, for `screen_zone_drafts`."""
+    return spark.read.text(path, wholetext=True).select(
+        "_metadata.file_name", F.posexplode(F.split("value", r"\r?\n")).alias("line_id", "line_text")
+    )
+
+
 def screen_zone_drafts(lines: DataFrame) -> DataFrame:
     """Type every data line of some lookup drafts, name its issue, and judge each file as a whole.
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from meterhouse.functions.months import month_label_of
 from meterhouse.functions.wallclock import MINUTE, floor_to
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import to_silver
+from meterhouse.model.trips import calendar_dates, to_silver
 from meterhouse.operators.frames import add_up, union_all
 from meterhouse.operators.intervals import merge_intervals
-from meterhouse.plans.merge import calendar_dates
 from meterhouse.streaming.sightings import Sightings, months_of
 from meterhouse.warehouse.store import Change
 from meterhouse.warehouse.tables import DIM_ZONE, SILVER, Table

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.model.cleaning import keep_clean
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import keep_resolvable, pickup_date, trip_sk
+from meterhouse.model.trips import calendar_dates, keep_resolvable, pickup_date, trip_sk
 from meterhouse.operators.frames import union_labelled
-from meterhouse.plans.merge import calendar_dates
 from meterhouse.quality.billing import as_reversed_charge, reversals
 from meterhouse.streaming.sightings import Sightings
 from meterhouse.warehouse.store import Change

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.months import month_label_of
+from meterhouse.functions.wallclock import among_dates
 from meterhouse.warehouse.store import Change, Snapshot
 from meterhouse.warehouse.tables import Table
 
@@ -24,7 +25,7 @@ class Sightings:
 
     def on(self, snapshot: Snapshot, days: Sequence[date]) -> DataFrame:
         """What is remembered of some pickup dates. Other months' files are not opened."""
-        return snapshot.read(self.table, months_of(days)).where(F.col("pickup_date").isin(days))
+        return snapshot.read(self.table, months_of(days)).where(among_dates("pickup_date", days))
 
     def record(self, change: Change, rows: DataFrame, days: Sequence[date]) -> DataFrame:
         """Remember rows with distinct keys and pickups on `days`, and return those that are new."""

@@ -17,11 +17,14 @@ def constraint_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 def enforce_constraints(tables: Mapping[Table, DataFrame]) -> None:
     """Raise ConstraintViolation, naming every constraint that the rows break."""
-    broken = constraint_report(tables).where("violations > 0").collect()
-    if broken:
-        raise ConstraintViolation(
-            "; ".join(f"{name}: {count} row(s) break '{rule}'" for name, rule, count in broken)
-        )
+    if broken := describe_violations(constraint_report(tables)):
+        raise ConstraintViolation(broken)
+
+
+def describe_violations(report: DataFrame) -> str:
+    """The broken rules of a report in one line, which is empty if there are none."""
+    broken = report.where("violations > 0").collect()
+    return "; ".join(f"{name}: {count} row(s) break '{rule}'" for name, rule, count in broken)
 
 
 def _count_violations(table: Table, rows: DataFrame) -> DataFrame:
