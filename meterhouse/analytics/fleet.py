@@ -1,6 +1,6 @@
 """What can be said about the cabs themselves, although the feed names no vehicle."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import DAY, MINUTE, SECOND, from_micros, to_micros, whole_units
@@ -8,45 +8,43 @@ from meterhouse.operators.chains import chain_heads
 from meterhouse.operators.frames import add_up
 from meterhouse.operators.proximity import join_next
 from meterhouse.operators.ranking import first_per_key
-from meterhouse.operators.running import with_running_total
 
 MAX_WAIT_SECONDS = 1800
 
+# A day's instants are swept in stretches of this length, each on its own.
+_STRETCH = 10 * MINUTE
+
 
 def daily_peak_load(silver: DataFrame) -> DataFrame:
     """Each day's most trips under way at once, a lower bound on the cabs in service.
 
-    A trip adds one at its pickup and takes one away at its dropoff. One that runs past midnight
-    adds its one again at the start of the new day, which makes every day a sum of its own.
+    Every stretch of a day finds its highest point relative to its own start. Only those points
+    and the stretches' net changes then meet to give the day's peak.
     """
-    started, ended = F.col("started"), F.col("ended")
+    at, trips = F.col("at"), F.sum("trips").alias("trips")
 
-    def step(at: Column, change: int, pickups: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(pickups).alias("new"))
+    def so_far(within: Column | str, order: str) -> Column:
+        frame = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("change").over(frame)
 
-    last_midnight = whole_units(ended, DAY) * DAY
-    carried_over = F.when(started < last_midnight, step(last_midnight, 1, 0))
-    steps = (
-        silver.select(
-            to_micros(F.col("pickup_datetime")).alias("started"),
-            to_micros(F.col("dropoff_datetime")).alias("ended"),
-        )
-        .select(F.inline(F.array(step(started, 1, 1), step(ended, -1, 0), carried_over)))
-        .where(F.isnotnull("at"))
+    def highest(level: str) -> tuple[Column, Column]:
+        height = F.when(F.col("trips") > 0, F.col(level))
+        return F.max(height).alias(level), F.max_by(at, F.struct(height, -at)).alias("at")
+
+    stretches = (
+        _load_changes(silver)
+        .withColumn("stretch", whole_units(at, _STRETCH))
+        .withColumn("rise", so_far("stretch", "at"))
+        .groupBy("stretch")
+        .agg(F.sum("change").alias("change"), trips, *highest("rise"))
     )
-    at = F.col("at")
-    instants = add_up(steps, ["at"], ["change", "new"]).withColumn("day", whole_units(at, DAY))
     return (
-        with_running_total(instants, ["day"], "at", whole_units(at, 10 * MINUTE), "change")
-        .where("new > 0")
-        .groupBy("day")
-        .agg(
-            from_micros(F.col("day") * DAY).cast("date").alias("date_key"),
-            F.sum("new").alias("trips"),
-            F.max("running_total").alias("peak_trips"),
-            from_micros(F.min_by(at, F.struct(-F.col("running_total"), at))).alias("peak_at"),
-        )
-        .drop("day")
+        stretches.withColumn("date_key", from_micros(at).cast("date"))
+        .withColumn("peak_trips", so_far("date_key", "stretch") - F.col("change") + F.col("rise"))
+        .groupBy("date_key")
+        .agg(trips, *highest("peak_trips"))
+        .where("trips > 0")
+        .select("date_key", "trips", "peak_trips", from_micros(at).alias("peak_at"))
     )
 
 
@@ -94,3 +92,23 @@ def cab_runs(silver: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -> Dat
             (F.zeroifnull("count") + 1).alias("chain_trips"),
         )
     )
+
+
+def _load_changes(silver: DataFrame) -> DataFrame:
+    """For every instant `at`, the `trips` that start and the net `change` in trips under way.
+
+    A trip that runs past midnight is added again at the start of the new day, which makes every
+    day a sum of its own.
+    """
+    times = silver.select(
+        to_micros(F.col("pickup_datetime")).alias("started"),
+        to_micros(F.col("dropoff_datetime")).alias("ended"),
+    )
+    steps = times.withColumn("midnight", whole_units(F.col("ended"), DAY) * DAY).selectExpr(
+        """stack(3,
+            started, 1, 1,
+            ended, -1, 0,
+            IF(started < midnight, midnight, NULL), 1, 0
+        ) AS (at, change, trips)"""
+    )
+    return add_up(steps.where(F.isnotnull("at")), ["at"], ["change", "trips"])

@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.analytics import demand, fleet, revenue, routes
 from meterhouse.model.layers import Layers
-
-_MOVEMENT = (
-    "trip_sk",
-    "pickup_location_id",
-    "pickup_datetime",
-    "dropoff_location_id",
-    "dropoff_datetime",
-)
+from meterhouse.sources.scratch import materialize
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,29 +38,35 @@ def od_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's typical and peak pickups for every hour of the week."""
     layers = Layers(spark, data_dir)
-    return demand.weekly_rhythm(layers.fact, layers.dimensions)
+    return demand.weekly_rhythm(layers.slim_fact, layers.dimensions)
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's hourly dropoffs minus pickups, and their sum through the day."""
-    return demand.hourly_net_flow(Layers(spark, data_dir).silver)
+    return demand.hourly_net_flow(Layers(spark, data_dir).slim_silver)
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides between the same two zones that start within five minutes of each other."""
-    return demand.sharing_potential(Layers(spark, data_dir).silver)
+    return demand.sharing_potential(Layers(spark, data_dir).slim_silver)
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's highest number of trips under way at once."""
-    return fleet.daily_peak_load(Layers(spark, data_dir).silver)
+    return fleet.daily_peak_load(Layers(spark, data_dir).slim_silver)
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each trip's cab would have waited for the next fare where it stopped."""
-    return fleet.next_pickups(Layers(spark, data_dir).stored_silver(*_MOVEMENT))
+    return fleet.next_pickups(_movements(spark, data_dir))
 
 
 def trip_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of trips that one cab could have driven in a row."""
-    return fleet.cab_runs(Layers(spark, data_dir).stored_silver(*_MOVEMENT))
+    return fleet.cab_runs(_movements(spark, data_dir))
+
+
+def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when each trip began and ended, stored for the jobs that read it many times."""
+    ends = ("pickup_location_id", "pickup_datetime", "dropoff_location_id", "dropoff_datetime")
+    return materialize(Layers(spark, data_dir).slim_silver.select("trip_sk", *ends), "movements")

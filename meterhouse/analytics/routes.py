@@ -8,8 +8,8 @@ from meterhouse.model.dimensions import Dimensions
 from meterhouse.model.trips import ROUTE
 from meterhouse.operators.frames import add_up
 from meterhouse.operators.joins import join_null_safe
+from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.operators.ranking import previous_values
-from meterhouse.operators.running import exact_percentiles
 from meterhouse.reports.marts import TOP_PAIRS, busiest_pairs_first, named_pair_trips
 from meterhouse.sources.scratch import materialize
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from meterhouse.analytics import demand, fleet, revenue, routes
 from meterhouse.learning import faults, profiles
-from meterhouse.model.dimensions import stored_dimensions
+from meterhouse.model.dimensions import Dimensions, stored_dimensions
 from meterhouse.network import balancing, communities, pagerank, travel_times
 from meterhouse.quality import billing, deliveries, differences, drift, funnel, lookups, timeliness
 from meterhouse.quality.gates import gate_report
@@ -51,6 +51,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "travel-times": travel_times.travel_time_table,
     "service-areas": communities.service_areas,
     "balanced-matrix": balancing.balanced_matrix,
+    "distinct-counts": feed.distinct_estimates,
     "raw-quantiles": feed.measure_quantiles,
     "heavy-pairs": feed.heavy_pairs,
     "sample": sampling.stratified_sample,
@@ -58,12 +59,29 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "meter-faults": faults.fault_scores,
 }
 
+# The table that an analysis is given for each name of a parameter.
+TABLES = {
+    "raw": RAW,
+    "silver": SILVER,
+    "quarantine": QUARANTINE,
+    "fact": FACT,
+    "sketches": feed.MONTH_SKETCHES,
+}
+
+
+def required_inputs(name: str) -> list[str]:
+    """The parameters of an analysis that have no default: names of `TABLES`, and 'dimensions'."""
+    parameters = inspect.signature(ANALYSES[name]).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
 
 def run_analysis(snapshot: Snapshot, name: str) -> DataFrame:
     """Call an analysis with the tables that its parameters name, and its default thresholds."""
-    tables = {"raw": RAW, "silver": SILVER, "quarantine": QUARANTINE, "fact": FACT}
-    wanted = inspect.signature(ANALYSES[name]).parameters
-    inputs = {role: snapshot.read(table) for role, table in tables.items() if role in wanted}
-    if "dimensions" in wanted:
-        return ANALYSES[name](**inputs, dimensions=stored_dimensions(snapshot))
-    return ANALYSES[name](**inputs)
+
+    def stored(parameter: str) -> DataFrame | Dimensions:
+        if parameter == "dimensions":
+            return stored_dimensions(snapshot)
+        snapshot.require(TABLES[parameter])
+        return snapshot.read(TABLES[parameter])
+
+    return ANALYSES[name](*map(stored, required_inputs(name)))

@@ -8,15 +8,13 @@ PART_SEPARATOR = "|"
 NULL_PART = "_"
 
 
-def surrogate_key(*parts: Column) -> Column:
-    """The MD5 hex digest of the parts' text. A null keeps its place, so parts never shift."""
-    texts = [F.ifnull(part.cast("string"), F.lit(NULL_PART)) for part in parts]
-    return F.md5(F.concat_ws(PART_SEPARATOR, *texts))
+def surrogate_key(*columns: str) -> Column:
+    """The MD5 hex digest of the columns' text. A null keeps its place, so parts never shift."""
+    texts = (f"ifnull(string(`{name}`), '{NULL_PART}')" for name in columns)
+    return F.expr(f"md5(concat_ws('{PART_SEPARATOR}', {', '.join(texts)}))")
 
 
-def nulls_last_key(*parts: Column) -> Column:
-    """One value that compares as the parts do, in turn, ascending with nulls last."""
-    fields = []
-    for position, part in enumerate(parts):
-        fields += [part.isNull().alias(f"absent_{position}"), part.alias(f"value_{position}")]
-    return F.struct(*fields)
+def nulls_last_key(*columns: str) -> Column:
+    """A struct of the columns that compares as they do, in turn, ascending with nulls last."""
+    fields = (f"isnull(`{name}`) AS `{name}_absent`, `{name}`" for name in columns)
+    return F.expr(f"struct({', '.join(fields)})")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.model.trips import ROUTE
-from meterhouse.operators.running import exact_percentiles
+from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.session import concurrently
 from meterhouse.sources.scratch import materialize
 

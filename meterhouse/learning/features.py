@@ -1,10 +1,12 @@
-"""Turning facts into feature vectors."""
+"""Turning facts into the inputs of linear models, and models back into plain expressions."""
 
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,12 +16,25 @@ def split_at(fact: DataFrame, first_scored_day: date) -> tuple[DataFrame, DataFr
     return fact.where(earlier), fact.where(~earlier)
 
 
-def with_features(fact: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    """Add the vector `features` of some SQL expressions, in which a null counts as 0."""
-    values = ", ".join(f"coalesce(CAST({expression} AS DOUBLE), 0)" for expression in expressions)
-    return fact.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def as_number(feature: str) -> str:
+    """A feature's SQL expression as a double, in which a null counts as 0."""
+    return f"coalesce(double({feature}), 0)"
 
 
-def per_hour(expression: str) -> tuple[str, ...]:
-    """Features that let the effect of an expression differ from midnight's in every other hour."""
-    return tuple(f"IF(pickup_hour = {hour}, {expression}, 0)" for hour in range(1, 24))
+def feature_vector(features: Sequence[str]) -> Column:
+    """The column `features` that MLlib learns from."""
+    return array_to_vector(F.expr(f"array({', '.join(map(as_number, features))})")).alias("features")
+
+
+def linear_score(
+    model: GeneralizedLinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> Column:
+    """A model's weighted sum as arithmetic, which spares building a vector for every row."""
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * {as_number(feature)}" for weight, feature in zip(weights, features))
+    return F.expr(" + ".join(terms)) + model.intercept
+
+
+def per_hour(feature: str) -> tuple[str, ...]:
+    """Features that let the effect of another differ from midnight's in every other hour."""
+    return tuple(f"IF(pickup_hour = {hour}, {feature}, 0)" for hour in range(1, 24))

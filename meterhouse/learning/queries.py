@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.learning.faults import fault_scores
 from meterhouse.learning.features import split_at
@@ -11,7 +12,7 @@ from meterhouse.learning.profiles import cluster_zones
 from meterhouse.learning.regression import DURATION, FARE, RouteRegression
 from meterhouse.learning.tipping import TipModel, with_tipped
 from meterhouse.model.layers import Layers
-from meterhouse.sources.scratch import scratch_folder
+from meterhouse.sources.scratch import materialize, scratch_folder
 
 FIRST_SCORED_DAY = date(2024, 5, 1)
 
@@ -20,7 +21,7 @@ def fare_model(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
     """Later trips' fares against what a model, stored and loaded again, expects of them."""
-    earlier, later = split_at(Layers(spark, data_dir).stored_fact(), first_scored_day)
+    earlier, later = _earlier_and_later(Layers(spark, data_dir).fact, first_scored_day)
     folder = scratch_folder(spark, "fare-model")
     RouteRegression.fit(FARE, earlier).save(folder)
     scored = RouteRegression.load(spark, FARE, folder).predict(later, "predicted_fare")
@@ -33,7 +34,7 @@ def trip_duration_model(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
     """Later trips' durations against a prediction from what was known at pickup."""
-    earlier, later = split_at(Layers(spark, data_dir).stored_fact(), first_scored_day)
+    earlier, later = _earlier_and_later(Layers(spark, data_dir).fact, first_scored_day)
     scored = RouteRegression.fit(DURATION, earlier).predict(later, "predicted_minutes")
     return scored.select("trip_sk", "trip_minutes", "predicted_minutes")
 
@@ -43,8 +44,8 @@ def tip_propensity_model(
 ) -> DataFrame:
     """The chance of a tip on later trips of every payment type."""
     layers = Layers(spark, data_dir)
-    fact = with_tipped(layers.stored_fact(), layers.dimensions)
-    earlier, later = split_at(fact, first_scored_day)
+    fact = with_tipped(layers.fact, layers.dimensions)
+    earlier, later = _earlier_and_later(fact, first_scored_day)
     return TipModel.fit(earlier).predict(later).select("trip_sk", "tipped", "tip_probability")
 
 
@@ -53,15 +54,22 @@ def zone_demand_forecast(
 ) -> DataFrame:
     """Each zone's daily pickups two weeks ahead, beside what happened."""
     layers = Layers(spark, data_dir)
-    return forecast_pickups(layers.fact, layers.dimensions, last_known_day)
+    return forecast_pickups(layers.slim_fact, layers.dimensions, last_known_day)
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four types of zones by the daily rhythm of their pickups."""
-    return cluster_zones(Layers(spark, data_dir).fact)
+    return cluster_zones(Layers(spark, data_dir).slim_fact)
 
 
 def meter_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each trip's mix of distance, duration, zones and amounts is a meter fault."""
     layers = Layers(spark, data_dir)
     return fault_scores(layers.stored_fact(), layers.dimensions)
+
+
+def _earlier_and_later(fact: DataFrame, first_scored_day: date) -> tuple[DataFrame, DataFrame]:
+    """`split_at` on a stored copy, without tips and totals, and with keys on later trips only."""
+    key = F.when(F.col("pickup_date_key") >= first_scored_day, F.col("trip_sk"))
+    inputs = fact.withColumn("trip_sk", key).drop("tip_amount", "total_amount")
+    return split_at(materialize(inputs, "model-inputs"), first_scored_day)

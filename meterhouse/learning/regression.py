@@ -7,12 +7,12 @@ the trip's own figures cannot explain, such as flat fares and slow bridges.
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingInput
-from meterhouse.learning.features import per_hour, with_features
+from meterhouse.learning.features import feature_vector, linear_score, per_hour
 from meterhouse.model.cleaning import MINUTES_RANGE
 from meterhouse.model.trips import ROUTE
 from meterhouse.sources.scratch import materialize
@@ -66,7 +66,7 @@ class RouteRegression:
     """A fitted model of one `Target`."""
 
     target: Target
-    linear: LinearRegressionModel
+    linear: GeneralizedLinearRegressionModel
     corrections: DataFrame
 
     @classmethod
@@ -76,26 +76,22 @@ class RouteRegression:
         ceiling = usable.agg(F.percentile_approx(label, LABEL_CEILING_QUANTILE)).first()[0]
         if ceiling is None:
             raise MissingInput(f"no facts to learn {target.label} from")
-        examples = with_features(usable, target.features).withColumn(
-            "label", F.least(label, F.lit(ceiling))
+        examples = usable.withColumn("label", F.least(label, F.lit(ceiling)))
+        linear = GeneralizedLinearRegression(family="gaussian", regParam=1e-4).fit(
+            examples.select("label", feature_vector(target.features))
         )
-        linear = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-        missed = F.sum(F.col("label") - F.col("prediction"))
-        corrections = (
-            linear.transform(examples)
-            .groupBy(*ROUTE)
-            .agg((missed / (F.count("*") + PRIOR_TRIPS)).alias("correction"))
+        missed = F.sum(F.col("label") - linear_score(linear, target.features))
+        corrections = examples.groupBy(*ROUTE).agg(
+            (missed / (F.count("*") + PRIOR_TRIPS)).alias("correction")
         )
         return cls(target, linear, materialize(corrections, "route-corrections"))
 
     def predict(self, fact: DataFrame, column: str) -> DataFrame:
         """Add the prediction. On a route that training never saw it is the linear part alone."""
         lowest, highest = (F.lit(float(bound)) for bound in self.target.bounds)
-        corrected = F.col("prediction") + F.zeroifnull("correction")
-        return (
-            self.linear.transform(with_features(fact, self.target.features))
-            .join(self.corrections, list(ROUTE), "left")
-            .select(*fact.columns, F.least(F.greatest(corrected, lowest), highest).alias(column))
+        corrected = linear_score(self.linear, self.target.features) + F.zeroifnull("correction")
+        return fact.join(self.corrections, list(ROUTE), "left").select(
+            *fact.columns, F.least(F.greatest(corrected, lowest), highest).alias(column)
         )
 
     def save(self, folder: str) -> None:
@@ -105,5 +101,5 @@ class RouteRegression:
 
     @classmethod
     def load(cls, spark: SparkSession, target: Target, folder: str) -> "RouteRegression":
-        linear = LinearRegressionModel.load(f"{folder}/linear")
+        linear = GeneralizedLinearRegressionModel.load(f"{folder}/linear")
         return cls(target, linear, spark.read.parquet(f"{folder}/corrections"))

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.errors import MissingInput
 from meterhouse.functions.wallclock import day_of_week
 from meterhouse.session import concurrently
 from meterhouse.warehouse.constraints import enforce_constraints
@@ -126,9 +125,7 @@ def store_dimensions(change: Change, dimensions: Dimensions) -> None:
 
 def stored_dimensions(snapshot: Snapshot) -> Dimensions:
     """The dimensions of a warehouse. Loading without them would quarantine every trip."""
-    missing = [table.name for table in DIMENSION_TABLES if not snapshot.has(table)]
-    if missing:
-        raise MissingInput(f"the warehouse has no {', '.join(missing)}; build the dimensions first")
+    snapshot.require(*DIMENSION_TABLES)
     return Dimensions(*(snapshot.read(table) for table in DIMENSION_TABLES))
 
 

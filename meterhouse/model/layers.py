@@ -5,7 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.model.dimensions import Dimensions, calendar
-from meterhouse.model.trips import to_fact, to_quarantine, to_silver
+from meterhouse.model.trips import (
+    distinct_trips,
+    to_fact,
+    to_quarantine,
+    to_silver,
+    with_fact_names,
+)
 from meterhouse.sources.archive import Archive
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.trip_files import feed_to_raw
@@ -49,9 +55,15 @@ class Layers:
     def fact(self) -> DataFrame:
         return to_fact(self.silver)
 
-    def stored_silver(self, *columns: str) -> DataFrame:
-        """Some columns of silver, computed once for a job that reads them many times."""
-        return materialize(self.silver.select(*columns), "silver")
+    @cached_property
+    def slim_silver(self) -> DataFrame:
+        """Silver for questions that need only a trip's times, zones, vendor, total and key."""
+        return distinct_trips(self.raw, self.dimensions)
+
+    @cached_property
+    def slim_fact(self) -> DataFrame:
+        """`slim_silver` under the fact's column names."""
+        return with_fact_names(self.slim_silver)
 
     def stored_fact(self, *columns: str) -> DataFrame:
         """Some or all columns of the fact, computed once for a job that reads them many times."""

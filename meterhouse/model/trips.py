@@ -1,5 +1,6 @@
 """From raw rows to silver trips, quarantined rows and facts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -51,17 +52,27 @@ ISSUES = {
 
 def trip_sk() -> Column:
     """The surrogate key of a raw row."""
-    return surrogate_key(*map(F.col, TRIP_KEY))
+    return surrogate_key(*TRIP_KEY)
 
 
-def trip_identity() -> list[Column]:
+def trip_identity() -> list[Column | str]:
     """Expressions that group raw rows just as `trip_sk` does, without formatting and hashing.
 
     Grouping takes totals of 0.0 and -0.0 for one value and the key does not, hence the last one.
     """
-    total = F.col("total_amount")
-    zero_is_negative = F.when(total == 0, total.cast("string").startswith("-"))
-    return [*map(F.col, TRIP_KEY), zero_is_negative]
+    minus_zero = F.expr("total_amount = 0 AND string(total_amount) = '-0.0'")
+    return [*TRIP_KEY, minus_zero.alias("total_is_minus_zero")]
+
+
+def per_trip(raw: DataFrame, *figures: Column, also_by: Sequence[str] = ()) -> DataFrame:
+    """One row per trip: its `TRIP_KEY` columns, and some aggregates over its copies."""
+    total = F.when(F.col("total_is_minus_zero"), -0.0).otherwise(F.col("total_amount"))
+    return (
+        raw.groupBy(*trip_identity(), *also_by)
+        .agg(F.count("*").alias("_copies"), *figures)
+        .withColumn("total_amount", total)
+        .drop("total_is_minus_zero", "_copies")
+    )
 
 
 def file_months(rows: DataFrame) -> set[str]:
@@ -98,6 +109,11 @@ def keep_resolvable(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     return raw
 
 
+def keep_sound(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows that are clean and resolve, copies included."""
+    return keep_resolvable(keep_clean(raw), dimensions)
+
+
 def deduplicate(raw: DataFrame, within_month: bool = False) -> DataFrame:
     """The preferred copy of every trip, across all files or within each file month."""
     scope = ["source_month"] if within_month else []
@@ -112,13 +128,26 @@ def to_silver(raw: DataFrame, dimensions: Dimensions, within_month: bool = False
     can thin the rows before the shuffle without changing the result. The key is computed after
     the shuffle, where a query that does not select it never pays for it.
     """
-    accepted = keep_resolvable(keep_clean(raw), dimensions)
-    return with_trip_columns(deduplicate(accepted, within_month))
+    return with_trip_columns(deduplicate(keep_sound(raw, dimensions), within_month))
+
+
+def distinct_trips(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of `to_silver` without the `COPY_PREFERENCE` columns, at about half the cost.
+
+    All copies of a trip agree in what is left, so none has to be preferred, and hashing does the
+    work of the sorts on either side of the shuffle.
+    """
+    return with_trip_columns(per_trip(keep_sound(raw, dimensions)))
+
+
+def with_fact_names(trips: DataFrame) -> DataFrame:
+    """Call the references of silver by the names that they have in the fact."""
+    return trips.withColumnsRenamed(FACT_KEYS)
 
 
 def to_fact(silver: DataFrame) -> DataFrame:
     """Keys and measures only, so that renaming a zone never means rewriting a trip."""
-    return silver.withColumnsRenamed(FACT_KEYS).select(*FACT.columns)
+    return with_fact_names(silver).select(*FACT.columns)
 
 
 def with_issues(raw: DataFrame, dimensions: Dimensions) -> DataFrame:

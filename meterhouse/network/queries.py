@@ -11,7 +11,7 @@ from meterhouse.network.travel_times import travel_time_table
 
 def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones' importance as hubs in the network of trip flows."""
-    return hub_scores(Layers(spark, data_dir).fact)
+    return hub_scores(Layers(spark, data_dir).slim_fact)
 
 
 def zone_shortest_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def zone_shortest_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of zones that exchange far more trips with each other than with the rest."""
     layers = Layers(spark, data_dir)
-    return service_areas(layers.fact, layers.dimensions)
+    return service_areas(layers.slim_fact, layers.dimensions)
 
 
 def od_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:

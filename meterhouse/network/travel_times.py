@@ -7,7 +7,7 @@ from meterhouse.model.dimensions import Dimensions
 from meterhouse.model.trips import ROUTE
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.joins import keep_listed
-from meterhouse.operators.running import exact_percentiles
+from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.sources.scratch import materialize
 
 # A route's cost has its minutes above its legs in one integer, so that adding two costs joins two

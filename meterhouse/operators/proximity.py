@@ -2,10 +2,13 @@
 
 Times are non-negative whole numbers. The time line is cut into blocks, and a row near an edge is
 copied to the block next door, so that even a key with most of the rows becomes many small,
-independent pieces of work.
+independent pieces of work. Times and blocks lead every list of keys, because Spark sorts fastest
+when the first column tells most rows apart.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ def count_neighbours(rows: DataFrame, keys: Sequence[str], at: str, reach: int)
     """
     instants = rows.groupBy(*keys, at).agg(F.count("*").alias("rows"))
     time = F.col(at)
-    block = Window.partitionBy(*keys, "_block").orderBy(at)
+    block = Window.partitionBy("_block", *keys).orderBy(at)
 
     def rows_until(distance: int) -> Column:
         frame = block.rangeBetween(Window.unboundedPreceding, distance)
@@ -49,12 +52,12 @@ def join_next(
     time = F.col(at)
     instants = (
         union_all([probes.select(*keys, at), events.select(*keys, at, value)])
-        .groupBy(*keys, at)
+        .groupBy(at, *keys)
         .agg(F.min(value).alias(value))
     )
     is_event = F.col(value).isNotNull()
     from_here_on = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy("_block", *keys)
         .orderBy(time.desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -71,35 +74,40 @@ def join_next(
         .where((F.col("_block") == _block_of(time, reach)) & (F.col("gap") <= reach))
         .drop("_block")
     )
-    return probes.join(answers, [*keys, at], "left")
+    return probes.join(answers.hint("merge"), [at, *keys], "left").select(
+        *probes.columns, value, "gap"
+    )
 
 
 def close_pairs(
-    rows: DataFrame, keys: Sequence[str], times: Sequence[str], row_id: str, reach: int
+    rows: DataFrame, keys: Sequence[str], times: Sequence[str], reach: int
 ) -> DataFrame:
-    """Each pair of rows with equal keys, nulls included, that are within `reach` in all `times`.
+    """Each pair of different rows with equal keys, nulls included, within `reach` in all `times`.
 
-    The row with the lower id keeps its column names and the other's start with `other_`. Only
-    rows in touching blocks of every time column are compared, so the work follows the output.
+    The earlier row keeps its column names and the other's start with `other_`. Only rows in
+    touching blocks of every time column are compared, so the work follows the output.
     """
+
     def cell(blocks: Iterable[Column | str]) -> Column:
         return F.xxhash64(*keys, *blocks).alias("_cell")
 
     seekers = rows
     for time in times:
-        around = _each_block(F.col(time) - reach, F.col(time) + reach, reach)
+        look_back = 0 if time == times[0] else reach
+        around = _each_block(F.col(time) - look_back, F.col(time) + reach, reach)
         seekers = seekers.withColumn(f"_block_{time}", around)
     seekers = seekers.select(cell(f"_block_{time}" for time in times), *rows.columns)
     others = rows.select(
         cell(_block_of(F.col(time), reach) for time in times),
         *(F.col(name).alias(f"other_{name}") for name in rows.columns),
     )
+    order = [*times, *(name for name in rows.columns if name not in (*keys, *times))]
     conditions = [
-        f"{row_id} < other_{row_id}",
-        *(f"{key} <=> other_{key}" for key in keys),
-        *(f"abs({time} - other_{time}) <= {reach}" for time in times),
+        F.struct(*order) < F.struct(*(F.col(f"other_{name}").alias(name) for name in order)),
+        *(F.equal_null(key, f"other_{key}") for key in keys),
+        *(F.abs(F.col(time) - F.col(f"other_{time}")) <= reach for time in times),
     ]
-    return seekers.join(others, "_cell").where(" AND ".join(conditions)).drop("_cell")
+    return seekers.join(others.hint("merge"), "_cell").where(reduce(and_, conditions)).drop("_cell")
 
 
 def _block_of(time: Column, reach: int) -> Column:

@@ -9,11 +9,15 @@ from meterhouse.operators.joins import keep_listed
 from meterhouse.sources.scratch import materialize
 
 
-def keep_possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def keep_possible_repeats(
+    rows: DataFrame, key: Sequence[str], across: str | None = None
+) -> DataFrame:
     """All rows whose key repeats, and the rare others whose key shares a 64-bit hash with one.
 
-    Only the hashes are counted, so the costly exact comparison is left with little to do.
+    With `across`, a key repeats only if it occurs with two values of that column. Only hashes are
+    shuffled to find out, so the costly exact comparison is left with little to do.
     """
     digest = F.xxhash64(*key)
-    repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1").drop("count")
-    return keep_listed(rows, digest, materialize(repeated, "repeats"), "digest")
+    repeats = F.min(across) < F.max(across) if across else F.count("*") > 1
+    repeated = rows.groupBy(digest.alias("digest")).agg(repeats.alias("repeats")).where("repeats")
+    return keep_listed(rows, digest, materialize(repeated.drop("repeats"), "repeats"), "digest")

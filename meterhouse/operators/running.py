@@ -1,17 +1,14 @@
-"""Running totals and exact percentiles for groups too large to sort in one task.
+"""Running totals for groups too large to sort in one task.
 
 A group is cut into buckets that follow its order. Each bucket is sorted on its own, and only the
 buckets' totals, of which there are few, meet in one place to give each bucket its starting point.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value buckets per factor of e. A bucket spans about 3%, and all doubles fit in 45,000 of them.
-_BUCKETS_PER_E_FOLD = 32
-
 
 def bucket_offsets(
     rows: DataFrame, groups: Sequence[str], bucket: str, weight: Column
@@ -45,34 +42,3 @@ def with_running_total(
     return bucketed.join(offsets, [*groups, "_bucket"]).select(
         *rows.columns, (F.col("offset") + within).alias("running_total"), "group_total"
     )
-
-
-def exact_percentiles(
-    rows: DataFrame, groups: Sequence[str], wanted: Mapping[str, tuple[str, int]], count: str
-) -> DataFrame:
-    """Per group, each `wanted` (column, p): the value at position ceil(p * n / 100), ascending.
-
-    Nulls are skipped, and `count` is the largest n among the columns. Equal values are counted on
-    the map side, so unlike `percentile_disc` this never holds a group's values in one buffer.
-    """
-    columns = sorted({column for column, _ in wanted.values()})
-    value = F.col("_value")
-    histogram = (
-        rows.select(*groups, *(F.col(column).cast("double") for column in columns))
-        .unpivot(list(groups), columns, "_column", "_value")
-        .where(value.isNotNull())
-        .groupBy(*groups, "_column", "_value")
-        .agg(F.count("*").alias("_rows"))
-    )
-    bucket = F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
-    ranked = with_running_total(histogram, [*groups, "_column"], "_value", bucket, "_rows")
-    types = dict(rows.dtypes)
-
-    def percentile(column: str, p: int) -> Column:
-        reached = F.col("running_total") * 100 >= F.col("group_total") * p
-        return F.min(F.when((F.col("_column") == column) & reached, value)).cast(types[column])
-
-    return ranked.groupBy(*groups).agg(
-        F.max("group_total").alias(count),
-        *(percentile(*spec).alias(name) for name, spec in wanted.items()),
-    )

@@ -1,16 +1,18 @@
-"""Keeping the zone dimension current, and releasing the trips that waited for it."""
+"""Keeping zones and calendar current, and releasing the trips that waited for them."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.model.dimensions import stored_dimensions
+from meterhouse.model.dimensions import calendar, stored_dimensions
 from meterhouse.model.trips import to_fact, to_quarantine, to_silver
 from meterhouse.plans.steps import loading
 from meterhouse.session import concurrently
 from meterhouse.sources.zone_csv import screen_zone_drafts
 from meterhouse.warehouse.constraints import enforce_constraints
 from meterhouse.warehouse.store import Warehouse
-from meterhouse.warehouse.tables import DIM_ZONE, FACT, QUARANTINE, RAW, SILVER, Table
+from meterhouse.warehouse.tables import DIM_DATE, DIM_ZONE, FACT, QUARANTINE, RAW, SILVER, Table
 
 # One typed zone table per accepted draft, each in the partition of its file.
 ZONE_EDITIONS = Table(
@@ -59,6 +61,15 @@ def merge_zones(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     return merged
 
 
+def extend_calendar(warehouse: Warehouse, last_day: date) -> None:
+    """Let the calendar run until `last_day`. It never shrinks, because facts point at its days."""
+    with warehouse.change() as change:
+        days = stored_dimensions(change).date
+        first, last = days.agg(F.min("date_key"), F.max("date_key")).first()
+        if last_day > last:
+            change.replace(DIM_DATE, calendar(change.spark, first, last_day))
+
+
 def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """Put the quarantined rows through the rules again, and return the facts that this recovers.
 

@@ -49,7 +49,7 @@ def merge_trips(change: Change, raw: DataFrame, takes_over: Policy) -> DataFrame
     written again.
     """
     dimensions = stored_dimensions(change)
-    copy = nulls_last_key(*map(F.col, _COMPARED))
+    copy = nulls_last_key(*_COMPARED)
     stored = (
         change.read_parts(FACT, change.parts(FACT))
         .where(among_dates("pickup_date_key", calendar_dates(raw, dimensions)))

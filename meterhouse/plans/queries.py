@@ -9,7 +9,7 @@ from meterhouse.errors import GateFailure, StageFailure
 from meterhouse.model.dimensions import store_dimensions
 from meterhouse.model.layers import Layers
 from meterhouse.operators.frames import union_all, union_labelled
-from meterhouse.plans import months, zones
+from meterhouse.plans import lookups, months
 from meterhouse.plans.merge import upsert_trips
 from meterhouse.plans.refresh import Inputs, refresh
 from meterhouse.plans.steps import build_tables, loading, month_totals
@@ -153,29 +153,29 @@ def report_views_sql(
 def zone_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the zone lookup drafts line by line, and store those that have no issue."""
     lines = Archive(spark, data_dir).read("zone_csv_lines")
-    return zones.load_zone_drafts(Warehouse.in_scratch(spark), lines)
+    return lookups.load_zone_drafts(Warehouse.in_scratch(spark), lines)
 
 
 def zone_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next zone lookup into the dimension, with the trips that each zone touches."""
     layers, warehouse = Layers(spark, data_dir), Warehouse.in_scratch(spark)
     warehouse.replace(DIM_ZONE, layers.dimensions.zone)
-    merged = zones.merge_zones(warehouse, layers.archive.zones("zone_lookup_next"))
-    usage = zone_usage(layers.fact)
+    merged = lookups.merge_zones(warehouse, layers.archive.zones("zone_lookup_next"))
+    usage = zone_usage(layers.slim_fact)
     return merged.join(usage, "location_id", "left").fillna(0, ["pickups", "dropoffs"])
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that leave quarantine once the next zone lookup has been merged in."""
     warehouse = _loaded(spark, data_dir)
-    zones.merge_zones(warehouse, Archive(spark, data_dir).zones("zone_lookup_next"))
-    return zones.replay_quarantine(warehouse)
+    lookups.merge_zones(warehouse, Archive(spark, data_dir).zones("zone_lookup_next"))
+    return lookups.replay_quarantine(warehouse)
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks beyond the gates, after a zone merge whose quarantine replay is still to come."""
     warehouse = _loaded(spark, data_dir)
-    zones.merge_zones(warehouse, Archive(spark, data_dir).zones("zone_lookup_next"))
+    lookups.merge_zones(warehouse, Archive(spark, data_dir).zones("zone_lookup_next"))
     return integrity_report(warehouse.snapshot())
 
 

@@ -17,7 +17,7 @@ from meterhouse.reports.views import hold_views, publish_views, release_views
 from meterhouse.sources.trip_files import read_trip_files, require_trip_files
 from meterhouse.sources.zone_csv import read_zone_csv
 from meterhouse.warehouse.store import Change, Warehouse
-from meterhouse.warehouse.tables import FACT, RAW, SILVER, Table
+from meterhouse.warehouse.tables import FACT, RAW, SILVER
 
 log = logging.getLogger(__name__)
 
@@ -55,17 +55,17 @@ def _dimensions_stage(change: Change, inputs: Inputs) -> None:
 
 
 def _silver_stage(change: Change, _: Inputs) -> None:
-    _require(change, RAW)
+    change.require(RAW)
     write_silver(change)
 
 
 def _fact_stage(change: Change, _: Inputs) -> None:
-    _require(change, SILVER)
+    change.require(SILVER)
     write_fact(change)
 
 
 def _gates_stage(change: Change, _: Inputs) -> None:
-    _require(change, FACT)
+    change.require(FACT)
     enforce_gates(change.read(RAW), change.read(FACT), dims.stored_dimensions(change))
 
 
@@ -121,8 +121,3 @@ def _record_finished(change: Change, stage: str) -> None:
         finished.intersection_update(STAGES[: STAGES.index(stage)])
         hold_views(change)
     change.notes[_FINISHED] = sorted({*finished, stage}, key=STAGES.index)
-
-
-def _require(change: Change, table: Table) -> None:
-    if not change.has(table):
-        raise MissingInput(f"the warehouse has no {table.name}; run the earlier stages first")

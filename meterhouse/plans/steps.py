@@ -21,6 +21,10 @@ from meterhouse.warehouse.tables import FACT, QUARANTINE, RAW, SILVER
 # The note that says, per month, which delivery its raw rows came from.
 ORIGINS = "month_origins"
 
+# Deduplication leaves some rows of every month in every task, and each becomes a file. With more
+# months than this in one load, a second shuffle is cheaper than living with so many small files.
+MAX_MONTHS_PER_TASK = 12
+
 
 @contextmanager
 def loading(warehouse: Warehouse) -> Iterator[Change]:
@@ -39,6 +43,8 @@ def write_silver(change: Change, months: Collection[str] | None = None) -> None:
     """Sort the stored raw rows into silver and quarantine."""
     raw, dimensions = change.read(RAW, months), stored_dimensions(change)
     silver = to_silver(raw, dimensions, within_month=months is not None)
+    if len(change.parts(RAW, months)) > MAX_MONTHS_PER_TASK:
+        silver = silver.hint("rebalance", "source_month")
     concurrently(
         change.spark,
         lambda: change.replace(SILVER, silver, months),

@@ -1,16 +1,25 @@
 """Money that the cleaning rules let through although it looks wrong."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.functions.keys import surrogate_key
 from meterhouse.functions.measures import percent, sum_if_or_zero
 from meterhouse.functions.months import extract_month
 from meterhouse.functions.wallclock import SECOND, to_micros
 from meterhouse.model.dimensions import Dimensions
-from meterhouse.model.trips import ROUTE, TRIP_KEY, trip_sk
-from meterhouse.operators.joins import flag_listed
+from meterhouse.model.trips import (
+    ROUTE,
+    TRIP_KEY,
+    keep_sound,
+    per_trip,
+    pickup_date,
+    trip_identity,
+    trip_sk,
+)
+from meterhouse.operators.frames import union_labelled
+from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.operators.proximity import close_pairs
-from meterhouse.operators.running import exact_percentiles
 from meterhouse.sources.scratch import materialize
 
 # The parts of a delivered total, and the half cent by which their sum may miss it.
@@ -46,46 +55,49 @@ def total_balance(feed: DataFrame) -> DataFrame:
     )
 
 
-def reversals(raw: DataFrame) -> DataFrame:
-    """The rows that take a charge back: a repeat of its trip with the amounts negated."""
-    return raw.where((F.col("fare_amount") < 0) & (F.col("total_amount") < 0))
+def charges_and_reversals(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The sound rows, whose `side` is 'charge', and each 'reversal' that takes a charge back.
 
-
-def as_reversed_charge(reversal: DataFrame) -> DataFrame:
-    """Give reversals the `total_amount` and `trip_sk` of the charge that they take back."""
-    charge = reversal.withColumn("total_amount", -F.col("total_amount"))
-    return charge.withColumn("trip_sk", trip_sk())
+    A reversal repeats its trip with the amounts negated. Here it gets the charge's total back,
+    which makes the two sides copies of one trip.
+    """
+    total = F.col("total_amount")
+    negated = raw.where((F.col("fare_amount") < 0) & (total < 0))
+    sides = {
+        "charge": keep_sound(raw, dimensions),
+        "reversal": negated.withColumn("total_amount", -total),
+    }
+    return union_labelled("side", sides)
 
 
-def match_reversals(raw: DataFrame, silver: DataFrame) -> DataFrame:
+def match_reversals(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each distinct reversal with the trip it refunds, which still counts in revenue, if any."""
-    distinct = (
-        reversals(raw)
-        .groupBy(*TRIP_KEY)
-        .agg(F.count("*").alias("copies"), F.min("source_month").alias("reversal_month"))
-        .withColumn("reversal_sk", trip_sk())
-    )
-    charges = silver.select("trip_sk", F.col("source_month").alias("trip_month"))
+    is_reversal, month = F.col("side") == "reversal", F.col("source_month")
+    reversed_trips = per_trip(
+        charges_and_reversals(raw, dimensions),
+        F.count_if(is_reversal).alias("copies"),
+        F.min(F.when(is_reversal, month)).alias("reversal_month"),
+        F.min(F.when(~is_reversal, month)).alias("trip_month"),
+    ).where("copies > 0")
     return (
-        as_reversed_charge(distinct)
-        .join(charges, "trip_sk", "left")
-        .select(
-            "reversal_sk",
-            "copies",
-            "reversal_month",
-            F.col("total_amount").alias("refund_amount"),
-            F.when(F.isnotnull("trip_month"), F.col("trip_sk")).alias("trip_sk"),
-            "trip_month",
-        )
+        reversed_trips.withColumn("trip_sk", F.when(F.isnotnull("trip_month"), trip_sk()))
+        .withColumnRenamed("total_amount", "refund_amount")
+        .withColumn("total_amount", -F.col("refund_amount"))
+        .withColumn("reversal_sk", trip_sk())
+        .select("reversal_sk", "copies", "reversal_month", "refund_amount", "trip_sk", "trip_month")
     )
 
 
-def net_revenue(raw: DataFrame, fact: DataFrame) -> DataFrame:
+def net_revenue(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each pickup date's revenue before and after the trips whose charge was taken back."""
-    refunded = as_reversed_charge(reversals(raw)).select("trip_sk").distinct()
+    is_reversal = F.col("side") == "reversal"
+    trips = per_trip(
+        charges_and_reversals(raw, dimensions),
+        F.bool_or(~is_reversal).alias("charged"),
+        F.bool_or(is_reversal).alias("reversed"),
+    ).where("charged")
     return (
-        flag_listed(fact, F.col("trip_sk"), refunded, "trip_sk", "reversed")
-        .groupBy(F.col("pickup_date_key").alias("date_key"))
+        trips.groupBy(pickup_date().alias("date_key"))
         .agg(
             F.count("*").alias("trips"),
             F.count_if("reversed").alias("reversed_trips"),
@@ -100,22 +112,26 @@ def near_duplicates(silver: DataFrame, max_seconds: int = 2) -> DataFrame:
     """Pairs of trips by one vendor on one route whose clocks all but agree at both ends.
 
     They are one ride that was billed again or sent with a drifting clock, and so got two keys.
+    Keys are worked out for the few pairs found instead of being carried through the search.
     """
-    keys = ["pickup_location_id", "dropoff_location_id", "vendor_id"]
     trips = silver.select(
-        *keys,
-        "trip_sk",
-        "total_amount",
+        *trip_identity(),
         to_micros(F.col("pickup_datetime")).alias("started"),
         to_micros(F.col("dropoff_datetime")).alias("ended"),
     )
-    pairs = close_pairs(trips, keys, ["started", "ended"], "trip_sk", max_seconds * SECOND)
-    return pairs.selectExpr(
-        "trip_sk",
-        "other_trip_sk",
+    alike = ["pickup_location_id", "dropoff_location_id", "vendor_id"]
+    pairs = close_pairs(trips, alike, ["started", "ended"], max_seconds * SECOND)
+
+    def keyed(prefix: str) -> Column:
+        key = surrogate_key(*(prefix + column for column in TRIP_KEY))
+        return F.struct(key.alias("key"), F.col(f"{prefix}total_amount").alias("total"))
+
+    return pairs.withColumn("by_key", F.sort_array(F.array(keyed(""), keyed("other_")))).selectExpr(
+        "by_key[0].key AS trip_sk",
+        "by_key[1].key AS other_trip_sk",
         "started = other_started AND ended = other_ended AS same_times",
-        "total_amount",
-        "other_total_amount",
+        "by_key[0].total AS total_amount",
+        "by_key[1].total AS other_total_amount",
     )
 
 

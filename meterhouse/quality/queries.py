@@ -9,9 +9,11 @@ from meterhouse.functions.months import is_month
 from meterhouse.model.layers import Layers
 from meterhouse.model.trips import TRIP_KEY, file_months, to_fact, to_silver, with_trip_columns
 from meterhouse.operators.frames import union_labelled
+from meterhouse.operators.repeats import keep_possible_repeats
 from meterhouse.quality import billing, deliveries, differences, drift, funnel, lookups, timeliness
 from meterhouse.quality.gates import gate_report
 from meterhouse.sources.archive import Archive
+from meterhouse.sources.scratch import materialize
 
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +80,20 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips on which backfilling the later delivery would differ from a full rebuild."""
+    """The trips on which backfilling the later delivery would differ from a full rebuild.
+
+    Only a trip that came under two file months can differ, so both ways are run on those alone.
+    """
     layers = Layers(spark, data_dir)
-    delivered = F.col("source_month").isin(list(filter(is_month, file_months(layers.redelivered))))
-    new_raw = layers.redelivered.where(delivered)
+    replaced = F.col("source_month").isin(list(filter(is_month, file_months(layers.redelivered))))
+    both = union_labelled("delivery", {"old": layers.raw, "new": layers.redelivered.where(replaced)})
+    both = materialize(keep_possible_repeats(both, TRIP_KEY, across="source_month"), "repeats")
+    old_raw, new_raw = (both.where(F.col("delivery") == name) for name in ("old", "new"))
+    old_facts = to_fact(to_silver(old_raw, layers.dimensions))
     new_facts = to_fact(to_silver(new_raw, layers.dimensions, within_month=True))
     return differences.rebuild_differences(
-        layers.fact.where(~delivered).unionByName(new_facts),
-        layers.raw.where(~delivered).unionByName(new_raw),
+        old_facts.where(~replaced).unionByName(new_facts),
+        old_raw.where(~replaced).unionByName(new_raw),
         layers.dimensions,
     )
 
@@ -117,18 +125,18 @@ def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative rows that cleaning drops, matched to the trips they reverse."""
     layers = Layers(spark, data_dir)
-    return billing.match_reversals(layers.raw, layers.silver)
+    return billing.match_reversals(layers.raw, layers.dimensions)
 
 
 def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much reversed charges make the daily report overstate each date's revenue."""
     layers = Layers(spark, data_dir)
-    return billing.net_revenue(layers.raw, layers.fact)
+    return billing.net_revenue(layers.raw, layers.dimensions)
 
 
 def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of trips that are one ride, kept apart by another total or a drifting clock."""
-    return billing.near_duplicates(Layers(spark, data_dir).stored_silver(*TRIP_KEY, "trip_sk"))
+    return billing.near_duplicates(Layers(spark, data_dir).slim_silver)
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,4 +158,4 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_demand_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a zone's pickups fell far below its recent share of the city's."""
     layers = Layers(spark, data_dir)
-    return drift.demand_drops(layers.fact, layers.dimensions)
+    return drift.demand_drops(layers.slim_fact, layers.dimensions)

@@ -31,13 +31,14 @@ def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's share of all trips."""
-    return _published(spark, data_dir, "vendor_share")
+    layers = Layers(spark, data_dir)
+    return publish_report("vendor_share", layers.slim_fact, layers.dimensions)
 
 
 def calendar_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the calendar with its attributes, its trips and its running totals."""
     layers = Layers(spark, data_dir)
-    return calendar_series(layers.fact, layers.dimensions)
+    return calendar_series(layers.slim_fact, layers.dimensions)
 
 
 def trip_star_export(spark: SparkSession, data_dir: str) -> DataFrame:

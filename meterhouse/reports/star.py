@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import sum_if
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.operators.frames import union_all
-from meterhouse.reports.marts import REPORTS, daily_sums
+from meterhouse.reports.marts import REPORTS
 from meterhouse.warehouse.store import Warehouse
 from meterhouse.warehouse.tables import DIM_DATE, Table
 
@@ -39,7 +39,9 @@ TRIP_STAR = Table(
 
 def calendar_series(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every day of the calendar, with or without trips, and its weekly and month-to-date totals."""
-    sums = daily_sums(fact).select("date_key", "trips", "revenue")
+    sums = fact.groupBy(F.col("pickup_date_key").alias("date_key")).agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+    )
     that_day = F.col("days_on") == 0
     figures = (
         sums.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.lit(6))))

@@ -28,17 +28,15 @@ MONTH_SKETCHES = Table(
 def month_sketches(raw: DataFrame) -> DataFrame:
     """A row of `MONTH_SKETCHES` per file month, so that a reloaded month replaces just its own."""
 
-    def sketch(*parts: Column) -> Column:
-        return F.hll_sketch_agg(F.xxhash64(nulls_last_key(*parts)), SKETCH_PRECISION)
-
-    return (
-        keep_clean(raw)
-        .groupBy("source_month")
-        .agg(
-            F.count("*").alias("clean_rows"),
-            sketch(*trip_identity()).alias("trips"),
-            sketch(F.col("pickup_location_id"), F.col("dropoff_location_id")).alias("pairs"),
-        )
+    def sketch(*columns: str) -> Column:
+        return F.hll_sketch_agg(F.xxhash64(nulls_last_key(*columns)), SKETCH_PRECISION)
+
+    trips = keep_clean(raw).select("source_month", *trip_identity())
+    _, *identity = trips.columns
+    return trips.groupBy("source_month").agg(
+        F.count("*").alias("clean_rows"),
+        sketch(*identity).alias("trips"),
+        sketch("pickup_location_id", "dropoff_location_id").alias("pairs"),
     )
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.errors import MissingInput
 from meterhouse.model.cleaning import keep_clean
-from meterhouse.model.trips import deduplicate, trip_sk
+from meterhouse.model.trips import per_trip, trip_sk
 from meterhouse.operators.bloom import WORDS, BloomFilter
 from meterhouse.warehouse.store import Snapshot, Warehouse
 from meterhouse.warehouse.tables import Table
@@ -25,8 +24,8 @@ def store_key_filter(warehouse: Warehouse, fact: DataFrame) -> None:
 
 def screen_delivery(snapshot: Snapshot, raw: DataFrame) -> DataFrame:
     """Each clean trip of a delivery with `maybe_loaded`. False means new for certain."""
-    if not snapshot.has(KEY_FILTER):
-        raise MissingInput("the warehouse has no key filter yet")
+    snapshot.require(KEY_FILTER)
     keys = BloomFilter(snapshot.read(KEY_FILTER), snapshot.notes[_BLOCK_COUNT])
-    trips = deduplicate(keep_clean(raw)).select(trip_sk().alias("trip_sk"), "source_month")
-    return keys.flag_members(trips, "trip_sk", "maybe_loaded")
+    trips = per_trip(keep_clean(raw), F.min("source_month").alias("source_month"))
+    keyed = trips.select(trip_sk().alias("trip_sk"), "source_month")
+    return keys.flag_members(keyed, "trip_sk", "maybe_loaded")

@@ -100,22 +100,30 @@ def read_trip_files(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame
     return union_all(scans) if scans else empty_frame(spark, RAW.columns)
 
 
+def read_as_delivered(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
+    """Every row of some files with all its columns, in lower case, and its `source_file`."""
+
+    def scan(file: TripFile) -> DataFrame:
+        rows = spark.read.parquet(literal_path(file.path))
+        return rows.toDF(*map(str.lower, rows.columns)).withColumn("source_file", F.lit(file.name))
+
+    usual_columns = dict(field.split() for field in CURRENT_LAYOUT.split(","))
+    scans = concurrently(spark, *(partial(scan, file) for file in files))
+    return union_all([empty_frame(spark, usual_columns), *scans])
+
+
 def to_raw(delivered: DataFrame, source_month: Column) -> DataFrame:
     """Conform delivered rows to the raw table without dropping or changing any.
 
     Columns match by name, ignoring case. Missing ones become null and unknown ones are left out.
     """
-    present = {name.lower(): name for name in delivered.columns}
-
-    def source_of(column: str) -> Column:
-        if column == "source_month":
-            return source_month
-        name = present.get(DELIVERED_NAMES.get(column, column))
-        return F.col(name) if name else F.lit(None)
-
-    return delivered.select(
-        [source_of(column).cast(kind).alias(column) for column, kind in RAW.columns.items()]
+    present = {name.lower(): f"`{name}`" for name in delivered.columns}
+    present["source_month"] = "source_month"
+    renamed = (
+        f"{present.get(DELIVERED_NAMES.get(column, column), 'NULL')} AS {column}"
+        for column in RAW.columns
     )
+    return RAW.conform(delivered.withColumn("source_month", source_month).selectExpr(*renamed))
 
 
 def feed_to_raw(feed: DataFrame) -> DataFrame:

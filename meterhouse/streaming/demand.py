@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.months import month_label_of
 from meterhouse.functions.wallclock import MINUTE, floor_to
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import calendar_dates, to_silver
+from meterhouse.model.trips import calendar_dates, distinct_trips
 from meterhouse.operators.frames import add_up, union_all
 from meterhouse.operators.intervals import merge_intervals
 from meterhouse.streaming.sightings import Sightings, months_of
@@ -116,4 +116,4 @@ def _new_trips(change: Change, raw: DataFrame, output: Table) -> tuple[DataFrame
     counted = Sightings(f"{output.name}_trips", ["trip_sk"], {c: SILVER.columns[c] for c in kept})
     dimensions = stored_dimensions(change)
     days = calendar_dates(raw, dimensions)
-    return counted.record(change, to_silver(raw, dimensions), days), days
+    return counted.record(change, distinct_trips(raw, dimensions), days), days

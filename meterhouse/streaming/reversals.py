@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.model.cleaning import keep_clean
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import calendar_dates, keep_resolvable, pickup_date, trip_sk
-from meterhouse.operators.frames import union_labelled
-from meterhouse.quality.billing import as_reversed_charge, reversals
+from meterhouse.model.trips import calendar_dates, per_trip, with_trip_columns
+from meterhouse.quality.billing import charges_and_reversals
 from meterhouse.streaming.sightings import Sightings
 from meterhouse.warehouse.store import Change
 from meterhouse.warehouse.tables import Table
@@ -34,18 +32,8 @@ def raise_reversal_alerts(change: Change, raw: DataFrame) -> None:
     """
     dimensions = stored_dimensions(change)
     days = calendar_dates(raw, dimensions)
-    resolved = keep_resolvable(raw, dimensions)
-    sides = {
-        "charge": keep_clean(resolved).withColumn("trip_sk", trip_sk()),
-        "reversal": as_reversed_charge(reversals(resolved)),
-    }
-    arriving = (
-        union_labelled("side", sides)
-        .withColumnRenamed("total_amount", "refund_amount")
-        .select("side", *REVERSAL_ALERTS.columns, pickup_date().alias("pickup_date"))
-        .distinct()
-    )
-    new = _SIDES.record(change, arriving, days)
+    arriving = with_trip_columns(per_trip(charges_and_reversals(raw, dimensions), also_by=["side"]))
+    new = _SIDES.record(change, arriving.withColumnRenamed("total_amount", "refund_amount"), days)
     known = _SIDES.on(change, days).selectExpr("trip_sk AS known_sk", "side AS known_side")
     paired = new.join(known, F.expr("trip_sk = known_sk AND side <> known_side"), "left_semi")
     change.append(REVERSAL_ALERTS, paired.select(*REVERSAL_ALERTS.columns).distinct())

@@ -5,7 +5,7 @@ a third of the feed, files are misnamed or missing, and the CSV drafts are broke
 """
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
@@ -76,6 +76,9 @@ STARTS = [
     *("2024-04-12 09:00",) * 6,
 ]
 
+# A zone, and a day on which no trip starts or ends there.
+CLOSURE = (2, date(2024, 4, 18))
+
 
 def write_awkward_archive(folder: Path, seed: int = 1, trips: int = 2500) -> str:
     random = Random(seed)
@@ -112,7 +115,8 @@ def _trip(random: Random) -> dict:
         return random.choice(odd if random.random() < 0.06 else usual)
 
     def zone() -> int | None:
-        return mostly([1, 1, 1, 2, 3, 4, 5, -6], [264, 5_000_000_000, 300, 300, 999, None])
+        chosen = mostly([1, 1, 1, 2, 3, 4, 5, -6], [264, 5_000_000_000, 300, 300, 999, None])
+        return 1 if (chosen, pickup.date()) == CLOSURE else chosen
 
     pickup = at(mostly(STARTS, ["1969-12-31 23:00", "2084-09-11 20:00"])) + timedelta(
         seconds=300 * random.randrange(24) + random.choice([0, 0, 0, 0.000001, 0.25, 2, 4, 59])

@@ -72,7 +72,7 @@ def test_a_malformed_month_is_refused(label):
 
 def test_a_null_keeps_its_place_in_a_surrogate_key(spark):
     rows = frame(spark, "a bigint, b bigint", [(1, None), (None, 1)])
-    keys = {key for (key,) in rows_of(rows.select(surrogate_key(F.col("a"), F.col("b"))))}
+    keys = {key for (key,) in rows_of(rows.select(surrogate_key("a", "b")))}
     assert keys == {md5(b"1|_").hexdigest(), md5(b"_|1").hexdigest()}
 
 
@@ -85,7 +85,7 @@ def test_every_amount_in_cents_is_keyed_by_its_shortest_decimal(spark):
 def test_nulls_last_key_orders_nulls_after_values(spark):
     ordered = [(1, 1.0), (1, float("inf")), (1, None), (2, 0.0), (None, 0.0), (None, None)]
     rows = frame(spark, "a bigint, b double", ordered[::-1])
-    assert rows.orderBy(nulls_last_key(F.col("a"), F.col("b"))).collect() == ordered
+    assert rows.orderBy(nulls_last_key("a", "b")).collect() == ordered
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

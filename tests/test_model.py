@@ -8,7 +8,8 @@ import pytest
 from meterhouse.errors import ConstraintViolation, MissingInput
 from meterhouse.model.cleaning import RULE_FLAGS, rejected_rows
 from meterhouse.model.dimensions import calendar, store_dimensions, stored_dimensions
-from meterhouse.model.trips import ISSUES, to_fact, to_quarantine, to_silver
+from meterhouse.model.layers import Layers
+from meterhouse.model.trips import COPY_PREFERENCE, ISSUES, to_fact, to_quarantine, to_silver
 from meterhouse.quality.funnel import monthly_funnel
 from meterhouse.warehouse.tables import (
     DIM_DATE,
@@ -114,6 +115,13 @@ def test_the_kept_copy_does_not_depend_on_row_order(spark, dimensions, step):
     assert kept(within_month=True) == [("2024-01", 4), ("2024-02", 0)]
 
 
+def test_slim_silver_is_silver_without_the_columns_that_copies_disagree_on(spark, awkward_dir):
+    layers = Layers(spark, awkward_dir)
+    expected = layers.silver.drop(*COPY_PREFERENCE)
+    assert sorted(layers.slim_silver.columns) == sorted(expected.columns)
+    assert_same_rows(layers.slim_silver.select(expected.columns), expected)
+
+
 def test_the_calendar_agrees_with_pythons(spark):
     days = calendar(spark, date(2020, 12, 25), date(2025, 1, 5))
     assert days.dtypes == list(DIM_DATE.columns.items())

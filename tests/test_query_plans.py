@@ -43,6 +43,14 @@ def test_a_report_does_not_compute_keys(spark, sample_dir, plan_of):
     assert "md5" not in plan_of(reports.top_od_pairs(spark, sample_dir))
 
 
+def test_a_report_on_key_columns_neither_sorts_trips_nor_reads_their_details(
+    session_with, sample_dir, plan_of
+):
+    spark = session_with({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = plan_of(reports.vendor_share(spark, sample_dir))
+    assert not re.search(r"Sort \[pickup_datetime|tip_amount|source_file", plan)
+
+
 def test_a_month_filter_prunes_partitions(spark, empty_warehouse, plan_of):
     rows = raw_frame(spark, [trip(source_month=month) for month in ("2024-01", "2024-02")])
     stored = empty_warehouse.replace(RAW, rows)
@@ -53,10 +61,12 @@ def test_a_month_filter_prunes_partitions(spark, empty_warehouse, plan_of):
 @pytest.mark.parametrize(
     "query",
     [
-        analytics.od_travel_time_percentiles,
         analytics.peak_concurrent_trips,
         analytics.top_trips_per_zone,
+        quality.near_duplicate_trips,
         quality.quality_gates,
+        quality.redelivery_diff,
+        quality.reversal_matching,
         reports.vendor_share,
     ],
     ids=lambda query: query.__name__,
@@ -71,7 +81,12 @@ def test_trips_are_merged_once_however_often_a_query_reads_them(spark, sample_di
             continue
         skip_below = depth if "== Initial Plan ==" in line else None
         lines.append(line)
-    assert len(re.findall(r"WindowGroupLimit \[pickup_datetime.* Partial", "\n".join(lines))) == 1
+    assert sum("- Exchange hashpartitioning(pickup_datetime" in line for line in lines) == 1
+
+
+def test_percentiles_are_read_off_a_stored_histogram_in_one_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(analytics.od_travel_time_percentiles(spark, sample_dir))
+    assert plan.count("Exchange") == 1 and "pickup_datetime" not in plan
 
 
 @pytest.mark.parametrize(
