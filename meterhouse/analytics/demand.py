@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import sum_if_or_zero
-from meterhouse.functions.wallclock import HOUR, SECOND, day_of_week, floor_to, to_micros
+from meterhouse.functions.wallclock import (
+    HOUR,
+    SECOND,
+    day_of_week,
+    from_units,
+    to_micros,
+    to_units,
+    whole_units,
+)
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.operators.proximity import count_neighbours
 from meterhouse.sources.scratch import materialize
@@ -14,7 +22,7 @@ def weekly_rhythm(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every borough's mean and peak pickups in each of the 168 hours of the week."""
     slot = ["borough", "day_of_week", "pickup_hour"]
     hourly = materialize(
-        fact.join(dimensions.pickup_boroughs(), "pickup_zone_key")
+        dimensions.with_borough(fact)
         .groupBy("borough", "pickup_date_key", "pickup_hour")
         .agg(F.count("*").alias("pickups"))
         .withColumn("day_of_week", day_of_week(F.col("pickup_date_key"))),
@@ -46,20 +54,20 @@ def hourly_net_flow(silver: DataFrame) -> DataFrame:
     def event(end: str) -> Column:
         return F.struct(
             F.col(f"{end}_location_id").alias("zone_key"),
-            floor_to(F.col(f"{end}_datetime"), HOUR).alias("hour_start"),
+            to_units(F.col(f"{end}_datetime"), HOUR).alias("hour"),
             F.lit(end == "pickup").alias("is_pickup"),
         )
 
-    day_so_far = Window.partitionBy("zone_key", F.col("hour_start").cast("date")).orderBy(
-        "hour_start"
-    )
-    is_pickup = F.col("is_pickup")
+    hour, is_pickup = F.col("hour"), F.col("is_pickup")
+    day_so_far = Window.partitionBy("zone_key", whole_units(hour, 24)).orderBy(hour)
     return (
         silver.select(F.inline(F.array(event("pickup"), event("dropoff"))))
-        .groupBy("zone_key", "hour_start")
+        .groupBy("zone_key", "hour")
         .agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))
         .withColumn("net_flow", F.col("dropoffs") - F.col("pickups"))
         .withColumn("day_net_flow", F.sum("net_flow").over(day_so_far))
+        .withColumn("hour", from_units(hour, HOUR))
+        .withColumnRenamed("hour", "hour_start")
     )
 
 

@@ -30,7 +30,7 @@ def rollup_by_place(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return (
         fact.groupBy(month, zone)
         .agg(*(total.alias(name) for name, total in sums.items()))
-        .join(dimensions.pickup_boroughs(), zone)
+        .transform(dimensions.with_borough)
         .rollup(*keys)
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in sums))
         .select("level", *keys, *sums, share.alias("parent_share_pct"))

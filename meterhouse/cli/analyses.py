@@ -23,6 +23,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "repeated-trips": funnel.repeated_trips,
     "column-profile": deliveries.column_profile,
     "month-volumes": timeliness.month_volumes,
+    "day-coverage": timeliness.day_coverage,
     "late-arrivals": timeliness.arrival_matrix,
     "rebuild-differences": differences.rebuild_differences,
     "code-coverage": lookups.code_coverage,

@@ -1,9 +1,8 @@
 """Commands that judge the stored tables, or a delivery before it is loaded."""
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.cli.options import LANDING, OUTPUT, ZONES, Commands, Option, output
 from meterhouse.model.dimensions import stored_dimensions
@@ -12,29 +11,11 @@ from meterhouse.quality.gates import enforce_gates
 from meterhouse.quality.integrity import enforce_integrity
 from meterhouse.quality.timeliness import enforce_freshness, enforce_volumes
 from meterhouse.sketches.known_trips import screen_delivery
-from meterhouse.sources.trip_files import (
-    TripFile,
-    read_as_delivered,
-    read_trip_files,
-    require_trip_files,
-)
+from meterhouse.sources.trip_files import read_as_delivered, read_trip_files, require_trip_files
 from meterhouse.sources.zone_csv import read_zone_csv
-from meterhouse.warehouse.store import Snapshot, Warehouse
+from meterhouse.warehouse.store import Warehouse
 from meterhouse.warehouse.tables import DIM_VENDOR, DIM_ZONE, FACT, RAW
 
-# What can be asked about delivered files, given the warehouse that they are meant for.
-INSPECTIONS: dict[str, Callable[[Snapshot, Sequence[TripFile]], DataFrame]] = {
-    "files": lambda stored, files: deliveries.file_manifest(read_as_delivered(stored.spark, files)),
-    "totals": lambda stored, files: billing.total_balance(read_as_delivered(stored.spark, files)),
-    "codes": lambda stored, files: lookups.code_coverage(
-        read_trip_files(stored.spark, files), stored_dimensions(stored)
-    ),
-    "changes": lambda stored, files: differences.delivery_changes(
-        stored.read(RAW), read_trip_files(stored.spark, files), stored_dimensions(stored)
-    ),
-    "known": lambda stored, files: screen_delivery(stored, read_trip_files(stored.spark, files)),
-}
-
 command = Commands()
 
 
@@ -64,11 +45,37 @@ def check_freshness(warehouse: Warehouse, as_of: datetime) -> None:
     enforce_freshness(stored.read(RAW), stored.read(DIM_VENDOR), as_of)
 
 
-@command(Option("aspect", "what to look at", choices=INSPECTIONS), LANDING, OUTPUT)
-def inspect(warehouse: Warehouse, aspect: str, landing: str, to: str | None) -> None:
-    """Look at a delivery without loading it."""
-    files = require_trip_files(warehouse.spark, landing)
-    output(INSPECTIONS[aspect](warehouse.snapshot(), files), to)
+@command(LANDING, OUTPUT)
+def inspect_files(warehouse: Warehouse, landing: str, to: str | None) -> None:
+    """Show the month, size, repeats and time range of each file of a delivery."""
+    output(deliveries.file_manifest(_as_delivered(warehouse.spark, landing)), to)
+
+
+@command(LANDING, OUTPUT)
+def inspect_totals(warehouse: Warehouse, landing: str, to: str | None) -> None:
+    """Count the rows of a delivery whose total is not the sum of their charges."""
+    output(billing.total_balance(_as_delivered(warehouse.spark, landing)), to)
+
+
+@command(LANDING, OUTPUT)
+def inspect_codes(warehouse: Warehouse, landing: str, to: str | None) -> None:
+    """Hold the vendor and payment codes of a delivery against the code tables."""
+    dimensions = stored_dimensions(warehouse.snapshot())
+    output(lookups.code_coverage(_as_raw(warehouse.spark, landing), dimensions), to)
+
+
+@command(LANDING, Option("--by-day", "total them by pickup date", action="store_true"), OUTPUT)
+def inspect_changes(warehouse: Warehouse, landing: str, by_day: bool, to: str | None) -> None:
+    """List the trips that re-issued files would add, remove or change."""
+    stored, new_raw = warehouse.snapshot(), _as_raw(warehouse.spark, landing)
+    changes = differences.delivery_changes(stored.read(RAW), new_raw, stored_dimensions(stored))
+    output(differences.restated_days(changes) if by_day else changes, to)
+
+
+@command(LANDING, OUTPUT)
+def inspect_known(warehouse: Warehouse, landing: str, to: str | None) -> None:
+    """Flag the trips of a delivery that the fact may have held at the last `summarise`."""
+    output(screen_delivery(warehouse.snapshot(), _as_raw(warehouse.spark, landing)), to)
 
 
 @command(ZONES, OUTPUT)
@@ -76,3 +83,11 @@ def orphans(warehouse: Warehouse, zones: str, to: str | None) -> None:
     """List the facts that would lose a zone if this lookup replaced the zone dimension."""
     stored, edition = warehouse.snapshot(), read_zone_csv(warehouse.spark, zones)
     output(lookups.facts_orphaned_by(stored.read(FACT), stored.read(DIM_ZONE), edition), to)
+
+
+def _as_delivered(spark: SparkSession, landing: str) -> DataFrame:
+    return read_as_delivered(spark, require_trip_files(spark, landing))
+
+
+def _as_raw(spark: SparkSession, landing: str) -> DataFrame:
+    return read_trip_files(spark, require_trip_files(spark, landing))

@@ -30,24 +30,29 @@ def whole_units(amount: Column, unit: int) -> Column:
     return F.call_function("div", amount, F.lit(unit))
 
 
+def to_units(time: Column, unit: int) -> Column:
+    """A reading as a count of whole `HOUR`s, say, or of any other unit that divides a day."""
+    return F.call_function("div", time - reading(_ORIGIN), _interval(unit))
+
+
+def from_units(count: Column, unit: int) -> Column:
+    """The reading at which a unit counted by `to_units` begins."""
+    return reading(_ORIGIN) + count * _interval(unit)
+
+
 def to_micros(time: Column) -> Column:
     """A reading as a count of microseconds, which is a multiple of `DAY` at midnight."""
-    return ((time - reading(_ORIGIN)).cast("decimal(18,6)") * SECOND).cast("bigint")
+    return to_units(time, 1)
 
 
 def from_micros(micros: Column) -> Column:
     """The inverse of `to_micros`."""
-    return reading(_ORIGIN) + micros * F.expr("INTERVAL '0.000001' SECOND")
-
-
-def floor_to(time: Column, unit: int) -> Column:
-    """Cut a reading down to a whole `HOUR`, say, or any other unit that divides a day."""
-    return from_micros(whole_units(to_micros(time), unit) * unit)
+    return from_units(micros, 1)
 
 
 def minutes_crossed(start: Column, end: Column) -> Column:
     """How often the clock's minute changes between two readings: 10:00:59 to 10:01:00 is 1."""
-    return _minute_number(end) - _minute_number(start)
+    return to_units(end, MINUTE) - to_units(start, MINUTE)
 
 
 def day_of_week(day: Column) -> Column:
@@ -61,5 +66,5 @@ def among_dates(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"`{column}` IN ({listed})" if listed else "false")
 
 
-def _minute_number(time: Column) -> Column:
-    return whole_units((time - reading(_ORIGIN)).cast("bigint"), 60)
+def _interval(micros: int) -> Column:
+    return F.expr(f"INTERVAL {micros} MICROSECONDS")

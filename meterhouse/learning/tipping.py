@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterhouse.errors import MissingInput
 from meterhouse.learning.features import as_number, feature_vector, linear_score
 from meterhouse.model.dimensions import Dimensions
+from meterhouse.operators.joins import look_up
 from meterhouse.sources.scratch import materialize
 
 # Columns with too many values for a feature each. They enter as their tipping habit in training.
@@ -30,7 +31,7 @@ FEATURES = {
 def with_tipped(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add `tipped`, which is null where the payment type does not record tips."""
     tipped = F.when(F.col("records_tip"), (F.col("tip_amount") > 0).eqNullSafe(True))
-    return fact.join(dimensions.payment_type, "payment_type_key", "left").select(
+    return look_up(fact, dimensions.payment_type, "payment_type_key", "left").select(
         *fact.columns, tipped.alias("tipped")
     )
 
@@ -90,7 +91,7 @@ def _habits(known: DataFrame) -> DataFrame:
 def _with_habits(fact: DataFrame, habits: DataFrame) -> DataFrame:
     for key in HABIT_KEYS:
         of_key = habits.where(F.col("key") == key).drop("key").toDF(key, f"{key}_habit")
-        fact = fact.join(of_key, key, "left")
+        fact = look_up(fact, of_key, key, "left")
     return fact
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import day_of_week
+from meterhouse.operators.joins import look_up
 from meterhouse.session import concurrently
 from meterhouse.warehouse.constraints import enforce_constraints
 from meterhouse.warehouse.store import Change, Snapshot
@@ -69,16 +70,17 @@ class Dimensions(NamedTuple):
     def with_both_zones(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the attributes of the pickup and of the dropoff zone to rows that have both keys."""
         for role in ("pickup", "dropoff"):
-            rows = rows.join(self.zone_as(role), f"{role}_zone_key", how)
+            rows = look_up(rows, self.zone_as(role), f"{role}_zone_key", how)
         return rows
 
     def places(self) -> DataFrame:
         """The zones that are real places."""
         return self.zone.where(~F.col("borough").isin(*NON_PLACES))
 
-    def pickup_boroughs(self) -> DataFrame:
-        """The `borough` of every `pickup_zone_key`."""
-        return self.zone.selectExpr("location_id AS pickup_zone_key", "borough")
+    def with_borough(self, rows: DataFrame, zone_key: str = "pickup_zone_key") -> DataFrame:
+        """Add the `borough` of one of the rows' zones."""
+        boroughs = self.zone.selectExpr(f"location_id AS {zone_key}", "borough")
+        return look_up(rows, boroughs, zone_key)
 
 
 def calendar(

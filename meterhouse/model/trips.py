@@ -86,8 +86,8 @@ def pickup_date() -> Column:
 
 def calendar_dates(raw: DataFrame, dimensions: Dimensions) -> list[date]:
     """The days of the calendar on which raw rows start; never more than the calendar has."""
-    days = raw.select(pickup_date().alias("date_key")).join(dimensions.date, "date_key", "semi")
-    return sorted(row.date_key for row in days.distinct().collect())
+    days = keep_listed(raw, pickup_date(), dimensions.date, "date_key").select(pickup_date())
+    return sorted(day for (day,) in days.distinct().collect())
 
 
 def with_trip_columns(raw: DataFrame) -> DataFrame:

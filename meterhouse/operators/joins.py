@@ -1,27 +1,40 @@
-"""Lookups against dimensions, and joins in which null matches null.
-
-No join here forces a broadcast. Spark broadcasts a side whose measured size is under its
-threshold, as a dimension's is, and otherwise shuffles and splits the skewed partitions.
-"""
+"""Lookups against dimensions, and joins in which null matches null."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.sources.filesystem import stored_bytes
+
+# A dimension is broadcast if its files take no more than this. The zone lookup takes 5 kB.
+MAX_BROADCAST_BYTES = 8 << 20
+
+
+def look_up(
+    rows: DataFrame, dimension: DataFrame, on: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to some rows and columns of a stored dimension, or to the generated calendar.
+
+    A small dimension is broadcast even where automatic broadcasts are switched off, as the other
+    way is to shuffle every trip by its zone. One that has outgrown the limit is left to Spark.
+    """
+    is_small = stored_bytes(dimension) <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(dimension) if is_small else dimension, on, how)
+
 
 def keep_listed(rows: DataFrame, value: Column, dimension: DataFrame, key: str) -> DataFrame:
     """The rows whose value is a key of the dimension. Null is never listed."""
-    keys = dimension.select(F.col(key).alias("_listed_key"))
-    return rows.join(keys, value == F.col("_listed_key"), "left_semi")
+    keys = dimension.selectExpr(f"{key} AS _listed_key")
+    return look_up(rows, keys, value == F.col("_listed_key"), "left_semi")
 
 
 def flag_listed(
     rows: DataFrame, value: Column, dimension: DataFrame, key: str, flag: str
 ) -> DataFrame:
     """All rows, with a flag that says whether the value is one of the dimension's unique keys."""
-    keys = dimension.select(F.col(key).alias(flag))
-    return rows.join(keys, value == F.col(flag), "left").withColumn(flag, F.isnotnull(flag))
+    keys = dimension.selectExpr(f"{key} AS {flag}")
+    return look_up(rows, keys, value == F.col(flag), "left").withColumn(flag, F.isnotnull(flag))
 
 
 def join_null_safe(

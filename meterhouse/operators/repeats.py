@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import keep_listed
 from meterhouse.sources.scratch import materialize
 
 
@@ -20,4 +19,5 @@ def keep_possible_repeats(
     digest = F.xxhash64(*key)
     repeats = F.min(across) < F.max(across) if across else F.count("*") > 1
     repeated = rows.groupBy(digest.alias("digest")).agg(repeats.alias("repeats")).where("repeats")
-    return keep_listed(rows, digest, materialize(repeated.drop("repeats"), "repeats"), "digest")
+    repeated = materialize(repeated.select("digest"), "repeats")
+    return rows.join(repeated, digest == F.col("digest"), "left_semi")

@@ -1,6 +1,6 @@
 """Merging trips into the stored fact by surrogate key, instead of replacing whole months."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from meterhouse.functions.keys import nulls_last_key
 from meterhouse.functions.wallclock import among_dates
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import COPY_PREFERENCE, FACT_KEYS, calendar_dates, to_fact, to_silver
-from meterhouse.operators.frames import union_all
+from meterhouse.model.trips import COPY_PREFERENCE, FACT_KEYS, to_fact, to_silver
 from meterhouse.plans.steps import loading
-from meterhouse.sources.scratch import materialize
-from meterhouse.warehouse.store import Change, Warehouse
-from meterhouse.warehouse.tables import FACT
+from meterhouse.warehouse.store import Change, Part, Warehouse
+from meterhouse.warehouse.tables import FACT, Table
+
+# The stored facts that the latest merge met again, and the part that held the losing copy.
+MERGE_MATCHES = Table(
+    "last_merge_matches", {"trip_sk": "string", "updated": "boolean", "losing_part": "string"}
+)
 
 # Two facts with one key can differ in these columns only; the key fixes all the others.
 _COMPARED = tuple(FACT_KEYS.get(column, column) for column in COPY_PREFERENCE)
@@ -35,44 +38,55 @@ def preferred_wins(arriving: Column, stored: Column) -> Column:
 def upsert_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Merge corrected and new trips into the fact, leaving out rows without a file month.
 
-    Only the fact changes, so a later reload of a month or a full refresh undoes the merge.
+    Returns each trip's `trip_sk` and `action`: 'inserted', 'updated' or 'unchanged'. Only the fact
+    changes, so a later reload of a month or a full refresh undoes the merge.
     """
     with loading(warehouse) as change:
-        return merge_trips(change, raw.where(F.col("source_month") != ""), latest_wins)
+        arrived = merge_trips(change, raw.where(F.col("source_month") != ""), latest_wins)
+    action = F.when(F.bool_and("updated"), "updated").otherwise("unchanged")
+    matched = change.read(MERGE_MATCHES).groupBy("trip_sk").agg(action.alias("action"))
+    return arrived.select("trip_sk").join(matched, "trip_sk", "left").fillna("inserted", ["action"])
 
 
 def merge_trips(change: Change, raw: DataFrame, takes_over: Policy) -> DataFrame:
-    """Merge the facts that raw rows give, and return each one's `trip_sk` and `action`.
+    """Merge the facts that raw rows give into the fact table, and return them.
 
-    The action is 'inserted', 'updated' or 'unchanged'. A trip's copies share its pickup date, so
-    only facts of the arriving dates are looked at, and only parts that hold an updated fact are
-    written again.
+    They are all appended first. Then the few that match a stored fact are found, and only parts
+    that hold a losing copy are written again, so a batch of new trips is written just once.
     """
-    dimensions = stored_dimensions(change)
-    copy = nulls_last_key(*_COMPARED)
-    stored = (
-        change.read_parts(FACT, change.parts(FACT))
-        .where(among_dates("pickup_date_key", calendar_dates(raw, dimensions)))
-        .select("trip_sk", "part_id", copy.alias("stored_copy"))
-    )
-    action = (
-        F.when(F.isnull("part_id"), "inserted")
-        .when(takes_over(copy, F.col("stored_copy")), "updated")
-        .otherwise("unchanged")
+    stored_parts = change.parts(FACT)
+    arrived = change.append(FACT, to_fact(to_silver(raw, stored_dimensions(change))))
+    new_parts = sorted(set(change.parts(FACT)).difference(stored_parts))
+    change.unlist(MERGE_MATCHES, change.parts(MERGE_MATCHES))
+    if stored_parts and new_parts:
+        matches = _match_copies(change, new_parts, stored_parts, takes_over)
+        _drop_losers(change, change.append(MERGE_MATCHES, matches))
+    return arrived
+
+
+def _match_copies(
+    change: Change, new_parts: Sequence[Part], stored_parts: Sequence[Part], takes_over: Policy
+) -> DataFrame:
+    """Rows of `MERGE_MATCHES`. Copies share their pickup date, so other dates are not looked at."""
+    arrived = change.read_parts(FACT, new_parts)
+    days = [day for (day,) in arrived.select("pickup_date_key").distinct().collect()]
+    stored = change.read_parts(FACT, stored_parts).where(among_dates("pickup_date_key", days))
+
+    def copies(facts: DataFrame, side: str) -> DataFrame:
+        compared = facts.select("trip_sk", nulls_last_key(*_COMPARED), "part_id")
+        return compared.toDF("trip_sk", f"{side}_copy", f"{side}_part")
+
+    return (
+        copies(arrived, "new")
+        .join(copies(stored, "stored").hint("merge"), "trip_sk")
+        .withColumn("updated", takes_over(F.col("new_copy"), F.col("stored_copy")))
+        .withColumn("losing_part", F.expr("IF(updated, stored_part, new_part)"))
     )
-    arriving = to_fact(to_silver(raw, dimensions)).join(stored, "trip_sk", "left")
-    decided = materialize(arriving.withColumn("action", action).drop("stored_copy"), "merge")
-
-    written = decided.where("action = 'inserted'").select(*FACT.columns)
-    updated = decided.where("action = 'updated'")
-    stale_ids = {row.part_id for row in updated.select("part_id").distinct().collect()}
-    if stale_ids:
-        stale = [part for part in change.parts(FACT) if part.part_id in stale_ids]
-        survivors = change.read_parts(FACT, stale).join(updated, ["part_id", "trip_sk"], "left_anti")
-        # Month reloads can leave a trip stored twice. It comes out of the merge once.
-        settled = decided.where("action = 'unchanged'")
-        replacements = updated.dropDuplicates(["trip_sk"]).join(settled, "trip_sk", "left_anti")
-        written = union_all([written, survivors, replacements])
+
+
+def _drop_losers(change: Change, matches: DataFrame) -> None:
+    losers = matches.selectExpr("trip_sk", "losing_part AS part_id")
+    stale_ids = {part_id for (part_id,) in losers.select("part_id").distinct().collect()}
+    if stale := [part for part in change.parts(FACT) if part.part_id in stale_ids]:
+        change.append(FACT, change.read_parts(FACT, stale).join(losers, losers.columns, "left_anti"))
         change.unlist(FACT, stale)
-    change.append(FACT, written)
-    return decided.select("trip_sk", "action")

@@ -1,5 +1,6 @@
 """Run a load plan on an archive's deliveries in a scratch warehouse, and return the outcome."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,6 +173,16 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.replay_quarantine(warehouse)
 
 
+def calendar_extension(
+    spark: SparkSession, data_dir: str, last_day: date = date(2025, 12, 31)
+) -> DataFrame:
+    """Lengthen the calendar, release the trips that waited for it, and total every month."""
+    warehouse = _loaded(spark, data_dir)
+    lookups.extend_calendar(warehouse, last_day)
+    lookups.replay_quarantine(warehouse)
+    return month_totals(warehouse.snapshot())
+
+
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks beyond the gates, after a zone merge whose quarantine replay is still to come."""
     warehouse = _loaded(spark, data_dir)

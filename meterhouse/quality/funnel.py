@@ -7,10 +7,12 @@ from meterhouse.functions.measures import percent, sum_if_or_zero
 from meterhouse.model.cleaning import RULE_FLAGS, is_clean, keep_clean, with_rule_flags
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.model.trips import (
+    COPY_PREFERENCE,
     TRIP_DETAILS,
     TRIP_KEY,
     deduplicate,
     has_issue,
+    per_trip,
     trip_sk,
     with_issues,
 )
@@ -80,9 +82,10 @@ def repeated_trips(raw: DataFrame) -> DataFrame:
     return (
         keep_possible_repeats(raw, TRIP_KEY)
         .transform(keep_clean)
+        .transform(per_trip, F.count("*").alias("copies"), also_by=COPY_PREFERENCE)
         .groupBy(trip_sk().alias("trip_sk"))
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("copies").alias("copies"),
             F.collect_set("source_month").alias("month_set"),
             F.count_distinct(F.struct(*TRIP_DETAILS)).alias("variants"),
         )

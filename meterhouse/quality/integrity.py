@@ -7,6 +7,7 @@ from meterhouse.errors import CheckFailure
 from meterhouse.model.dimensions import stored_dimensions
 from meterhouse.model.trips import keep_resolvable, to_fact
 from meterhouse.operators.frames import union_all
+from meterhouse.operators.joins import look_up
 from meterhouse.warehouse.constraints import constraint_report, describe_violations
 from meterhouse.warehouse.store import Snapshot
 from meterhouse.warehouse.tables import FACT, QUARANTINE, SILVER, Table
@@ -19,7 +20,7 @@ def integrity_report(snapshot: Snapshot) -> DataFrame:
     fact is what silver gives, which a merge by key ends; and that no replay of quarantine is due.
     """
     dimensions, fact = stored_dimensions(snapshot), snapshot.read(FACT)
-    strangers = fact.join(dimensions.zone_as("dropoff"), "dropoff_zone_key", "left_anti")
+    strangers = look_up(fact, dimensions.zone_as("dropoff"), "dropoff_zone_key", "left_anti")
     releasable = keep_resolvable(snapshot.read(QUARANTINE), dimensions)
     surplus = (
         fact.withColumn("rows", F.lit(1))

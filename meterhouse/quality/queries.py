@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.months import is_month
 from meterhouse.model.layers import Layers
-from meterhouse.model.trips import TRIP_KEY, file_months, to_fact, to_silver, with_trip_columns
+from meterhouse.model.trips import (
+    TRIP_KEY,
+    file_months,
+    to_fact,
+    to_silver,
+    with_fact_names,
+    with_trip_columns,
+)
 from meterhouse.operators.frames import union_labelled
 from meterhouse.operators.repeats import keep_possible_repeats
 from meterhouse.quality import billing, deliveries, differences, drift, funnel, lookups, timeliness
@@ -60,6 +67,11 @@ def month_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.month_volumes(Layers(spark, data_dir).raw)
 
 
+def file_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of its own month on which a file has no or few rows, to see where it breaks off."""
+    return timeliness.day_coverage(Layers(spark, data_dir).raw)
+
+
 def freshness_check(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 8, 15)
 ) -> DataFrame:
@@ -79,6 +91,11 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences.delivery_changes(layers.raw, layers.redelivered, layers.dimensions)
 
 
+def daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many trips and how much revenue the re-issued files change each pickup date."""
+    return differences.restated_days(redelivery_diff(spark, data_dir))
+
+
 def reload_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips on which backfilling the later delivery would differ from a full rebuild.
 
@@ -141,7 +158,8 @@ def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose fare is far from what is usual between their two zones."""
-    return billing.unusual_fares(Layers(spark, data_dir).fact)
+    fares = materialize(Layers(spark, data_dir).silver.select(*TRIP_KEY, "fare_amount"), "fares")
+    return billing.unusual_fares(with_fact_names(with_trip_columns(fares)))
 
 
 def tip_capture_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import CheckFailure
 from meterhouse.functions.measures import percent
-from meterhouse.functions.months import month_label, month_number, month_number_of
+from meterhouse.functions.months import month_label, month_label_of, month_number, month_number_of
 from meterhouse.functions.wallclock import reading
+from meterhouse.model.trips import pickup_date
 from meterhouse.operators.frames import union_labelled
 from meterhouse.operators.joins import join_null_safe
 
 # A month is in order if it has this multiple of its neighbours' rows, ends included.
 VOLUME_RATIO_RANGE = (0.6, 1.4)
 
+# A day is thin if it has fewer rows than this share of its file's median day.
+MIN_DAY_SHARE = 0.25
+
 # Files are published about two months after the fact.
 MAX_MONTHS_BEHIND = 2
 
@@ -71,6 +75,34 @@ def enforce_volumes(raw: DataFrame, ratio_range: tuple[float, float] = VOLUME_RA
         raise CheckFailure(f"unusual volume in {named}")
 
 
+def day_coverage(raw: DataFrame, min_share: float = MIN_DAY_SHARE) -> DataFrame:
+    """Every day of every file's own month with its rows, as 'empty', 'thin' or 'ok'.
+
+    This needs no neighbouring month, and tells on which day a cut-off file ends. The yardstick,
+    `usual_rows`, is the median of the days that have rows.
+    """
+    month, day, rows = F.col("source_month"), F.col("date_key"), F.col("raw_rows")
+    counted = (
+        raw.groupBy(month, pickup_date().alias("date_key"))
+        .agg(F.count("*").alias("raw_rows"))
+        .groupBy(month)
+        .agg(F.collect_list(F.when(month_label_of(day) == month, F.struct(day, rows))).alias("days"))
+    )
+    first_day = F.concat(month, F.lit("-01")).try_cast("date")
+    usual = F.median(F.nullifzero(rows)).over(Window.partitionBy(month))
+    return (
+        counted.withColumn("date_key", F.explode(F.sequence(first_day, F.last_day(first_day))))
+        .withColumn("raw_rows", F.zeroifnull(F.try_element_at(F.map_from_entries("days"), day)))
+        .select(month, day, rows, usual.alias("usual_rows"))
+        .withColumn(
+            "status",
+            F.when(rows == 0, "empty")
+            .when(rows < F.col("usual_rows") * min_share, "thin")
+            .otherwise("ok"),
+        )
+    )
+
+
 def freshness(
     raw: DataFrame, vendors: DataFrame, as_of: datetime, max_behind: int = MAX_MONTHS_BEHIND
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import percent, sum_if
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.operators.frames import add_up
+from meterhouse.operators.joins import look_up
 from meterhouse.operators.ranking import top_per_group
 
 TOP_PAIRS = 10
@@ -98,7 +99,7 @@ def tip_rate_by_borough_hour(
         "tipped_fares": sum_if(tipped, "fare_amount"),
     }
     by_zone = (
-        fact.join(dimensions.payment_type.where("records_tip"), "payment_type_key", "left_semi")
+        look_up(fact, dimensions.payment_type.where("records_tip"), "payment_type_key", "left_semi")
         .groupBy("pickup_zone_key", "pickup_hour")
         .agg(*(total.alias(name) for name, total in sums.items()))
     )

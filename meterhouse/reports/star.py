@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import sum_if
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.operators.frames import union_all
+from meterhouse.operators.joins import look_up
 from meterhouse.reports.marts import REPORTS
 from meterhouse.warehouse.store import Warehouse
 from meterhouse.warehouse.tables import DIM_DATE, Table
@@ -68,9 +69,9 @@ def wide_trips(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     days = dimensions.date.withColumnRenamed("date_key", "pickup_date_key")
     return (
         dimensions.with_both_zones(fact, "left")
-        .join(days, "pickup_date_key", "left")
-        .join(dimensions.payment_type, "payment_type_key", "left")
-        .join(dimensions.vendor, "vendor_key", "left")
+        .transform(look_up, days, "pickup_date_key", "left")
+        .transform(look_up, dimensions.payment_type, "payment_type_key", "left")
+        .transform(look_up, dimensions.vendor, "vendor_key", "left")
         .select(*TRIP_STAR.columns)
     )
 

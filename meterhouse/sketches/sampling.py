@@ -7,8 +7,8 @@ from meterhouse.model.dimensions import Dimensions
 from meterhouse.operators.running import bucket_offsets
 from meterhouse.sources.scratch import materialize
 
-# The leading hex digits of a key cut each stratum into 65,536 ranges of about equal size.
-_RANGE_DIGITS = 4
+# The leading hex digits of a key cut each stratum into 4,096 ranges of about equal size.
+_RANGE_DIGITS = 3
 
 
 def stratified_sample(
@@ -21,9 +21,8 @@ def stratified_sample(
     `weight` is the number of facts that a sampled one stands for.
     """
     stratum = ["source_month", "borough"]
-    facts = fact.join(dimensions.pickup_boroughs(), "pickup_zone_key").withColumn(
-        "key_range", F.substring("trip_sk", 1, _RANGE_DIGITS)
-    )
+    key_range = F.substring("trip_sk", 1, _RANGE_DIGITS)
+    facts = dimensions.with_borough(fact).withColumn("key_range", key_range)
     size = F.col("group_total")
     wanted = F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least)))
     low_ranges = bucket_offsets(facts, stratum, "key_range", F.lit(1)).where(

@@ -2,9 +2,10 @@
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class FileSystem:
     """The file system that holds `anchor`. All paths given to it must lie on the same one."""
 
     def __init__(self, spark: SparkSession, anchor: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(anchor).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -31,6 +32,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, file: str) -> int:
+        return self._fs.getFileStatus(self._path(file)).getLen()
+
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds, by name, less the names that Spark's readers treat as hidden.
 
@@ -85,6 +89,12 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(own_path))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that a DataFrame reads."""
+    files = map(unquote, rows.inputFiles())
+    return sum(FileSystem(rows.sparkSession, file).size(file) for file in files)
+
+
 def literal_path(path: str) -> str:
     """Escape a listed path, as Spark's readers would otherwise take it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

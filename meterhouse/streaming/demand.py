@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.months import month_label_of
-from meterhouse.functions.wallclock import MINUTE, floor_to
+from meterhouse.functions.wallclock import MINUTE, from_units, to_units
 from meterhouse.model.dimensions import stored_dimensions
 from meterhouse.model.trips import calendar_dates, distinct_trips
 from meterhouse.operators.frames import add_up, union_all
 from meterhouse.operators.intervals import merge_intervals
 from meterhouse.streaming.sightings import Sightings, months_of
 from meterhouse.warehouse.store import Change
-from meterhouse.warehouse.tables import DIM_ZONE, SILVER, Table
+from meterhouse.warehouse.tables import SILVER, Table
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
@@ -57,14 +57,14 @@ def update_demand_windows(change: Change, raw: DataFrame) -> None:
     Trips are totalled per slide first, so it is these totals that are copied into the windows.
     """
     trips, days = _new_trips(change, raw, DEMAND_WINDOWS)
-    boroughs = change.read(DIM_ZONE).selectExpr("location_id AS pickup_location_id", "borough")
     slide, length = timedelta(minutes=SLIDE_MINUTES), timedelta(minutes=WINDOW_MINUTES)
-    latest_start = F.col("latest_start")
+    slide_number = to_units(F.col("pickup_datetime"), SLIDE_MINUTES * MINUTE)
+    latest_start = from_units(F.col("slide_number"), SLIDE_MINUTES * MINUTE)
     starts = F.sequence(latest_start - F.lit(length - slide), latest_start, F.lit(slide))
     added = (
-        trips.join(boroughs, "pickup_location_id")
-        .withColumn("latest_start", floor_to(F.col("pickup_datetime"), SLIDE_MINUTES * MINUTE))
-        .groupBy("borough", "latest_start")
+        stored_dimensions(change)
+        .with_borough(trips, "pickup_location_id")
+        .groupBy("borough", slide_number.alias("slide_number"))
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
         .withColumn("window_start", F.explode(starts))
     )
@@ -87,9 +87,8 @@ def update_busy_spells(change: Change, raw: DataFrame) -> None:
     if not days:
         return
     pickup = F.col("pickup_datetime")
-    pieces = trips.groupBy(
-        "pickup_location_id", floor_to(pickup, SPELL_GAP_MINUTES * MINUTE).alias("stretch")
-    ).agg(
+    stretch = to_units(pickup, SPELL_GAP_MINUTES * MINUTE).alias("stretch")
+    pieces = trips.groupBy("pickup_location_id", stretch).agg(
         F.min(pickup).alias("first_pickup"),
         F.max(pickup).alias("last_pickup"),
         F.count("*").alias("trips"),

@@ -11,8 +11,13 @@ from meterhouse.warehouse.tables import Table
 
 
 def constraint_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per declared constraint: `table_name`, `rule` and the rows in `violations` of it."""
-    return union_all([_count_violations(table, rows) for table, rows in tables.items()])
+    """Per constraint of a table with rows: `table_name`, `rule` and its number of `violations`."""
+    surplus_keys = F.count("key") - F.count_distinct("key")
+    return (
+        union_all([_checked_values(table, rows) for table, rows in tables.items()])
+        .groupBy("table_name", "rule")
+        .agg((F.count_if("missing") + surplus_keys).alias("violations"))
+    )
 
 
 def enforce_constraints(tables: Mapping[Table, DataFrame]) -> None:
@@ -27,13 +32,12 @@ def describe_violations(report: DataFrame) -> str:
     return "; ".join(f"{name}: {count} row(s) break '{rule}'" for name, rule, count in broken)
 
 
-def _count_violations(table: Table, rows: DataFrame) -> DataFrame:
+def _checked_values(table: Table, rows: DataFrame) -> DataFrame:
+    """Each row once per `rule`, with the `key` that must be unique or a value that is `missing`."""
     key = table.primary_key
-    counts = {f"{key} is unique": F.count(key) - F.count_distinct(key)}
-    for column in (key, *table.not_null):
-        counts[f"{column} is not null"] = F.count_if(F.isnull(column))
-    return (
-        rows.agg(*(count.alias(rule) for rule, count in counts.items()))
-        .unpivot([], None, "rule", "violations")
-        .select(F.lit(table.name).alias("table_name"), "rule", "violations")
+    checks = [f"'{key} is unique', string({key}), false"]
+    checks += [f"'{name} is not null', NULL, isnull({name})" for name in (key, *table.not_null)]
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"stack({len(checks)}, {', '.join(checks)}) AS (rule, key, missing)",
     )

@@ -29,7 +29,7 @@ def test_wall_clock_arithmetic_ignores_the_session_time_zone(session_with, zone)
     result = frame(spark, "time timestamp_ntz", [(reading,) for reading in READINGS]).select(
         wallclock.from_micros(wallclock.to_micros(time)),
         wallclock.to_micros(time),
-        wallclock.floor_to(time, wallclock.HOUR),
+        wallclock.from_units(wallclock.to_units(time, wallclock.HOUR), wallclock.HOUR),
         wallclock.minutes_crossed(wallclock.reading(start), time),
     )
     assert rows_of(result) == [

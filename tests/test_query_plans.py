@@ -6,8 +6,10 @@ import pytest
 
 from meterhouse.analytics import queries as analytics
 from meterhouse.model.layers import Layers
+from meterhouse.operators import joins
 from meterhouse.quality import queries as quality
 from meterhouse.reports import queries as reports
+from meterhouse.reports.star import wide_trips
 from meterhouse.warehouse.tables import RAW
 from tests.support.compare import assert_same_rows
 from tests.support.trips import raw_frame, trip
@@ -92,9 +94,19 @@ def test_percentiles_are_read_off_a_stored_histogram_in_one_shuffle(spark, sampl
 @pytest.mark.parametrize(
     "query", [reports.top_od_pairs, quality.fare_outliers], ids=lambda query: query.__name__
 )
-def test_no_join_insists_on_a_broadcast(spark, session_with, awkward_dir, plan_of, query):
+def test_no_join_insists_on_a_broadcast_of_a_side_that_is_too_large(
+    spark, session_with, monkeypatch, awkward_dir, plan_of, query
+):
     expected = query(spark, awkward_dir).toArrow()
     session_with({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"})
+    monkeypatch.setattr(joins, "stored_bytes", lambda _: joins.MAX_BROADCAST_BYTES + 1)
     result = query(spark, awkward_dir)
     assert "Broadcast" not in plan_of(result)
     assert_same_rows(result, expected)
+
+
+def test_lookups_add_no_shuffle_where_automatic_broadcasts_are_off(
+    session_with, sample_dir, plan_of
+):
+    layers = Layers(session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"}), sample_dir)
+    assert plan_of(wide_trips(layers.fact, layers.dimensions)).count("hashpartitioning") == 1
