@@ -12,7 +12,7 @@ LEVELS = ("zone", "borough", "month", "all")
 
 
 def rollup_by_place(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Trips, revenue and miles per file month, borough and zone, with subtotals and their shares."""
+    """Trips, revenue and miles per file month, borough and zone, with subtotals and shares."""
     month, borough, zone = keys = ("source_month", "borough", "pickup_zone_key")
     sums = {
         "trips": F.count("*"),

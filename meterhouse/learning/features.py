@@ -23,7 +23,8 @@ def as_number(feature: str) -> str:
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The column `features` that MLlib learns from."""
-    return array_to_vector(F.expr(f"array({', '.join(map(as_number, features))})")).alias("features")
+    values = F.expr(f"array({', '.join(map(as_number, features))})")
+    return array_to_vector(values).alias("features")
 
 
 def linear_score(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import surrogate_key
+from meterhouse.functions.wallclock import among_dates
 from meterhouse.model.cleaning import keep_clean, trip_minutes
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.operators.joins import flag_listed, keep_listed
@@ -141,7 +142,7 @@ def distinct_trips(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def with_fact_names(trips: DataFrame) -> DataFrame:
-    """Call the references of silver by the names that they have in the fact."""
+    """Call the foreign keys of silver by the names that they have in the fact."""
     return trips.withColumnsRenamed(FACT_KEYS)
 
 
@@ -150,6 +151,15 @@ def to_fact(silver: DataFrame) -> DataFrame:
     return with_fact_names(silver).select(*FACT.columns)
 
 
+def keep_dates_of(fact: DataFrame, others: DataFrame) -> DataFrame:
+    """The facts that could be copies of the `others`, since copies share their pickup date.
+
+    The dates, never more than the calendar has, go into the scan so that it can skip files.
+    """
+    days = [day for (day,) in others.select("pickup_date_key").distinct().collect()]
+    return fact.where(among_dates("pickup_date_key", days))
+
+
 def with_issues(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the three independent `ISSUES` columns, each null if its lookup succeeds."""
     for issue, (value, dimension, key) in _lookups(dimensions).items():

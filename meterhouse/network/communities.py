@@ -1,4 +1,4 @@
-"""Service areas: groups of zones that exchange more trips with each other than chance would give."""
+"""Service areas: groups of zones that exchange more trips than chance would give."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,14 +74,17 @@ class _Split:
                 self._merges.selectExpr("gain AS merge_gain"),
             ]
         )
-        self.modularity, all_moves_gain, self._move_gain, self._merge_gain, self._mover = (
-            figures.agg(
-                *map(F.zeroifnull, (F.sum("part"), F.sum("gain"), F.max("gain"), F.max("merge_gain"))),
-                F.max("move")["zone_key"],
-            ).first()
-        )
-        self.best_gain = max(self._move_gain, self._merge_gain)
-        self.is_worth_a_bold_step = all_moves_gain > self.best_gain
+        summary = figures.agg(
+            F.zeroifnull(F.sum("part")).alias("modularity"),
+            F.zeroifnull(F.sum("gain")).alias("all_moves_gain"),
+            F.zeroifnull(F.max("gain")).alias("move_gain"),
+            F.zeroifnull(F.max("merge_gain")).alias("merge_gain"),
+            F.max("move")["zone_key"].alias("mover"),
+        ).first()
+        self.modularity = summary.modularity
+        self.best_gain = max(summary.move_gain, summary.merge_gain)
+        self.is_worth_a_bold_step = summary.all_moves_gain > self.best_gain
+        self._best_mover = summary.mover if summary.move_gain > summary.merge_gain else None
 
     def bold_step(self) -> DataFrame:
         """Move every zone that gains by it. The moves may spoil each other, but mostly don't."""
@@ -89,8 +92,8 @@ class _Split:
 
     def safe_step(self) -> DataFrame:
         """A change that is sure to add `best_gain`: the best move, or the best merges."""
-        if self._move_gain > self._merge_gain:
-            return self._after_moving(F.col("zone_key") == self._mover)
+        if self._best_mover is not None:
+            return self._after_moving(F.col("zone_key") == self._best_mover)
         # Two communities merge if each is the other's first choice, so no merge affects another.
         choices = self._merges.where("gain > 0").select(
             F.explode(F.array("community", "target")).alias("chooser"),

@@ -17,7 +17,7 @@ BITS_PER_KEY = 12
 
 
 class BloomFilter(NamedTuple):
-    """`blocks` has a `block` number below `block_count` and the `WORDS`. Empty blocks have no row."""
+    """`blocks` has the `WORDS` of each `block` below `block_count` that is not empty."""
 
     blocks: DataFrame
     block_count: int

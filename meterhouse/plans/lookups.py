@@ -23,7 +23,7 @@ _ATTRIBUTES = ("borough", "zone", "service_zone")
 
 
 def load_zone_drafts(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Store the drafts that pass `screen_zone_drafts`, whole, and return the verdict on each line."""
+    """Store the drafts that pass `screen_zone_drafts`, and return the verdict on each line."""
     screened = screen_zone_drafts(lines)
     with warehouse.change() as change:
         change.replace(ZONE_EDITIONS, screened.where("file_accepted"))

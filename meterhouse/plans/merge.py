@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import nulls_last_key
-from meterhouse.functions.wallclock import among_dates
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import COPY_PREFERENCE, FACT_KEYS, to_fact, to_silver
+from meterhouse.model.trips import COPY_PREFERENCE, FACT_KEYS, keep_dates_of, to_fact, to_silver
 from meterhouse.plans.steps import loading
 from meterhouse.warehouse.store import Change, Part, Warehouse
 from meterhouse.warehouse.tables import FACT, Table
@@ -43,7 +42,7 @@ def upsert_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """
     with loading(warehouse) as change:
         arrived = merge_trips(change, raw.where(F.col("source_month") != ""), latest_wins)
-    action = F.when(F.bool_and("updated"), "updated").otherwise("unchanged")
+    action = F.when(F.bool_or("updated"), "updated").otherwise("unchanged")
     matched = change.read(MERGE_MATCHES).groupBy("trip_sk").agg(action.alias("action"))
     return arrived.select("trip_sk").join(matched, "trip_sk", "left").fillna("inserted", ["action"])
 
@@ -67,10 +66,9 @@ def merge_trips(change: Change, raw: DataFrame, takes_over: Policy) -> DataFrame
 def _match_copies(
     change: Change, new_parts: Sequence[Part], stored_parts: Sequence[Part], takes_over: Policy
 ) -> DataFrame:
-    """Rows of `MERGE_MATCHES`. Copies share their pickup date, so other dates are not looked at."""
+    """A row of `MERGE_MATCHES` for every stored fact whose key is also in the new parts."""
     arrived = change.read_parts(FACT, new_parts)
-    days = [day for (day,) in arrived.select("pickup_date_key").distinct().collect()]
-    stored = change.read_parts(FACT, stored_parts).where(among_dates("pickup_date_key", days))
+    stored = keep_dates_of(change.read_parts(FACT, stored_parts), arrived)
 
     def copies(facts: DataFrame, side: str) -> DataFrame:
         compared = facts.select("trip_sk", nulls_last_key(*_COMPARED), "part_id")
@@ -88,5 +86,6 @@ def _drop_losers(change: Change, matches: DataFrame) -> None:
     losers = matches.selectExpr("trip_sk", "losing_part AS part_id")
     stale_ids = {part_id for (part_id,) in losers.select("part_id").distinct().collect()}
     if stale := [part for part in change.parts(FACT) if part.part_id in stale_ids]:
-        change.append(FACT, change.read_parts(FACT, stale).join(losers, losers.columns, "left_anti"))
+        survivors = change.read_parts(FACT, stale).join(losers, losers.columns, "left_anti")
+        change.append(FACT, survivors)
         change.unlist(FACT, stale)

@@ -16,7 +16,7 @@ from meterhouse.quality.gates import enforce_gates, enforce_lineage
 from meterhouse.reports.views import hold_views, publish_views, release_views
 from meterhouse.sources.trip_files import read_trip_files, require_trip_files
 from meterhouse.sources.zone_csv import read_zone_csv
-from meterhouse.warehouse.store import Change, Warehouse
+from meterhouse.warehouse.store import Change, Snapshot, Warehouse
 from meterhouse.warehouse.tables import FACT, RAW, SILVER
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def _gates_stage(change: Change, _: Inputs) -> None:
 
 
 def _reports_stage(change: Change, _: Inputs) -> None:
-    if "gates" not in change.notes.get(_FINISHED, []):
+    if "gates" in unfinished_stages(change):
         raise MissingInput("the tables have not passed the gates since they were last built")
     release_views(change)
 
@@ -103,11 +103,15 @@ def refresh(warehouse: Warehouse, inputs: Inputs, stages: Sequence[str] = STAGES
 
 def resume(warehouse: Warehouse, inputs: Inputs = Inputs(), start: str | None = None) -> None:
     """Go on from the stage `start` or, by default, from the first one that has not finished."""
-    finished = warehouse.snapshot().notes.get(_FINISHED, [])
-    start = start or next((stage for stage in STAGES if stage not in finished), STAGES[-1])
+    start = start or next(iter(unfinished_stages(warehouse.snapshot())), STAGES[-1])
     refresh(warehouse, inputs, STAGES[STAGES.index(start) :])
 
 
+def unfinished_stages(snapshot: Snapshot) -> list[str]:
+    """The stages that the latest refresh has yet to run, in order."""
+    return [stage for stage in STAGES if stage not in snapshot.notes.get(_FINISHED, [])]
+
+
 def land_files(warehouse: Warehouse, landing: str) -> None:
     """Run the raw stage alone, then fail with the count of rows whose file names no month."""
     refresh(warehouse, Inputs(landing), ["raw"])

@@ -10,6 +10,7 @@ from meterhouse.model.cleaning import MILES_RANGE, MINUTES_RANGE
 from meterhouse.model.dimensions import PAYMENT_TYPES, VENDORS, Dimensions
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.joins import flag_listed
+from meterhouse.operators.repeats import keep_possible_repeats
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +32,16 @@ GATES = (
 _REQUIRED_KEYS = ("trip_sk", "pickup_date_key", "pickup_zone_key", "dropoff_zone_key")
 
 
-def gate_report(raw: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+def gate_report(
+    raw: DataFrame, fact: DataFrame, dimensions: Dimensions, suspects: DataFrame | None = None
+) -> DataFrame:
     """One row per gate with its count of violations, whether or not earlier gates pass.
 
-    Seven gates share one scan of the fact, and only the uniqueness gate shuffles anything.
+    Seven gates share one scan of the fact. Only the uniqueness gate shuffles anything: all keys,
+    or those of the `suspects` if the caller knows that no other key repeats.
     """
-    repeated_keys = fact.groupBy("trip_sk").count().where("count > 1")
+    keys = fact if suspects is None else suspects
+    repeated_keys = keys.groupBy("trip_sk").count().where("count > 1")
     tallies = union_all(
         [
             _without_lineage(raw).agg(F.count("*").alias("check_source_month_populated")),
@@ -45,25 +50,27 @@ def gate_report(raw: DataFrame, fact: DataFrame, dimensions: Dimensions) -> Data
             _size_gap(dimensions.payment_type, PAYMENT_TYPES, "assert_dim_payment_type_seeded"),
             _size_gap(dimensions.vendor, VENDORS, "assert_dim_vendor_seeded"),
         ]
-    ).agg(*(F.max(gate).alias(gate) for gate in GATES))
-
-    first_failure = F.coalesce(*(F.when(F.col(gate) > 0, gate) for gate in GATES))
-    return (
-        tallies.withColumn("first_failure", first_failure)
-        .unpivot("first_failure", list(GATES), "gate", "violations")
-        .select(
-            F.array_position(F.lit(list(GATES)), F.col("gate")).cast("int").alias("gate_no"),
-            "gate",
-            "violations",
-            (F.col("violations") == 0).alias("passed"),
-            F.equal_null("gate", "first_failure").alias("stops_run"),
-        )
+    )
+    counts = tallies.selectExpr(f"array({', '.join(f'max({gate})' for gate in GATES)}) AS counts")
+    position = F.col("position")
+    first_failure = F.array_position(F.transform("counts", lambda count: count > 0), True)
+    return counts.select("counts", F.posexplode("counts").alias("position", "violations")).select(
+        (position + 1).alias("gate_no"),
+        F.lit(list(GATES))[position].alias("gate"),
+        "violations",
+        (F.col("violations") == 0).alias("passed"),
+        (position + 1 == first_failure).alias("stops_run"),
     )
 
 
 def enforce_gates(raw: DataFrame, fact: DataFrame, dimensions: Dimensions) -> None:
-    """Log each passing gate as ok, and raise GateFailure at the first one that fails."""
-    for gate in sorted(gate_report(raw, fact, dimensions).collect()):
+    """Log each passing gate as ok, and raise GateFailure at the first one that fails.
+
+    A stored fact is cheap to read twice and rarely repeats a key, so its keys are first screened
+    by their hashes, which takes a third of the shuffle.
+    """
+    suspects = keep_possible_repeats(fact, ["trip_sk"])
+    for gate in sorted(gate_report(raw, fact, dimensions, suspects).collect()):
         _judge(gate.gate, gate.violations)
 
 

@@ -103,9 +103,10 @@ def reload_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers = Layers(spark, data_dir)
     replaced = F.col("source_month").isin(list(filter(is_month, file_months(layers.redelivered))))
-    both = union_labelled("delivery", {"old": layers.raw, "new": layers.redelivered.where(replaced)})
-    both = materialize(keep_possible_repeats(both, TRIP_KEY, across="source_month"), "repeats")
-    old_raw, new_raw = (both.where(F.col("delivery") == name) for name in ("old", "new"))
+    sides = {"old": layers.raw, "new": layers.redelivered.where(replaced)}
+    spanning = keep_possible_repeats(union_labelled("side", sides), TRIP_KEY, across="source_month")
+    spanning = materialize(spanning, "spanning-trips")
+    old_raw, new_raw = (spanning.where(F.col("side") == side) for side in sides)
     old_facts = to_fact(to_silver(old_raw, layers.dimensions))
     new_facts = to_fact(to_silver(new_raw, layers.dimensions, within_month=True))
     return differences.rebuild_differences(

@@ -82,17 +82,18 @@ def day_coverage(raw: DataFrame, min_share: float = MIN_DAY_SHARE) -> DataFrame:
     `usual_rows`, is the median of the days that have rows.
     """
     month, day, rows = F.col("source_month"), F.col("date_key"), F.col("raw_rows")
+    own_day = F.when(month_label_of(day) == month, F.struct(day, rows))
     counted = (
         raw.groupBy(month, pickup_date().alias("date_key"))
         .agg(F.count("*").alias("raw_rows"))
         .groupBy(month)
-        .agg(F.collect_list(F.when(month_label_of(day) == month, F.struct(day, rows))).alias("days"))
+        .agg(F.map_from_entries(F.collect_list(own_day)).alias("rows_by_day"))
     )
     first_day = F.concat(month, F.lit("-01")).try_cast("date")
     usual = F.median(F.nullifzero(rows)).over(Window.partitionBy(month))
     return (
         counted.withColumn("date_key", F.explode(F.sequence(first_day, F.last_day(first_day))))
-        .withColumn("raw_rows", F.zeroifnull(F.try_element_at(F.map_from_entries("days"), day)))
+        .withColumn("raw_rows", F.zeroifnull(F.try_element_at("rows_by_day", day)))
         .select(month, day, rows, usual.alias("usual_rows"))
         .withColumn(
             "status",

@@ -20,8 +20,9 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Spreads even a small delivery over all cores. Large ones are split by size as usual.
     "spark.sql.files.openCostInBytes": "512k",
-    # A load runs the same few hundred generated classes for every month or batch.
+    # A load runs the same generated code for every month or batch, so compile it only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

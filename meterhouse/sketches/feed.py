@@ -54,7 +54,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def measure_quantiles(raw: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimated percentiles of uncleaned fares, distances and durations, per month and for 'all'."""
+    """Estimated percentiles of raw fares, distances and durations, per month and for 'all'."""
     measures = raw.select(
         "source_month",
         "fare_amount",

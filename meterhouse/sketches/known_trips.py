@@ -14,9 +14,12 @@ KEY_FILTER = Table("trip_key_filter", dict.fromkeys(("block", *WORDS), "bigint")
 _BLOCK_COUNT = "trip_key_filter_blocks"
 
 
-def store_key_filter(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the stored Bloom filter by one over the keys of this fact, sized to their number."""
-    keys = BloomFilter.build(fact, "trip_sk", fact.count())
+def store_key_filter(warehouse: Warehouse, fact: DataFrame, capacity: int | None = None) -> None:
+    """Replace the stored Bloom filter by one over the keys of this fact.
+
+    It is sized for `capacity` keys. Without such an upper bound, the fact is counted first.
+    """
+    keys = BloomFilter.build(fact, "trip_sk", capacity or fact.count())
     with warehouse.change() as change:
         change.replace(KEY_FILTER, keys.blocks)
         change.notes[_BLOCK_COUNT] = keys.block_count

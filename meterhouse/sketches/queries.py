@@ -6,7 +6,6 @@ from meterhouse.model.layers import Layers
 from meterhouse.sketches import feed
 from meterhouse.sketches.known_trips import screen_delivery, store_key_filter
 from meterhouse.sketches.sampling import stratified_sample
-from meterhouse.sources.scratch import materialize
 from meterhouse.warehouse.store import Warehouse
 
 
@@ -30,7 +29,7 @@ def approx_heavy_od_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_known_trip_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of the later delivery, screened against a stored filter of the fact's keys."""
     layers, warehouse = Layers(spark, data_dir), Warehouse.in_scratch(spark)
-    store_key_filter(warehouse, materialize(layers.slim_fact.select("trip_sk"), "keys"))
+    store_key_filter(warehouse, layers.slim_fact, capacity=layers.raw.count())
     return screen_delivery(warehouse.snapshot(), layers.redelivered)
 
 

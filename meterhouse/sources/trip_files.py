@@ -4,14 +4,17 @@ A trip file is an entry named `*.parquet`: one Parquet file or, as large months
 folder of parts that share a layout. Its name, never its content, says which month it delivers.
 """
 
+import posixpath
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from meterhouse.errors import MissingInput
 from meterhouse.functions.months import extract_month, month_in_name
@@ -55,9 +58,15 @@ class TripFile:
 
 
 def list_trip_files(spark: SparkSession, landing: str) -> list[TripFile]:
-    """The trip files directly inside a folder."""
-    entries = FileSystem(spark, landing).entries(landing)
-    return [TripFile(entry.name, entry.path) for entry in entries if entry.name.endswith(SUFFIX)]
+    """The trip files directly inside a folder, or those that match `<folder>/yellow_*`, say."""
+    folder, pattern = posixpath.split(landing)
+    if "*" not in pattern:
+        folder, pattern = landing, "*"
+    return [
+        TripFile(entry.name, entry.path)
+        for entry in FileSystem(spark, landing).entries(folder or ".")
+        if entry.name.endswith(SUFFIX) and fnmatchcase(entry.name, pattern)
+    ]
 
 
 def require_trip_files(spark: SparkSession, landing: str | None) -> list[TripFile]:
@@ -85,11 +94,7 @@ def read_trip_files(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame
     groups of one layout and conformed before they are put together. A group also has one month,
     which makes the lineage a constant of its scan instead of a pattern match on every row.
     """
-
-    def layout_of(file: TripFile):
-        return spark.read.parquet(literal_path(file.path)).schema
-
-    layouts = concurrently(spark, *(partial(layout_of, file) for file in files))
+    layouts = concurrently(spark, *(partial(_layout_of, spark, file) for file in files))
     groups = defaultdict(list)
     for file, layout in zip(files, layouts):
         groups[file.month, layout].append(literal_path(file.path))
@@ -104,7 +109,7 @@ def read_as_delivered(spark: SparkSession, files: Sequence[TripFile]) -> DataFra
     """Every row of some files with all its columns, in lower case, and its `source_file`."""
 
     def scan(file: TripFile) -> DataFrame:
-        rows = spark.read.parquet(literal_path(file.path))
+        rows = spark.read.schema(_layout_of(spark, file)).parquet(literal_path(file.path))
         return rows.toDF(*map(str.lower, rows.columns)).withColumn("source_file", F.lit(file.name))
 
     usual_columns = dict(field.split() for field in CURRENT_LAYOUT.split(","))
@@ -129,3 +134,13 @@ def to_raw(delivered: DataFrame, source_month: Column) -> DataFrame:
 def feed_to_raw(feed: DataFrame) -> DataFrame:
     """`to_raw` for rows that carry the name of their file in a `source_file` column."""
     return to_raw(feed, extract_month(F.col("source_file")))
+
+
+def _layout_of(spark: SparkSession, file: TripFile) -> StructType:
+    """A file's columns. Times that their writer marked as UTC are read just as they are stored."""
+
+    def without_zone(field: StructField) -> StructField:
+        zoned = field.dataType == TimestampType()
+        return StructField(field.name, TimestampNTZType()) if zoned else field
+
+    return StructType(list(map(without_zone, spark.read.parquet(literal_path(file.path)).schema)))

@@ -45,9 +45,8 @@ def write_zone_csv(zones: DataFrame, path: str) -> None:
 
 def read_draft_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of some lookup files, numbered within each file, for `screen_zone_drafts`."""
-    return spark.read.text(path, wholetext=True).select(
-        "_metadata.file_name", F.posexplode(F.split("value", r"\r?\n")).alias("line_id", "line_text")
-    )
+    lines = F.posexplode(F.split("value", r"\r?\n")).alias("line_id", "line_text")
+    return spark.read.text(path, wholetext=True).select("_metadata.file_name", lines)
 
 
 def screen_zone_drafts(lines: DataFrame) -> DataFrame:

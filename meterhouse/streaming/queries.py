@@ -1,4 +1,4 @@
-"""Replay an archive as a stream, with a stop and a restart on the way, and return what is stored."""
+"""Replay an archive as a stream, with stops and restarts, and return what is stored."""
 
 from functools import partial
 
@@ -86,7 +86,9 @@ def stream_reversal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(spark: SparkSession, data_dir: str, job: BatchJob) -> Snapshot:
     warehouse, files = concurrently(
-        spark, partial(warehouse_with_dimensions, spark, data_dir), partial(_feed_files, spark, data_dir)
+        spark,
+        partial(warehouse_with_dimensions, spark, data_dir),
+        partial(_feed_files, spark, data_dir),
     )
     feed_dir = scratch_folder(spark, "feed")
     for wave in range(WAVES):

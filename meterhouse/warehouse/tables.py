@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. `columns` maps names to Spark SQL types; `partition_by` is a string column."""
+    """A stored table. `columns` maps names to SQL types; `partition_by` is a string column."""
 
     name: str
     columns: Mapping[str, str]

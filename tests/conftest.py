@@ -12,6 +12,9 @@ from meterhouse.warehouse.store import Warehouse
 from tests.support.awkward import write_awkward_archive
 from tests.support.trips import small_dimensions
 
+# The tests run thousands of tiny jobs, on which the optimizing compiler is wasted.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,6 +26,7 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

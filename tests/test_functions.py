@@ -61,7 +61,7 @@ def test_month_numbers_round_trip_and_are_null_for_other_labels(spark):
     labels = ["", "0000-01", "2023-12", "2024-00", "2024-01", "2024-13"]
     again = months.month_label(months.month_number(F.col("label")))
     result = frame(spark, "label string", [(label,) for label in labels]).select("label", again)
-    assert rows_of(result) == [(label, label if months.is_month(label) else None) for label in labels]
+    assert rows_of(result) == [(text, text if months.is_month(text) else None) for text in labels]
 
 
 @pytest.mark.parametrize("label", ["2024-13", "2024-1", "", "2024-01\n", "../2024-01"])

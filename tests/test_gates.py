@@ -68,7 +68,8 @@ def test_enforcing_reports_each_ok_and_stops_at_the_first_failure(spark, dimensi
 
 
 def months_of_size(spark, sizes: dict[str, int]):
-    return raw_frame(spark, [trip(source_month=m) for m, rows in sizes.items() for _ in range(rows)])
+    trips = [trip(source_month=month) for month, rows in sizes.items() for _ in range(rows)]
+    return raw_frame(spark, trips)
 
 
 def test_volume_check_names_missing_and_odd_months(spark):
@@ -87,7 +88,9 @@ def test_volume_check_has_nothing_to_say_without_neighbours(spark):
 @pytest.mark.parametrize("month", ["2024-05", "2024-09", "2024-13"])
 def test_a_stale_future_or_absent_newest_month_is_not_fresh(spark, dimensions, month):
     with pytest.raises(CheckFailure, match="newest month"):
-        enforce_freshness(months_of_size(spark, {month: 1}), dimensions.vendor, datetime(2024, 8, 1))
+        enforce_freshness(
+            months_of_size(spark, {month: 1}), dimensions.vendor, datetime(2024, 8, 1)
+        )
 
 
 def test_silent_vendors_do_not_fail_a_fresh_feed(spark, dimensions):

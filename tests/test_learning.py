@@ -63,7 +63,9 @@ def test_tip_chances_rank_and_match_later_tips(spark, sample_dir):
         (queries.tip_propensity_model, "tip_probability", 1),
     ],
 )
-def test_every_later_trip_gets_a_prediction_in_range(spark, awkward_dir, query, prediction, highest):
+def test_every_later_trip_gets_a_prediction_in_range(
+    spark, awkward_dir, query, prediction, highest
+):
     facts, scored = facts_in(awkward_dir), query(spark, awkward_dir).toPandas()
     later = facts[facts.pickup_date_key >= queries.FIRST_SCORED_DAY]
     assert sorted(scored.trip_sk) == sorted(later.trip_sk)
@@ -92,8 +94,9 @@ def test_models_cope_with_a_single_training_trip(spark, dimensions, tip):
 def test_models_refuse_to_learn_from_nothing(spark, dimensions):
     with pytest.raises(MissingInput):
         RouteRegression.fit(FARE, frame(spark, FACT.ddl, []))
+    paid_in_cash = frame(spark, FACT.ddl, [fact("", payment_type_key=2)])
     with pytest.raises(MissingInput):
-        TipModel.fit(with_tipped(frame(spark, FACT.ddl, [fact("", payment_type_key=2)]), dimensions))
+        TipModel.fit(with_tipped(paid_in_cash, dimensions))
 
 
 def test_the_forecast_beats_last_weeks_counts(spark, sample_dir, sample):
@@ -144,7 +147,7 @@ def test_zone_clusters_are_tight_and_report_true_distances(spark, data_dir):
     [([], []), ([8, 8], [0, 0]), ([9, 8, 9, 7], [0, 1, 0, 2]), ([1] * 30 + [2, 3, 4], None)],
 )
 def test_there_are_as_many_clusters_as_the_profiles_allow(spark, peak_hours, clusters):
-    rows = [fact("", pickup_zone_key=zone, pickup_hour=hour) for zone, hour in enumerate(peak_hours)]
+    rows = [fact("", pickup_zone_key=key, pickup_hour=hour) for key, hour in enumerate(peak_hours)]
     result = rows_of(cluster_zones(frame(spark, FACT.ddl, rows), min_trips=1))
     expected = [hour - 1 for hour in peak_hours] if clusters is None else clusters
     assert [row[3:] for row in result] == [(cluster, 0.0) for cluster in expected]

@@ -1,6 +1,7 @@
 """Every query that has SQL beside it returns what that SQL does, on real and on awkward data."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
@@ -29,7 +30,8 @@ def results(request, spark, archives):
     """The selected cases, started a few at a time, since one small query leaves most cores idle."""
 
     def run(name: str, archive: str):
-        return QUERIES[name](spark.newSession(), archives[archive]).toArrow()
+        result = QUERIES[name](spark.newSession(), archives[archive])
+        return result, result.toArrow()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["archive"])
@@ -37,7 +39,7 @@ def results(request, spark, archives):
         if item.module is request.module
     ]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -46,4 +48,15 @@ def results(request, spark, archives):
 def test_query_matches_its_sql(results, archives, name, archive):
     expected = run_sql(archives[archive], crosscheck.sql(name))
     assert expected.num_rows > 0
-    assert_same_rows(results[name, archive].result(), expected)
+    _, rows = results[name, archive].result()
+    assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("archive", ["sample"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_neither_pairs_all_rows_nor_leaves_the_jvm(results, capsys, name, archive):
+    result, _ = results[name, archive].result()
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|ExistingRDD", plan)

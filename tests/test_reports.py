@@ -34,7 +34,8 @@ def test_top_pairs_go_by_file_month_and_merge_zones_of_one_name(facts, dimension
         ("2024-01", "N/A", "Airfield", 1),
         ("2024-02", "Old Town", "Airfield", 1),
     ]
-    assert [row.trips for row in marts.top_od_pairs(facts, dimensions, limit=1).collect()] == [10, 1]
+    busiest = marts.top_od_pairs(facts, dimensions, limit=1)
+    assert [row.trips for row in busiest.collect()] == [10, 1]
 
 
 def test_tip_rates_need_enough_trips_with_recorded_tips(facts, dimensions):

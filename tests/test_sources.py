@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +16,7 @@ from meterhouse.sources.zone_csv import read_zone_csv, screen_zone_drafts, write
 from meterhouse.warehouse.tables import DIM_ZONE, RAW
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.trips import arrow_table, deliver, frame, raw_frame, trip, write_trips
+from tests.support.trips import arrow_table, at, deliver, frame, raw_frame, trip, write_trips
 
 
 def landed(spark, folder: Path):
@@ -24,7 +25,9 @@ def landed(spark, folder: Path):
 
 def test_files_of_different_layouts_land_in_one_schema(spark, tmp_path):
     deliver(tmp_path, {"2024-01": [trip()]})
-    drifted = "Trip_Distance float, VendorID int, PULocationID int, passenger_count double, x string"
+    drifted = """
+        Trip_Distance float, VendorID int, PULocationID int, passenger_count double, x string
+    """
     pq.write_table(arrow_table(drifted, [(1.94, 1, 7, 2.0, "x")]), tmp_path / "a_2024-02.parquet")
 
     raw = landed(spark, tmp_path)
@@ -34,6 +37,20 @@ def test_files_of_different_layouts_land_in_one_schema(spark, tmp_path):
     assert_same_rows(raw, raw_frame(spark, [trip(), absent | widened]))
 
 
+@pytest.mark.parametrize("legacy_encoding", [False, True])
+def test_times_marked_as_utc_are_not_moved_to_the_sessions_zone(spark, tmp_path, legacy_encoding):
+    reading = at("2024-03-10 02:30")
+    rows = pa.table({"tpep_pickup_datetime": pa.array([reading], pa.timestamp("us", "UTC"))})
+    pq.write_table(rows, tmp_path / "t.parquet", use_deprecated_int96_timestamps=legacy_encoding)
+    assert rows_of(landed(spark, tmp_path).select("pickup_datetime")) == [(reading,)]
+
+
+def test_a_pattern_picks_one_feed_out_of_a_shared_folder(spark, tmp_path):
+    for name in ("yellow_2024-01.parquet", "yellow_2024-02.csv", "green_2024-03.parquet"):
+        write_trips(tmp_path / name, [trip()])
+    assert rows_of(landed(spark, tmp_path / "yellow_*").select("source_month")) == [("2024-01",)]
+
+
 def test_the_month_comes_from_the_files_own_name(spark, tmp_path):
     folder = tmp_path / "2019-07 [x]"
     write_trips(folder / "t_2024-03.parquet", [trip()])
