@@ -5,21 +5,30 @@ import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from meterhouse.cli import asking, checking, loading, predicting
+from meterhouse.cli.options import Option
 from meterhouse.errors import MeterhouseError
 from meterhouse.session import build_session
 from meterhouse.warehouse.store import Warehouse
 
+_COMMON_OPTIONS = (
+    Option("--warehouse", "folder of the warehouse", required=True),
+    Option("--conf", "a Spark setting", metavar="KEY=VALUE", action="append", default=[]),
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0, or 1 after printing why the job refused to go on."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
-    run, master, folder = (arguments.pop(name) for name in ("run", "master", "warehouse"))
+    run, folder = arguments.pop("run"), arguments.pop("warehouse")
+    settings = dict(setting.partition("=")[::2] for setting in arguments.pop("conf"))
     try:
-        run(Warehouse(build_session(master), folder), **arguments)
-    except MeterhouseError as refusal:
+        run(Warehouse(build_session(settings=settings), folder), **arguments)
+    except (MeterhouseError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -33,8 +42,6 @@ def _parser() -> ArgumentParser:
             name = run.__name__.replace("_", "-")
             subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
             subparser.set_defaults(run=run)
-            subparser.add_argument("--warehouse", required=True, help="folder of the warehouse")
-            subparser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-            for option in options:
+            for option in (*_COMMON_OPTIONS, *options):
                 subparser.add_argument(option.flag, **option.settings)
     return parser

@@ -76,7 +76,7 @@ def _match_copies(
 
     return (
         copies(arrived, "new")
-        .join(copies(stored, "stored").hint("merge"), "trip_sk")
+        .join(copies(stored, "stored"), "trip_sk")
         .withColumn("updated", takes_over(F.col("new_copy"), F.col("stored_copy")))
         .withColumn("losing_part", F.expr("IF(updated, stored_part, new_part)"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterhouse.errors import MissingInput
 from meterhouse.plans.steps import loading
 from meterhouse.sources.archive import FEED_LAYOUT
 from meterhouse.sources.trip_files import SUFFIX, feed_to_raw
@@ -43,6 +44,10 @@ def start_stream(
     `every`, keeps running. Spark repeats a batch that it did not see finish. The batch's number
     is part of the commit, so the repeat is recognised and changes nothing.
     """
+    checkpoint = f"{warehouse.root}/_streams/{name}"
+    has_run = name in warehouse.snapshot().notes.get(_LAST_BATCH, {})
+    if has_run and not warehouse.files.exists(checkpoint):
+        raise MissingInput(f"{checkpoint} is gone, so new batches would be taken for repeats")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with loading(warehouse) as change:
@@ -54,7 +59,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -1,4 +1,7 @@
-"""Reading trip files and zone lookups, and finding scratch storage."""
+"""Reading trip files and zone lookups, and finding scratch storage.
+
+All files here are made up for the tests, and some are broken on purpose.
+"""
 
 from pathlib import Path
 from types import SimpleNamespace
