@@ -54,6 +54,16 @@ class Words:
         coded = pieces.filter(pa.array(filled)).dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), owners[filled], len(split_texts))
 
+    @classmethod
+    def terms_of(cls, texts: pa.Array) -> "Words":
+        """The runs of letters and digits in lower case. Only distinct words meet the pattern."""
+        words = cls.of(pc.ascii_split_whitespace(texts))
+        terms = cls.of(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+"))
+        counts = np.bincount(terms.owners, minlength=terms.n_texts)
+        lengths = counts[words.ids]
+        ids = terms.ids[ranges((np.cumsum(counts) - counts)[words.ids], lengths)]
+        return cls(terms.vocabulary, ids, np.repeat(words.owners, lengths), len(texts))
+
     def vocabulary_hashes(self) -> np.ndarray:
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))

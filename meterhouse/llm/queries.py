@@ -4,13 +4,47 @@
 `pages` (page_id, url, html) and `benchmark` (item_id, text).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.llm.columns import fold_of, text_or_empty
 from meterhouse.llm.decontamination import measure_contamination
+from meterhouse.llm.identifiers import KINDS
+from meterhouse.llm.katz_scoring import score_documents
+from meterhouse.llm.katz_training import train_katz
+from meterhouse.llm.mixing import calibrate, standard_margins
+from meterhouse.llm.quality_classifier import score_quality, train_quality_classifier
 from meterhouse.llm.quality_rules import judge_documents
+from meterhouse.llm.sanitisation import find_personal_data, masking_edits
 from meterhouse.llm.simhash import near_duplicate_groups
+from meterhouse.llm.site_templates import extract_main_text
+from meterhouse.llm.token_trees import Vocabulary, apply_edits, build_trees
+from meterhouse.llm.toxicity import score_toxicity, train_toxicity_classifier
+from meterhouse.llm.word_ids import encode
 from meterhouse.sources.archive import Archive
+from meterhouse.sources.scratch import materialize
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, and how many it has once its identifiers are masked."""
+    documents, vocabulary = Archive(spark, data_dir).read("documents"), Vocabulary.read(spark)
+    trees = materialize(build_trees(documents, vocabulary), "token-trees")
+    return apply_edits(trees, masking_edits(documents), vocabulary).selectExpr(
+        "doc_id",
+        "n_tokens_before AS n_tokens",
+        "n_edits",
+        "n_tokens AS n_tokens_masked",
+        "n_encoded_chars AS n_reencoded_chars",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    return extract_main_text(Archive(spark, data_dir).read("pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_templates"
+    )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +82,67 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. The labels of a fifth of the ids are held out."""
+    corpus, held_out = Archive(spark, data_dir), fold_of(5).eqNullSafe(0)
+    return _classified(corpus, "quality", held_out, train_quality_classifier, score_quality, 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned toxicity. The labels of a third of the ids are held out."""
+    corpus, held_out = Archive(spark, data_dir), fold_of(3).eqNullSafe(1)
+    return _classified(corpus, "toxic", held_out, train_toxicity_classifier, score_toxicity, 0.7)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being in a more even mixture of half the tokens, and its draw."""
+    return calibrate(Archive(spark, data_dir).read("documents"), standard_margins())
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model learned from six sevenths of the ids."""
+    held_out = fold_of(7).eqNullSafe(2)
+    corpus = encode(Archive(spark, data_dir).read("documents"), learn=~held_out)
+    model = train_katz(corpus)
+    return score_documents(corpus, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind with a digest of them, and all its spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", parts)
+
+    return find_personal_data(Archive(spark, data_dir).read("documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spelled(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def _classified(
+    corpus: Archive, label: str, held_out: Column, train: Callable, score: Callable, cutoff: float
+) -> DataFrame:
+    documents = corpus.read("documents").select("doc_id", "text")
+    labels = corpus.read("labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+    return score(documents, train(documents, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= cutoff).cast("int").alias("predicted"),
+    )
