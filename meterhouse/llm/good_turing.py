@@ -11,13 +11,16 @@ from meterhouse.llm.word_ids import WordCounts
 # Counts above this are taken to be reliable.
 MAX_DISCOUNTED = 5
 
+# One for each count from 0 to `MAX_DISCOUNTED` + 1, and a last one for all above.
+COUNT_CLASSES = MAX_DISCOUNTED + 3
+
 # The mass for unknown words is divided among this many. As a single class they would be the
 # likeliest word of all, and gibberish would outscore prose.
 UNKNOWN_WORDS = 2048
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
-    """The factor for each count up to `MAX_DISCOUNTED` + 1, given `n[r]`, the n-grams of count r.
+    """The factor for each class of counts, given `n[r]`, the number of n-grams of count r.
 
     Where the counts of counts are too sparse to give a factor between 0 and 1, it is 1.
     """
@@ -25,11 +28,11 @@ def discounts(n: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore", invalid="ignore"):
         reliable = (MAX_DISCOUNTED + 1) * n[MAX_DISCOUNTED + 1] / n[1]
         factors = ((r + 1) * n[r + 1] / (r * n[r]) - reliable) / (1 - reliable)
-    return np.concatenate([[1], np.where((factors > 0) & (factors < 1), factors, 1), [1]])
+    return np.concatenate([[1], np.where((factors > 0) & (factors < 1), factors, 1), [1, 1]])
 
 
 def count_class(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(counts, MAX_DISCOUNTED + 1)
+    return np.minimum(counts, COUNT_CLASSES - 1)
 
 
 def normalise(total: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -45,7 +48,7 @@ def normalise(total: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> tuple[n
 
 def word_probabilities(words: WordCounts, ids: np.ndarray) -> np.ndarray:
     """Where the recursion ends. Unknown words share what the discounts have set free."""
-    n = np.bincount(count_class(words.counts), words.n_words, MAX_DISCOUNTED + 2)
+    n = np.bincount(count_class(words.counts), words.n_words, COUNT_CLASSES)
     kept = words.counts * discounts(n)[count_class(words.counts)]
     denominator, free = normalise(words.n_tokens, kept @ words.n_words, 0)
     by_class = np.append(free / UNKNOWN_WORDS, kept[1:] / denominator)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import packed
 from meterhouse.llm.arrays import run_starts
 from meterhouse.llm.good_turing import (
-    MAX_DISCOUNTED,
+    COUNT_CLASSES,
     Layout,
     context_hashes,
     count_class,
@@ -179,7 +179,7 @@ class _Stage:
 
     def with_statistics(self, counts: DataFrame) -> "_Stage":
         """With what no single shard can know: the discounts, and the sums of the busy contexts."""
-        n = self._add_up(counts, self._count_classes, (1, MAX_DISCOUNTED + 2))[0]
+        n = self._add_up(counts, self._count_classes, (1, COUNT_CLASSES))[0]
         stage = replace(self, level=replace(self.level, discounts=discounts(n)))
         sums = stage._add_up(counts, stage._busy_terms, (3, len(self.level.layout.busy)))
         return replace(stage, level=replace(stage.level, busy_sums=sums))
