@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     with working_tables(links.sparkSession, "components") as store:
-        edges = store(links.where("a != b").select(high, low, F.lit(True).alias("moved")).distinct())
+        edges = links.where("a != b").select(high, low).distinct()
+        edges = store(edges.withColumn("moved", F.lit(True)))
         while not edges.where("moved").isEmpty():
             parents = store(edges.groupBy("high").agg(F.min("low").alias("parent")))
             known = spread_join(edges, parents, ["high"], F.col("low"))

@@ -14,10 +14,6 @@ MAX_DISCOUNTED = 5
 # One for each count from 0 to `MAX_DISCOUNTED` + 1, and a last one for all above.
 COUNT_CLASSES = MAX_DISCOUNTED + 3
 
-# The mass for unknown words is divided among this many. As a single class they would be the
-# likeliest word of all, and gibberish would outscore prose.
-UNKNOWN_WORDS = 2048
-
 
 def discounts(n: np.ndarray) -> np.ndarray:
     """The factor for each class of counts, given `n[r]`, the number of n-grams of count r.
@@ -47,11 +43,16 @@ def normalise(total: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> tuple[n
 
 
 def word_probabilities(words: WordCounts, ids: np.ndarray) -> np.ndarray:
-    """Where the recursion ends. Unknown words share what the discounts have set free."""
+    """Where the recursion ends. Unknown words share what the discounts have set free.
+
+    Their number is estimated after Chao (1987). As a single class they would be the likeliest word
+    of all, and gibberish would outscore prose.
+    """
     n = np.bincount(count_class(words.counts), words.n_words, COUNT_CLASSES)
     kept = words.counts * discounts(n)[count_class(words.counts)]
     denominator, free = normalise(words.n_tokens, kept @ words.n_words, 0)
-    by_class = np.append(free / UNKNOWN_WORDS, kept[1:] / denominator)
+    n_unknown = max(1.0, n[1] * (n[1] - 1) / (2 * (n[2] + 1)))
+    by_class = np.append(free / n_unknown, kept[1:] / denominator)
     return by_class[np.searchsorted(words.last_ids, ids)]
 
 

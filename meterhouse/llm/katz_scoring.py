@@ -37,7 +37,7 @@ def score_documents(
 
     Scores are always finite. A null or empty text is scored on its end token. Repeated rows and
     rows without an id each get their row, other columns are ignored, and an empty table gives an
-    empty result. To a model that has learned from nothing, every token is an unknown word.
+    empty result. A model that has learned from nothing scores everything 0.
     """
     order = max(model.levels)
     tokens = _Tokens(corpus.blocks, partial(_tokens_of_blocks, order))

@@ -206,7 +206,8 @@ class _Stage:
 
         backoffs = np.zeros(len(ordered))
         denominators, backoffs[starts] = normalise(*sums)
-        denominators = np.repeat(denominators.astype(np.int64), np.diff(starts, append=len(ordered)))
+        sizes = np.diff(starts, append=len(ordered))
+        denominators = np.repeat(denominators.astype(np.int64), sizes)
         return [*grams, terms[0].astype(np.int64), denominators, backoffs.view(np.int64)]
 
     def _terms(self, rows: Columns) -> tuple[Columns, np.ndarray]:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm.columns import fold_of, text_or_empty
+from meterhouse.llm.columns import fold_of
 from meterhouse.llm.decontamination import measure_contamination
 from meterhouse.llm.identifiers import KINDS
 from meterhouse.llm.katz_scoring import score_documents

@@ -122,11 +122,11 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
 def _disclosures(documents: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
     n_documents = documents.count()
     texts = holders.groupBy(text_or_empty("row.text").alias("text")).count()
+    near = texts.mapInArrow(partial(_contexts, policy.window), "entity string, term string, n long")
     with working_tables(documents.sparkSession, "disclosure") as store:
         # The empty term stands for the entity alone.
         together = store(
-            texts.mapInArrow(partial(_contexts, policy.window), "entity string, term string, n long")
-            .groupBy("entity", "term")
+            near.groupBy("entity", "term")
             .agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"))
             .where(F.col("n_texts") >= policy.min_texts)
         )

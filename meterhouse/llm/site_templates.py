@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = RECURRENCE) ->
     URL is null or names no host has no site to compare with, and is cleaned by its markup alone.
     Repeated rows each get their row, other columns are ignored, and an empty table stays empty.
     """
-    rows = pages.select("page_id", "url", _host().alias("host"), text_or_empty("html").alias("html"))
+    html = text_or_empty("html").alias("html")
+    rows = pages.select("page_id", "url", _host().alias("host"), html)
     templates = find_templates(pages, recurrence)
     known = spread_join(rows, templates, ["host"], F.struct("page_id", "url"), "left")
     strip = F.arrow_udf(_strip, "struct<text:string,n_templates:long>")

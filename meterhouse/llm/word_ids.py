@@ -156,7 +156,8 @@ def _split(batches: Batches) -> Batches:
     for batch in batches:
         for rows in (batch[part] for part in text_slices(batch["text"], _BLOCK_BYTES)):
             words = Words.of(pc.ascii_split_whitespace(pc.ascii_lower(rows["text"])))
-            spellings = pa.concat_arrays([words.vocabulary, pa.array([BOUNDARY], rows["text"].type)])
+            boundary = pa.array([BOUNDARY], words.vocabulary.type)
+            spellings = pa.concat_arrays([words.vocabulary, boundary])
             n_words = np.bincount(words.owners, minlength=len(rows))
             tokens = np.insert(words.ids.astype(np.int64), np.cumsum(n_words), len(spellings) - 1)
             learned = np.repeat(rows["learn"].to_numpy(zero_copy_only=False), n_words + 1)

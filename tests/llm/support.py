@@ -54,7 +54,9 @@ def documents_of(
     return spark.createDataFrame(document_table(texts, ids)).repartition(3)
 
 
-def document_table(texts: Sequence[str | None], ids: Iterable[int | None] | None = None) -> pa.Table:
+def document_table(
+    texts: Sequence[str | None], ids: Iterable[int | None] | None = None
+) -> pa.Table:
     rows = [
         {"doc_id": doc_id, "text": text, "lang": "en", "source": "web", "n_chars": len(text or "")}
         for doc_id, text in zip(range(len(texts)) if ids is None else ids, texts)

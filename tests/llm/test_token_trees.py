@@ -111,4 +111,5 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir, count):
     for document in documents:
         text = document["text"]
         masks = [(start, end, f"[{kind.upper()}]") for kind, start, end in find_identifiers(text)]
-        assert rows[document["doc_id"]][1:4] == (count(text), len(masks), count(edited(text, masks)))
+        expected = count(text), len(masks), count(edited(text, masks))
+        assert rows[document["doc_id"]][1:4] == expected
