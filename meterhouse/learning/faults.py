@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.model.trips import ROUTE
+from meterhouse.operators.joins import look_up
 from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.session import concurrently
 from meterhouse.sources.scratch import materialize
@@ -52,8 +53,7 @@ def fault_scores(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     worst = F.greatest(*(_deviation(name, norm) for name, norm in norms.items()))
     odds = F.pow(F.col("worst.deviation") / SUSPECT_DEVIATION, 4)
     return (
-        trips.join(corridors, _CORRIDOR, "left")
-        .join(routes, list(ROUTE), "left")
+        look_up(look_up(trips, corridors, _CORRIDOR, "left"), routes, list(ROUTE), "left")
         .withColumn("worst", worst)
         .select(
             "trip_sk",

@@ -17,8 +17,8 @@ def split_at(fact: DataFrame, first_scored_day: date) -> tuple[DataFrame, DataFr
 
 
 def as_number(feature: str) -> str:
-    """A feature's SQL expression as a double, in which a null counts as 0."""
-    return f"coalesce(double({feature}), 0)"
+    """A feature's SQL expression as a double, in which null, NaN and infinity count as 0."""
+    return f"IF(abs(double({feature})) < double('inf'), double({feature}), 0)"
 
 
 def feature_vector(features: Sequence[str]) -> Column:

@@ -1,7 +1,7 @@
 """Expected fares and durations: a linear model of the trip, corrected for its route.
 
-The linear part is solved from the normal equations in a single pass. The corrections pick up what
-the trip's own figures cannot explain, such as flat fares and slow bridges.
+The linear part is a robust fit by reweighted least squares. The corrections, each a route's median
+error, pick up what the trip's own figures cannot explain, such as flat fares and slow bridges.
 """
 
 import math
@@ -15,12 +15,15 @@ from meterhouse.errors import MissingInput
 from meterhouse.learning.features import feature_vector, linear_score, per_hour
 from meterhouse.model.cleaning import MINUTES_RANGE
 from meterhouse.model.trips import ROUTE
+from meterhouse.operators.joins import look_up
 from meterhouse.sources.scratch import materialize
 
-# Labels above this quantile are learnt as the quantile, so that meter faults cannot tilt the fit.
-LABEL_CEILING_QUANTILE = 0.995
+# Huber's loss: a trip that is off by more than this many median errors pulls on the fit no harder
+# than one that is off by just so much. So meter faults cannot tilt it, and long trips still count.
+HUBER_ERRORS = 2.0
+REWEIGHTINGS = 4
 
-# A route's correction is averaged as if it had this many more trips that needed none.
+# A route's correction is shrunk as if it had this many more trips that needed none.
 PRIOR_TRIPS = 10
 
 
@@ -72,17 +75,23 @@ class RouteRegression:
     @classmethod
     def fit(cls, target: Target, fact: DataFrame) -> "RouteRegression":
         label = F.col(target.label).cast("double")
-        usable = fact.where(label < math.inf)
-        ceiling = usable.agg(F.percentile_approx(label, LABEL_CEILING_QUANTILE)).first()[0]
-        if ceiling is None:
+        examples = fact.where(F.abs(label) < math.inf)
+        typical = examples.agg(F.percentile_approx(label, 0.5)).first()[0]
+        if typical is None:
             raise MissingInput(f"no facts to learn {target.label} from")
-        examples = usable.withColumn("label", F.least(label, F.lit(ceiling)))
-        linear = GeneralizedLinearRegression(family="gaussian", regParam=1e-4).fit(
-            examples.select("label", feature_vector(target.features))
-        )
-        missed = F.sum(F.col("label") - linear_score(linear, target.features))
+        solver = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=1e-4)
+        error = label - typical
+        for _ in range(REWEIGHTINGS):
+            median_error = examples.agg(F.percentile_approx(F.abs(error), 0.5)).first()[0]
+            limit = F.lit(HUBER_ERRORS * median_error or 1.0)
+            weight = (limit / F.greatest(F.abs(error), limit)).alias("weight")
+            linear = solver.fit(
+                examples.select(label.alias("label"), weight, feature_vector(target.features))
+            )
+            error = label - linear_score(linear, target.features)
+        trust = F.count("*") / (F.count("*") + PRIOR_TRIPS)
         corrections = examples.groupBy(*ROUTE).agg(
-            (missed / (F.count("*") + PRIOR_TRIPS)).alias("correction")
+            (trust * F.percentile_approx(error, 0.5, 1000)).alias("correction")
         )
         return cls(target, linear, materialize(corrections, "route-corrections"))
 
@@ -90,7 +99,7 @@ class RouteRegression:
         """Add the prediction. On a route that training never saw it is the linear part alone."""
         lowest, highest = (F.lit(float(bound)) for bound in self.target.bounds)
         corrected = linear_score(self.linear, self.target.features) + F.zeroifnull("correction")
-        return fact.join(self.corrections, list(ROUTE), "left").select(
+        return look_up(fact, self.corrections, list(ROUTE), "left").select(
             *fact.columns, F.least(F.greatest(corrected, lowest), highest).alias(column)
         )
 

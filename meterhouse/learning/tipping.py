@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingInput
-from meterhouse.learning.features import as_number, feature_vector, linear_score
+from meterhouse.learning.features import feature_vector, linear_score
 from meterhouse.model.dimensions import Dimensions
 from meterhouse.operators.joins import look_up
 from meterhouse.sources.scratch import materialize
@@ -18,14 +18,13 @@ HABIT_KEYS = ("pickup_zone_key", "dropoff_zone_key", "vendor_key", "pickup_hour"
 # A key's habit is averaged as if it had this many more trips that tipped like all others.
 PRIOR_TRIPS = 30
 
-# Each feature, with the width within which training takes its values for alike.
-FEATURES = {
-    **{f"{key}_habit": 0.25 for key in HABIT_KEYS},
-    "log1p(trip_distance)": 0.5,
-    "log1p(trip_minutes)": 1,
-    "least(fare_amount, 100)": 20,
-    "weekday(pickup_date_key) >= 5": 1,
-}
+FEATURES = (
+    *(f"{key}_habit" for key in HABIT_KEYS),
+    "log1p(trip_distance)",
+    "log1p(trip_minutes)",
+    "log1p(fare_amount)",
+    "weekday(pickup_date_key) >= 5",
+)
 
 
 def with_tipped(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -50,14 +49,13 @@ class TipModel:
         habits = materialize(_habits(known), "tipping-habits")
         if habits.isEmpty():
             raise MissingInput("no facts with a recorded tip to learn from")
-        logistic = LogisticRegression(
-            family="binomial", weightCol="trips", regParam=1e-3, maxIter=30, tol=1e-4
-        )
-        return cls(habits, logistic.fit(_pooled_examples(_with_habits(known, habits))))
+        logistic = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
+        examples = _with_habits(known, habits).select("label", feature_vector(FEATURES))
+        return cls(habits, logistic.fit(examples))
 
     def predict(self, fact: DataFrame, column: str = "tip_probability") -> DataFrame:
         """Add the chance of a tip."""
-        chance = 1 / (1 + F.exp(-linear_score(self.logistic, list(FEATURES))))
+        chance = 1 / (1 + F.exp(-linear_score(self.logistic, FEATURES)))
         return _with_habits(fact, self.habits).select(*fact.columns, chance.alias(column))
 
     def save(self, folder: str) -> None:
@@ -93,20 +91,3 @@ def _with_habits(fact: DataFrame, habits: DataFrame) -> DataFrame:
         of_key = habits.where(F.col("key") == key).drop("key").toDF(key, f"{key}_habit")
         fact = look_up(fact, of_key, key, "left")
     return fact
-
-
-def _pooled_examples(known: DataFrame) -> DataFrame:
-    """Trips with alike features as one example per label, weighted by their number of `trips`.
-
-    The solver passes over its examples many times, and these stay few however many trips there are.
-    """
-    pool = (F.expr(f"rint({as_number(feature)} / {width})") for feature, width in FEATURES.items())
-    means = {f"mean_{position}": feature for position, feature in enumerate(FEATURES)}
-    pools = known.groupBy(*pool).agg(
-        F.sum("label").alias("tipped"),
-        F.sum(1 - F.col("label")).alias("untipped"),
-        *(F.expr(f"avg({as_number(feature)}) AS {name}") for name, feature in means.items()),
-    )
-    examples = pools.selectExpr(*means, "stack(2, 1D, tipped, 0D, untipped) AS (label, trips)")
-    stored = materialize(examples.where("trips > 0"), "tipping-examples")
-    return stored.select("label", "trips", feature_vector(list(means)))

@@ -12,14 +12,14 @@ MAX_BROADCAST_BYTES = 8 << 20
 
 
 def look_up(
-    rows: DataFrame, dimension: DataFrame, on: Column | str, how: str = "inner"
+    rows: DataFrame, dimension: DataFrame, on: Column | str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to some rows and columns of a stored dimension, or to the generated calendar.
+    """Join rows to some rows and columns of a small stored table, or to the generated calendar.
 
-    A small dimension is broadcast even where automatic broadcasts are switched off, as the other
-    way is to shuffle every trip by its zone. One that has outgrown the limit is left to Spark.
+    A small table is broadcast even where automatic broadcasts are switched off, as the other way
+    is to shuffle every trip by its zone. One that is large or of unknown size is left to Spark.
     """
-    is_small = stored_bytes(dimension) <= MAX_BROADCAST_BYTES
+    is_small = (stored_bytes(dimension) or _planned_bytes(dimension)) <= MAX_BROADCAST_BYTES
     return rows.join(F.broadcast(dimension) if is_small else dimension, on, how)
 
 
@@ -44,3 +44,8 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for generated rows. Where it knows none, it gives the largest long."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

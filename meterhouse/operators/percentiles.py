@@ -2,34 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.running import with_running_total
 from meterhouse.sources.scratch import materialize
 
-# One task may sort this many distinct values of a group. Beyond that, groups are cut into buckets.
-MAX_VALUES_PER_SORT = 1_000_000
-
 # Value buckets per factor of e. A bucket spans about 3%, and all doubles fit in 45,000 of them.
 _BUCKETS_PER_E_FOLD = 32
 
 
 def exact_percentiles(
-    rows: DataFrame,
-    groups: Sequence[str],
-    wanted: Mapping[str, tuple[str, int]],
-    count: str,
-    max_values_per_sort: int = MAX_VALUES_PER_SORT,
+    rows: DataFrame, groups: Sequence[str], wanted: Mapping[str, tuple[str, int]], count: str
 ) -> DataFrame:
     """Per group, each `wanted` (column, p): the value at position ceil(p * n / 100), ascending.
 
     Nulls are skipped, and `count` is the largest n among the columns. Equal values are counted on
-    the map side, so what is sorted is a group's distinct values and never its rows.
+    the map side, and a group's distinct values are sorted in narrow buckets, never in one piece.
     """
     histogram = _histogram(rows, groups, sorted({column for column, _ in wanted.values()}))
-    crowded = histogram.groupBy(*groups).count().where(F.col("count") > max_values_per_sort)
-    ranked = (_rank_whole if crowded.isEmpty() else _rank_in_buckets)(histogram, groups)
+    bucket = F.rint(F.signum("_value") * F.log1p(F.abs("_value")) * _BUCKETS_PER_E_FOLD)
+    ranked = with_running_total(histogram, [*groups, "_column"], "_value", bucket, "_rows")
     types = dict(rows.dtypes)
 
     def percentile(column: str, p: int) -> Column:
@@ -53,18 +46,3 @@ def _histogram(rows: DataFrame, groups: Sequence[str], columns: list[str]) -> Da
         .agg(F.count("*").alias("_rows")),
         "histogram",
     )
-
-
-def _rank_whole(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*groups, "_column").orderBy("_value")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.repartition(*groups).withColumns(
-        {"running_total": F.sum("_rows").over(so_far), "group_total": F.sum("_rows").over(whole)}
-    )
-
-
-def _rank_in_buckets(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
-    value = F.col("_value")
-    bucket = F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
-    return with_running_total(histogram, [*groups, "_column"], "_value", bucket, "_rows")

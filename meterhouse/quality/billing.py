@@ -18,6 +18,7 @@ from meterhouse.model.trips import (
     trip_sk,
 )
 from meterhouse.operators.frames import union_labelled
+from meterhouse.operators.joins import look_up
 from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.operators.proximity import close_pairs
 from meterhouse.sources.scratch import materialize
@@ -142,7 +143,7 @@ def unusual_fares(fact: DataFrame, factor: float = 4.0, min_trips: int = 5) -> D
     fare, median = F.col("fare_amount"), F.col("median_fare")
     direction = F.when(fare > median * factor, "high").when(fare < median / factor, "low")
     return (
-        fact.join(medians, list(ROUTE))
+        look_up(fact, medians, list(ROUTE))
         .select("trip_sk", *ROUTE, fare, median, "pair_trips", direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

@@ -72,6 +72,17 @@ def test_every_later_trip_gets_a_prediction_in_range(
     assert scored[prediction].between(0, highest).all()
 
 
+def test_the_rare_long_trips_are_learned_at_their_true_fares(spark):
+    miles = [1 + n % 7 for n in range(1000)] + [60, 80, 100]
+    rows = [
+        fact(str(n), trip_distance=float(d), trip_minutes=n % 13, fare_amount=3.0 + 4 * d + n % 2)
+        for n, d in enumerate(miles)
+    ]
+    trips = frame(spark, FACT.ddl, rows)
+    scored = RouteRegression.fit(FARE, trips).predict(trips.where("trip_distance = 100"), "fare")
+    assert scored.first().fare == pytest.approx(403, abs=2)
+
+
 def test_a_stored_fare_model_shrugs_off_faults_and_covers_unseen_routes(spark, tmp_path):
     honest = [fact("", trip_distance=n % 7 + 1, fare_amount=2 * (n % 7) + 5) for n in range(700)]
     faults = [fact("", fare_amount=fare) for fare in (1e12, math.inf, math.nan)]

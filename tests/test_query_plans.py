@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meterhouse.analytics import queries as analytics
+from meterhouse.learning import queries as learning
 from meterhouse.model.layers import Layers
 from meterhouse.operators import joins
 from meterhouse.quality import queries as quality
@@ -86,9 +87,25 @@ def test_trips_are_merged_once_however_often_a_query_reads_them(spark, sample_di
     assert sum("- Exchange hashpartitioning(pickup_datetime" in line for line in lines) == 1
 
 
-def test_percentiles_are_read_off_a_stored_histogram_in_one_shuffle(spark, sample_dir, plan_of):
+def test_percentiles_are_read_off_a_stored_histogram_bucket_by_bucket(spark, sample_dir, plan_of):
     plan = plan_of(analytics.od_travel_time_percentiles(spark, sample_dir))
-    assert plan.count("Exchange") == 1 and "pickup_datetime" not in plan
+    value_sorts = re.findall(r"Sort \[.*_value#.*", plan)
+    assert value_sorts and all("_bucket#" in sort for sort in value_sorts)
+    assert "pickup_datetime" not in plan
+
+
+def test_a_frame_without_files_is_broadcast_only_if_known_to_be_small(session_with, plan_of):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id long")
+    sides = [spark.range(400), spark.range(10**10), unknown]
+    plans = [plan_of(joins.look_up(spark.range(10**11), side, "id")) for side in sides]
+    assert ["Broadcast" in plan for plan in plans] == [True, False, False]
+
+
+def test_trips_are_not_shuffled_by_route_or_borough_pair(session_with, awkward_dir, plan_of):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for query in (learning.fare_model, learning.meter_fault_scores, quality.fare_outliers):
+        assert "hashpartitioning" not in plan_of(query(spark, awkward_dir)), query.__name__
 
 
 @pytest.mark.parametrize(
