@@ -13,6 +13,10 @@ class MissingInput(MeterhouseError):
     """A file, table or setting that the job needs is not there."""
 
 
+class NotAQuery(MeterhouseError):
+    """A read-only session was given a statement that is no query, such as one that writes."""
+
+
 class ConstraintViolation(MeterhouseError):
     """Rows break the key or not-null constraints of the table they were meant for."""
 

@@ -132,6 +132,22 @@ def to_silver(raw: DataFrame, dimensions: Dimensions, within_month: bool = False
     return with_trip_columns(deduplicate(keep_sound(raw, dimensions), within_month))
 
 
+def silver_to_store(
+    raw: DataFrame, dimensions: Dimensions, within_month: bool = False
+) -> DataFrame:
+    """The rows of `to_silver`, dealt out `by_date` while they are still without their wide key."""
+    trips = deduplicate(keep_sound(raw, dimensions), within_month)
+    return with_trip_columns(by_date(trips.withColumn("pickup_date", pickup_date()), "pickup_date"))
+
+
+def by_date(trips: DataFrame, date_column: str) -> DataFrame:
+    """Trips dealt out so that every file written from them is of a good size and has few dates.
+
+    A merge then reads and rewrites only the files of its own dates. Spark splits a busy date.
+    """
+    return trips.hint("rebalance", "source_month", date_column)
+
+
 def distinct_trips(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The rows of `to_silver` without the `COPY_PREFERENCE` columns, at about half the cost.
 
@@ -151,13 +167,15 @@ def to_fact(silver: DataFrame) -> DataFrame:
     return with_fact_names(silver).select(*FACT.columns)
 
 
-def keep_dates_of(fact: DataFrame, others: DataFrame) -> DataFrame:
-    """The facts that could be copies of the `others`, since copies share their pickup date.
+def keep_dates_of(
+    trips: DataFrame, others: DataFrame, date_column: str = "pickup_date_key"
+) -> DataFrame:
+    """The trips that could be copies of the `others`, since copies share their pickup date.
 
     The dates, never more than the calendar has, go into the scan so that it can skip files.
     """
-    days = [day for (day,) in others.select("pickup_date_key").distinct().collect()]
-    return fact.where(among_dates("pickup_date_key", days))
+    days = [day for (day,) in others.select(date_column).distinct().collect()]
+    return trips.where(among_dates(date_column, days))
 
 
 def with_issues(raw: DataFrame, dimensions: Dimensions) -> DataFrame:

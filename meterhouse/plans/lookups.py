@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.model.dimensions import calendar, stored_dimensions
-from meterhouse.model.trips import to_fact, to_quarantine, to_silver
+from meterhouse.model.trips import by_date, keep_dates_of, to_fact, to_quarantine, to_silver
 from meterhouse.plans.steps import loading
 from meterhouse.session import concurrently
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.zone_csv import screen_zone_drafts
 from meterhouse.warehouse.constraints import enforce_constraints
 from meterhouse.warehouse.store import Warehouse
@@ -23,10 +24,15 @@ _ATTRIBUTES = ("borough", "zone", "service_zone")
 
 
 def load_zone_drafts(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Store the drafts that pass `screen_zone_drafts`, and return the verdict on each line."""
+    """Store the drafts that pass `screen_zone_drafts`, and return the verdict on each line.
+
+    An accepted draft replaces a stored one of the same name. All other stored drafts stay.
+    """
     screened = screen_zone_drafts(lines)
+    accepted = screened.where("file_accepted")
+    names = [name for (name,) in accepted.select("file_name").distinct().collect()]
     with warehouse.change() as change:
-        change.replace(ZONE_EDITIONS, screened.where("file_accepted"))
+        change.replace(ZONE_EDITIONS, accepted, names)
     return screened
 
 
@@ -74,14 +80,23 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """Put the quarantined rows through the rules again, and return the facts that this recovers.
 
     Rows that resolve against today's dimensions leave quarantine, which is what makes a second
-    replay add nothing. No trip file is read and no stored trip is rewritten.
+    replay add nothing. A trip that a merge has brought in meanwhile stays as it is stored. No trip
+    file is read and no stored trip is rewritten.
     """
+
+    def add_new(table: Table, trips: DataFrame, date_column: str) -> DataFrame:
+        stored = keep_dates_of(change.read(table), trips, date_column)
+        new = trips.join(stored, "trip_sk", "left_anti")
+        return change.append(table, by_date(new, date_column))
+
     with loading(warehouse) as change:
         dimensions = stored_dimensions(change)
         waiting = change.read(QUARANTINE).select(*RAW.columns)
-        released, _ = concurrently(
+        released = materialize(to_silver(waiting, dimensions), "released-trips")
+        recovered, *_ = concurrently(
             change.spark,
-            lambda: change.append(SILVER, to_silver(waiting, dimensions)),
+            lambda: add_new(FACT, to_fact(released), "pickup_date_key"),
+            lambda: add_new(SILVER, released, "pickup_date"),
             lambda: change.replace(QUARANTINE, to_quarantine(waiting, dimensions)),
         )
-        return change.append(FACT, to_fact(released))
+        return recovered

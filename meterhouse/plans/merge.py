@@ -1,20 +1,29 @@
 """Merging trips into the stored fact by surrogate key, instead of replacing whole months."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import nulls_last_key
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import COPY_PREFERENCE, FACT_KEYS, keep_dates_of, to_fact, to_silver
-from meterhouse.plans.steps import loading
-from meterhouse.warehouse.store import Change, Part, Warehouse
-from meterhouse.warehouse.tables import FACT, Table
+from meterhouse.model.trips import (
+    COPY_PREFERENCE,
+    FACT_KEYS,
+    by_date,
+    keep_dates_of,
+    silver_to_store,
+    to_fact,
+    to_quarantine,
+    with_fact_names,
+)
+from meterhouse.plans.steps import forget_origins, loading
+from meterhouse.warehouse.store import Change, Warehouse
+from meterhouse.warehouse.tables import FACT, QUARANTINE, RAW, SILVER, Table
 
-# The stored facts that the latest merge met again, and the part that held the losing copy.
+# The stored trips that the latest merge met again, and the file that held the losing copy.
 MERGE_MATCHES = Table(
-    "last_merge_matches", {"trip_sk": "string", "updated": "boolean", "losing_part": "string"}
+    "last_merge_matches", {"trip_sk": "string", "updated": "boolean", "losing_file": "string"}
 )
 
 # Two facts with one key can differ in these columns only; the key fixes all the others.
@@ -48,44 +57,56 @@ def upsert_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def merge_trips(change: Change, raw: DataFrame, takes_over: Policy) -> DataFrame:
-    """Merge the facts that raw rows give into the fact table, and return them.
+    """Merge the facts that raw rows give into the fact table, and return them."""
+    facts = to_fact(silver_to_store(raw, stored_dimensions(change)))
+    return _merge(change, FACT, facts, takes_over)
+
+
+def add_raw_rows(change: Change, raw: DataFrame) -> None:
+    """Add rows to raw, and make the other three trip tables what a full build would now give."""
+    before, dimensions = set(change.parts(RAW)), stored_dimensions(change)
+    landed = change.append(RAW, raw)
+    forget_origins(change, {part.partition for part in set(change.parts(RAW)) - before})
+    change.append(QUARANTINE, to_quarantine(landed, dimensions))
+    trips = _merge(change, SILVER, silver_to_store(landed, dimensions), preferred_wins)
+    _merge(change, FACT, to_fact(trips), preferred_wins)
+
+
+def _merge(change: Change, table: Table, trips: DataFrame, takes_over: Policy) -> DataFrame:
+    """Merge trips into silver or the fact by key, and return them.
 
-    They are all appended first. Then the few that match a stored fact are found, and only parts
-    that hold a losing copy are written again, so a batch of new trips is written just once.
+    They are all appended first. Then the few that match a stored trip are found, and only files
+    that hold a losing copy are written again. So a batch of new trips is written just once, and
+    one correction costs one file however large its month is.
     """
-    stored_parts = change.parts(FACT)
-    arrived = change.append(FACT, to_fact(to_silver(raw, stored_dimensions(change))))
-    new_parts = sorted(set(change.parts(FACT)).difference(stored_parts))
+    stored_parts = change.parts(table)
+    arrived = change.append(table, trips)
+    new_parts = sorted(set(change.parts(table)).difference(stored_parts))
     change.unlist(MERGE_MATCHES, change.parts(MERGE_MATCHES))
     if stored_parts and new_parts:
-        matches = _match_copies(change, new_parts, stored_parts, takes_over)
-        _drop_losers(change, change.append(MERGE_MATCHES, matches))
+        sides = (with_fact_names(change.read_parts(table, p)) for p in (new_parts, stored_parts))
+        matches = change.append(MERGE_MATCHES, _match_copies(*sides, takes_over))
+        _drop_losers(change, table, matches.selectExpr("trip_sk", "losing_file AS file_id"))
     return arrived
 
 
-def _match_copies(
-    change: Change, new_parts: Sequence[Part], stored_parts: Sequence[Part], takes_over: Policy
-) -> DataFrame:
-    """A row of `MERGE_MATCHES` for every stored fact whose key is also in the new parts."""
-    arrived = change.read_parts(FACT, new_parts)
-    stored = keep_dates_of(change.read_parts(FACT, stored_parts), arrived)
+def _match_copies(arrived: DataFrame, stored: DataFrame, takes_over: Policy) -> DataFrame:
+    """A row of `MERGE_MATCHES` for every stored trip whose key has arrived again."""
 
     def copies(facts: DataFrame, side: str) -> DataFrame:
-        compared = facts.select("trip_sk", nulls_last_key(*_COMPARED), "part_id")
-        return compared.toDF("trip_sk", f"{side}_copy", f"{side}_part")
+        compared = facts.select("trip_sk", nulls_last_key(*_COMPARED), "file_id")
+        return compared.toDF("trip_sk", f"{side}_copy", f"{side}_file")
 
     return (
         copies(arrived, "new")
-        .join(copies(stored, "stored"), "trip_sk")
+        .join(copies(keep_dates_of(stored, arrived), "stored"), "trip_sk")
         .withColumn("updated", takes_over(F.col("new_copy"), F.col("stored_copy")))
-        .withColumn("losing_part", F.expr("IF(updated, stored_part, new_part)"))
+        .withColumn("losing_file", F.expr("IF(updated, stored_file, new_file)"))
     )
 
 
-def _drop_losers(change: Change, matches: DataFrame) -> None:
-    losers = matches.selectExpr("trip_sk", "losing_part AS part_id")
-    stale_ids = {part_id for (part_id,) in losers.select("part_id").distinct().collect()}
-    if stale := [part for part in change.parts(FACT) if part.part_id in stale_ids]:
-        survivors = change.read_parts(FACT, stale).join(losers, losers.columns, "left_anti")
-        change.append(FACT, survivors)
-        change.unlist(FACT, stale)
+def _drop_losers(change: Change, table: Table, losers: DataFrame) -> None:
+    if stale := [file_id for (file_id,) in losers.select("file_id").distinct().collect()]:
+        survivors = change.retire(table, stale).join(losers, losers.columns, "left_anti")
+        date_column = "pickup_date" if table is SILVER else FACT_KEYS["pickup_date"]
+        change.append(table, by_date(survivors, date_column))

@@ -11,27 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.model.dimensions import Dimensions, store_dimensions, stored_dimensions
-from meterhouse.model.trips import to_fact, to_quarantine, to_silver
+from meterhouse.model.trips import silver_to_store, to_fact, to_quarantine
 from meterhouse.operators.frames import union_all
 from meterhouse.reports.daily_table import refresh_daily_report
 from meterhouse.session import concurrently
+from meterhouse.sketches.feed import refresh_month_sketches
 from meterhouse.warehouse.store import Change, Snapshot, Warehouse
 from meterhouse.warehouse.tables import FACT, QUARANTINE, RAW, SILVER
 
 # The note that says, per month, which delivery its raw rows came from.
 ORIGINS = "month_origins"
 
-# Deduplication leaves some rows of every month in every task, and each becomes a file. With more
-# months than this in one load, a second shuffle is cheaper than living with so many small files.
-MAX_MONTHS_PER_TASK = 12
-
 
 @contextmanager
 def loading(warehouse: Warehouse) -> Iterator[Change]:
-    """A change that also keeps the stored daily report, if there is one, true to the fact."""
+    """A change that also keeps the daily report and the month sketches true, where they exist."""
     with warehouse.change() as change:
         yield change
         refresh_daily_report(change)
+        refresh_month_sketches(change)
 
 
 def write_raw(change: Change, raw: DataFrame, months: Collection[str] | None = None) -> None:
@@ -42,9 +40,7 @@ def write_raw(change: Change, raw: DataFrame, months: Collection[str] | None = N
 def write_silver(change: Change, months: Collection[str] | None = None) -> None:
     """Sort the stored raw rows into silver and quarantine."""
     raw, dimensions = change.read(RAW, months), stored_dimensions(change)
-    silver = to_silver(raw, dimensions, within_month=months is not None)
-    if len(change.parts(RAW, months)) > MAX_MONTHS_PER_TASK:
-        silver = silver.hint("rebalance", "source_month")
+    silver = silver_to_store(raw, dimensions, within_month=months is not None)
     concurrently(
         change.spark,
         lambda: change.replace(SILVER, silver, months),

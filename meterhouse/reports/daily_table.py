@@ -1,17 +1,16 @@
 """The daily report as a stored table that follows the fact at the cost of what changed.
 
-Beside the report lie the daily sums of every part of the fact. When parts come or go, only the
-new parts are scanned, and only the dates that those parts or the departed ones hold are added up
+Beside the report lie the daily sums of every file of the fact. When files come or go, only the
+new files are scanned, and only the dates that those files or the departed ones hold are added up
 again. A late trip thus corrects an old date without that date's other trips being read.
 """
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterhouse.model.dimensions import stored_dimensions
 from meterhouse.operators.frames import add_up
 from meterhouse.reports.marts import DAILY_SUMS, daily_figures, daily_sums
-from meterhouse.warehouse.store import Change, Part
+from meterhouse.warehouse.store import Change
 from meterhouse.warehouse.tables import FACT, Table
 
 DAILY_REPORT = Table(
@@ -27,10 +26,10 @@ DAILY_REPORT = Table(
     },
 )
 
-PART_SUMS = Table(
-    "daily_sums_by_part",
+FILE_SUMS = Table(
+    "daily_sums_by_file",
     {
-        "fact_part": "string",
+        "file_id": "string",
         "date_key": "date",
         "trips": "bigint",
         "revenue": "double",
@@ -52,26 +51,21 @@ def refresh_daily_report(change: Change) -> None:
     if not change.notes.get(_WANTED):
         return
     before = change.base
-    summed = set(before.parts(FACT)) if before.has(DAILY_REPORT) else set()
-    current = set(change.parts(FACT))
-    if before.has(DAILY_REPORT) and summed == current:
+    if before.has(FILE_SUMS) and before.parts(FACT) == change.parts(FACT):
         return
+    summed = {part.part_id for part in before.parts(FACT) if before.has(FILE_SUMS)}
+    current = {part.part_id: part for part in change.parts(FACT)}
+    arrived = sorted(current.keys() - summed)
+    retired = [f"{part_id}/{name}" for part_id, part in current.items() for name in part.retired]
+    part_id = F.regexp_replace("file_id", "/[^/]*$", "")
+    departed = part_id.isin(sorted(summed - current.keys())) | F.col("file_id").isin(retired)
 
-    def of_parts(parts: set[Part]) -> Column:
-        return F.col("fact_part").isin([part.part_id for part in parts])
+    new_sums = daily_sums(change.read_parts(FACT, [current[new] for new in arrived]), "file_id")
+    old_sums = before.read(FILE_SUMS)
+    change.replace(FILE_SUMS, old_sums.where(~departed).unionByName(new_sums).hint("rebalance"))
 
-    arrived, departed = current - summed, summed - current
-    new_sums = daily_sums(change.read_parts(FACT, sorted(arrived)), "part_id")
-    old_sums = before.read(PART_SUMS)
-    change.replace(
-        PART_SUMS,
-        old_sums.where(~of_parts(departed))
-        .unionByName(new_sums.withColumnRenamed("part_id", "fact_part"))
-        .hint("rebalance"),
-    )
-
-    sums = change.read(PART_SUMS)
-    touched = sums.where(of_parts(arrived)).union(old_sums.where(of_parts(departed)))
+    sums = change.read(FILE_SUMS)
+    touched = sums.where(part_id.isin(arrived)).union(old_sums.where(departed))
     totals = add_up(sums.join(touched, "date_key", "left_semi"), ["date_key"], DAILY_SUMS)
     refreshed = daily_figures(totals, stored_dimensions(change)).withColumn(
         "refreshed_in_version", F.lit(change.version)

@@ -16,20 +16,20 @@ _HELD_AT = "views_held_at_version"
 def publish_views(warehouse: Warehouse) -> None:
     """Register all stored tables and the five `v_*` reports as temporary views of the session.
 
-    The views hold no rows, and they follow every later commit made through this `warehouse`.
+    The views hold no rows, and they follow every later commit that this process makes to the
+    warehouse. To see other processes' commits as well, ask through a `SqlSession`.
     """
+    register_views(published_snapshot(warehouse))
+    warehouse.follow(lambda changed: register_views(published_snapshot(changed)))
 
-    def register() -> None:
-        snapshot = published_snapshot(warehouse)
-        dimensions = stored_dimensions(snapshot)
-        fact = snapshot.read(FACT)
-        for table in snapshot.all_tables():
-            snapshot.read(table).createOrReplaceTempView(table.name)
-        for report in REPORTS:
-            publish_report(report, fact, dimensions)
-
-    register()
-    warehouse.after_commit = register
+
+def register_views(snapshot: Snapshot) -> None:
+    """Register the tables and reports as they are in one snapshot."""
+    dimensions, fact = stored_dimensions(snapshot), snapshot.read(FACT)
+    for table in snapshot.all_tables():
+        snapshot.read(table).createOrReplaceTempView(table.name)
+    for report in REPORTS:
+        publish_report(report, fact, dimensions)
 
 
 def publish_report(report: str, fact: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meterhouse.functions.keys import nulls_last_key
 from meterhouse.model.cleaning import keep_clean, trip_minutes
 from meterhouse.model.trips import trip_identity
-from meterhouse.warehouse.tables import Table
+from meterhouse.warehouse.store import Change
+from meterhouse.warehouse.tables import RAW, Table
 
 # HyperLogLog with 2^14 registers: 16 kB at most per sketch, and a standard error under 1%.
 SKETCH_PRECISION = 14
@@ -40,17 +41,23 @@ def month_sketches(raw: DataFrame) -> DataFrame:
     )
 
 
+def refresh_month_sketches(change: Change) -> None:
+    """Where sketches are stored, renew those of the months whose raw rows this change touches."""
+    changed = set(change.parts(RAW)).symmetric_difference(change.base.parts(RAW))
+    if changed and change.has(MONTH_SKETCHES):
+        months = {part.partition for part in changed}
+        change.replace(MONTH_SKETCHES, month_sketches(change.read(RAW, months)), months)
+
+
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct trips and zone pairs per month and for 'all', from the sketches alone."""
-    return (
-        sketches.rollup("source_month")
-        .agg(
-            F.sum("clean_rows").alias("clean_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("trips")).alias("distinct_trips"),
-            F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("distinct_pairs"),
-        )
-        .fillna("all", ["source_month"])
-    )
+    figures = [
+        F.zeroifnull(F.sum("clean_rows")).alias("clean_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("trips")).alias("distinct_trips"),
+        F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("distinct_pairs"),
+    ]
+    overall = sketches.agg(F.lit("all").alias("source_month"), *figures)
+    return sketches.groupBy("source_month").agg(*figures).unionByName(overall)
 
 
 def measure_quantiles(raw: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -7,28 +7,44 @@ from meterhouse.model.cleaning import keep_clean
 from meterhouse.model.trips import per_trip, trip_sk
 from meterhouse.operators.bloom import WORDS, BloomFilter
 from meterhouse.warehouse.store import Snapshot, Warehouse
-from meterhouse.warehouse.tables import Table
+from meterhouse.warehouse.tables import FACT, Table
 
 KEY_FILTER = Table("trip_key_filter", dict.fromkeys(("block", *WORDS), "bigint"))
 
 _BLOCK_COUNT = "trip_key_filter_blocks"
 
 
-def store_key_filter(warehouse: Warehouse, fact: DataFrame, capacity: int | None = None) -> None:
-    """Replace the stored Bloom filter by one over the keys of this fact.
+def store_key_filter(
+    warehouse: Warehouse, fact: DataFrame | None = None, capacity: int | None = None
+) -> None:
+    """Replace the stored Bloom filter by one over the keys of a fact, by default the stored one.
 
     It is sized for `capacity` keys. Without such an upper bound, the fact is counted first.
     """
-    keys = BloomFilter.build(fact, "trip_sk", capacity or fact.count())
     with warehouse.change() as change:
+        fact = change.read(FACT) if fact is None else fact
+        keys = BloomFilter.build(fact, "trip_sk", capacity or fact.count())
         change.replace(KEY_FILTER, keys.blocks)
         change.notes[_BLOCK_COUNT] = keys.block_count
 
 
 def screen_delivery(snapshot: Snapshot, raw: DataFrame) -> DataFrame:
-    """Each clean trip of a delivery with `maybe_loaded`. False means new for certain."""
+    """Each clean trip of a delivery with `maybe_loaded`. False means new for certain.
+
+    Facts that were stored after the filter are summarised on the spot, so an old filter makes the
+    screen slower but never wrong.
+    """
     snapshot.require(KEY_FILTER)
     keys = BloomFilter(snapshot.read(KEY_FILTER), snapshot.notes[_BLOCK_COUNT])
     trips = per_trip(keep_clean(raw), F.min("source_month").alias("source_month"))
     keyed = trips.select(trip_sk().alias("trip_sk"), "source_month")
-    return keys.flag_members(keyed, "trip_sk", "maybe_loaded")
+    screened = keys.flag_members(keyed, "trip_sk", "maybe_loaded")
+
+    (stored_filter,) = snapshot.parts(KEY_FILTER)
+    if newer := [part for part in snapshot.parts(FACT) if part.version > stored_filter.version]:
+        facts = snapshot.read_parts(FACT, newer)
+        recent = BloomFilter.build(facts, "trip_sk", facts.count())
+        screened = recent.flag_members(screened, "trip_sk", "recent").selectExpr(
+            "trip_sk", "source_month", "maybe_loaded OR recent AS maybe_loaded"
+        )
+    return screened
