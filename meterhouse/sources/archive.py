@@ -51,10 +51,11 @@ class Archive:
             {"locationid": "location_id", "zone_name": "zone"}
         )
 
-    def restore(self, *deliveries: str) -> str:
+    def restore(self, *deliveries: str, unless_present: str | None = None) -> str:
         """Put the original files of these deliveries in one new landing folder and return it.
 
-        Every file is a folder of parts, so that no month has to pass through a single task.
+        Every file is a folder of parts, so that no month has to pass through a single task. The
+        delivery `unless_present` adds only those of its files whose names the others lack.
         """
         work = scratch_folder(self.spark, "delivery")
         landing = f"{work}/landing"
@@ -65,7 +66,12 @@ class Archive:
             write_parquet(self.read(delivery), f"{work}/{delivery}", "source_file")
             return files.entries(f"{work}/{delivery}")
 
-        for entries in concurrently(self.spark, *(partial(split, name) for name in deliveries)):
+        tables = [*deliveries, unless_present] if unless_present else deliveries
+        delivered = concurrently(self.spark, *(partial(split, table) for table in tables))
+        if unless_present:
+            taken = {entry.name for entries in delivered[:-1] for entry in entries}
+            delivered[-1] = [entry for entry in delivered[-1] if entry.name not in taken]
+        for entries in delivered:
             for entry in entries:
                 name = _portable_name(unquote(entry.name.partition("=")[2]))
                 while files.exists(f"{landing}/{name}"):

@@ -46,16 +46,21 @@ CURRENT_LAYOUT = """
 
 @dataclass(frozen=True)
 class TripFile:
-    """One delivered file."""
+    """One delivered file or, if `parts` are named, just those of it."""
 
     name: str
     path: str
+    parts: tuple[str, ...] = ()
 
     @property
     def month(self) -> str:
         """The month label in the file's name, or ''."""
         return month_in_name(self.name)
 
+    @property
+    def paths_to_read(self) -> list[str]:
+        return [literal_path(path) for path in self.parts or [self.path]]
+
 
 def list_trip_files(spark: SparkSession, landing: str) -> list[TripFile]:
     """The trip files directly inside a folder, or those that match `<folder>/yellow_*`, say."""
@@ -87,21 +92,30 @@ def fingerprint(spark: SparkSession, files: Sequence[TripFile]) -> str:
     return sha256(repr(parts).encode()).hexdigest()
 
 
-def read_trip_files(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
+def read_trip_files(
+    spark: SparkSession, files: Sequence[TripFile], relayed: bool = False
+) -> DataFrame:
     """Every row of the files as a raw row, whatever layout each file has.
 
     Spark cannot merge footers that disagree on a column's type, so the files are scanned in
     groups of one layout and conformed before they are put together. A group also has one month,
     which makes the lineage a constant of its scan instead of a pattern match on every row.
+
+    Rows of a `relayed` feed may name the file that first delivered them in a `source_file` column,
+    which then goes before the name of the file that they are in.
     """
+
+    def scan(month: str, layout: StructType, paths: list[str]) -> DataFrame:
+        source_month = F.lit(month)
+        if relayed and "source_file" in map(str.lower, layout.names):
+            source_month = F.coalesce(extract_month(F.col("source_file")), source_month)
+        return to_raw(spark.read.schema(layout).parquet(*paths), source_month)
+
     layouts = concurrently(spark, *(partial(_layout_of, spark, file) for file in files))
     groups = defaultdict(list)
     for file, layout in zip(files, layouts):
-        groups[file.month, layout].append(literal_path(file.path))
-    scans = [
-        to_raw(spark.read.schema(layout).parquet(*paths), F.lit(month))
-        for (month, layout), paths in groups.items()
-    ]
+        groups[file.month, layout] += file.paths_to_read
+    scans = [scan(month, layout, paths) for (month, layout), paths in groups.items()]
     return union_all(scans) if scans else empty_frame(spark, RAW.columns)
 
 
@@ -109,7 +123,7 @@ def read_as_delivered(spark: SparkSession, files: Sequence[TripFile]) -> DataFra
     """Every row of some files with all its columns, in lower case, and its `source_file`."""
 
     def scan(file: TripFile) -> DataFrame:
-        rows = spark.read.schema(_layout_of(spark, file)).parquet(literal_path(file.path))
+        rows = spark.read.schema(_layout_of(spark, file)).parquet(*file.paths_to_read)
         return rows.toDF(*map(str.lower, rows.columns)).withColumn("source_file", F.lit(file.name))
 
     usual_columns = dict(field.split() for field in CURRENT_LAYOUT.split(","))
@@ -143,4 +157,4 @@ def _layout_of(spark: SparkSession, file: TripFile) -> StructType:
         zoned = field.dataType == TimestampType()
         return StructField(field.name, TimestampNTZType()) if zoned else field
 
-    return StructType(list(map(without_zone, spark.read.parquet(literal_path(file.path)).schema)))
+    return StructType(list(map(without_zone, spark.read.parquet(file.paths_to_read[0]).schema)))

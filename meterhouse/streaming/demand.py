@@ -80,8 +80,8 @@ def update_demand_windows(change: Change, raw: DataFrame) -> None:
 def update_busy_spells(change: Change, raw: DataFrame) -> None:
     """Let a batch's new trips start, extend or join the spells of their pickup zones.
 
-    Spells are filed by the month they end in, and those that ended before the batch's earliest
-    trip could reach them are left alone.
+    Spells are filed by the month they end in. Only the batch's own months are written again, and
+    those in which a spell ends that one of its trips comes close to.
     """
     trips, days = _new_trips(change, raw, BUSY_SPELLS)
     if not days:
@@ -94,8 +94,7 @@ def update_busy_spells(change: Change, raw: DataFrame) -> None:
         F.count("*").alias("trips"),
         F.sum("total_amount").alias("revenue"),
     )
-    (earliest,) = months_of([min(days) - timedelta(days=1)])
-    months = months_of(days) | {m for m in change.partitions(BUSY_SPELLS) if m >= earliest}
+    months = months_of(days) | _months_of_spells_near(change, pieces, days)
     spells = merge_intervals(
         union_all([change.read(BUSY_SPELLS, months), pieces]),
         ["pickup_location_id"],
@@ -109,6 +108,29 @@ def update_busy_spells(change: Change, raw: DataFrame) -> None:
     )
 
 
+def _months_of_spells_near(change: Change, pieces: DataFrame, days: list[date]) -> set[str]:
+    """Where the stored spells end that a piece is within the gap of. They meet by zone and day."""
+    (earliest,) = months_of([days[0] - timedelta(days=1)])
+    others = {m for m in change.partitions(BUSY_SPELLS) if m >= earliest} - months_of(days)
+    gap = F.lit(timedelta(minutes=SPELL_GAP_MINUTES))
+    reaches = change.read(BUSY_SPELLS, others).select(
+        "pickup_location_id",
+        "end_month",
+        (F.col("first_pickup") - gap).alias("since"),
+        (F.col("last_pickup") + gap).alias("until"),
+    )
+    first_day = F.greatest(F.col("since").cast("date"), F.lit(days[0]))
+    last_day = F.least(F.col("until").cast("date"), F.lit(days[-1]))
+    dated_pieces = pieces.withColumn("day", F.col("first_pickup").cast("date"))
+    near = (
+        reaches.where(first_day <= last_day)
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .join(dated_pieces, ["pickup_location_id", "day"])
+        .where("first_pickup <= until AND last_pickup >= since")
+    )
+    return {month for (month,) in near.select("end_month").distinct().collect()}
+
+
 def _new_trips(change: Change, raw: DataFrame, output: Table) -> tuple[DataFrame, list[date]]:
     """The batch's trips that `output` does not count yet, and the days on which they may start."""
     kept = ("trip_sk", "pickup_location_id", "pickup_datetime", "total_amount")

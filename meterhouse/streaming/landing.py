@@ -1,22 +1,15 @@
-"""Loading monthly files as they land, each replacing or adding its month.
-
-The landing folder holds one subfolder per delivery, `<delivery>/<trip file>`, since a file stream
-never looks at a path twice and a re-issued file has the name of the one it replaces. A delivery
-must be moved into place whole, so that all its files fall in one batch.
-"""
+"""Loading monthly files as they land: each in place of its month, or on top of what is there."""
 
 import logging
-import re
-from typing import NamedTuple
-from urllib.parse import unquote
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from meterhouse.functions.months import is_month, month_in_name
+from meterhouse.functions.months import is_month
+from meterhouse.plans.merge import add_raw_rows
 from meterhouse.plans.steps import ORIGINS, write_months
-from meterhouse.sources.trip_files import CURRENT_LAYOUT, SUFFIX, to_raw
-from meterhouse.streaming.runner import FILE_STREAM_OPTIONS
+from meterhouse.sources.trip_files import TripFile, read_trip_files
+from meterhouse.streaming.runner import FileStream, watch_folder
 from meterhouse.warehouse.store import Change
 
 log = logging.getLogger(__name__)
@@ -24,62 +17,41 @@ log = logging.getLogger(__name__)
 # The note that lists the files which were passed over for lack of a valid month.
 SKIPPED_FILES = "skipped_files"
 
-# What follows the trip file's own path if it is a folder of parts.
-_PART_NAME = rf"(?<={re.escape(SUFFIX)})/[^/]+$"
 
+def read_landing_stream(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None
+) -> FileStream:
+    """The trip files that arrive under a folder. Jobs get each batch's in order of landing."""
+    return FileStream(watch_folder(spark, landing, files_per_batch), list)
 
-class _Arrival(NamedTuple):
-    landed_at: int
-    delivery: str
-    name: str
-    path: str
 
+def load_landed_months(change: Change, landed: list[TripFile]) -> None:
+    """Replace every month that a batch delivers. Of two deliveries of a month, the later wins.
 
-def read_landing_stream(
-    spark: SparkSession, landing: str, layout: str = CURRENT_LAYOUT
-) -> DataFrame:
-    """The rows of landing files as a stream, each with its `file_path` and `landed_at` time."""
-    reader = spark.readStream.schema(layout).options(**FILE_STREAM_OPTIONS)
-    return reader.parquet(landing).select(
-        "*",
-        "_metadata.file_path",
-        F.unix_millis("_metadata.file_modification_time").alias("landed_at"),
-    )
-
-
-def load_landed_months(change: Change, landed: DataFrame) -> None:
-    """Replace every month that a batch delivers. Of two deliveries of a month, the later wins."""
-    origins: dict[str, str] = {}
-    arrivals = _arrivals(landed)
-    for arrival in arrivals:
-        if is_month(month := month_in_name(arrival.name)):
-            origins[month] = arrival.delivery
-        else:
-            log.warning("skipped %s: its name holds no valid month", arrival.path)
-            change.notes.setdefault(SKIPPED_FILES, []).append(f"{arrival.delivery}/{arrival.name}")
-    if not origins:
-        return
-    inside = F.concat("file_path", F.lit("/")).startswith
-    source_month = F.coalesce(
-        *(
-            F.when(inside(f"{arrival.path}/"), month_in_name(arrival.name))
-            for arrival in arrivals
-            if origins.get(month_in_name(arrival.name)) == arrival.delivery
-        )
-    )
-    write_months(change, to_raw(landed, source_month).dropna(subset="source_month"), origins)
-    change.notes.setdefault(ORIGINS, {}).update(origins)
-
-
-def _arrivals(landed: DataFrame) -> list[_Arrival]:
-    """The trip files in a batch, in the order in which they landed."""
-    files = (
-        landed.select("file_path", "landed_at")
-        .distinct()
-        .groupBy(F.regexp_replace("file_path", _PART_NAME, ""))
-        .agg(F.max("landed_at"))
-    )
-    return sorted(
-        _Arrival(landed_at, *map(unquote, path.split("/")[-2:]), path)
-        for path, landed_at in files.collect()
-    )
+    The landing folder holds one subfolder per delivery, `<delivery>/<trip file>`, since a file
+    stream never looks at a path twice and a re-issued file has the name of the one it replaces. A
+    delivery must be moved into place whole, so that all its files fall in one batch.
+    """
+    files = _with_valid_month(change, landed)
+    origins = {file.month: _delivery(file) for file in files}
+    if latest := [file for file in files if origins[file.month] == _delivery(file)]:
+        write_months(change, read_trip_files(change.spark, latest), origins)
+        change.notes.setdefault(ORIGINS, {}).update(origins)
+
+
+def ingest_files(change: Change, landed: list[TripFile]) -> None:
+    """Add a batch's files to all four trip tables, merging copies with those of earlier files."""
+    if files := _with_valid_month(change, landed):
+        add_raw_rows(change, read_trip_files(change.spark, files))
+
+
+def _with_valid_month(change: Change, files: list[TripFile]) -> list[TripFile]:
+    for file in files:
+        if not is_month(file.month):
+            log.warning("skipped %s: its name holds no valid month", file.path)
+            change.notes.setdefault(SKIPPED_FILES, []).append(f"{_delivery(file)}/{file.name}")
+    return [file for file in files if is_month(file.month)]
+
+
+def _delivery(file: TripFile) -> str:
+    return posixpath.basename(posixpath.dirname(file.path))

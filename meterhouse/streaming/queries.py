@@ -93,7 +93,7 @@ def _replay(spark: SparkSession, data_dir: str, job: BatchJob) -> Snapshot:
     feed_dir = scratch_folder(spark, "feed")
     for wave in range(WAVES):
         for number in range(wave * len(files) // WAVES, (wave + 1) * len(files) // WAVES):
-            warehouse.files.move(files[number].path, f"{feed_dir}/{number}")
+            warehouse.files.move(files[number].path, f"{feed_dir}/{number}.parquet")
         start_stream(warehouse, "trips", read_trip_stream(spark, feed_dir), job).awaitTermination()
     return warehouse.snapshot()
 

@@ -36,4 +36,5 @@ def raise_reversal_alerts(change: Change, raw: DataFrame) -> None:
     new = _SIDES.record(change, arriving.withColumnRenamed("total_amount", "refund_amount"), days)
     known = _SIDES.on(change, days).selectExpr("trip_sk AS known_sk", "side AS known_side")
     paired = new.join(known, F.expr("trip_sk = known_sk AND side <> known_side"), "left_semi")
-    change.append(REVERSAL_ALERTS, paired.select(*REVERSAL_ALERTS.columns).distinct())
+    if change.append(REVERSAL_ALERTS, paired.select(*REVERSAL_ALERTS.columns).distinct()).isEmpty():
+        change.revert(REVERSAL_ALERTS, [""])

@@ -1,65 +1,114 @@
-"""Applying every micro-batch to the warehouse exactly once."""
+"""Following a folder of trip files, and applying every micro-batch to the warehouse exactly once.
 
+Spark's Parquet stream stops at the first file whose column types differ from the declared ones.
+So the stream only finds the new files, and each batch reads them as a month load would: by column
+name, into the raw table's declared schema, and with the month that each file's name gives.
+"""
+
+import json
+import posixpath
+from collections import defaultdict
 from collections.abc import Callable
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.errors import MissingInput
 from meterhouse.plans.steps import loading
-from meterhouse.sources.archive import FEED_LAYOUT
-from meterhouse.sources.trip_files import SUFFIX, feed_to_raw
+from meterhouse.sources.trip_files import SUFFIX, TripFile, read_trip_files
 from meterhouse.warehouse.store import Change, Warehouse
 
-# Writes what one batch of rows means into a change.
-BatchJob = Callable[[Change, DataFrame], None]
+# Writes what one batch means into a change. It gets what its stream's `read` makes of the files.
+BatchJob = Callable[[Change, Any], None]
 
 # Spark would pass over a file that is dated a week before the newest it has seen, and a file that
 # is moved into place keeps its date.
-FILE_STREAM_OPTIONS = {
+_FILE_STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
     "pathGlobFilter": f"*{SUFFIX}",
     "maxFileAge": "36500d",
 }
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 _LAST_BATCH = "last_batch_of_stream"
+_QUERY_ID = "query_id_of_stream"
 
 
-def read_trip_stream(
-    spark: SparkSession, feed_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The feed rows that arrive as Parquet anywhere under a folder, as a stream of raw rows."""
-    reader = spark.readStream.schema(FEED_LAYOUT).options(**FILE_STREAM_OPTIONS)
+class FileStream(NamedTuple):
+    """A stream of the `paths` that arrive, and what to make of each batch's trip files."""
+
+    paths: DataFrame
+    read: Callable[[list[TripFile]], Any]
+
+
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The `path` and `landed_at` time of each Parquet file that arrives anywhere under a folder."""
+    reader = spark.readStream.schema(_FILE_LISTING).options(**_FILE_STREAM_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return feed_to_raw(reader.parquet(feed_dir))
+    found = reader.load(folder, "binaryFile")
+    return found.select("path", F.unix_millis("modificationTime").alias("landed_at"))
+
+
+def read_trip_stream(
+    spark: SparkSession, feed_dir: str, files_per_batch: int | None = None
+) -> FileStream:
+    """The trips that arrive under a folder. Jobs get each batch as raw rows."""
+    paths = watch_folder(spark, feed_dir, files_per_batch)
+    return FileStream(paths, lambda files: read_trip_files(spark, files, relayed=True))
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, rows: DataFrame, job: BatchJob, every: str | None = None
+    warehouse: Warehouse, name: str, stream: FileStream, job: BatchJob, every: str | None = None
 ) -> StreamingQuery:
     """Start the stream of this name, or go on from where it stopped.
 
     It works through what has arrived and ends or, given an interval such as '5 minutes' as
     `every`, keeps running. Spark repeats a batch that it did not see finish. The batch's number
-    is part of the commit, so the repeat is recognised and changes nothing.
+    is part of the commit, so the repeat is recognised and changes nothing. That is only sound with
+    the checkpoint that numbered the batches, so any other is refused.
     """
-    checkpoint = f"{warehouse.root}/_streams/{name}"
-    has_run = name in warehouse.snapshot().notes.get(_LAST_BATCH, {})
-    if has_run and not warehouse.files.exists(checkpoint):
-        raise MissingInput(f"{checkpoint} is gone, so new batches would be taken for repeats")
+    checkpoint, notes = f"{warehouse.root}/_streams/{name}", warehouse.snapshot().notes
+    if (last := notes.get(_LAST_BATCH, {}).get(name)) is not None:
+        query_id = _query_id(warehouse, checkpoint)
+        is_same = query_id and query_id == notes.get(_QUERY_ID, {}).get(name, query_id)
+        if not (is_same and warehouse.files.exists(f"{checkpoint}/offsets/{last}")):
+            raise MissingInput(
+                f"{checkpoint} is gone or replaced, so new batches would be taken for repeats"
+            )
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with loading(warehouse) as change:
             applied = change.notes.setdefault(_LAST_BATCH, {})
             if number > applied.get(name, -1):
-                job(change, batch)
+                job(change, stream.read(_trip_files(batch)))
                 applied[name] = number
+                change.notes.setdefault(_QUERY_ID, {})[name] = _query_id(warehouse, checkpoint)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(apply_once)
+        stream.paths.writeStream.foreachBatch(apply_once)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
+
+
+def _query_id(warehouse: Warehouse, checkpoint: str) -> str | None:
+    """The id that Spark gave a stream when it made this checkpoint."""
+    path = f"{checkpoint}/metadata"
+    if not warehouse.files.exists(path):
+        return None
+    return json.loads(warehouse.files.read_text(path))["id"]
+
+
+def _trip_files(batch: DataFrame) -> list[TripFile]:
+    """A batch's paths, grouped into the trip files that they are parts of, in order of landing."""
+    parts = defaultdict(dict)
+    for path, landed_at in batch.collect():
+        folder = posixpath.dirname(path)
+        parts[folder if folder.endswith(SUFFIX) else path][path] = landed_at
+    in_order = sorted(parts, key=lambda path: (max(parts[path].values()), path))
+    return [TripFile(posixpath.basename(path), path, (*sorted(parts[path]),)) for path in in_order]
