@@ -13,6 +13,12 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.rollup_by_place(layers.fact, layers.dimensions)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's change in revenue from month to month, split into volume, price and mix."""
+    layers = Layers(spark, data_dir)
+    return revenue.bridge_months(layers.fact, layers.dimensions)
+
+
 def top_trips_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest charges from each pickup zone in each file month."""
     return revenue.highest_charges(Layers(spark, data_dir).fact)

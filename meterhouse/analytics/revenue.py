@@ -1,11 +1,16 @@
 """Where the money is taken."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import percent
 from meterhouse.model.dimensions import Dimensions
-from meterhouse.operators.ranking import top_per_group
+from meterhouse.model.trips import ROUTE
+from meterhouse.operators.frames import union_all
+from meterhouse.operators.ranking import previous_values, top_per_group
+from meterhouse.sources.scratch import materialize
 
 # The rollup's levels, by how many of its three grouping columns they leave out.
 LEVELS = ("zone", "borough", "month", "all")
@@ -26,14 +31,52 @@ def rollup_by_place(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         F.when(F.isnotnull(borough), F.col(month)),
         F.when(F.isnotnull(zone), F.col(borough)),
     )
-    share = F.when(F.col("level") != "all", percent("trips", F.sum("trips").over(siblings)))
+    by_zone = dimensions.with_borough(
+        fact.groupBy(month, zone).agg(*(total.alias(name) for name, total in sums.items()))
+    )
+    totals = [F.zeroifnull(F.sum("trips")).alias("trips")]
+    totals += [F.sum(name).alias(name) for name in ("revenue", "miles")]
+    subtotals = (
+        by_zone.groupingSets([keys, keys[:2], keys[:1]], *keys)
+        .agg(level.alias("level"), *totals)
+        .withColumn("parent_share_pct", percent("trips", F.sum("trips").over(siblings)))
+    )
+    # Unlike an empty grouping set, an ungrouped aggregate has its row even without facts.
+    overall = by_zone.agg(F.lit("all").alias("level"), *totals)
+    return union_all([subtotals, overall]).select("level", *keys, *sums, "parent_share_pct")
+
+
+def bridge_months(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Why each borough's revenue changed from the file month before, in three effects that add up.
+
+    `volume_effect` is the extra trips at the old mean total, `price_effect` the change in the mean
+    total on routes driven in both months, and `mix_effect` the rest: a shift between routes. Trips
+    without a finite total are left out. Only totals per month and route are ever shuffled.
+    """
+    routes = (
+        fact.where(F.abs("total_amount") < math.inf)
+        .groupBy("source_month", *ROUTE)
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+    )
+    routes = materialize(routes, "route-revenue")
+    months = previous_values(routes, "source_month", "previous_month").dropna()
+    earlier = routes.toDF("previous_month", *ROUTE, "previous_trips", "previous_revenue")
+    both = routes.join(months, "source_month").join(
+        earlier.join(months, "previous_month"), [*months.columns, *ROUTE], "full"
+    )
+    sums = ("trips", "previous_trips", "revenue", "previous_revenue")
+    old_mean = F.try_divide("previous_revenue", "previous_trips")
+    price = F.sum(F.col("revenue") - F.col("trips") * old_mean)
+    volume = F.coalesce((F.col("trips") - F.col("previous_trips")) * old_mean, "revenue")
     return (
-        fact.groupBy(month, zone)
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .transform(dimensions.with_borough)
-        .rollup(*keys)
-        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in sums))
-        .select("level", *keys, *sums, share.alias("parent_share_pct"))
+        dimensions.with_borough(both)
+        .groupBy("source_month", "borough", "previous_month")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums), price.alias("price"))
+        .withColumns({"volume_effect": volume, "price_effect": F.zeroifnull("price")})
+        .selectExpr(
+            "* EXCEPT (price)",
+            "revenue - previous_revenue - volume_effect - price_effect AS mix_effect",
+        )
     )
 
 

@@ -38,6 +38,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "calendar-series": star.calendar_series,
     "report-reconciliation": star.reconcile_reports,
     "revenue-rollup": revenue.rollup_by_place,
+    "revenue-bridge": revenue.bridge_months,
     "highest-charges": revenue.highest_charges,
     "borough-flows": routes.borough_flows,
     "route-percentiles": routes.route_percentiles,

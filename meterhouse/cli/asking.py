@@ -5,28 +5,28 @@ from meterhouse.cli.options import OUTPUT, Commands, Option, output
 from meterhouse.model.dimensions import stored_dimensions
 from meterhouse.plans.refresh import unfinished_stages
 from meterhouse.plans.steps import month_totals
+from meterhouse.reports.sql_session import SqlSession
 from meterhouse.reports.star import export_wide_trips
-from meterhouse.reports.views import publish_views, published_snapshot
+from meterhouse.reports.views import published_snapshot
 from meterhouse.warehouse.store import Warehouse
 from meterhouse.warehouse.tables import FACT
 
 command = Commands()
 
 
-@command()
-def status(warehouse: Warehouse) -> None:
+@command(OUTPUT)
+def status(warehouse: Warehouse, to: str | None) -> None:
     """Show what is left of the latest refresh, and the rows that each table holds per month."""
     stored = warehouse.snapshot()
     print(f"version: {stored.version}")
     print(f"unfinished stages: {', '.join(unfinished_stages(stored)) or 'none'}")
-    output(month_totals(stored).orderBy("source_month"))
+    output(month_totals(stored).orderBy("source_month"), to)
 
 
 @command(Option("statement", "a query that names tables or v_* views"), OUTPUT)
 def sql(warehouse: Warehouse, statement: str, to: str | None) -> None:
-    """Run Spark SQL on the published tables and report views."""
-    publish_views(warehouse)
-    output(warehouse.spark.sql(statement), to)
+    """Run a read-only Spark SQL query on the published tables and report views."""
+    output(SqlSession(warehouse.spark, warehouse.root).sql(statement), to)
 
 
 @command(Option("name", ", ".join(ANALYSES), choices=ANALYSES, metavar="name"), OUTPUT)

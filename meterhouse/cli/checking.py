@@ -9,6 +9,7 @@ from meterhouse.model.dimensions import stored_dimensions
 from meterhouse.quality import billing, deliveries, differences, lookups
 from meterhouse.quality.gates import enforce_gates
 from meterhouse.quality.integrity import enforce_integrity
+from meterhouse.quality.landing import enforce_landing
 from meterhouse.quality.timeliness import enforce_freshness, enforce_volumes
 from meterhouse.sketches.known_trips import screen_delivery
 from meterhouse.sources.trip_files import read_as_delivered, read_trip_files, require_trip_files
@@ -32,6 +33,12 @@ def check_integrity(warehouse: Warehouse) -> None:
     enforce_integrity(warehouse.snapshot())
 
 
+@command(LANDING, OUTPUT)
+def check_landing(warehouse: Warehouse, landing: str, to: str | None) -> None:
+    """Compare the raw table with the source files, and fail if any month differs."""
+    enforce_landing(warehouse, landing, lambda report: output(report.orderBy("source_month"), to))
+
+
 @command()
 def check_volumes(warehouse: Warehouse) -> None:
     """Fail if a month is missing, or much smaller or larger than its neighbours."""
@@ -74,7 +81,7 @@ def inspect_changes(warehouse: Warehouse, landing: str, by_day: bool, to: str |
 
 @command(LANDING, OUTPUT)
 def inspect_known(warehouse: Warehouse, landing: str, to: str | None) -> None:
-    """Flag the trips of a delivery that the fact may have held at the last `summarise`."""
+    """Flag the trips of a delivery that the fact may hold, by the filter of `summarise`."""
     output(screen_delivery(warehouse.snapshot(), _as_raw(warehouse.spark, landing)), to)
 
 

@@ -2,7 +2,16 @@
 
 from datetime import date
 
-from meterhouse.cli.options import LANDING, MONTH, ZONES, Commands, Option, day_option, output
+from meterhouse.cli.options import (
+    LANDING,
+    MONTH,
+    OUTPUT,
+    ZONES,
+    Commands,
+    Option,
+    day_option,
+    output,
+)
 from meterhouse.errors import CheckFailure
 from meterhouse.model.cleaning import REJECTED, rejected_rows
 from meterhouse.model.dimensions import FIRST_DAY, LAST_DAY
@@ -10,6 +19,7 @@ from meterhouse.plans import housekeeping, lookups, months
 from meterhouse.plans import refresh as full_refresh
 from meterhouse.plans.merge import upsert_trips
 from meterhouse.plans.refresh import STAGES, Inputs
+from meterhouse.plans.repair import repair as repair_months
 from meterhouse.plans.steps import loading
 from meterhouse.reports import daily_table
 from meterhouse.sketches.feed import MONTH_SKETCHES, month_sketches
@@ -17,14 +27,15 @@ from meterhouse.sketches.known_trips import store_key_filter
 from meterhouse.sources.trip_files import read_trip_files, require_trip_files
 from meterhouse.sources.zone_csv import read_draft_lines, read_zone_csv
 from meterhouse.streaming import demand, facts, reversals, routing
-from meterhouse.streaming.landing import load_landed_months, read_landing_stream
+from meterhouse.streaming.landing import ingest_files, load_landed_months, read_landing_stream
 from meterhouse.streaming.runner import read_trip_stream, start_stream
 from meterhouse.warehouse.store import Warehouse
-from meterhouse.warehouse.tables import FACT, RAW
+from meterhouse.warehouse.tables import RAW
 
 # Each stream's reader, and the job that it runs on every batch.
 STREAMS = {
     "months": (read_landing_stream, load_landed_months),
+    "files": (read_landing_stream, ingest_files),
     "facts": (read_trip_stream, facts.upsert_facts),
     "daily-metrics": (read_trip_stream, facts.update_daily_metrics),
     "routing": (read_trip_stream, routing.route_trips),
@@ -82,36 +93,43 @@ def backfill(warehouse: Warehouse, landing: str) -> None:
         print(f"{what.replace('_', ' ')}: {', '.join(names) or 'none'}")
 
 
-@command(LANDING)
-def publish(warehouse: Warehouse, landing: str) -> None:
+@command(LANDING, OUTPUT)
+def publish(warehouse: Warehouse, landing: str, to: str | None) -> None:
     """Load only those months of a delivery that keep the fact sound."""
     verdicts = months.publish_passing_months(warehouse, landing).orderBy("source_month")
-    output(verdicts)
+    output(verdicts, to)
     if refused := [month.source_month for month in verdicts.where("NOT published").collect()]:
         raise CheckFailure(f"months not published: {refused}")
 
 
-@command(LANDING)
-def upsert(warehouse: Warehouse, landing: str) -> None:
-    """Merge the trips of a delivery into the fact by their key."""
+@command(LANDING, OUTPUT)
+def upsert(warehouse: Warehouse, landing: str, to: str | None) -> None:
+    """Merge a delivery's trips into the fact by key, and count or write what became of each."""
     raw = read_trip_files(warehouse.spark, require_trip_files(warehouse.spark, landing))
-    output(upsert_trips(warehouse, raw).groupBy("action").count())
+    actions = upsert_trips(warehouse, raw)
+    output(actions if to else actions.groupBy("action").count(), to)
+
+
+@command()
+def repair(warehouse: Warehouse) -> None:
+    """Restore the trips that month reloads and deletes have lost, and merge those they doubled."""
+    print(f"repaired months: {', '.join(repair_months(warehouse)) or 'none'}")
 
 
-@command(ZONES)
-def merge_zones(warehouse: Warehouse, zones: str) -> None:
+@command(ZONES, OUTPUT)
+def merge_zones(warehouse: Warehouse, zones: str, to: str | None) -> None:
     """Merge a newer zone lookup into the zone dimension."""
     merged = lookups.merge_zones(warehouse, read_zone_csv(warehouse.spark, zones))
-    output(merged.where("action <> 'unchanged'").orderBy("location_id"))
+    output(merged.where("action <> 'unchanged'").orderBy("location_id"), to)
 
 
-@command(Option("--drafts", "file or folder of CSV drafts", required=True))
-def screen_zones(warehouse: Warehouse, drafts: str) -> None:
+@command(Option("--drafts", "file or folder of CSV drafts", required=True), OUTPUT)
+def screen_zones(warehouse: Warehouse, drafts: str, to: str | None) -> None:
     """Check drafts of the zone lookup line by line, and store those without an issue."""
     screened = lookups.load_zone_drafts(warehouse, read_draft_lines(warehouse.spark, drafts))
     issues = screened.where("issue IS NOT NULL").orderBy("file_name", "line_id")
     if not issues.isEmpty():
-        output(issues)
+        output(issues, to)
         raise CheckFailure("the drafts with these lines were refused")
 
 
@@ -144,8 +162,9 @@ def keep_daily_report(warehouse: Warehouse) -> None:
 @command()
 def summarise(warehouse: Warehouse) -> None:
     """Store the monthly distinct-count sketches and the filter of the fact's keys."""
-    warehouse.replace(MONTH_SKETCHES, month_sketches(warehouse.read(RAW)))
-    store_key_filter(warehouse, warehouse.read(FACT))
+    with warehouse.change() as change:
+        change.replace(MONTH_SKETCHES, month_sketches(change.read(RAW)))
+    store_key_filter(warehouse)
 
 
 @command(

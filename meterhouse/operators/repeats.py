@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from meterhouse.sources.scratch import materialize
 
 
-def keep_possible_repeats(
-    rows: DataFrame, key: Sequence[str], across: str | None = None
-) -> DataFrame:
+def keep_possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key repeats, and the rare others whose key shares a 64-bit hash with one.
 
-    With `across`, a key repeats only if it occurs with two values of that column. Only hashes are
-    shuffled to find out, so the costly exact comparison is left with little to do.
+    Only hashes are shuffled to find out, so the costly exact comparison is left with little to do.
     """
     digest = F.xxhash64(*key)
-    repeats = F.min(across) < F.max(across) if across else F.count("*") > 1
-    repeated = rows.groupBy(digest.alias("digest")).agg(repeats.alias("repeats")).where("repeats")
+    repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
     repeated = materialize(repeated.select("digest"), "repeats")
     return rows.join(repeated, digest == F.col("digest"), "left_semi")

@@ -7,23 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import GateFailure, StageFailure
-from meterhouse.model.dimensions import store_dimensions
+from meterhouse.model.dimensions import store_dimensions, stored_dimensions
 from meterhouse.model.layers import Layers
+from meterhouse.model.trips import silver_to_store, to_fact
 from meterhouse.operators.frames import union_all, union_labelled
 from meterhouse.plans import lookups, months
 from meterhouse.plans.merge import upsert_trips
 from meterhouse.plans.refresh import Inputs, refresh
+from meterhouse.plans.repair import repair
 from meterhouse.plans.steps import build_tables, loading, month_totals
+from meterhouse.quality.differences import rebuild_differences
 from meterhouse.quality.integrity import integrity_report
+from meterhouse.quality.landing import audit_landing
 from meterhouse.quality.lookups import zone_usage
 from meterhouse.reports.daily_table import DAILY_REPORT, keep_daily_report
-from meterhouse.reports.views import VIEW_NAMES, publish_views
+from meterhouse.reports.sql_session import SqlSession
+from meterhouse.reports.views import VIEW_NAMES
 from meterhouse.session import concurrently
 from meterhouse.sources.archive import Archive
-from meterhouse.sources.scratch import scratch_folder
+from meterhouse.sources.scratch import materialize, scratch_folder
 from meterhouse.sources.zone_csv import write_zone_csv
 from meterhouse.warehouse.store import Warehouse
-from meterhouse.warehouse.tables import DIM_ZONE, DIMENSION_TABLES, FACT, RAW, TRIP_TABLES
+from meterhouse.warehouse.tables import DIMENSION_TABLES, FACT, RAW, TRIP_TABLES
 
 WEEKDAYS_AND_WEEKENDS = """
     SELECT
@@ -101,6 +106,33 @@ def month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reload_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips on which the fact stored by a backfill differs from a rebuild of all raw rows."""
+    stored = _backfilled(spark, data_dir).snapshot()
+    return rebuild_differences(stored.read(FACT), stored.read(RAW), stored_dimensions(stored))
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str, month: str = "2024-02") -> DataFrame:
+    """The fact, repaired after a backfill and a withdrawal, with each trip's `copies_before`."""
+    warehouse = _backfilled(spark, data_dir)
+    months.delete_month(warehouse, month)
+    before = warehouse.read(FACT).groupBy("trip_sk").agg(F.count("*").alias("copies_before"))
+    repair(Warehouse(spark, warehouse.root))
+    return warehouse.read(FACT).join(before, "trip_sk", "left").fillna(0, ["copies_before"])
+
+
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw as first landed, against a source folder that has since had files added and re-issued."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse.in_scratch(spark)
+    deliveries = ("trip_redelivery", "trip_feed_legacy")
+    _, landing = concurrently(
+        spark,
+        partial(warehouse.replace, RAW, layers.raw),
+        partial(layers.archive.restore, *deliveries, unless_present="trip_feed"),
+    )
+    return audit_landing(warehouse, landing)
+
+
 def gated_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the sound months of the later delivery, and give the verdict on each."""
     warehouse, landing = loaded_and_redelivered(spark, data_dir)
@@ -111,14 +143,8 @@ def gated_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later delivery into the fact by key, and return each fact with its `action`."""
-    layers, warehouse = Layers(spark, data_dir), Warehouse.in_scratch(spark)
-    with warehouse.change() as change:
-        concurrently(
-            spark,
-            partial(change.replace, FACT, layers.fact),
-            partial(store_dimensions, change, layers.dimensions),
-        )
-    actions = upsert_trips(warehouse, layers.redelivered)
+    warehouse = _star(spark, data_dir)
+    actions = upsert_trips(warehouse, Layers(spark, data_dir).redelivered)
     return warehouse.read(FACT).join(actions, "trip_sk", "left").fillna("kept", ["action"])
 
 
@@ -145,10 +171,40 @@ def report_views_sql(
 ) -> DataFrame:
     """Put the same SQL question to the published views before and after a month reload."""
     warehouse, landing = loaded_and_redelivered(spark, data_dir)
-    publish_views(warehouse)
-    before = spark.sql(question)
+    reader = SqlSession(spark, warehouse.root)
+    before = reader.sql(question)
     reload_if_delivered(warehouse, landing, month)
-    return union_labelled("phase", {"before": before, "after": spark.sql(question)})
+    return union_labelled("phase", {"before": before, "after": reader.sql(question)})
+
+
+def warehouse_sql_session(spark: SparkSession, data_dir: str, month: str = "2024-02") -> DataFrame:
+    """What one reader sees of every table and view while a writer takes them through four loads."""
+    writer, landing = loaded_and_redelivered(spark, data_dir)
+    reader = SqlSession(spark, writer.root)
+    no_trips, no_total = "BIGINT(NULL)", "DOUBLE(NULL)"
+    figures = {
+        **{table.name: (no_trips, "sum(total_amount)") for table in TRIP_TABLES},
+        **{table.name: (no_trips, no_total) for table in DIMENSION_TABLES},
+        **{view: ("zeroifnull(sum(trips))", no_total) for view in VIEW_NAMES.values()},
+    }
+    census = " UNION ALL ".join(
+        f"SELECT '{name}' AS object_name, count(*) AS row_count, {trips} AS trips,"
+        f" {total} AS total_amount FROM {name}"
+        for name, (trips, total) in figures.items()
+    )
+    next_zones = Archive(spark, data_dir).zones("zone_lookup_next")
+    loads = {
+        "backfilled": partial(months.backfill, writer, landing),
+        "deleted": partial(months.delete_month, writer, month),
+        "rezoned": partial(lookups.merge_zones, writer, next_zones),
+    }
+    answers = {"built": reader.sql(census)}
+    for phase, load in loads.items():
+        load()
+        answers[phase] = reader.sql(census)
+    # One plan of all four would be re-optimized whole after each of its hundred small stages.
+    stored = concurrently(spark, *(partial(materialize, a, "census") for a in answers.values()))
+    return union_labelled("phase", dict(zip(answers, stored)))
 
 
 def zone_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +215,9 @@ def zone_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next zone lookup into the dimension, with the trips that each zone touches."""
-    layers, warehouse = Layers(spark, data_dir), Warehouse.in_scratch(spark)
-    warehouse.replace(DIM_ZONE, layers.dimensions.zone)
-    merged = lookups.merge_zones(warehouse, layers.archive.zones("zone_lookup_next"))
-    usage = zone_usage(layers.slim_fact)
+    warehouse = _star(spark, data_dir)
+    merged = lookups.merge_zones(warehouse, Archive(spark, data_dir).zones("zone_lookup_next"))
+    usage = zone_usage(warehouse.read(FACT))
     return merged.join(usage, "location_id", "left").fillna(0, ["pickups", "dropoffs"])
 
 
@@ -221,3 +276,21 @@ def _loaded(spark: SparkSession, data_dir: str) -> Warehouse:
     layers, warehouse = Layers(spark, data_dir), Warehouse.in_scratch(spark)
     build_tables(warehouse, layers.raw, layers.dimensions)
     return warehouse
+
+
+def _backfilled(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, landing = loaded_and_redelivered(spark, data_dir)
+    months.backfill(warehouse, landing)
+    return warehouse
+
+
+def _star(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with only the fact and the dimensions of the first delivery."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse.in_scratch(spark)
+    with warehouse.change() as change:
+        concurrently(
+            spark,
+            partial(change.replace, FACT, to_fact(silver_to_store(layers.raw, layers.dimensions))),
+            partial(store_dimensions, change, layers.dimensions),
+        )
+    return warehouse

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import sum_if_or_zero
 from meterhouse.functions.months import extract_month, month_number, month_number_of
+from meterhouse.operators.frames import union_all
+from meterhouse.operators.repeats import keep_possible_repeats
 from meterhouse.warehouse.tables import RAW
 
 # A profile's values share one long table, each in the slot for its type so that none is rounded.
@@ -12,26 +14,27 @@ _SLOTS = {"bigint": "whole", "double": "real", "timestamp_ntz": "time"}
 
 
 def file_manifest(feed: DataFrame) -> DataFrame:
-    """Per `source_file`: its month, size, distinct rows, time range and rows in its own month."""
+    """Per `source_file`: its month, size, distinct rows, time range and rows in its own month.
+
+    Whole rows, with their long notes, are shuffled only where their hash occurs twice.
+    """
     pickup = F.col("tpep_pickup_datetime")
     month = extract_month(F.col("source_file"))
-    by_pickup_month = (
-        feed.groupBy(*feed.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("source_file", month_number_of(pickup.cast("date")).alias("pickup_month"))
-        .agg(
-            F.sum("copies").alias("rows"),
-            F.count("*").alias("distinct_rows"),
-            F.min(pickup).alias("first_pickup"),
-            F.max(pickup).alias("last_pickup"),
-        )
+    sizes = feed.groupBy(
+        "source_file", month_number_of(pickup.cast("date")).alias("pickup_month")
+    ).agg(
+        F.count("*").alias("rows"),
+        F.min(pickup).alias("first_pickup"),
+        F.max(pickup).alias("last_pickup"),
     )
+    repeats = keep_possible_repeats(feed, feed.columns).groupBy(*feed.columns).count()
+    by_pickup_month = union_all([sizes, repeats.selectExpr("source_file", "count - 1 AS surplus")])
     in_month = F.col("pickup_month") == month_number(month)
     return by_pickup_month.groupBy("source_file").agg(
         month.alias("source_month"),
         month_number(month).isNotNull().alias("name_ok"),
         F.sum("rows").alias("row_count"),
-        F.sum("distinct_rows").alias("distinct_rows"),
+        (F.sum("rows") - F.zeroifnull(F.sum("surplus"))).alias("distinct_rows"),
         F.min("first_pickup").alias("first_pickup"),
         F.max("last_pickup").alias("last_pickup"),
         sum_if_or_zero(in_month, "rows").alias("in_month_rows"),

@@ -79,6 +79,12 @@ def enforce_lineage(raw: DataFrame) -> None:
     _judge(GATES[0], _without_lineage(raw).count())
 
 
+def enforce_unique_keys(fact: DataFrame) -> None:
+    """The uniqueness gate on its own, for a repair that no other gate may block."""
+    repeated = keep_possible_repeats(fact, ["trip_sk"]).groupBy("trip_sk").count()
+    _judge("assert_trip_sk_unique", repeated.where("count > 1").count())
+
+
 def _judge(gate: str, violations: int) -> None:
     if violations:
         raise GateFailure(gate, violations)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.errors import CheckFailure
 from meterhouse.model.dimensions import stored_dimensions
 from meterhouse.model.trips import keep_resolvable, to_fact
+from meterhouse.operators.comparing import unmatched_rows
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.joins import look_up
 from meterhouse.warehouse.constraints import constraint_report, describe_violations
@@ -22,12 +23,8 @@ def integrity_report(snapshot: Snapshot) -> DataFrame:
     dimensions, fact = stored_dimensions(snapshot), snapshot.read(FACT)
     strangers = look_up(fact, dimensions.zone_as("dropoff"), "dropoff_zone_key", "left_anti")
     releasable = keep_resolvable(snapshot.read(QUARANTINE), dimensions)
-    surplus = (
-        fact.withColumn("rows", F.lit(1))
-        .unionByName(to_fact(snapshot.read(SILVER)).withColumn("rows", F.lit(-1)))
-        .groupBy(*FACT.columns)
-        .agg(F.abs(F.sum("rows")).alias("rows"))
-    )
+    surplus = unmatched_rows(fact, to_fact(snapshot.read(SILVER)), "source_month")
+    strays = "zeroifnull(sum(only_left + only_right))"
 
     def finding(table: Table, rule: str, rows: DataFrame, count: str = "count(*)") -> DataFrame:
         return rows.agg(F.lit(table.name), F.lit(rule), F.expr(count)).toDF(
@@ -38,7 +35,7 @@ def integrity_report(snapshot: Snapshot) -> DataFrame:
         [
             constraint_report(dimensions.by_table()),
             finding(FACT, "dropoff_zone_key is in dim_zone", strangers),
-            finding(FACT, "rows are those of silver_trips", surplus, "zeroifnull(sum(rows))"),
+            finding(FACT, "rows are those of silver_trips", surplus, strays),
             finding(QUARANTINE, "rows do not resolve", releasable),
         ]
     )

@@ -3,20 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterhouse.functions.months import is_month
 from meterhouse.model.layers import Layers
-from meterhouse.model.trips import (
-    TRIP_KEY,
-    file_months,
-    to_fact,
-    to_silver,
-    with_fact_names,
-    with_trip_columns,
-)
+from meterhouse.model.trips import TRIP_KEY, to_fact, with_fact_names, with_trip_columns
 from meterhouse.operators.frames import union_labelled
-from meterhouse.operators.repeats import keep_possible_repeats
 from meterhouse.quality import billing, deliveries, differences, drift, funnel, lookups, timeliness
 from meterhouse.quality.gates import gate_report
 from meterhouse.sources.archive import Archive
@@ -96,26 +86,6 @@ def daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences.restated_days(redelivery_diff(spark, data_dir))
 
 
-def reload_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips on which backfilling the later delivery would differ from a full rebuild.
-
-    Only a trip that came under two file months can differ, so both ways are run on those alone.
-    """
-    layers = Layers(spark, data_dir)
-    replaced = F.col("source_month").isin(list(filter(is_month, file_months(layers.redelivered))))
-    sides = {"old": layers.raw, "new": layers.redelivered.where(replaced)}
-    spanning = keep_possible_repeats(union_labelled("side", sides), TRIP_KEY, across="source_month")
-    spanning = materialize(spanning, "spanning-trips")
-    old_raw, new_raw = (spanning.where(F.col("side") == side) for side in sides)
-    old_facts = to_fact(to_silver(old_raw, layers.dimensions))
-    new_facts = to_fact(to_silver(new_raw, layers.dimensions, within_month=True))
-    return differences.rebuild_differences(
-        old_facts.where(~replaced).unionByName(new_facts),
-        old_raw.where(~replaced).unionByName(new_raw),
-        layers.dimensions,
-    )
-
-
 def code_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor and payment codes of both deliveries against the code tables."""
     layers = Layers(spark, data_dir)
