@@ -53,6 +53,8 @@ def session_with(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """An archive of some 37,000 realistic trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

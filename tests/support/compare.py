@@ -23,6 +23,9 @@ ARCHIVE_TABLES = (
 # Rounded ratios of floating-point sums. At a half, the order of summation decides the last digit.
 ROUNDED_RATIOS = ("avg_fare_per_mile", "tip_rate_when_tipped_pct", "blended_tip_rate_pct")
 
+# Small differences of large floating-point sums.
+DIFFERENCES = ("volume_effect", "price_effect", "mix_effect")
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """A statement's result over the tables of an archive."""
@@ -66,5 +69,5 @@ def _same_value(column: str, got, wanted) -> bool:
         return got == wanted
     if math.isnan(got) or math.isnan(wanted):
         return math.isnan(got) and math.isnan(wanted)
-    slack = 0.01 if column in ROUNDED_RATIOS else 0
+    slack = 0.01 if column in ROUNDED_RATIOS else 1e-6 if column in DIFFERENCES else 0
     return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9 + slack)

@@ -4,17 +4,18 @@ import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pathlib import Path
 
 import pytest
 
 from meterhouse import crosscheck
 from tests.support.compare import assert_same_rows, run_sql
 
+PACKAGES = "analytics learning model network plans quality reports sketches streaming".split()
+
 QUERIES = {
     name: function
-    for path in sorted(Path(crosscheck.__file__).parent.glob("*/queries.py"))
-    for module in [import_module(f"meterhouse.{path.parent.name}.queries")]
+    for package in PACKAGES
+    for module in [import_module(f"meterhouse.{package}.queries")]
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and crosscheck.has_sql(name)
 }
