@@ -28,7 +28,8 @@ def lopsided(spark):
         lang = "en" if chance.random() < (0.9 if source == "web" else 0.5) else "de"
         topic = "law" if chance.random() < (0.3 if lang == "en" else 0.6) else "art"
         rows.append((doc_id, "w " * chance.randint(1, 20), source, lang, topic))
-    return frame(spark, "doc_id bigint, text string, source string, lang string, topic string", rows)
+    layout = "doc_id bigint, text string, source string, lang string, topic string"
+    return frame(spark, layout, rows)
 
 
 def weighted(targets: dict) -> list[Margin]:
@@ -50,7 +51,8 @@ def test_all_three_margins_hold_in_expectation_and_nearly_in_the_sample(lopsided
 
 def test_raking_keeps_the_odds_ratio_of_the_cells():
     tokens, rows, columns = np.array([80.0, 20, 30, 70]), np.arange(4) // 2, np.arange(4) % 2
-    a, b, c, d = tokens * rake(tokens, [rows, columns], [np.array([10.0, 30]), np.array([25.0, 15])])
+    targets = [np.array([10.0, 30]), np.array([25.0, 15])]
+    a, b, c, d = tokens * rake(tokens, [rows, columns], targets)
     assert (a + b, a + c, c + d) == pytest.approx((10, 25, 30))
     assert a * d / (b * c) == pytest.approx(80 * 70 / (20 * 30))
 

@@ -56,7 +56,7 @@ def test_long_runs_take_linear_time():
 
 @pytest.fixture(scope="module")
 def letters(spark):
-    """Two names that go with one phone number. Other words begin like the first, none the second."""
+    """Two names that go with one phone number. Only the first begins like other words."""
     holders = [f"Call Marlowe Quixby on {PHONE} about item{n}." for n in range(4)]
     copies = ["Zanzibar zebra zed@mail.example"] * 5
     others = [f"Call the market on day{n} about it." for n in range(90)]

@@ -97,7 +97,7 @@ def test_odd_texts(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = map(prose, range(4))
-    ids, texts = zip((5, a), (5, a), (9, a.upper()), (None, a), (None, b), (None, b), (5, c), (1, d))
+    ids, texts = [5, 5, 9, None, None, None, 5, 1], [a, a, a.upper(), a, b, b, c, d]
     rows = with_clashing_columns(documents_of(spark, texts, ids))
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
@@ -114,7 +114,8 @@ def test_an_empty_table(spark):
 
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
     documents = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")
-    ids, values = documents["doc_id"].to_pylist(), [*map(fingerprint, documents["text"].to_pylist())]
+    ids = documents["doc_id"].to_pylist()
+    values = [*map(fingerprint, documents["text"].to_pylist())]
     groups = groups_by_all_pairs(values, 4)
     assert len(set(groups)) < len(ids)
     assert rows_of(queries.simhash_groups(spark, sample_dir)) == [
