@@ -2,7 +2,7 @@
 
 Of the k-grams in each window of words, only the one with the least hash is kept as a fingerprint.
 Equal windows choose the same k-gram, so joining the fingerprints of documents and benchmark finds
-every shared window from about a fifth of the k-grams. Each hit is then extended to the windows
+every shared window from about a quarter of the k-grams. Each hit is then extended to the windows
 around it, which are compared word for word. Everything here is built-in Spark SQL.
 """
 
@@ -19,8 +19,9 @@ from meterhouse.sources.scratch import materialize
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. The separators are listed one by one,
+# because Java then tests them with a single bitmap, where ranges would cost a call each.
+WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 _POSITION_MASK = (1 << 31) - 1
 
@@ -77,8 +78,8 @@ def winnow(words: Column, span: int) -> Column:
         return gram_hash(position).bitwiseAND(~_POSITION_MASK).bitwiseOR(position.cast("long"))
 
     def minima(ranks: Column) -> Column:
-        starts = one_to(F.size(words) - (span - 1))
-        return F.transform(starts, lambda start: F.array_min(F.slice(ranks, start, span - gram + 1)))
+        starts, n_grams = one_to(F.size(words) - (span - 1)), span - gram + 1
+        return F.transform(starts, lambda start: F.array_min(F.slice(ranks, start, n_grams)))
 
     def fingerprint(least: Column) -> Column:
         position = least.bitwiseAND(_POSITION_MASK).cast("int")
