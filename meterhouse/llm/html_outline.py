@@ -33,7 +33,7 @@ _ENDED_BY = {
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An element whose text is `pieces[start:end]` of its outline."""
 

@@ -8,7 +8,7 @@ import re
 from collections.abc import Container, Iterable
 from itertools import accumulate, groupby
 
-from meterhouse.llm.html_outline import BLOCKS, Element, Outline
+from meterhouse.llm.html_outline import BLOCKS, PROSE, Element, Outline
 
 FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu".split())
 
@@ -28,6 +28,8 @@ MENU_LINKS = 3
 MENU_LINK_SHARE = 0.7
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as `tag-social` and `with-sidebar` describe an element without saying what it is.
+_DESCRIPTION = re.compile(r"(?<![a-z])(?:category|tag|has|with|no)[-_]\S+")
 _ROOTS = ("html", "body", "main", "article")
 
 
@@ -60,35 +62,31 @@ class Page:
         return "\n\n".join(filter(None, blocks))
 
     def _erase_furniture(self) -> None:
-        wrappers: set[int] = set()
-        for element in reversed(self._elements):
-            if element.tag in ("main", "h1") or id(element) in wrappers:
-                wrappers.add(id(element.parent))
-
-        furniture, titles, article_end = [], [], 0
+        around_main, around_title = self._holders_of("main"), self._holders_of("h1")
+        around_article = around_title or self._holders_of("article")
+        furniture, article_headers, article_end = [], [], 0
         for element in self._elements:
-            names = {element.tag, *map(str.lower, _NAME.findall(element.names))}
-            reasons = names & (FURNITURE_TAGS | FURNITURE_NAMES)
             if element.tag in ("main", "article"):
                 article_end = max(article_end, element.end)
-            if not reasons or element.tag in ("body", "main"):
+            reasons = _furniture_words(element)
+            if not reasons or element.tag == "body" or element in around_main:
                 continue
-            if id(element) not in wrappers:
+            if element not in around_article:
                 furniture.append(element)
             elif reasons == {"header"} and element.start < article_end:
-                titles.append(element)
+                article_headers.append(element)
             elif element.tag != "article" and self.share_of(element) <= 0.5:
-                # Otherwise it wraps the article, like `<div class="has-sidebar">`.
+                # Otherwise it wraps the article, like `<div class="content-sidebar">`.
                 furniture.append(element)
         self._erase(furniture)
-        self._erase(titles, sparing=[e for e in self._elements if e.tag == "h1"])
+        self._erase(article_headers, sparing=[e for e in self._elements if e.tag == "h1"])
 
     def _erase_menus(self) -> None:
         """From the inside out, so that a menu does not make the block around it look like one."""
         ends, menus = self._running_lengths(), []
-        tallies = {id(element): [0, 0, 0] for element in self._elements}
+        tallies = {element: [0, 0, 0] for element in self._elements}
         for element in reversed(self._elements[1:]):
-            n_links, linked, erased = tallies[id(element)]
+            n_links, linked, erased = tallies[element]
             size = ends[element.end] - ends[element.start]
             if element.tag == "a":
                 n_links, linked = int(size > erased), size - erased
@@ -96,24 +94,40 @@ class Page:
                 if n_links >= MENU_LINKS and linked >= MENU_LINK_SHARE * (size - erased):
                     menus.append(element)
                     n_links, linked, erased = 0, 0, size
-            above = tallies[id(element.parent)]
+            above = tallies[element.parent]
             above[:] = above[0] + n_links, above[1] + linked, above[2] + erased
         self._erase(reversed(menus))
 
     def _erase_outside_article(self) -> None:
-        """If the page marks where most of its remaining text is, keep that and the title."""
+        """Keep the marked article or, failing that, the block that has the title and most text."""
         ends = self._running_lengths()
-        left = [e for e in self._elements if ends[e.end] > ends[e.start]]
+        sizes = {e: ends[e.end] - ends[e.start] for e in self._elements}
+        left = [element for element, size in sizes.items() if size]
         titles = [element for element in left if element.tag == "h1"]
         for tag in ("article", "main"):
-            marked = [element for element in left if element.tag == tag]
-            if not marked:
-                continue
-            largest = max(marked, key=lambda element: ends[element.end] - ends[element.start])
-            if any(largest.start <= title.start < largest.end for title in titles):
-                return self._erase(self._elements[:1], sparing=marked)
-            if 2 * sum(ends[element.end] - ends[element.start] for element in marked) >= ends[-1]:
-                return self._erase(self._elements[:1], sparing=marked + titles)
+            if marked := [element for element in left if element.tag == tag]:
+                largest = max(marked, key=sizes.get)
+                if any(largest.start <= title.start < largest.end for title in titles):
+                    return self._erase(self._elements[:1], sparing=marked)
+                if 2 * sum(map(sizes.get, marked)) >= ends[-1]:
+                    return self._erase(self._elements[:1], sparing=marked + titles)
+        if len(titles) == 1:
+            block, title_size = titles[0].parent, sizes[titles[0]]
+            while 2 * (sizes[block] - title_size) < ends[-1] - title_size:
+                block = block.parent
+            # An article may go on in further blocks of the same make.
+            make = block.parent, block.tag, _NAME.findall(block.names)
+            parts = [e for e in left if (e.parent, e.tag, _NAME.findall(e.names)) == make]
+            loose = [e for e in left if e.parent is block.parent and e.tag in PROSE]
+            self._erase(self._elements[:1], sparing=parts + loose)
+
+    def _holders_of(self, tag: str) -> set[Element]:
+        """The elements with this tag, and all that contain one."""
+        holders = set()
+        for element in reversed(self._elements[1:]):
+            if element.tag == tag or element in holders:
+                holders.update((element, element.parent))
+        return holders
 
     def _erase(self, in_page_order: Iterable[Element], sparing: Iterable[Element] = ()) -> None:
         before, done = self._pieces[:], 0
@@ -126,3 +140,8 @@ class Page:
 
     def _running_lengths(self) -> list[int]:
         return [0, *accumulate(len(piece.strip()) if piece else 0 for piece in self._pieces)]
+
+
+def _furniture_words(element: Element) -> set[str]:
+    words = _NAME.findall(_DESCRIPTION.sub("", element.names)) if element.names else ()
+    return {word.lower() for word in words} & FURNITURE_NAMES | {element.tag} & FURNITURE_TAGS

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import Words, distinct_pairs, per_text, text_slices
 from meterhouse.llm.columns import text_or_empty
-from meterhouse.llm.identifiers import TELLTALE, find_identifiers
+from meterhouse.llm.identifiers import TELLTALE, Span, find_identifiers
 from meterhouse.llm.tables import spread_join, working_tables
 from meterhouse.sources.scratch import materialize
 
@@ -54,6 +54,7 @@ def find_personal_data(documents: DataFrame, policy: Policy = POLICY) -> DataFra
     """Every row's `doc_id`, its `spans` of personal data, and its `text` with those replaced.
 
     Spans are in code points and ordered by kind (email, ip, card, phone, term), then by start.
+    A number that can only be told from its neighbour once that is masked is then masked as well.
     Revealing terms are sanitised in every document that holds an identifier; the other documents
     are never changed. A null text stays null and has no spans. Repeated rows and rows without an
     id each get their row. Other columns are ignored, and an empty table gives an empty result.
@@ -177,7 +178,7 @@ def _terms_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"text_key": keys, "term": entries.take(ids)})
 
 
-def _free_terms(text: str, identifiers: list) -> tuple[list[str], list[tuple[int, int]]]:
+def _free_terms(text: str, identifiers: list[Span]) -> tuple[list[str], list[tuple[int, int]]]:
     """The terms outside the identifiers, in the lower case of `Words.terms_of`, and their spans."""
     spans, start = [], 0
     for _, begin, end in [*sorted(identifiers, key=lambda span: span[1]), ("", len(text), 0)]:
@@ -210,10 +211,14 @@ def _contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.record_batch(list(map(list, zip(*rows))), schema)
 
 
+def _with_placeholders(identifiers: list[Span]) -> list[tuple[str, int, int, str]]:
+    return [(kind, start, end, f"[{kind.upper()}]") for kind, start, end in identifiers]
+
+
 def _spans(text: Column, revealing: Column) -> Column:
     def spans_of(text: str, revealing: set[str]) -> list[tuple[str, int, int, str]]:
         identifiers = find_identifiers(text)
-        spans = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end in identifiers]
+        spans = _with_placeholders(identifiers)
         if revealing:
             for term, (start, end) in zip(*_free_terms(text, identifiers)):
                 if term in revealing:
@@ -232,13 +237,17 @@ def _spans(text: Column, revealing: Column) -> Column:
 def _replaced(text: Column) -> Column:
     """The text with its `spans` replaced. Spans that overlap go as one, under the first's name."""
 
-    def replace(text: str, spans: list[dict]) -> str:
-        parts, done = [], 0
-        for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= done:
-                parts += text[done : span["start"]], span["replacement"]
-            done = max(done, span["end"])
-        return "".join(parts) + text[done:]
+    def replace(text: str, found: list[dict]) -> str:
+        spans = [tuple(span.values()) for span in found]
+        while spans:
+            parts, done = [], 0
+            for _, start, end, replacement in sorted(spans, key=lambda span: (span[1], -span[2])):
+                if start >= done:
+                    parts += text[done:start], replacement
+                done = max(done, end)
+            text = "".join(parts) + text[done:]
+            spans = _with_placeholders(find_identifiers(text))
+        return text
 
     def apply(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array((replace(t.as_py(), s.as_py()) for t, s in zip(texts, spans)), pa.string())

@@ -95,6 +95,11 @@ def test_an_entity_in_every_document_has_nothing_to_reveal(spark):
     assert rows_of(sanitise(rows).select("text")) == [(f"help{n} desk [EMAIL]",) for n in range(4)]
 
 
+def test_a_card_that_runs_on_from_an_address_does_not_survive(spark):
+    (row,) = find_personal_data(documents_of(spark, [f"10.0.0.1 {CARD}"])).collect()
+    assert ([span.kind for span in row.spans], row.text) == (["ip"], "[IP] [CARD]")
+
+
 def test_odd_rows_keep_their_place_and_their_other_columns(spark):
     pairs = [(text, text) for text in ODD_TEXTS] + [("😀 a@10.0.0.1 é", "😀 [EMAIL] é")] * 3
     pairs.append((f"{ODD_TEXTS[-1]} {CARD}", f"{ODD_TEXTS[-1]} [CARD]"))

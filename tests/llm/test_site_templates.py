@@ -69,6 +69,11 @@ def test_nulls_repeats_long_pages_and_empty_tables(spark):
         ("<h1>Title</h1><div>x</div><article>a longer text</article>", "Title\n\na longer text"),
         ("<header><h1>Site</h1></header><div>a longer text</div>", "a longer text"),
         ("<div class=has-sidebar><h1>Title</h1>kept<div class=sidebar>s</div>", "Title\n\nkept"),
+        ("<div class='post tag-social'>kept</div><div class=with-sidebar>too</div>", "kept\n\ntoo"),
+        ("<div class=content-sidebar><article>kept</article><aside>a</aside></div>", "kept"),
+        ("<article><h1 class=post-header>Title</h1>kept</article>", "Title\n\nkept"),
+        ("<div id=p1><h1>T</h1>first</div><div id=x>ad</div><div id=p2>2</div>", "T\n\nfirst\n\n2"),
+        ("<div id=a><h1>A long title</h1></div><div id=b>short</div>", "A long title\n\nshort"),
         ("<form><main>kept</main><button>Send</button></form>", "kept"),
         (f"<div>{MENU}<p>x</div>", "x"),
         ("<p>See <a>one</a>, <a>two</a> or else <a>3</a>.", "See one, two or else 3."),
