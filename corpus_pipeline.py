@@ -5,9 +5,12 @@ ones included. Only `personal_data` changes a value. What each does with nulls,
 input is stated on its operator; an empty corpus gives an empty mixture.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.llm.cli import main
 from meterhouse.llm.decontamination import drop_contaminated
 from meterhouse.llm.mixing import sample_mixture, standard_margins
 from meterhouse.llm.quality_rules import keep_passing
@@ -15,6 +18,7 @@ from meterhouse.llm.sanitisation import sanitise
 from meterhouse.llm.simhash import drop_near_duplicates
 from meterhouse.llm.tables import write_table
 from meterhouse.sources.archive import Archive
+from meterhouse.sources.filesystem import FileSystem
 from meterhouse.sources.scratch import scratch_folder
 
 
@@ -53,8 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`, storing each result as Parquet for the next."""
+    """Apply the stages to a folder's `documents`, storing each result as Parquet for the next.
+
+    A result is removed once the next has been written, so at most two copies exist at a time.
+    """
     folder, docs = scratch_folder(spark, "corpus"), Archive(spark, sf_dir).read("documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    for number, (_, stage) in enumerate(STAGES):
+        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{number}")
+        if number:
+            FileSystem(spark, folder).discard(f"{folder}/{number - 1}")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main({"run": run}))
