@@ -23,7 +23,13 @@ from meterhouse.llm.word_ids import EncodedCorpus, WordCounts, read_blocks
 from meterhouse.sources.scratch import materialize
 
 _DOCUMENT = "number long, doc_id long, n_tokens long, n_known long, base_score double"
-_GROUP = ["shard", "copy", "asks"]
+_RUN = ["shard", "copy", "asks"]
+
+# Logarithms travel as whole multiples of this, so their sum does not depend on their order.
+_LOG_UNIT = 2.0**-32
+
+# The terms of this many consecutive documents are added up in one place.
+_DOCUMENTS_PER_GROUP = 4096
 
 
 def score_documents(
@@ -43,7 +49,8 @@ def score_documents(
     tokens = _Tokens(corpus.blocks, partial(_tokens_of_blocks, order))
     terms = _log_probabilities(tokens, model, order, task_tokens)
     documents = corpus.blocks.mapInArrow(partial(_describe, model.words), _DOCUMENT)
-    scores = terms.groupBy("number").agg(F.sum("log_p").alias("score"))
+    gathered = terms.repartition("shard").sortWithinPartitions("shard")
+    scores = gathered.mapInArrow(_add_up, "number long, score double")
     return documents.join(scores, "number").drop("number")
 
 
@@ -60,7 +67,7 @@ class _Tokens:
 
 
 def _log_probabilities(tokens: _Tokens, model: KatzModel, n: int, task_tokens: int) -> DataFrame:
-    """Terms (`number`, `log_p`) that add up to log10 P(word | its n - 1 predecessors)."""
+    """Packed terms (document, logarithm) that add up to log10 P(word | its n - 1 predecessors)."""
     level, words = model.levels[n], model.words
     met = _meet_their_shards(tokens, model.tables[n], level, n, task_tokens)
 
@@ -69,15 +76,15 @@ def _log_probabilities(tokens: _Tokens, model: KatzModel, n: int, task_tokens: i
             if n == 2:
                 factors[~seen] *= word_probabilities(words, grams[-1][~seen])
             starts = run_starts(numbers)
-            sums = np.add.reduceat(np.log10(factors), starts)
-            yield pa.record_batch({"number": numbers[starts], "log_p": sums})
+            sums = np.add.reduceat(np.rint(np.log10(factors) / _LOG_UNIT).astype(np.int64), starts)
+            yield packed.pack(numbers[starts] // _DOCUMENTS_PER_GROUP, [numbers[starts], sums])
 
     def shortened(batches: Batches) -> Batches:
         for asked, seen, _ in _look_up(level, n, batches):
             columns = [column[~seen] for column in asked[1:]]
             yield packed.pack(np.zeros_like(columns[0]), columns)
 
-    own = met.mapInArrow(terms, "number long, log_p double")
+    own = met.mapInArrow(terms, packed.schema(2))
     if n == 2:
         return own
     unseen = materialize(met.mapInArrow(shortened, packed.schema(n)), "unseen-ngrams")
@@ -109,7 +116,7 @@ def _meet_their_shards(
     both = answers.withColumn("asks", F.lit(0)).unionByName(
         questions.withColumn("asks", F.lit(1)), allowMissingColumns=True
     )
-    return both.repartition("shard", "copy").sortWithinPartitions(*_GROUP)
+    return both.repartition("shard", "copy").sortWithinPartitions(*_RUN)
 
 
 def _look_up(
@@ -117,7 +124,7 @@ def _look_up(
 ) -> Iterator[tuple[Columns, np.ndarray, np.ndarray]]:
     """Tokens, whether their n-gram was seen, and its probability or else the backoff weight."""
     busy_backoffs, held = normalise(*level.busy_sums)[1], {}
-    for (shard, _, asks), records in packed.runs(batches, _GROUP):
+    for (shard, _, asks), records in packed.runs(batches, _RUN):
         if not asks:
             held = {shard: packed.unpack(pa.concat_batches(list(records)), n + 3)}
             continue
@@ -139,6 +146,17 @@ def _look_up(
             yield asked, seen, factors
 
 
+def _add_up(batches: Batches) -> Batches:
+    for (group,), records in packed.runs(batches, ["shard"]):
+        first = group * _DOCUMENTS_PER_GROUP
+        totals, present = np.zeros((2, _DOCUMENTS_PER_GROUP), np.int64)
+        for numbers, terms in packed.chunks(2, records):
+            np.add.at(totals, numbers - first, terms)
+            present[numbers - first] = 1
+        places = np.flatnonzero(present)
+        yield pa.record_batch({"number": first + places, "score": totals[places] * _LOG_UNIT})
+
+
 def _tokens_of_blocks(order: int, batches: Batches) -> Iterator[Columns]:
     for block in read_blocks(batches):
         yield [*block.ngrams(order), np.repeat(block.numbers, block.lengths)]
