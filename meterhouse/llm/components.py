@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.tables import spread_join, working_tables
-from meterhouse.sources.scratch import materialize
+from meterhouse.llm.tables import scratch_table, spread_join, working_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,4 +29,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
             merged = lifted.where("a != b").groupBy(high, low).agg(F.max("moved").alias("moved"))
             edges = store(merged)
-        return materialize(edges.selectExpr("high AS node", "low AS root"), "components")
+        return scratch_table(edges.selectExpr("high AS node", "low AS root"), "components")

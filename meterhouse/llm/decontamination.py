@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, let, one_to, text_or_empty, words_of
-from meterhouse.llm.tables import broadcast_if_small, spread_join
+from meterhouse.llm.tables import broadcast_if_small, scratch_table, spread_join
 from meterhouse.operators.frames import union_all
-from meterhouse.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -93,7 +92,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) ->
     """`key`, `n_words`, `n_hit` and `item_ids` of the documents in which a window occurs."""
     if window_words < 1:
         raise ValueError("a window has at least one word")
-    windows = materialize(_windows(benchmark, window_words), "benchmark-windows")
+    windows = scratch_table(_windows(benchmark, window_words), "benchmark-windows")
     spans = sorted(row.span for row in windows.select("span").distinct().collect())
     places = _places_to_compare(documents, windows, spans or [window_words])
 
@@ -115,7 +114,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) ->
         F.size(F.array_distinct(F.flatten(F.collect_set(hit_words)))).cast("long").alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    return materialize(overlaps, "benchmark-overlaps")
+    return scratch_table(overlaps, "benchmark-overlaps")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -164,7 +163,7 @@ def _places_to_compare(documents: DataFrame, windows: DataFrame, spans: list[int
     keyed = documents.select(document_key().alias("key"), "text")
     hits = spread_join(
         keyed.select("key", F.inline(winnowed)),
-        materialize(anchors, "benchmark-fingerprints"),
+        scratch_table(anchors, "benchmark-fingerprints"),
         ["fingerprint"],
         F.struct("key", "position"),
     )
@@ -175,7 +174,7 @@ def _places_to_compare(documents: DataFrame, windows: DataFrame, spans: list[int
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "length")).alias("places"))
     )
-    return materialize(places, "fingerprint-hits")
+    return scratch_table(places, "fingerprint-hits")
 
 
 def _words() -> Column:

@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import bounded_slices
-from meterhouse.llm.tables import spread_join
+from meterhouse.llm.tables import scratch_table, spread_join
 from meterhouse.operators.frames import union_all
-from meterhouse.sources.scratch import materialize
 
 BITS = 64
 
@@ -74,7 +73,7 @@ def _small_node_pairs(keys: DataFrame, max_distance: int, limit: int) -> Iterato
         sides = pairs.where("size > 1").withColumn(
             "node", F.explode(F.array_distinct(F.array("first", "second")))
         )
-        sides = materialize(sides, "trie-nodes")
+        sides = scratch_table(sides, "trie-nodes")
         yield _with_keys(sides.where(F.col("size") <= limit), keys)
 
         crowded = sides.where(F.col("size") > limit)
@@ -88,7 +87,7 @@ def _small_node_pairs(keys: DataFrame, max_distance: int, limit: int) -> Iterato
             F.col("node").alias("parent"),
             F.shiftrightunsigned("key", BITS - depth).alias("node"),
         )
-        keys = materialize(keys, "trie-keys")
+        keys = scratch_table(keys, "trie-keys")
         pairs = _child_pairs(crowded.where("node = first"), keys, error_budget(depth, max_distance))
 
 

@@ -18,9 +18,8 @@ from meterhouse.llm.arrays import run_starts
 from meterhouse.llm.good_turing import normalise, word_probabilities
 from meterhouse.llm.katz_training import SHARD_TOKENS, KatzModel, Level
 from meterhouse.llm.packed import Batches, Columns
-from meterhouse.llm.tables import broadcast_if_small
+from meterhouse.llm.tables import broadcast_if_small, scratch_table
 from meterhouse.llm.word_ids import EncodedCorpus, WordCounts, read_blocks
-from meterhouse.sources.scratch import materialize
 
 _DOCUMENT = "number long, doc_id long, n_tokens long, n_known long, base_score double"
 _RUN = ["shard", "copy", "asks"]
@@ -87,7 +86,7 @@ def _log_probabilities(tokens: _Tokens, model: KatzModel, n: int, task_tokens: i
     own = met.mapInArrow(terms, packed.schema(2))
     if n == 2:
         return own
-    unseen = materialize(met.mapInArrow(shortened, packed.schema(n)), "unseen-ngrams")
+    unseen = scratch_table(met.mapInArrow(shortened, packed.schema(n)), "unseen-ngrams")
     shorter = _Tokens(unseen, partial(packed.chunks, n))
     return own.union(_log_probabilities(shorter, model, n - 1, task_tokens))
 
@@ -106,7 +105,7 @@ def _meet_their_shards(
 
     loads = tokens.map(demand, "shard long, size long").groupBy("shard")
     crowded = loads.agg(F.ceil(F.sum("size") / task_tokens).alias("copies")).where("copies > 1")
-    crowded = broadcast_if_small(materialize(crowded, "crowded-shards"))
+    crowded = broadcast_if_small(scratch_table(crowded, "crowded-shards"))
     copies = F.coalesce("copies", F.lit(1))
     answers = table.join(crowded, "shard", "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")

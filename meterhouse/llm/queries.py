@@ -20,17 +20,17 @@ from meterhouse.llm.quality_rules import judge_documents
 from meterhouse.llm.sanitisation import find_personal_data, masking_edits
 from meterhouse.llm.simhash import near_duplicate_groups
 from meterhouse.llm.site_templates import extract_main_text
+from meterhouse.llm.tables import scratch_table
 from meterhouse.llm.token_trees import Vocabulary, apply_edits, build_trees
 from meterhouse.llm.toxicity import score_toxicity, train_toxicity_classifier
 from meterhouse.llm.word_ids import encode
 from meterhouse.sources.archive import Archive
-from meterhouse.sources.scratch import materialize
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and how many it has once its identifiers are masked."""
     documents, vocabulary = Archive(spark, data_dir).read("documents"), Vocabulary.read(spark)
-    trees = materialize(build_trees(documents, vocabulary), "token-trees")
+    trees = scratch_table(build_trees(documents, vocabulary), "token-trees")
     return apply_edits(trees, masking_edits(documents), vocabulary).selectExpr(
         "doc_id",
         "n_tokens_before AS n_tokens",

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm.arrays import Words, distinct_pairs, per_text, text_slices
 from meterhouse.llm.columns import text_or_empty
 from meterhouse.llm.identifiers import TELLTALE, Span, find_identifiers
-from meterhouse.llm.tables import spread_join, working_tables
-from meterhouse.sources.scratch import materialize
+from meterhouse.llm.tables import scratch_table, spread_join, working_tables
 
 
 @dataclass(frozen=True)
@@ -41,6 +40,7 @@ POLICY = Policy()
 STEM_CHARS = 3
 REMOVED = "[REMOVED]"
 
+Replacement = tuple[str, int, int, str]
 SPANS = "array<struct<kind:string,start:int,end:int,replacement:string>>"
 
 _ARROW_SPANS = pa.list_(
@@ -75,23 +75,23 @@ def disclosures(documents: DataFrame, policy: Policy = POLICY) -> DataFrame:
 
 def masking_edits(documents: DataFrame) -> DataFrame:
     """`doc_id`, `text` and the `edits` that mask its identifiers, for the rows that hold any."""
-    edits = _spans(F.col("row.text"), F.array().cast("array<string>")).alias("edits")
-    return _holders(documents.select("doc_id", "text")).select("row.*", edits)
+    edits = _rewritten(F.col("row.text"), F.array().cast("array<string>"))["spans"]
+    return _holders(documents.select("doc_id", "text")).select("row.*", edits.alias("edits"))
 
 
 def _holds_identifiers() -> Column:
     def test(texts: pa.Array) -> np.ndarray:
-        holds = pc.match_substring_regex(texts, TELLTALE).to_numpy(zero_copy_only=False)
-        holds[holds] = [bool(find_identifiers(text)) for text in texts.filter(holds).tolist()]
-        return holds
+        return np.array([bool(text and find_identifiers(text)) for text in texts.tolist()])
 
-    return per_text(test, text_or_empty(), "boolean")
+    # Most texts cannot hold one, and need not leave the JVM.
+    text = text_or_empty()
+    return per_text(test, F.when(text.rlike(TELLTALE), text).otherwise(""), "boolean")
 
 
 def _holders(documents: DataFrame) -> DataFrame:
     """The rows that hold an identifier. Only these are ever stored, shuffled or rewritten."""
     holders = documents.where(_holds_identifiers())
-    return materialize(holders.select(F.struct("*").alias("row")), "personal-data")
+    return scratch_table(holders.select(F.struct("*").alias("row")), "personal-data")
 
 
 def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
@@ -107,15 +107,15 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     present = present.groupBy("text_key").agg(F.collect_set("term").alias("revealing"))
     marked = spread_join(
         keyed,
-        materialize(present, "revealing-terms"),
+        scratch_table(present, "revealing-terms"),
         ["text_key"],
         F.col("row").cast("string"),
         "left",
     )
     clean = documents.where(~_holds_identifiers())
     return (
-        marked.withColumn("spans", _spans(text, F.col("revealing")))
-        .select(F.col("row").withField("text", _replaced(text)).alias("row"), "spans")
+        marked.withColumn("new", _rewritten(text, F.col("revealing")))
+        .select(F.col("row").withField("text", F.col("new.text")).alias("row"), "new.spans")
         .union(clean.select(F.struct("*"), F.array().cast(SPANS)))
     )
 
@@ -145,7 +145,7 @@ def _disclosures(documents: DataFrame, holders: DataFrame, policy: Policy) -> Da
         information = F.log(n_documents / F.col("n_entity"))
         mutual = information + F.log(F.col("n_both") / F.col("n_term"))
         scored = pairs.select("entity", "term", F.try_divide(mutual, information).alias("share"))
-        return materialize(scored.where(F.col("share") >= policy.max_disclosure), "disclosures")
+        return scratch_table(scored.where(F.col("share") >= policy.max_disclosure), "disclosures")
 
 
 def _generalised(term: str) -> str:
@@ -211,45 +211,45 @@ def _contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.record_batch(list(map(list, zip(*rows))), schema)
 
 
-def _with_placeholders(identifiers: list[Span]) -> list[tuple[str, int, int, str]]:
+def _with_placeholders(identifiers: list[Span]) -> list[Replacement]:
     return [(kind, start, end, f"[{kind.upper()}]") for kind, start, end in identifiers]
 
 
-def _spans(text: Column, revealing: Column) -> Column:
-    def spans_of(text: str, revealing: set[str]) -> list[tuple[str, int, int, str]]:
-        identifiers = find_identifiers(text)
-        spans = _with_placeholders(identifiers)
-        if revealing:
-            for term, (start, end) in zip(*_free_terms(text, identifiers)):
-                if term in revealing:
-                    hides = len(term) > STEM_CHARS and _generalised(term) not in revealing
-                    replacement = _generalised(text[start:end]) if hides else REMOVED
-                    spans.append(("term", start, end, replacement))
-        return spans
-
-    def apply(texts: pa.Array, terms: pa.Array) -> pa.Array:
-        rows = (spans_of(text.as_py(), set(own.as_py() or ())) for text, own in zip(texts, terms))
-        return pa.array(rows, _ARROW_SPANS)
-
-    return F.arrow_udf(apply, SPANS)(text, revealing)
+def _rewritten(text: Column, revealing: Column) -> Column:
+    """A text's `spans`, given the revealing terms that it holds, and the `text` without them."""
+    kind = pa.struct({"spans": _ARROW_SPANS, "text": pa.string()})
 
+    def rewrite(text: pa.Scalar, terms: pa.Scalar) -> tuple[list[Replacement], str]:
+        spans = _spans(text.as_py(), set(terms.as_py() or ()))
+        return spans, _replaced(text.as_py(), spans)
 
-def _replaced(text: Column) -> Column:
-    """The text with its `spans` replaced. Spans that overlap go as one, under the first's name."""
-
-    def replace(text: str, found: list[dict]) -> str:
-        spans = [tuple(span.values()) for span in found]
-        while spans:
-            parts, done = [], 0
-            for _, start, end, replacement in sorted(spans, key=lambda span: (span[1], -span[2])):
-                if start >= done:
-                    parts += text[done:start], replacement
-                done = max(done, end)
-            text = "".join(parts) + text[done:]
-            spans = _with_placeholders(find_identifiers(text))
-        return text
-
-    def apply(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((replace(t.as_py(), s.as_py()) for t, s in zip(texts, spans)), pa.string())
-
-    return F.arrow_udf(apply, "string")(text, "spans")
+    def apply(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        parts = (map(rewrite, texts[part], terms[part]) for part in text_slices(texts))
+        return pa.concat_arrays([pa.array(part, kind) for part in parts])
+
+    return F.arrow_udf(apply, f"struct<spans:{SPANS},text:string>")(text, revealing)
+
+
+def _spans(text: str, revealing: set[str]) -> list[Replacement]:
+    identifiers = find_identifiers(text)
+    spans = _with_placeholders(identifiers)
+    if revealing:
+        for term, (start, end) in zip(*_free_terms(text, identifiers)):
+            if term in revealing:
+                hides = len(term) > STEM_CHARS and _generalised(term) not in revealing
+                replacement = _generalised(text[start:end]) if hides else REMOVED
+                spans.append(("term", start, end, replacement))
+    return spans
+
+
+def _replaced(text: str, spans: list[Replacement]) -> str:
+    """Spans that overlap go as one, under the name of the first."""
+    while spans:
+        parts, done = [], 0
+        for _, start, end, replacement in sorted(spans, key=lambda span: (span[1], -span[2])):
+            if start >= done:
+                parts += text[done:start], replacement
+            done = max(done, end)
+        text = "".join(parts) + text[done:]
+        spans = _with_placeholders(find_identifiers(text))
+    return text

@@ -13,9 +13,8 @@ from meterhouse.llm.arrays import per_text
 from meterhouse.llm.columns import document_key, text_or_empty
 from meterhouse.llm.components import connected_components
 from meterhouse.llm.hamming_trie import spanning_links
-from meterhouse.llm.tables import spread_join
+from meterhouse.llm.tables import scratch_table, spread_join
 from meterhouse.operators.ranking import first_per_key
-from meterhouse.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -65,20 +64,21 @@ def drop_near_duplicates(
 def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Every row's `key` and `fingerprint`, and as `keeper` the first key of its group."""
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
-    rows = materialize(documents.select(document_key().alias("key"), fingerprint), "fingerprints")
+    rows = scratch_table(documents.select(document_key().alias("key"), fingerprint), "fingerprints")
 
     # However many copies a text has, the trie sees its fingerprint once.
     order = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     distinct = rows.groupBy("fingerprint").agg(F.min(order).alias("first"), F.count("*").alias("n"))
-    distinct = materialize(distinct, "distinct-fingerprints")
+    distinct = scratch_table(distinct, "distinct-fingerprints")
     roots = connected_components(spanning_links(distinct, max_distance))
 
     members = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = members.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
-    groups = materialize(groups.where("n > 1").selectExpr("root", "first.key AS keeper"), "groups")
+    groups = groups.where("n > 1").selectExpr("root", "first.key AS keeper")
+    groups = scratch_table(groups, "groups")
     followers = spread_join(roots, groups, ["root"], F.col("node")).select("node", "keeper")
-    keepers = materialize(groups.union(followers).toDF("fingerprint", "keeper"), "keepers")
+    keepers = scratch_table(groups.union(followers).toDF("fingerprint", "keeper"), "keepers")
     grouped = spread_join(rows, keepers, ["fingerprint"], F.col("key"), "left")
     return grouped.withColumn("keeper", F.coalesce("keeper", "key"))
 

@@ -16,9 +16,8 @@ from meterhouse.llm.arrays import text_slices
 from meterhouse.llm.columns import text_or_empty
 from meterhouse.llm.html_outline import PROSE
 from meterhouse.llm.main_text import Page
-from meterhouse.llm.tables import spread_join
+from meterhouse.llm.tables import scratch_table, spread_join
 from meterhouse.operators.ranking import first_per_key
-from meterhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ def find_templates(pages: DataFrame, recurrence: Recurrence = RECURRENCE) -> Dat
         .groupBy("host", "subtree")
         .agg(F.count("*").alias("n"), F.bool_and("is_prose").alias("is_prose"))
     )
-    counts = materialize(counts.where(F.col("n") >= recurrence.min_pages), "subtree-counts")
+    counts = scratch_table(counts.where(F.col("n") >= recurrence.min_pages), "subtree-counts")
     is_page = F.col("subtree") == _WHOLE_PAGE
     sizes = counts.where(is_page).selectExpr("host", "n AS n_pages")
     share = F.when(F.col("is_prose"), recurrence.prose_share).otherwise(recurrence.layout_share)
@@ -82,7 +81,7 @@ def find_templates(pages: DataFrame, recurrence: Recurrence = RECURRENCE) -> Dat
         .groupBy("host")
         .agg(F.collect_list("subtree").alias("templates"))
     )
-    return materialize(templates, "site-templates")
+    return scratch_table(templates, "site-templates")
 
 
 def _host() -> Column:

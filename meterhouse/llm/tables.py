@@ -14,21 +14,34 @@ from meterhouse.sources.scratch import scratch_folder
 # Measured on compressed files. Arrays and repeated strings can take fifty times that in memory.
 MAX_BROADCAST_BYTES = 2 << 20
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force only while a table is written. No result depends on them.
+_FRUGAL_SETTINGS = {
+    # Nothing reads the shuffle files behind a table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow's buffers lie outside the heap, and executors keep them once they have grown.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new folder, let Spark drop the shuffle files behind them, and read them."""
+    """Write rows to a new folder, sparing the executors' disks and memory, and read them back."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
     try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         write_parquet(rows, folder)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """`write_table` to shared scratch space that lasts until the application ends."""
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that stores rows in shared scratch space until the end of the `with` block."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import text_slices
 from meterhouse.llm.columns import text_or_empty
+from meterhouse.llm.tables import scratch_table
 from meterhouse.sources.parquet import write_parquet
-from meterhouse.sources.scratch import materialize
 
 Weights = dict[str, np.ndarray]
 Examples = Iterator[tuple[pa.Array, np.ndarray]]
@@ -49,7 +49,7 @@ def fit_on_sample(
     targets = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))
     targets = targets.dropna().join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = targets.orderBy(F.xxhash64("doc_id"), "doc_id").limit(schedule.max_rows)
-    sample = materialize(sample, "training-sample")
+    sample = scratch_table(sample, "training-sample")
     n_rows = sample.count()
     passes = schedule.passes(n_rows)
     if not n_rows:
