@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import WORD, document_key, text_or_empty, words_of
 
-# The table of combinations is raked on the driver and broadcast, so a larger one is refused.
+# The table of combinations is collected, raked and broadcast, so a larger one is refused.
 MAX_CELLS = 200_000
 
 TOKEN_SHARE = 0.5

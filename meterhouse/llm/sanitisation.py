@@ -31,9 +31,10 @@ class Policy:
     # The share of the entity's information from which a term is sanitised.
     max_disclosure: float = 0.9
     # A term occurs with an entity if it stands within this many terms of it.
-    window: int = 10
-    # It must do so in this many different texts, or every rare word nearby would look revealing.
-    min_texts: int = 3
+    window: int = 5
+    # It must do so in this many different texts. Most people are named only once, so the default
+    # takes a word that occurs nowhere else for revealing, at the price of some harmless rare words.
+    min_texts: int = 1
 
 
 POLICY = Policy()

@@ -44,7 +44,7 @@ def fit_on_sample(
     `labels` has `doc_id` and `label` (0 or 1). Rows with a null in either, or without a document,
     are left out. An id that occurs several times is one example: the mean of its labels, with the
     first of its texts in sort order. Sample and order follow from hashes of the ids, so a repeated
-    task learns the same weights. The sample streams through the task and never reaches the driver.
+    task learns the same weights. The sample streams through the task and is never collected.
     """
     targets = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))
     targets = targets.dropna().join(documents.select("doc_id").distinct(), "doc_id", "left_semi")

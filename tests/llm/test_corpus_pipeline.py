@@ -25,7 +25,7 @@ TEXTS = [
     "buy now " * 60,
     prose(0, 3000) + " again",
     f"{prose(42)} {ITEM.upper()}",
-    f"{prose(43)} jo@mail.example",
+    f"{prose(43)} and it is for Quixby jo@mail.example",
 ]
 JUNK, NEAR_COPY, LEAK, PRIVATE = range(40, 44)
 
@@ -51,7 +51,8 @@ def test_every_stage_acts_on_its_own_case_and_on_no_other(spark, folder):
     )
     assert changed == [{JUNK}, {NEAR_COPY}, {LEAK}, {PRIVATE}]
     masked = kept[4][PRIVATE]
-    assert (masked.text, masked.n_chars) == (f"{prose(43)} [EMAIL]", len(masked.text))
+    assert masked.text == f"{prose(43)} and it is for [REMOVED] [EMAIL]"
+    assert masked.n_chars == len(masked.text)
     assert unsampled and kept[5] and kept[5].items() <= kept[4].items()
     assert_same_rows(corpus_pipeline.run(spark, folder), rows)
 

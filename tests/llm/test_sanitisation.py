@@ -64,7 +64,7 @@ def letters(spark):
 
 
 def test_disclosure_is_mutual_information_over_the_entitys_information(letters):
-    found = disclosures(letters, Policy(max_disclosure=0))
+    found = disclosures(letters, Policy(max_disclosure=0, min_texts=3))
     shares = {term: share for _, term, share in found.collect()}
     assert {row.entity for row in found.collect()} == {"phone:15550100199"}
     assert shares["marlowe"] == pytest.approx(1)
@@ -75,7 +75,7 @@ def test_disclosure_is_mutual_information_over_the_entitys_information(letters):
 def test_revealing_terms_are_generalised_where_that_hides_them_and_else_removed(
     letters, either_join
 ):
-    rows = by_id(find_personal_data(letters))
+    rows = by_id(find_personal_data(letters, Policy(min_texts=3)))
     assert rows[0].text == "Call Mar* [REMOVED] on [PHONE] about item0."
     assert [span[:3] for span in rows[0].spans] == [
         *(("phone", 23, 40), ("term", 5, 12), ("term", 13, 19))
@@ -85,8 +85,14 @@ def test_revealing_terms_are_generalised_where_that_hides_them_and_else_removed(
     assert rows[10][1:] == ([], "Call the market on day0 about it.")
 
 
-def test_a_stricter_threshold_spares_the_term_that_also_occurs_elsewhere(letters):
-    rows = by_id(find_personal_data(letters, Policy(max_disclosure=0.99)))
+def test_by_default_one_text_is_enough_but_only_for_the_terms_nearby(spark):
+    texts = ["Faraway the and of to Zanzibar zed@mail.example", *["the and of to zany"] * 9]
+    rows = by_id(find_personal_data(documents_of(spark, texts)))
+    assert [rows[i].text for i in range(10)] == ["Faraway the and of to Zan* [EMAIL]", *texts[1:]]
+
+
+def test_a_higher_threshold_spares_the_term_that_also_occurs_elsewhere(letters):
+    rows = by_id(find_personal_data(letters, Policy(max_disclosure=0.99, min_texts=3)))
     assert rows[0].text == "Call Mar* Quixby on [PHONE] about item0."
 
 
@@ -101,8 +107,8 @@ def test_a_card_that_runs_on_from_an_address_does_not_survive(spark):
 
 
 def test_odd_rows_keep_their_place_and_their_other_columns(spark):
-    pairs = [(text, text) for text in ODD_TEXTS] + [("😀 a@10.0.0.1 é", "😀 [EMAIL] é")] * 3
-    pairs.append((f"{ODD_TEXTS[-1]} {CARD}", f"{ODD_TEXTS[-1]} [CARD]"))
+    pairs = [(text, text) for text in ODD_TEXTS] + [("😀 a@10.0.0.1 é", "😀 [EMAIL] [REMOVED]")] * 3
+    pairs.append((f"{ODD_TEXTS[-1]} {CARD} Quixby", f"{ODD_TEXTS[-1]} [CARD] [REMOVED]"))
     ids = [*range(len(ODD_TEXTS)), 50, 50, None, 1]
     before, after = (with_clashing_columns(documents_of(spark, own, ids)) for own in zip(*pairs))
     assert_same_rows(sanitise(before).drop("n_chars"), after.drop("n_chars"))
@@ -112,7 +118,7 @@ def test_odd_rows_keep_their_place_and_their_other_columns(spark):
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
     rows = by_id(queries.personal_data(spark, sample_dir))
     documents = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
-    assert len(rows) == len(documents)
+    assert len(rows) == len(documents) and any("term:" in row.spans for row in rows.values())
     for document in documents:
         row, spans = rows[document["doc_id"]], plain_search(document["text"])
         spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
