@@ -1,7 +1,6 @@
 """Finding every node's place in a set of linked lists."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import union_all
 from meterhouse.sources.scratch import materialize
@@ -10,25 +9,21 @@ from meterhouse.sources.scratch import materialize
 def chain_heads(links: DataFrame) -> DataFrame:
     """For each `node` that has a `predecessor`, its chain's `head` and its `distance` from it.
 
-    The links must be free of cycles. Every pass lets each node take over the pointer of the node
-    it points at, so a chain of n nodes takes log2(n) passes and never sits in one task. Nodes
-    that have reached their head are not written again.
+    The links must neither fork nor form cycles. Every pass lets each node take over the pointer of
+    the node it points at, so a chain of n nodes takes log2(n) passes and never sits in one task. A
+    node that has reached its head is `carried` into later passes only while it is pointed at.
     """
-    pointers = materialize(
-        links.selectExpr("node", "predecessor AS head", "1L AS distance", "false AS settled"),
-        "chains",
-    )
-    settled: list[DataFrame] = []
+    columns = ("node", "head", "distance", "settled", "carried")
+    pointers = links.selectExpr("node", "predecessor", "1L", "false", "false").toDF(*columns)
+    pointers, finished = materialize(pointers, "chains"), []
     while not (pending := pointers.where("NOT settled")).isEmpty():
-        settled.append(pointers.where("settled"))
-        onward = union_all([*settled, pending]).selectExpr(
+        finished.append(pointers.where("settled"))
+        onward = pointers.selectExpr(
             "node AS head", "head AS next_head", "distance AS further", "settled AS arrives"
         )
-        jumped = pending.join(onward, "head", "left").select(
-            "node",
-            F.coalesce("next_head", "head").alias("head"),
-            (F.col("distance") + F.zeroifnull("further")).alias("distance"),
-            F.coalesce("arrives", F.lit(True)).alias("settled"),
-        )
-        pointers = materialize(jumped, "chains")
-    return union_all([*settled, pointers]).drop("settled")
+        jumper = "node, ifnull(next_head, head), distance + ifnull(further, 0)"
+        target = "IF(arrives, head, NULL), next_head, further"
+        both = f"stack(2, {jumper}, arrives IS NOT FALSE, false, {target}, true, true)"
+        jumped = pending.join(onward, "head", "left").selectExpr(both).toDF(*columns)
+        pointers = materialize(jumped.where("node IS NOT NULL"), "chains")
+    return union_all([*finished, pointers]).where("NOT carried").drop("settled", "carried")
