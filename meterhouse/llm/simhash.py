@@ -13,7 +13,7 @@ from meterhouse.llm.arrays import per_text
 from meterhouse.llm.columns import document_key, text_or_empty
 from meterhouse.llm.components import connected_components
 from meterhouse.llm.hamming_trie import spanning_links
-from meterhouse.llm.tables import scratch_table, spread_join
+from meterhouse.llm.tables import broadcast_if_small, scratch_table, spread_join
 from meterhouse.operators.ranking import first_per_key
 
 SHINGLE_WORDS = 4
@@ -55,10 +55,16 @@ def drop_near_duplicates(
     The least id wins and null ids come last. Among rows with the same id a hash of their content
     decides, so the choice never depends on the order of the rows.
     """
-    keepers = _with_keepers(documents, shingle_words, max_distance).where("key = keeper")
+    grouped = _with_keepers(documents, shingle_words, max_distance)
+    copies = grouped.groupBy("key", F.expr("key = keeper AS is_keeper")).count()
+    copies = scratch_table(copies.where("count > 1 OR NOT is_keeper"), "copies")
+
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
-    distinct = first_per_key(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))])
-    return distinct.join(keepers.select("key").distinct(), "key", "left_semi").select("row.*")
+    single = rows.join(broadcast_if_small(copies), "key", "left_anti")
+    repeated_keepers = scratch_table(copies.where("is_keeper"), "repeated-keepers")
+    repeated = rows.join(broadcast_if_small(repeated_keepers), "key", "left_semi")
+    once = first_per_key(repeated, ["key"], [F.xxhash64(F.col("row").cast("string"))])
+    return single.unionByName(once).select("row.*")
 
 
 def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
