@@ -97,7 +97,7 @@ def _meet_their_shards(
     """Each copy of a shard of the table, followed by the tokens that ask it."""
 
     def demand(asked: Columns) -> pa.RecordBatch:
-        shards, sizes = np.unique(level.layout.shards(asked[:-1]), return_counts=True)
+        shards, sizes = pa.array(level.layout.shards(asked[:-1])).value_counts().flatten()
         return pa.record_batch({"shard": shards, "size": sizes})
 
     def send(asked: Columns) -> pa.RecordBatch:

@@ -25,6 +25,8 @@ from meterhouse.sources.scratch import scratch_folder
 BOUNDARY = " "
 
 _BLOCK_BYTES = 4 << 20
+# A word's id comes back in one long with its place among its block's distinct words.
+_PLACE_BITS = 28
 _BLOCK = "first long, doc_ids array<long>, learn array<boolean>, lengths array<long>, tokens binary"
 
 
@@ -117,7 +119,7 @@ def encode(
             split.select("first", F.posexplode("words").alias("place", "word"))
             .join(vocabulary, "word")
             .groupBy("first")
-            .agg(F.collect_list(F.struct("place", "id")).alias("known"))
+            .agg(F.collect_list(F.shiftleft("id", _PLACE_BITS) + F.col("place")).alias("known"))
         )
         blocks = split.drop("words", "counts").join(answers, "first", "left")
         blocks = write_table(blocks.mapInArrow(_renumber, _BLOCK), f"{folder}/blocks")
@@ -179,6 +181,7 @@ def _renumber(batches: Batches) -> Batches:
         for block in (batch[row : row + 1] for row in range(len(batch))):
             places, known = from_varints(block["tokens"][0].as_py()), block["known"].flatten()
             ids = np.zeros(places.max() + 1, np.int64)
-            ids[known.field("place").to_numpy()] = known.field("id").to_numpy()
+            known_ids, known_places = np.divmod(known.to_numpy(), 1 << _PLACE_BITS)
+            ids[known_places] = known_ids
             tokens = pa.array([to_varints(ids[places])[0].tobytes()])
             yield block.drop_columns(["tokens", "known"]).append_column("tokens", tokens)
