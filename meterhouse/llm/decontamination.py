@@ -6,13 +6,13 @@ every shared window from about a quarter of the k-grams. Each hit is then extend
 around it, which are compared word for word. Everything here is built-in Spark SQL.
 """
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, let, one_to, text_or_empty, words_of
+from meterhouse.llm.grams import gram_hashes, index_part, rolling, with_indexes
 from meterhouse.llm.tables import broadcast_if_small, scratch_table, spread_join
 from meterhouse.operators.frames import union_all
 
@@ -23,8 +23,6 @@ MIN_HIT_PERCENT = 5
 # because Java then tests them with a single bitmap, where ranges would cost a call each.
 WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
-_INDEX_MASK = (1 << 31) - 1
-
 
 def measure_contamination(
     documents: DataFrame,
@@ -70,32 +68,15 @@ def winnow(words: Column, span: int) -> Column:
     """Fingerprints and their positions, such that texts sharing `span` words share one of them."""
     gram = (span + 1) // 2
 
-    def rank(gram_hash: Column, index: Column) -> Column:
-        # With its index in the low bits, a minimum says where it is, and the leftmost tie wins.
-        return gram_hash.bitwiseAND(~_INDEX_MASK).bitwiseOR(index.cast("long"))
-
     def choose(hashes: Column) -> Column:
         def fingerprint(least: Column) -> Column:
-            index = least.bitwiseAND(_INDEX_MASK).cast("int")
+            index = index_part(least)
             return F.struct(hashes[index].alias("fingerprint"), (index + 1).alias("position"))
 
-        minima = _rolling(F.transform(hashes, rank), span - gram + 1, lambda a, b: F.least(a, b))
+        minima = rolling(with_indexes(hashes), span - gram + 1, lambda a, b: F.least(a, b))
         return F.transform(F.array_distinct(minima), fingerprint)
 
-    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return let(_rolling(word_hashes, gram, lambda a, b: F.xxhash64(a, b)), choose)
-
-
-def _rolling(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """One value for every `width` neighbours, from those of two halves, which may overlap."""
-    if width == 1:
-        return values
-
-    def join_halves(halves: Column) -> Column:
-        size = F.greatest(F.size(halves) - width // 2, F.lit(0))
-        return F.zip_with(F.slice(halves, 1, size), F.slice(halves, 1 + width // 2, size), combine)
-
-    return let(_rolling(values, (width + 1) // 2, combine), join_halves)
+    return let(gram_hashes(words, gram), choose)
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:

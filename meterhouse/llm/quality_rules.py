@@ -1,13 +1,14 @@
 """Rule-based quality filtering: a table of thresholds, compiled into one Spark projection."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.columns import WORD, let, one_to, text_or_empty, words_of
+from meterhouse.llm.columns import WORD, let, text_or_empty, words_of
+from meterhouse.llm.grams import gram_hashes, hash_part, index_part, with_indexes
 
 
 @dataclass(frozen=True)
@@ -129,19 +130,24 @@ def _trails_off(line: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs again. Sorting puts equal windows side by side."""
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window_at(index: Column) -> Column:
+        phrase = F.concat_ws(" ", *(words[index + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(phrase.alias("phrase"), index.alias("start"))
 
     def covered(ordered: Column) -> Column:
-        def places(window: Column) -> Column:
-            return F.sequence(window["start"], window["start"] + (REPEAT_WINDOW - 1))
+        starts = _beside_an_equal(ordered, lambda window: window["phrase"])["start"]
+        places = F.transform(starts, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
+        return F.size(F.array_distinct(F.flatten(places)))
+
+    # Numbers sort much faster than phrases, so only windows whose hash repeats are spelled out.
+    hashes = F.sort_array(with_indexes(gram_hashes(words, REPEAT_WINDOW)))
+    suspects = let(hashes, lambda ordered: _beside_an_equal(ordered, hash_part))
+    windows = F.transform(suspects, lambda suspect: window_at(index_part(suspect)))
+    return let(F.sort_array(windows), covered)
 
-        repeats = F.filter(
-            one_to(F.size(ordered) - 1), lambda i: ordered[i]["phrase"] == ordered[i - 1]["phrase"]
-        )
-        both = F.transform(repeats, lambda i: F.concat(places(ordered[i - 1]), places(ordered[i])))
-        return F.size(F.array_distinct(F.flatten(both)))
 
-    windows = F.transform(one_to(F.size(words) - (REPEAT_WINDOW - 1)), window_at)
-    return let(F.sort_array(windows), covered)
+def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def has_equal(item: Column, i: Column) -> Column:
+        return key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+    return F.filter(ordered, has_equal)
