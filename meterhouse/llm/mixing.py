@@ -4,40 +4,21 @@ Tokens are totalled per combination of source, language and topic. Raking that t
 in turn gives every combination the sampling probability at which all the targets hold at once.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import WORD, document_key, text_or_empty, words_of
+from meterhouse.llm.raking import Margin, plan_in_memory, plan_in_tables
+from meterhouse.llm.tables import scratch_table, spread_join
 
-# The table of combinations is collected, raked and broadcast, so a larger one is refused.
-MAX_CELLS = 200_000
+# More combinations than this are neither collected nor broadcast. They get the same probabilities.
+MAX_BROADCAST_CELLS = 200_000
 
 TOKEN_SHARE = 0.5
 TOPICS = 8
 
-_MAX_SWEEPS = 500
-_TOLERANCE = 1e-9
-
-
-@dataclass(frozen=True)
-class Margin:
-    """A way to divide the documents, and the share of the sampled tokens that each part gets.
-
-    With `weights`, shares follow them, and a category that is not listed gets nothing. Without,
-    they follow the categories' tokens raised to `exponent`: 1 keeps the mix and 0 evens it out.
-    Categories are compared as strings, and null is a category like any other.
-    """
-
-    name: str
-    category: Column
-    weights: Mapping[str | None, float] | None = None
-    exponent: float = 0.5
-
 
 def keyword_topic(text: Column, topics: int = TOPICS) -> Column:
     """A stand-in for corpora without topic labels: the bucket of a text's min-hashed long word.
@@ -88,23 +69,6 @@ def sample_mixture(
     return _draw(documents, margins, token_share, tokens, seed).where("selected").select("row.*")
 
 
-def rake(
-    tokens: np.ndarray, categories: Sequence[np.ndarray], targets: Sequence[np.ndarray]
-) -> np.ndarray:
-    """Probabilities of at most 1 for cells, at which each category's tokens meet its target."""
-    factors = np.where(tokens > 0, 1.0, 0.0)
-    for _ in range(_MAX_SWEEPS):
-        before = np.minimum(factors, 1)
-        for category, target in reversed(list(zip(categories, targets))):
-            reached = np.bincount(category, tokens * np.minimum(factors, 1), len(target))
-            step = np.divide(target, reached, out=np.ones_like(target), where=reached > 0)
-            # The factor of a cell that is taken whole would otherwise grow without end.
-            factors = np.minimum(factors * step[category], 1 / _TOLERANCE)
-        if np.allclose(np.minimum(factors, 1), before, rtol=0, atol=_TOLERANCE):
-            break
-    return np.minimum(factors, 1)
-
-
 def _draw(
     documents: DataFrame,
     margins: Sequence[Margin],
@@ -122,45 +86,11 @@ def _draw(
         F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
         (F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 11) / 2.0**53).alias("lot"),
     )
-    totals = rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
-    cells = totals.orderBy("cell").limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"the margins make more than {MAX_CELLS} combinations; merge categories")
-
-    supply = cells["tokens"].to_numpy().astype(float)
-    coded = [c.dictionary_encode("encode") for c in cells["cell"].combine_chunks().flatten()]
-    numbers = [column.indices.to_numpy() for column in coded]
-    targets = _targets(margins, coded, supply, token_share)
-    plan = pa.table({"cell": cells["cell"], "probability": rake(supply, numbers, targets)})
-    planned = rows.join(F.broadcast(documents.sparkSession.createDataFrame(plan)), "cell", "left")
+    cells = scratch_table(rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), "cells")
+    if cells.count() <= MAX_BROADCAST_CELLS:
+        plan = plan_in_memory(cells, margins, token_share)
+        planned = rows.join(F.broadcast(plan), "cell", "left")
+    else:
+        plan = plan_in_tables(cells, margins, token_share)
+        planned = spread_join(rows, plan, ["cell"], F.col("lot"), "left")
     return planned.withColumn("selected", F.col("lot") < F.col("probability"))
-
-
-def _targets(
-    margins: Sequence[Margin], coded: list[pa.DictionaryArray], tokens: np.ndarray, share: float
-) -> list[np.ndarray]:
-    """For each margin, the tokens to sample from each category. All margins get the same total."""
-    weights, usable = [], tokens
-    for margin, column in zip(margins, coded):
-        numbers = column.indices.to_numpy()
-        if margin.weights is None:
-            weights.append(np.bincount(numbers, tokens) ** margin.exponent)
-        else:
-            listed = [margin.weights.get(name, 0) for name in column.dictionary.to_pylist()]
-            weights.append(np.array(listed, float))
-        usable = usable * (weights[-1][numbers] > 0)
-    budget = min(share * tokens.sum(), usable.sum())
-    supplies = [np.bincount(column.indices.to_numpy(), usable) for column in coded]
-    return [_fill(budget, wanted, supply) for wanted, supply in zip(weights, supplies)]
-
-
-def _fill(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:
-    """Divide a budget in proportion to weights, giving no category more than it has."""
-    given, free = np.zeros(len(weights)), (weights > 0) & (supply > 0)
-    while free.any():
-        given[free] = (budget - given[~free].sum()) * weights[free] / weights[free].sum()
-        short = free & (given > supply)
-        if not short.any():
-            break
-        given[short], free = supply[short], free & ~short
-    return given

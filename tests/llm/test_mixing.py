@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.llm import mixing, queries
-from meterhouse.llm.mixing import Margin, calibrate, rake, sample_mixture, standard_margins
+from meterhouse.llm.mixing import Margin, calibrate, sample_mixture, standard_margins
+from meterhouse.llm.raking import rake
 from tests.llm.support import ODD_TEXTS, documents_of, prose, with_clashing_columns
 from tests.support.compare import rows_of
 from tests.support.trips import frame
@@ -89,10 +90,30 @@ def test_a_corpus_without_tokens(spark, texts):
     assert rows_of(drawn.select("probability", "selected")) == [(0.0, False)] * len(texts)
 
 
-def test_too_many_combinations_are_refused(lopsided, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_CELLS", 11)
-    with pytest.raises(ValueError, match="more than 11 combinations"):
-        calibrate(lopsided, weighted(TARGETS))
+@pytest.mark.parametrize(
+    ("targets", "token_share"),
+    [(TARGETS, 0.3), ({"source": {"books": 9, "web": 1}}, 0.5), ({"source": None}, 0.9)],
+)
+def test_more_combinations_than_are_broadcast_get_the_same_probabilities(
+    lopsided, monkeypatch, targets, token_share
+):
+    def drawn():
+        rows = calibrate(lopsided, weighted(targets), token_share)
+        return rows.toPandas().sort_values("doc_id", ignore_index=True)
+
+    in_memory = drawn()
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_CELLS", 2)
+    in_tables = drawn()
+    assert np.allclose(in_tables.pop("probability"), in_memory.pop("probability"), 0, 1e-8)
+    assert in_tables.equals(in_memory)
+
+
+@pytest.mark.parametrize("texts", [[None, ""], ODD_TEXTS])
+def test_odd_rows_where_nothing_is_broadcast(spark, monkeypatch, no_broadcasts, texts):
+    rows = with_clashing_columns(documents_of(spark, texts))
+    expected = rows_of(sample_mixture(rows, standard_margins(), token_share=1))
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_CELLS", 0)
+    assert rows_of(sample_mixture(rows, standard_margins(), token_share=1)) == expected
 
 
 def test_the_query_evens_out_the_languages_of_the_sample_corpus(spark, sample_dir):
