@@ -8,7 +8,7 @@ around it, which are compared word for word. Everything here is built-in Spark S
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, let, one_to, text_or_empty, words_of
@@ -21,7 +21,8 @@ MIN_HIT_PERCENT = 5
 
 # ASCII letters and digits, and everything beyond ASCII. The separators are listed one by one,
 # because Java then tests them with a single bitmap, where ranges would cost a call each.
-WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 
 def measure_contamination(
@@ -64,6 +65,37 @@ def drop_contaminated(
     return rows.join(broadcast_if_small(tainted), "key", "left_anti").select("row.*")
 
 
+def shared_passages(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+) -> DataFrame:
+    """The longest runs of the words that `measure_contamination` counts, for review or cutting out.
+
+    Each has its `doc_id`, `start` and `end` (code points, end exclusive), `n_words`, the `passage`
+    as the document spells it, and the `item_ids` that it quotes. Windows that overlap or follow one
+    another make one passage. Repeated documents list theirs once, and one without hits has no row.
+    Nulls, other columns and empty tables are treated as in `measure_contamination`.
+    """
+    hit = _matches(documents, benchmark, window_words).select(
+        "key", F.explode(_window_positions()).alias("position"), "item_id"
+    )
+    hit = hit.groupBy("key", "position").agg(F.collect_set("item_id").alias("item_ids"))
+    hit = scratch_table(hit, "hit-words")
+    keys = broadcast_if_small(scratch_table(hit.select("key").distinct(), "quoting-documents"))
+    quoting = documents.select(document_key().alias("key"), "text").join(keys, "key", "left_semi")
+
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("position"))
+    runs = _placed_words(quoting.distinct()).join(hit, ["key", "position"])
+    runs = runs.withColumn("run", F.col("position") - rank).groupBy("key", "run")
+    pieces = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
+    return runs.agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.count("*").alias("n_words"),
+        F.left(F.concat_ws("", pieces), F.max("end") - F.min("start")).alias("passage"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    ).select("key.doc_id", "start", "end", "n_words", "passage", "item_ids")
+
+
 def winnow(words: Column, span: int) -> Column:
     """Fingerprints and their positions, such that texts sharing `span` words share one of them."""
     gram = (span + 1) // 2
@@ -81,6 +113,18 @@ def winnow(words: Column, span: int) -> Column:
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """`key`, `n_words`, `n_hit` and `item_ids` of the documents in which a window occurs."""
+    hit_words = F.array_distinct(F.flatten(F.collect_set(_window_positions())))
+    matches = _matches(documents, benchmark, window_words)
+    overlaps = matches.groupBy("key").agg(
+        F.max("n_words").cast("long").alias("n_words"),
+        F.size(hit_words).cast("long").alias("n_hit"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+    return scratch_table(overlaps, "benchmark-overlaps")
+
+
+def _matches(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each occurrence of a window: `item_id`, `start` and `length`, with its document's `key`."""
     if window_words < 1:
         raise ValueError("a window has at least one word")
     windows = scratch_table(_windows(benchmark, window_words), "benchmark-windows")
@@ -98,14 +142,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) ->
     extended = suspects.join(broadcast_if_small(places), "key").select(
         "key", F.inline(let(_words(), phrases))
     )
-    matches = spread_join(extended, windows, ["phrase", "length"], F.struct("key", "start"))
-    hit_words = F.sequence("start", F.col("start") + F.col("length") - 1)
-    overlaps = matches.groupBy("key").agg(
-        F.max("n_words").cast("long").alias("n_words"),
-        F.size(F.array_distinct(F.flatten(F.collect_set(hit_words)))).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    return scratch_table(overlaps, "benchmark-overlaps")
+    return spread_join(extended, windows, ["phrase", "length"], F.struct("key", "start"))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -168,6 +205,23 @@ def _places_to_compare(documents: DataFrame, windows: DataFrame, spans: list[int
     return scratch_table(places, "fingerprint-hits")
 
 
+def _placed_words(texts: DataFrame) -> DataFrame:
+    """Each word's `position`, `start` and `end`. Its `piece` runs up to the next word."""
+    pieces = texts.select(
+        "key",
+        F.length("text").alias("n_chars"),
+        words_of(F.col("text"), f"{WORD}[{_SEPARATORS}]*").alias("pieces"),
+    ).select("key", "n_chars", F.posexplode("pieces").alias("index", "piece"))
+    to_the_end = F.sum(F.length("piece")).over(Window.partitionBy("key").orderBy(F.desc("index")))
+    placed = pieces.withColumn("start", F.col("n_chars") - to_the_end)
+    end = F.col("start") + F.length(F.regexp_extract("piece", WORD, 0))
+    return placed.withColumns({"position": F.col("index") + 1, "end": end})
+
+
+def _window_positions() -> Column:
+    return F.sequence("start", F.col("start") + F.col("length") - 1)
+
+
 def _words() -> Column:
     return words_of(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase), WORD)
 

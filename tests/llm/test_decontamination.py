@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from meterhouse import crosscheck
 from meterhouse.llm import queries
 from meterhouse.llm.columns import let
-from meterhouse.llm.decontamination import drop_contaminated, measure_contamination, winnow
+from meterhouse.llm.decontamination import (
+    drop_contaminated,
+    measure_contamination,
+    shared_passages,
+    winnow,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -76,6 +81,32 @@ def test_repeats_null_ids_and_clashing_columns(spark, either_join):
     assert hits == [0, 0, 0, 0, 13, 13, 13]
 
 
+def test_hits_are_extended_to_whole_passages_as_the_document_spells_them(spark, either_join):
+    answer, shouted = prose(7, 40), QUESTION.upper().replace(" ", ",\n")
+    quoting = f"... 😀 {shouted}: {answer}! {ODD_TEXTS[-1]} ({QUESTION})"
+    texts = [quoting, quoting, QUESTION, QUESTION[3:], *ODD_TEXTS]
+    rows = with_clashing_columns(documents_of(spark, texts, [1, 1, None, *range(2, 99)]))
+    found = shared_passages(rows, benchmark_of(spark, [(7, QUESTION), (10, answer)])).collect()
+
+    def passage(doc_id, text, quoted, item_ids):
+        start = text.index(quoted)
+        return doc_id, start, start + len(quoted), len(words(quoted)), quoted, item_ids
+
+    assert sorted(found, key=lambda row: row.start) == [
+        passage(None, QUESTION, QUESTION, ["7"]),
+        passage(1, quoting, f"{shouted}: {answer}", ["10", "7"]),
+        passage(1, quoting, QUESTION, ["7"]),
+    ]
+    assert shared_passages(rows, benchmark_of(spark, [])).collect() == []
+
+
+def test_the_passages_of_the_sample_corpus_add_up_to_its_hits(spark, sample_dir):
+    tables = [spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "benchmark")]
+    added_up = shared_passages(*tables).groupBy("doc_id").agg(F.sum("n_words").alias("n_hit"))
+    measured = measure_contamination(*tables).where("n_hit > 0").select("doc_id", "n_hit")
+    assert_same_rows(added_up, measured)
+
+
 def test_empty_tables(spark):
     some, none = documents_of(spark, [QUESTION]), documents_of(spark, [])
     assert measure_contamination(some, benchmark_of(spark, [])).collect() == [(0, 13, 0, [], False)]
