@@ -1,15 +1,16 @@
 """A toxicity classifier: logistic regression learned with FTRL-Proximal (McMahan et al., 2013).
 
-The features are hashed words, word pairs and skip-grams. Every coordinate has its own learning
-rate, so a rare insult is learned quickly while common words settle, and the L1 penalty leaves most
-weights at exactly zero. Only the others are kept and broadcast.
+The features are hashed words, whole and as stems, word pairs and skip-grams. Every coordinate has
+its own learning rate, so a rare insult is learned quickly while common words settle, and the L1
+penalty leaves most weights at exactly zero. Only the others are kept and broadcast.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from meterhouse.llm.arrays import Words, distinct_pairs, mix, per_text
@@ -39,6 +40,10 @@ BUCKETS = 1 << 22
 # Neighbours make a bigram; words further apart make a skip-gram.
 PAIR_DISTANCES = (1, 2, 3)
 
+# A word also counts as its first letters, so that the forms of an insult share their evidence
+# without a stemmer for each language.
+STEM_LENGTHS = (4, 5, 6)
+
 # Pairs far outnumber words and mostly occur by chance, so they need more evidence to get a weight.
 _PAIR_VALUE = 0.5
 _BIAS_VALUE = 0.1
@@ -69,13 +74,19 @@ def score_toxicity(documents: DataFrame, weights: Weights) -> DataFrame:
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows as (text, bucket, value), sorted by text.
 
-    Words take the lower half of the buckets and pairs the upper. A value is the root of the
-    feature's count per word, which gives short and long texts vectors of the same length.
+    Words and stems take the lower half of the buckets and pairs the upper. A value is the root of
+    the feature's count per word, which gives short and long texts vectors of the same length.
     """
     words = Words.terms_of(texts)
     hashes = words.vocabulary_hashes()[words.ids]
     half = BUCKETS // 2
     owners, buckets = [words.owners], [hashes % half]
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
+    for length in STEM_LENGTHS:
+        stems = replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, length))
+        at = np.flatnonzero(lengths >= length)
+        owners.append(words.owners[at])
+        buckets.append((mix(stems.vocabulary_hashes(), length) % half)[words.ids[at]])
     for distance in PAIR_DISTANCES:
         at = words.followed_at(distance)
         owners.append(words.owners[at])
