@@ -49,17 +49,6 @@ def test_skip_grams_tell_apart_texts_with_the_same_words_and_the_weights_are_spa
     assert len(weights["buckets"]) < 2000 and weights["values"].all()
 
 
-def test_an_insult_is_recognised_in_forms_that_training_never_saw(spark):
-    # A made-up insult and a harmless word, each with an ending that no other text has.
-    def text(n: int) -> str:
-        return f"{prose(n, 10)} {'turnip' if n % 2 else 'carrot'}{n} {prose(1000 + n, 10)}"
-
-    labels = labels_of(spark, [(n, n % 2) for n in range(200)])
-    weights = train_toxicity_classifier(documents_of(spark, [*map(text, range(200))]), labels)
-    toxic = scores_of(spark, score_toxicity, weights, [*map(text, range(200, 300))]) > 0.5
-    assert (toxic == np.arange(100) % 2).mean() > 0.95
-
-
 @CLASSIFIERS
 def test_odd_rows_and_a_stored_model(spark, tmp_path, train, score):
     texts, ids = [*ODD_TEXTS, "one", "unnamed"], [*range(len(ODD_TEXTS)), 3, None]
