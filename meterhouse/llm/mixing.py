@@ -78,6 +78,9 @@ def _draw(
 ) -> DataFrame:
     if not 0 < token_share <= 1:
         raise ValueError("the share of tokens to sample must be above 0 and at most 1")
+    names = [margin.name.lower() for margin in margins]
+    if not names or len(set(names)) < len(names):
+        raise ValueError("a mixture needs at least one margin, and each needs a name of its own")
     tokens = F.regexp_count(text_or_empty(), F.lit(WORD)) if tokens is None else tokens
     categories = (margin.category.cast("string").alias(margin.name) for margin in margins)
     rows = documents.select(

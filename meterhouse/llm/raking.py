@@ -7,6 +7,7 @@ make a table that is raked in memory. When every web domain is a source, Spark d
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,29 @@ class Margin:
 
     With `weights`, shares follow them, and a category that is not listed gets nothing. Without,
     they follow the categories' tokens raised to `exponent`: 1 keeps the mix and 0 evens it out.
-    Categories are compared as strings, and null is a category like any other.
+    Categories are compared as strings, so 7 and "7" are the same, and null is a category like any
+    other. A weight or exponent that is negative, infinite or not a number is refused.
     """
 
     name: str
     category: Column
-    weights: Mapping[str | None, float] | None = None
+    weights: Mapping[str | int | None, float] | None = None
     exponent: float = 0.5
 
+    def __post_init__(self) -> None:
+        if not all(0 <= number < inf for number in (self.exponent, *self.listed().values())):
+            raise ValueError(f"weights and exponent of {self.name} must be finite and at least 0")
+
+    def listed(self) -> dict[str | None, float]:
+        """The `weights` under the strings that Spark makes of their categories."""
+
+        def spelled(name: str | int | None) -> str | None:
+            if name is None:
+                return None
+            return str(name).lower() if isinstance(name, bool) else str(name)
+
+        return {spelled(name): float(weight) for name, weight in (self.weights or {}).items()}
+
 
 def plan_in_memory(cells: DataFrame, margins: Sequence[Margin], share: float) -> DataFrame:
     """The plan that samples `share` of the tokens, for cells that are known to be few."""
@@ -89,8 +105,8 @@ def _targets(
         if margin.weights is None:
             weights.append(np.bincount(numbers, tokens) ** margin.exponent)
         else:
-            listed = [margin.weights.get(name, 0) for name in column.dictionary.to_pylist()]
-            weights.append(np.array(listed, float))
+            listed, names = margin.listed(), column.dictionary.to_pylist()
+            weights.append(np.array([listed.get(name, 0) for name in names], float))
         usable = usable * (weights[-1][numbers] > 0)
     budget = min(share * tokens.sum(), usable.sum())
     supplies = [np.bincount(column.indices.to_numpy(), usable) for column in coded]
@@ -157,7 +173,7 @@ def _weight_table(cells: DataFrame, margin: Margin) -> DataFrame:
     if margin.weights is None:
         return totals.select("category", F.pow("tokens", margin.exponent).alias("weight"))
     listed = cells.sparkSession.createDataFrame(
-        [((name,), float(weight)) for name, weight in margin.weights.items()],
+        [((name,), weight) for name, weight in margin.listed().items()],
         "category struct<name:string>, weight double",
     )
     return totals.select("category").join(listed, "category", "left").fillna(0, "weight")

@@ -73,6 +73,33 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(lopsided):
     assert ids(lopsided, 0) == ids(lopsided.repartition(5), 0) != ids(lopsided, 1)
 
 
+@pytest.mark.parametrize("max_cells", [0, mixing.MAX_BROADCAST_CELLS])
+@pytest.mark.parametrize(
+    ("category", "weights"), [("doc_id", {0: 3, 1: 1}), ("doc_id = 0", {True: 3, False: 1})]
+)
+def test_weights_may_be_listed_under_numbers_and_flags(
+    spark, monkeypatch, max_cells, category, weights
+):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_CELLS", max_cells)
+    margin = Margin("topic", F.expr(category), weights)
+    drawn = calibrate(documents_of(spark, [prose(0), prose(1)]), [margin])
+    assert rows_of(drawn.select("doc_id", F.round("probability", 6))) == [(0, 0.75), (1, 0.25)]
+
+
+@pytest.mark.parametrize("number", [-1, np.inf, np.nan])
+def test_a_weight_or_exponent_that_gives_no_share_is_refused(spark, number):
+    with pytest.raises(ValueError, match="finite"):
+        Margin("source", F.col("source"), {"web": number})
+    with pytest.raises(ValueError, match="finite"):
+        Margin("source", F.col("source"), exponent=number)
+
+
+@pytest.mark.parametrize("names", [[], ["lang", "Lang"]])
+def test_margins_must_be_given_and_differ_in_name(spark, names):
+    with pytest.raises(ValueError, match="margin"):
+        calibrate(documents_of(spark, []), [Margin(name, F.col("lang")) for name in names])
+
+
 def test_odd_rows(spark):
     texts, ids = [*ODD_TEXTS, prose(1), prose(1), prose(2)], [*range(len(ODD_TEXTS)), 50, 50, None]
     rows = documents_of(spark, texts, ids).withColumn("lang", F.when(F.col("doc_id") > 3, "en"))
