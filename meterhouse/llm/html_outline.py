@@ -8,7 +8,8 @@ from html.parser import HTMLParser
 from xxhash import xxh64_intdigest
 
 # Elements of HTML by their part in a page.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption tr td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption tr td th".split())
 BLOCKS = PROSE | frozenset(
     """
     html body main article section div header footer nav aside form fieldset dialog details summary
@@ -17,7 +18,10 @@ BLOCKS = PROSE | frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_READ = frozenset(
-    "title script style noscript template svg canvas iframe button select textarea".split()
+    """
+    title script style noscript template svg canvas iframe button select textarea datalist
+    video audio object noembed noframes
+    """.split()
 )
 
 # An open element that a start tag ends, though its own end tag is missing.
@@ -72,7 +76,7 @@ class Outline(HTMLParser):
         if tag in VOID or tag in ("html", "head"):
             return
         given = {name: value or "" for name, value in attrs}
-        names = " ".join(given[name] for name in ("role", "id", "class") if name in given)
+        names = self._names(tag, given) if given else ""
         hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         element = Element(tag, names, self._open[-1], len(self.pieces), hidden or tag in NEVER_READ)
         self.elements.append(element)
@@ -99,6 +103,18 @@ class Outline(HTMLParser):
         # As in a browser. The standard parser raises on a keyword that it does not know.
         return self.parse_bogus_comment(i, report)
 
+    def _names(self, tag: str, given: dict[str, str]) -> str:
+        """Role, id and class, as far as they say what part of the page an element is.
+
+        A highlighter names the spans of a listing after their syntax, and a heading's id is mostly
+        an anchor made of its own words, such as `related-work`.
+        """
+        if tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+            return ""
+        is_anchor = tag in HEADINGS and given.get("id") != "comments"
+        kinds = ("role", "class") if is_anchor else ("role", "id", "class")
+        return " ".join(given[kind] for kind in kinds if kind in given)
+
     def _close_through(self, last: Element) -> None:
         while True:
             element = self._open.pop()

@@ -20,6 +20,8 @@ FURNITURE_NAMES = frozenset(
     recommended share sharing social notice cookie cookies consent gdpr alert dialog modal popup
     newsletter subscribe signup login ad ads advert adverts advertisement advertising sponsor
     sponsored promo comment comments reply replies discussion
+    topnav sidenav subnav mainmenu submenu sharebar adbox adslot adsense adsbygoogle
+    commentlist disqus respond
     """.split()
 )
 

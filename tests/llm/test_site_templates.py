@@ -75,6 +75,10 @@ def test_nulls_repeats_long_pages_and_empty_tables(spark):
         ("<div id=p1><h1>T</h1>first</div><div id=x>ad</div><div id=p2>2</div>", "T\n\nfirst\n\n2"),
         ("<div id=a><h1>A long title</h1></div><div id=b>short</div>", "A long title\n\nshort"),
         ("<form><main>kept</main><button>Send</button></form>", "kept"),
+        ("<h2 id=related-work>Related work</h2>a<h2 id=comments>2</h2>", "Related work\n\na"),
+        ("<pre>x <span class=comment># why</span></pre><span class=comment>rude", "x # why"),
+        ("<p>kept<video><source>No video</video><audio>No sound</audio><object>o</object>", "kept"),
+        ("kept<ins class=adsbygoogle>a</ins><ol class=commentlist>b</ol><p id=respond>c", "kept"),
         (f"<div>{MENU}<p>x</div>", "x"),
         ("<p>See <a>one</a>, <a>two</a> or else <a>3</a>.", "See one, two or else 3."),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>d</ul>", "a\n\nb\n\nc\n\nd\n\nd"),
