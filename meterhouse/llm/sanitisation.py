@@ -11,12 +11,15 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from meterhouse.llm.arrays import Words, distinct_pairs, per_text, text_slices
 from meterhouse.llm.columns import text_or_empty
@@ -49,6 +52,8 @@ _ARROW_SPANS = pa.list_(
 )
 _TERM = re.compile(r"[^\W_]+")
 _COUNTING_BYTES = 4 << 20
+_SCREEN_BITS = 1 << 26
+_SPARK_HASH_SEED = 42
 
 
 def find_personal_data(documents: DataFrame, policy: Policy = POLICY) -> DataFrame:
@@ -56,9 +61,9 @@ def find_personal_data(documents: DataFrame, policy: Policy = POLICY) -> DataFra
 
     Spans are in code points and ordered by kind (email, ip, card, phone, term), then by start.
     A number that can only be told from its neighbour once that is masked is then masked as well.
-    Revealing terms are sanitised in every document that holds an identifier; the other documents
-    are never changed. A null text stays null and has no spans. Repeated rows and rows without an
-    id each get their row. Other columns are ignored, and an empty table gives an empty result.
+    A revealing term is sanitised in every document that holds it, with or without an identifier.
+    A null text stays null and has no spans. Repeated rows and rows without an id each get their
+    row. Other columns are ignored, and an empty table gives an empty result.
     """
     found = _sanitised(documents.select("doc_id", "text"), policy)
     return found.select("row.doc_id", "spans", "row.text")
@@ -90,35 +95,64 @@ def _holds_identifiers() -> Column:
 
 
 def _holders(documents: DataFrame) -> DataFrame:
-    """The rows that hold an identifier. Only these are ever stored, shuffled or rewritten."""
+    """The rows that hold an identifier."""
     holders = documents.where(_holds_identifiers())
     return scratch_table(holders.select(F.struct("*").alias("row")), "personal-data")
 
 
 def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each `row` with its text replaced, and the `spans` that were."""
-    holders = _holders(documents)
-    revealing = _disclosures(documents, holders, policy).select("term").distinct()
-    text = text_or_empty("row.text")
-    keyed = holders.select("row", F.md5(text).alias("text_key"))
-    terms = keyed.select("text_key", text.alias("text")).mapInArrow(
-        _terms_by_text, "text_key string, term string"
-    )
-    present = spread_join(terms, revealing, ["term"], F.col("text_key"))
-    present = present.groupBy("text_key").agg(F.collect_set("term").alias("revealing"))
-    marked = spread_join(
-        keyed,
-        scratch_table(present, "revealing-terms"),
-        ["text_key"],
-        F.col("row").cast("string"),
-        "left",
-    )
-    clean = documents.where(~_holds_identifiers())
+    text_key = F.md5(text_or_empty()).alias("text_key")
+    with working_tables(documents.sparkSession, "term-search") as store:
+        revealing = store(disclosures(documents, policy).select("term").distinct())
+        screen = _screen_for(revealing)
+        terms = documents.select(text_key, text_or_empty().alias("text")).mapInArrow(
+            partial(_terms_by_text, screen=screen), "text_key string, term string"
+        )
+        present = spread_join(store(terms), revealing, ["term"], F.col("text_key"))
+        present = present.groupBy("text_key").agg(F.collect_set("term").alias("revealing"))
+        present = scratch_table(present, "revealing-terms")
+    may_change = _holds_identifiers() | _may_hold_terms(screen)
+    keyed = documents.where(may_change).select(F.struct("*").alias("row"), text_key)
+    marked = spread_join(keyed, present, ["text_key"], F.col("row").cast("string"), "left")
     return (
-        marked.withColumn("new", _rewritten(text, F.col("revealing")))
+        marked.withColumn("new", _rewritten(text_or_empty("row.text"), F.col("revealing")))
         .select(F.col("row").withField("text", F.col("new.text")).alias("row"), "new.spans")
-        .union(clean.select(F.struct("*"), F.array().cast(SPANS)))
+        .union(documents.where(~may_change).select(F.struct("*"), F.array().cast(SPANS)))
+    )
+
+
+def _screen_for(terms: DataFrame) -> Broadcast:
+    """A bitmap of fixed size with a bit set for the hash of each `term`.
+
+    It keeps most other terms, and the texts that hold only those, out of the shuffles. It lets
+    every listed term through, and the join behind it drops those that pass by chance.
+    """
+    bits = terms.select(F.pmod(F.xxhash64("term"), F.lit(_SCREEN_BITS)).cast("int").alias("bit"))
+    filled = (
+        bits.groupBy(F.expr("bit div 64").alias("place"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits"))
+        .toArrow()
     )
+    screen = np.zeros(_SCREEN_BITS // 64, np.int64)
+    screen[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return terms.sparkSession.sparkContext.broadcast(screen)
+
+
+def _passes(screen: Broadcast, terms: pa.Array) -> np.ndarray:
+    spellings = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = map(xxh64_intdigest, spellings, repeat(_SPARK_HASH_SEED))
+    bits = (np.fromiter(hashes, np.uint64, len(terms)) % _SCREEN_BITS).astype(np.int64)
+    return (screen.value[bits // 64] >> (bits % 64) & 1).astype(bool)
+
+
+def _may_hold_terms(screen: Broadcast) -> Column:
+    def test(texts: pa.Array) -> np.ndarray:
+        words = Words.terms_of(texts)
+        owners = words.owners[_passes(screen, words.vocabulary)[words.ids]]
+        return np.bincount(owners, minlength=len(texts)) > 0
+
+    return per_text(test, text_or_empty(), "boolean")
 
 
 def _disclosures(documents: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
@@ -171,10 +205,15 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"term": entries, "n": np.bincount(ids)})
 
 
-def _terms_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms_by_text(
+    batches: Iterator[pa.RecordBatch], screen: Broadcast | None = None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in (batch[part] for part in text_slices(batch["text"])):
             entries, owners, ids = _terms_and_stems(rows["text"])
+            if screen is not None:
+                passing = _passes(screen, entries)[ids]
+                owners, ids = owners[passing], ids[passing]
             keys = rows["text_key"].take(owners)
             yield pa.record_batch({"text_key": keys, "term": entries.take(ids)})
 

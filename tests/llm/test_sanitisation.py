@@ -91,6 +91,22 @@ def test_by_default_one_text_is_enough_but_only_for_the_terms_nearby(spark):
     assert [rows[i].text for i in range(10)] == ["Faraway the and of to Zan* [EMAIL]", *texts[1:]]
 
 
+def test_a_revealing_term_is_sanitised_in_documents_without_an_identifier(spark, either_join):
+    holders = [f"Marlowe Quixby {PHONE} day{n}" for n in range(10)]
+    others = [f"the market on day{n % 10}" for n in range(89)]
+    rows = by_id(find_personal_data(documents_of(spark, ["Ask MARLOWE Quixby", *holders, *others])))
+    assert rows[0].text == "Ask MAR* [REMOVED]"
+    assert [span[:3] for span in rows[0].spans] == [("term", 4, 11), ("term", 12, 18)]
+    assert [rows[n][1:] for n in range(11, 100)] == [([], text) for text in others]
+
+
+@pytest.mark.parametrize(("min_texts", "name"), [(1, "[REMOVED]"), (2, "Quixby")])
+def test_the_number_of_supporting_texts_decides_for_all_documents_alike(spark, min_texts, name):
+    texts = [f"Quixby {PHONE}", "Ask Quixby", *["Ask"] * 1100]
+    rows = by_id(sanitise(documents_of(spark, texts), Policy(min_texts=min_texts)))
+    assert (rows[0].text, rows[1].text) == (f"{name} [PHONE]", f"Ask {name}")
+
+
 def test_a_higher_threshold_spares_the_term_that_also_occurs_elsewhere(letters):
     rows = by_id(find_personal_data(letters, Policy(max_disclosure=0.99, min_texts=3)))
     assert rows[0].text == "Call Mar* Quixby on [PHONE] about item0."
