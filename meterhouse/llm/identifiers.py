@@ -44,9 +44,11 @@ KINDS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
 
 def find_identifiers(text: str) -> list[Span]:
     """(kind, start, end) in code points, by kind and then by start. Only kinds may overlap."""
+    has_digit = any(digit in text for digit in "0123456789")
     return [
         (kind, *match.span())
         for kind, (pattern, is_valid) in KINDS.items()
+        if ("@" in text if kind == "email" else has_digit)
         for match in pattern.finditer(text)
         if is_valid(match[0])
     ]

@@ -3,12 +3,14 @@
 The protected entities are the identifiers in the corpus, each address or number being one. An
 entity c carries IC(c) = -log p(c) of information, and a term t discloses
 PMI(c; t) = log(p(c, t) / (p(c) p(t))) of that, where p is the share of all documents. A surname
-that hardly occurs except next to one phone number discloses nearly all of it. Such a term is cut
-down to its first letters if those pass the same test, and is removed if they do not.
+that hardly occurs except in the documents of one phone number discloses nearly all of it, however
+far from the number it stands. Such a term is cut down to its first letters if those pass the same
+test, and is removed if they do not.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
@@ -24,7 +26,7 @@ from xxhash import xxh64_intdigest
 from meterhouse.llm.arrays import Words, distinct_pairs, per_text, text_slices
 from meterhouse.llm.columns import text_or_empty
 from meterhouse.llm.identifiers import TELLTALE, Span, find_identifiers
-from meterhouse.llm.tables import scratch_table, spread_join, working_tables
+from meterhouse.llm.tables import broadcast_if_small, scratch_table, spread_join, working_tables
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,9 @@ class Policy:
 
     # The share of the entity's information from which a term is sanitised.
     max_disclosure: float = 0.9
-    # A term occurs with an entity if it stands within this many terms of it.
-    window: int = 5
-    # It must do so in this many different texts. Most people are named only once, so the default
-    # takes a word that occurs nowhere else for revealing, at the price of some harmless rare words.
+    # It must occur with the entity in this many different texts. Most people are named only once,
+    # so the default takes a word that occurs hardly anywhere else for revealing, at the price of
+    # the harmless rare words of the same document.
     min_texts: int = 1
 
 
@@ -50,7 +51,9 @@ SPANS = "array<struct<kind:string,start:int,end:int,replacement:string>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": "string", "start": "int32", "end": "int32", "replacement": "string"})
 )
-_TERM = re.compile(r"[^\W_]+")
+_TERM = re.compile(r"(?<![^\W_])[^\W_]+")
+# Up to this many terms are found sooner one by one than by splitting the whole text.
+_FEW_TERMS = 64
 _COUNTING_BYTES = 4 << 20
 _SCREEN_BITS = 1 << 26
 _SPARK_HASH_SEED = 42
@@ -76,7 +79,9 @@ def sanitise(documents: DataFrame, policy: Policy = POLICY) -> DataFrame:
 
 def disclosures(documents: DataFrame, policy: Policy = POLICY) -> DataFrame:
     """Each `entity` with every `term` that reveals it, and the share disclosed, for an audit."""
-    return _disclosures(documents, _holders(documents), policy)
+    with _revelations(documents, policy) as (entities, revealing):
+        pairs = spread_join(entities, revealing, ["circle"], F.col("entity"))
+        return scratch_table(pairs.select("entity", "term", "share"), "disclosures")
 
 
 def masking_edits(documents: DataFrame) -> DataFrame:
@@ -104,7 +109,8 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each `row` with its text replaced, and the `spans` that were."""
     text_key = F.md5(text_or_empty()).alias("text_key")
     with working_tables(documents.sparkSession, "term-search") as store:
-        revealing = store(disclosures(documents, policy).select("term").distinct())
+        with _revelations(documents, policy) as (_, pairs):
+            revealing = store(pairs.select("term").distinct())
         screen = _screen_for(revealing)
         terms = documents.select(text_key, text_or_empty().alias("text")).mapInArrow(
             partial(_terms_by_text, screen=screen), "text_key string, term string"
@@ -112,13 +118,15 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
         present = spread_join(store(terms), revealing, ["term"], F.col("text_key"))
         present = present.groupBy("text_key").agg(F.collect_set("term").alias("revealing"))
         present = scratch_table(present, "revealing-terms")
-    may_change = _holds_identifiers() | _may_hold_terms(screen)
-    keyed = documents.where(may_change).select(F.struct("*").alias("row"), text_key)
-    marked = spread_join(keyed, present, ["text_key"], F.col("row").cast("string"), "left")
+    row, suspect = F.struct("*").alias("row"), _may_hold_terms(screen)
+    # Copies of a text share a key. Adaptive execution splits a partition that they crowd.
+    keyed = documents.where(suspect).select(row, text_key)
+    marked = keyed.join(broadcast_if_small(present), "text_key", "left").select("row", "revealing")
     return (
-        marked.withColumn("new", _rewritten(text_or_empty("row.text"), F.col("revealing")))
-        .select(F.col("row").withField("text", F.col("new.text")).alias("row"), "new.spans")
-        .union(documents.where(~may_change).select(F.struct("*"), F.array().cast(SPANS)))
+        marked.union(documents.where(~suspect).select(row, F.array().cast("array<string>")))
+        .withColumn("new", _rewritten(text_or_empty("row.text"), F.col("revealing")))
+        .withColumn("text", F.when(F.col("row.text").isNotNull(), F.col("new.text")))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"), "new.spans")
     )
 
 
@@ -155,32 +163,56 @@ def _may_hold_terms(screen: Broadcast) -> Column:
     return per_text(test, text_or_empty(), "boolean")
 
 
-def _disclosures(documents: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+@contextmanager
+def _revelations(documents: DataFrame, policy: Policy) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each `entity` with its `circle`, and each circle with every revealing `term` and `share`."""
     n_documents = documents.count()
-    texts = holders.groupBy(text_or_empty("row.text").alias("text")).count()
-    near = texts.mapInArrow(partial(_contexts, policy.window), "entity string, term string, n long")
+
+    def share(n_both: str) -> Column:
+        information = F.log(n_documents / F.col("n_entity"))
+        return F.try_divide(information + F.log(F.col(n_both) / F.col("n_term")), information)
+
     with working_tables(documents.sparkSession, "disclosure") as store:
-        # The empty term stands for the entity alone.
-        together = store(
-            near.groupBy("entity", "term")
-            .agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"))
-            .where(F.col("n_texts") >= policy.min_texts)
-        )
-        pairs = together.where("term != ''")
-        entities = store(together.where("term = ''").selectExpr("entity", "n_both AS n_entity"))
+        texts = documents.where(_holds_identifiers()).groupBy(text_or_empty().alias("text")).count()
+        texts = store(texts.withColumn("text_key", F.md5("text")))
+        mentions = store(texts.mapInArrow(_mentions, "text_key string, entity string, n long"))
+        entities, circles = _circles(mentions, store)
+        held = store(texts.mapInArrow(_terms_by_text, "text_key string, term string"))
         terms = store(
             documents.select(text_or_empty().alias("text"))
             .mapInArrow(_document_counts, "term string, n long")
             .groupBy("term")
             .agg(F.sum("n").alias("n_term"))
-            .join(pairs.select("term").distinct(), "term")
+            .join(held.select("term").distinct(), "term")
         )
-        pairs = spread_join(pairs, entities, ["entity"], F.col("term"))
-        pairs = spread_join(pairs, terms, ["term"], F.col("entity"))
-        information = F.log(n_documents / F.col("n_entity"))
-        mutual = information + F.log(F.col("n_both") / F.col("n_term"))
-        scored = pairs.select("entity", "term", F.try_divide(mutual, information).alias("share"))
-        return scratch_table(scored.where(F.col("share") >= policy.max_disclosure), "disclosures")
+        revealing = store(
+            spread_join(held, terms, ["term"], F.col("text_key"))
+            .join(broadcast_if_small(circles), "text_key")
+            # Not counted are pairs that would fall short even in all of the entity's documents.
+            .where(share("n_entity") >= policy.max_disclosure)
+            .groupBy("circle", "n_entity", "term", "n_term")
+            .agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"))
+            .where(F.col("n_texts") >= policy.min_texts)
+            .select("circle", "term", share("n_both").alias("share"))
+            .where(F.col("share") >= policy.max_disclosure)
+        )
+        yield entities.select("entity", "circle"), revealing
+
+
+def _circles(mentions: DataFrame, store: Callable) -> tuple[DataFrame, DataFrame]:
+    """Each entity with its `circle`, a digest of the texts that it is in, and each circle's texts.
+
+    Entities of one circle are revealed by the same terms. They are counted as one, so that a
+    directory's terms are not paired with each of its thousands of addresses.
+    """
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "text_key"))) for half in range(2))
+    entities = store(
+        mentions.groupBy("entity").agg(
+            F.concat_ws(":", *halves).alias("circle"), F.sum("n").alias("n_entity")
+        )
+    )
+    circles = spread_join(mentions, entities, ["entity"], F.col("text_key"))
+    return entities, store(circles.drop("entity").distinct())
 
 
 def _generalised(term: str) -> str:
@@ -218,36 +250,45 @@ def _terms_by_text(
             yield pa.record_batch({"text_key": keys, "term": entries.take(ids)})
 
 
-def _free_terms(text: str, identifiers: list[Span]) -> tuple[list[str], list[tuple[int, int]]]:
-    """The terms outside the identifiers, in the lower case of `Words.terms_of`, and their spans."""
-    spans, start = [], 0
-    for _, begin, end in [*sorted(identifiers, key=lambda span: span[1]), ("", len(text), 0)]:
-        spans += [match.span() for match in _TERM.finditer(text, start, begin)]
-        start = max(start, end)
-    terms = pc.utf8_lower(pa.array([text[start:end] for start, end in spans], pa.string()))
-    return terms.tolist(), spans
-
-
-def _contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each distinct text, its entities with the terms near them and its number of copies."""
-
-    def pairs(text: str) -> set[tuple[str, str]]:
-        identifiers = find_identifiers(text)
-        terms, spans = _free_terms(text, identifiers)
-        places = np.searchsorted([start for start, _ in spans], [span[1] for span in identifiers])
+def _occurrences(text: str, identifiers: list[Span], terms: set[str]) -> list[re.Match]:
+    """Where the terms stand outside the identifiers, in the lower case of `Words.terms_of`."""
+    # Unlike Python's, Arrow's lower case leaves every code point in its place.
+    lower, parts, done = pc.utf8_lower(pa.scalar(text, pa.string())).as_py(), [], 0
+    for _, start, end in sorted(identifiers, key=lambda span: span[1]):
+        parts += lower[done:start], " " * (end - max(start, done))
+        done = max(done, end)
+    free = "".join(parts) + lower[done:]
+    if len(terms) > _FEW_TERMS:
+        return [match for match in _TERM.finditer(free) if match[0] in terms]
+    found = []
+    for term in terms:
+        start = free.find(term)
+        while start >= 0:
+            if (match := _TERM.match(free, start)) and match[0] == term:
+                found.append(match)
+            start = free.find(term, start + len(term))
+    return sorted(found, key=re.Match.start)
+
+
+def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each distinct text, its entities and its number of copies."""
+
+    def entities(text: str) -> set[str]:
         found = set()
-        for (kind, start, end), place in zip(identifiers, places):
+        for kind, start, end in find_identifiers(text):
             value = text[start:end]
             value = re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value.lower()
-            near = terms[max(place - window, 0) : place + window]
-            found.update((f"{kind}:{value}", t) for t in ("", *near, *map(_generalised, near)))
+            found.add(f"{kind}:{value}")
         return found
 
-    schema = pa.schema({"entity": pa.string(), "term": pa.string(), "n": pa.int64()})
+    schema = pa.schema({"text_key": pa.string(), "entity": pa.string(), "n": pa.int64()})
     for batch in batches:
         for part in text_slices(batch["text"]):
-            texts = batch[part].to_pylist()
-            rows = [(*pair, row["count"]) for row in texts for pair in pairs(row["text"])]
+            rows = [
+                (row["text_key"], entity, row["count"])
+                for row in batch[part].to_pylist()
+                for entity in entities(row["text"])
+            ]
             yield pa.record_batch(list(map(list, zip(*rows))), schema)
 
 
@@ -274,11 +315,11 @@ def _spans(text: str, revealing: set[str]) -> list[Replacement]:
     identifiers = find_identifiers(text)
     spans = _with_placeholders(identifiers)
     if revealing:
-        for term, (start, end) in zip(*_free_terms(text, identifiers)):
-            if term in revealing:
-                hides = len(term) > STEM_CHARS and _generalised(term) not in revealing
-                replacement = _generalised(text[start:end]) if hides else REMOVED
-                spans.append(("term", start, end, replacement))
+        for match in _occurrences(text, identifiers, revealing):
+            term, (start, end) = match[0], match.span()
+            hides = len(term) > STEM_CHARS and _generalised(term) not in revealing
+            replacement = _generalised(text[start:end]) if hides else REMOVED
+            spans.append(("term", start, end, replacement))
     return spans
 
 

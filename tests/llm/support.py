@@ -1,7 +1,10 @@
 """Small corpora for the tests. All their texts, names and numbers are made up."""
 
 import random
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from math import log
 from pathlib import Path
 
 import duckdb
@@ -9,6 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.llm.identifiers import find_identifiers
+
+TERM = r"[^\W_]+"
+
 DOCUMENT = pa.schema(
     {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 )
@@ -75,6 +82,23 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return found
 
 
+def plain_revealing_terms(texts: Sequence[str]) -> set[str]:
+    """The terms and stems that disclose nine tenths of some entity, by counting every pair."""
+    held = [set(re.findall(TERM, text.lower())) for text in texts]
+    held = [terms | {f"{term[:3]}*" for term in terms} for terms in held]
+    n_term, holders = Counter(term for terms in held for term in terms), defaultdict(set)
+    for number, text in enumerate(texts):
+        for kind, start, end in find_identifiers(text):
+            ignored = "[^0-9]" if kind in ("card", "phone") else ""
+            holders[kind, re.sub(ignored, "", text[start:end].lower())].add(number)
+    return {
+        term
+        for own in holders.values()
+        for term, n_both in Counter(term for number in own for term in held[number]).items()
+        if log(n_both * len(texts) / (len(own) * n_term[term])) >= 0.9 * log(len(texts) / len(own))
+    }
+
+
 def run_corpus_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):

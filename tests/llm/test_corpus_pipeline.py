@@ -11,6 +11,7 @@ from tests.llm.support import (
     by_id,
     document_table,
     documents_of,
+    plain_revealing_terms,
     prose,
     with_clashing_columns,
 )
@@ -51,7 +52,10 @@ def test_every_stage_acts_on_its_own_case_and_on_no_other(spark, folder):
     )
     assert changed == [{JUNK}, {NEAR_COPY}, {LEAK}, {PRIVATE}]
     masked = kept[4][PRIVATE]
-    assert masked.text == f"{prose(43)} and it is for [REMOVED] [EMAIL]"
+    revealing = plain_revealing_terms([row.text for row in kept[3].values()])
+    hidden = {t: "[REMOVED]" if f"{t[:3]}*" in revealing else f"{t[:3]}*" for t in revealing}
+    opening = " ".join(hidden.get(word, word) for word in prose(43).split())
+    assert masked.text == f"{opening} and it is for [REMOVED] [EMAIL]"
     assert masked.n_chars == len(masked.text)
     assert unsampled and kept[5] and kept[5].items() <= kept[4].items()
     assert_same_rows(corpus_pipeline.run(spark, folder), rows)

@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 from meterhouse.llm import queries
 from meterhouse.llm.identifiers import find_identifiers
 from meterhouse.llm.sanitisation import Policy, disclosures, find_personal_data, sanitise
-from tests.llm.support import ODD_TEXTS, by_id, documents_of, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    TERM,
+    by_id,
+    documents_of,
+    plain_revealing_terms,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 CARD, PHONE = "4111 1111-1111 1111", "+1 (555) 010-0199"
@@ -39,6 +46,12 @@ def plain_search(text: str) -> list[tuple]:
     ]
 
 
+def blanked(text: str, spans: list[tuple]) -> str:
+    for _, start, end in spans:
+        text = text[:start] + " " * (end - start) + text[end:]
+    return text
+
+
 FRAGMENTS = [*"a@._+- (é😀٣019", "255.", "256.", "007.", "1.2.", "a@b.c", CARD, PHONE, "5555"]
 
 
@@ -85,10 +98,23 @@ def test_revealing_terms_are_generalised_where_that_hides_them_and_else_removed(
     assert rows[10][1:] == ([], "Call the market on day0 about it.")
 
 
-def test_by_default_one_text_is_enough_but_only_for_the_terms_nearby(spark):
+def test_by_default_one_text_is_enough_for_terms_near_and_far(spark):
     texts = ["Faraway the and of to Zanzibar zed@mail.example", *["the and of to zany"] * 9]
     rows = by_id(find_personal_data(documents_of(spark, texts)))
-    assert [rows[i].text for i in range(10)] == ["Faraway the and of to Zan* [EMAIL]", *texts[1:]]
+    assert [rows[i].text for i in range(10)] == ["[REMOVED] the and of to Zan* [EMAIL]", *texts[1:]]
+
+
+def test_a_name_counts_wherever_it_stands_in_the_entitys_documents(spark):
+    firm = "head of sales at the old mill"
+    near = [f"Marlowe, {firm}, Quixby {PHONE} mq@mail.example day{n}" for n in range(5)]
+    far = [f"Marlowe Quixby, {firm}, {PHONE} mq@mail.example day{n}" for n in range(5)]
+    others = [f"{firm} day{n % 5}" for n in range(90)]
+    found = disclosures(documents_of(spark, [*near, *far, *others]))
+    assert rows_of(found.where("term IN ('marlowe', 'quixby', 'sales', 'day0')")) == [
+        (entity, name, 1.0)
+        for entity in ("email:mq@mail.example", "phone:15550100199")
+        for name in ("marlowe", "quixby")
+    ]
 
 
 def test_a_revealing_term_is_sanitised_in_documents_without_an_identifier(spark, either_join):
@@ -135,9 +161,15 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir):
     rows = by_id(queries.personal_data(spark, sample_dir))
     documents = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     assert len(rows) == len(documents) and any("term:" in row.spans for row in rows.values())
+    revealing = plain_revealing_terms([document["text"] for document in documents])
     for document in documents:
         row, spans = rows[document["doc_id"]], plain_search(document["text"])
         spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [spelled.count(kind) for kind in ("email", "ip", "card", "phone")]
         assert row[1:6] == (*counts, sha256(spelled.encode()).hexdigest())
-        assert row.spans.startswith(spelled) and bool(row.spans) == bool(spans)
+        terms = [
+            ("term", *match.span())
+            for match in re.finditer(TERM, blanked(document["text"], spans))
+            if match[0].lower() in revealing
+        ]
+        assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans + terms)
