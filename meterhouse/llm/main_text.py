@@ -33,6 +33,7 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as `tag-social` and `with-sidebar` describe an element without saying what it is.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:category|tag|has|with|no)[-_]\S+")
 _ROOTS = ("html", "body", "main", "article")
+_CONTAINERS = ("html", "body", "div", "section", "td")
 
 
 class Page:
@@ -63,6 +64,31 @@ class Page:
         blocks = (" ".join("".join(run).split()) for is_text, run in runs if is_text)
         return "\n\n".join(filter(None, blocks))
 
+    def article_blocks(self) -> set[Element]:
+        """After `main_text`, the blocks that hold some of the article.
+
+        If no tag marks the article, it is taken to be the innermost container with most of the
+        text that is left, and those of the same make beside it that hold prose.
+        """
+        ends = self._running_lengths()
+        sizes = {e: size for e in self._elements if (size := ends[e.end] - ends[e.start])}
+        if not sizes or any(element.tag in ("article", "main", "h1") for element in sizes):
+            return set(sizes)
+        *_, core = (e for e in sizes if e.tag in _CONTAINERS and 2 * sizes[e] > ends[-1])
+        with_prose = set()
+        for element in reversed(sizes):
+            if element.tag in PROSE or element in with_prose:
+                with_prose.update((element, element.parent))
+        inside, make = {core}, (core.parent, core.tag)
+        for element in sizes:
+            is_part = (element.parent, element.tag) == make and element in with_prose
+            is_part = is_part and _NAME.findall(element.names) == _NAME.findall(core.names)
+            if is_part or element.parent in inside:
+                inside.add(element)
+        while core := core.parent:
+            inside.add(core)
+        return inside
+
     def _erase_furniture(self) -> None:
         around_main, around_title = self._holders_of("main"), self._holders_of("h1")
         around_article = around_title or self._holders_of("article")

@@ -5,7 +5,7 @@ a host's pages each subtree occurs, and those that recur are deleted from that h
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from meterhouse.llm.arrays import text_slices
 from meterhouse.llm.columns import text_or_empty
 from meterhouse.llm.html_outline import PROSE
 from meterhouse.llm.main_text import Page
-from meterhouse.llm.tables import scratch_table, spread_join
+from meterhouse.llm.tables import scratch_table, spread_join, working_tables
 from meterhouse.operators.ranking import first_per_key
 
 
@@ -24,16 +24,19 @@ from meterhouse.operators.ranking import first_per_key
 class Recurrence:
     """On how many of a host's different articles a subtree must stand to be its template."""
 
+    # Outside the article this is enough, however large the host.
     min_pages: int = 3
+    # A box within the article must also reach either this share of the pages or this number.
     layout_share: float = 0.05
-    # Articles quote one another, so a paragraph, or most of a page, has to be almost everywhere.
+    layout_pages: int = field(default=10, kw_only=True)
+    # Articles quote one another, so their prose, or most of a page, has to be almost everywhere.
     prose_share: float = 0.8
 
 
 RECURRENCE = Recurrence()
 
 _WHOLE_PAGE = -1
-_SUBTREES = "array<struct<subtree:long,is_prose:boolean>>"
+_SUBTREES = "array<struct<subtree:long,is_prose:boolean,in_article:boolean>>"
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = RECURRENCE) -> DataFrame:
@@ -45,9 +48,9 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = RECURRENCE) ->
     Repeated rows each get their row, other columns are ignored, and an empty table stays empty.
     """
     html = text_or_empty("html").alias("html")
-    rows = pages.select("page_id", "url", _host().alias("host"), html)
+    rows = pages.select("page_id", "url", _page_key(), html)
     templates = find_templates(pages, recurrence)
-    known = spread_join(rows, templates, ["host"], F.struct("page_id", "url"), "left")
+    known = spread_join(rows, templates, ["page_key"], F.struct("page_id", "url"), "left")
     strip = F.arrow_udf(_strip, "struct<text:string,n_templates:long>")
     return known.select("page_id", "url", strip("html", "templates").alias("main")).select(
         "page_id", "url", "main.*"
@@ -55,33 +58,48 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = RECURRENCE) ->
 
 
 def find_templates(pages: DataFrame, recurrence: Recurrence = RECURRENCE) -> DataFrame:
-    """Each `host` that has any with the hashes of its `templates`.
+    """The `page_key` of each page that has any, with the hashes of its own `templates`.
 
-    Copies of an article count as one page. A host has at most 1 / `layout_share` times as many
-    templates as its average page has blocks, however many pages it has.
+    Copies of an article count as one page. A page's list is no longer than the page has blocks,
+    so a host may have any number of templates.
     """
     listed = (
-        pages.select(_host().alias("host"), text_or_empty("html").alias("html"))
+        pages.select(_host().alias("host"), _page_key(), text_or_empty("html").alias("html"))
         .where("host != ''")
-        .mapInArrow(_list_subtrees, f"host string, article long, subtrees {_SUBTREES}")
+        .mapInArrow(
+            _list_subtrees, f"host string, page_key binary, article long, subtrees {_SUBTREES}"
+        )
     )
-    counts = (
-        first_per_key(listed, ["host", "article"], [F.xxhash64("subtrees")])
-        .select("host", F.inline("subtrees"))
-        .groupBy("host", "subtree")
-        .agg(F.count("*").alias("n"), F.bool_and("is_prose").alias("is_prose"))
-    )
-    counts = scratch_table(counts.where(F.col("n") >= recurrence.min_pages), "subtree-counts")
-    is_page = F.col("subtree") == _WHOLE_PAGE
-    sizes = counts.where(is_page).selectExpr("host", "n AS n_pages")
-    share = F.when(F.col("is_prose"), recurrence.prose_share).otherwise(recurrence.layout_share)
-    templates = (
-        spread_join(counts.where(~is_page), sizes, ["host"], F.col("subtree"))
-        .where(F.col("n") / F.col("n_pages") >= share)
-        .groupBy("host")
-        .agg(F.collect_list("subtree").alias("templates"))
-    )
-    return scratch_table(templates, "site-templates")
+    with working_tables(pages.sparkSession, "subtree-counts") as store:
+        listed = store(first_per_key(listed, ["page_key"], [F.col("article")]))
+        counts = (
+            first_per_key(listed.drop("page_key"), ["host", "article"], [F.xxhash64("subtrees")])
+            .select("host", F.inline("subtrees"))
+            .groupBy("host", "subtree")
+            .agg(F.count("*").alias("n"), F.bool_and("is_prose").alias("is_prose"))
+        )
+        counts = store(counts.where(F.col("n") >= recurrence.min_pages))
+        is_page = F.col("subtree") == _WHOLE_PAGE
+        sizes = store(counts.where(is_page).selectExpr("host", "n AS n_pages"))
+        share = F.col("n") / F.col("n_pages")
+        is_common = F.when(F.col("is_prose"), share >= recurrence.prose_share).otherwise(
+            (share >= recurrence.layout_share) | (F.col("n") >= recurrence.layout_pages)
+        )
+        recurring = spread_join(counts.where(~is_page), sizes, ["host"], F.col("subtree"))
+        recurring = store(recurring.select("host", "subtree", is_common.alias("is_common")))
+        blocks = listed.select("host", "page_key", F.inline("subtrees")).drop("is_prose")
+        templates = (
+            spread_join(blocks, recurring, ["host", "subtree"], F.col("page_key"))
+            .where("is_common OR NOT in_article")
+            .groupBy("page_key")
+            .agg(F.collect_set("subtree").alias("templates"))
+        )
+        return scratch_table(templates, "site-templates")
+
+
+def _page_key() -> Column:
+    """The same for pages with the same host and markup."""
+    return F.unhex(F.md5(F.concat_ws(" ", _host(), text_or_empty("html")))).alias("page_key")
 
 
 def _host() -> Column:
@@ -92,18 +110,22 @@ def _host() -> Column:
 def _list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page, a hash of its article, and its distinct subtrees after one for the page."""
 
-    def describe(html: str) -> tuple[int, list[tuple[int, bool]]]:
+    def describe(html: str) -> tuple[int, list[tuple[int, bool, bool]]]:
         page = Page(html)
-        found = {e.subtree: e.tag in PROSE or page.share_of(e) > 0.5 for e in page.subtrees()}
+        blocks = page.subtrees()
         article = xxh64_intdigest(page.main_text().encode()) >> 1
-        return article, [(_WHOLE_PAGE, False), *found.items()]
+        large = {block for block in blocks if page.share_of(block) > 0.5}
+        inside = {block.subtree for block in page.article_blocks() | large}
+        found = {block.subtree: block.tag in PROSE or block in large for block in blocks}
+        subtrees = [(subtree, is_prose, subtree in inside) for subtree, is_prose in found.items()]
+        return article, [(_WHOLE_PAGE, False, False), *subtrees]
 
-    kind = pa.list_(pa.struct({"subtree": pa.int64(), "is_prose": pa.bool_()}))
+    kind = pa.list_(pa.struct({"subtree": "int64", "is_prose": "bool", "in_article": "bool"}))
     for batch in batches:
         for rows in (batch[part] for part in text_slices(batch["html"])):
             articles, subtrees = zip(*map(describe, rows["html"].tolist()))
-            columns = [rows["host"], pa.array(articles), pa.array(subtrees, kind)]
-            yield pa.record_batch(columns, ["host", "article", "subtrees"])
+            columns = [rows["host"], rows["page_key"], pa.array(articles), pa.array(subtrees, kind)]
+            yield pa.record_batch(columns, ["host", "page_key", "article", "subtrees"])
 
 
 def _strip(pages: pa.Array, templates: pa.Array) -> pa.Array:

@@ -40,6 +40,30 @@ def test_counting_alone_removes_a_hosts_template_and_only_on_that_host(spark, ei
     assert found[10].text == "The Daily Example\n\nalone\n\nPrinted in Heath"
 
 
+def test_the_templates_of_a_large_hosts_small_sections_are_removed(spark, either_join):
+    quote, box = "A sentence that some of the articles quote.", "<div>More on gardens</div>"
+    articles = [[prose(n), quote][: 1 + n % 2] for n in range(300)]
+    bodies = ["".join(f"<p>{paragraph}" for paragraph in own) for own in articles]
+    pages = [unmarked(*own) for own in articles[:10]]
+    pages += [f"<article>{body}{box}</article>" for body in bodies[10:20]]
+    pages += [f"<div>{body}</div><p>Translated by machine" for body in bodies[20:23]]
+    pages += [f"<div><p>{own[0]}</div><div><p>{''.join(own[1:])}</div>" for own in articles[23:30]]
+    pages += [f"<div>{body}</div>" for body in bodies[30:]]
+    rows = [(n, "https://news.example/", page) for n, page in enumerate(pages)]
+
+    found = by_id(extract_main_text(pages_of(spark, rows)), "page_id")
+    assert [found[n].text for n in range(300)] == ["\n\n".join(own) for own in articles]
+    assert [found[n].n_templates for n in range(300)] == [2] * 10 + [1] * 13 + [0] * 277
+
+
+def test_a_paragraph_that_other_pages_show_as_a_teaser_stays_in_its_own_article(spark):
+    pages = [f"<div><p>{prose(n)}</div><p>The lead" for n in range(4)]
+    pages += [f"<div><p>The lead<p>{prose(4)}</div>", *map(prose, range(5, 10))]
+    rows = [(n, "https://news.example/", page) for n, page in enumerate(pages)]
+    found = by_id(extract_main_text(pages_of(spark, rows)), "page_id")
+    assert (found[0].text, found[4].text) == (prose(0), f"The lead\n\n{prose(4)}")
+
+
 def test_copies_of_an_article_are_no_template(spark):
     rows = [(n, "http://a.example/", f"<div class=ad>{n}</div><div><p>Same<p>x") for n in range(9)]
     assert {row.text for row in extract_main_text(pages_of(spark, rows)).collect()} == {"Same\n\nx"}
