@@ -36,10 +36,10 @@ def obsolete_folders(warehouse: Warehouse, keep_versions: int) -> list[str]:
     kept = [newest, *map(warehouse.snapshot, {*recent, published_version(newest)})]
     obsolete = []
     for table in newest.all_tables():
-        needed = {part for snapshot in kept for part in snapshot.parts(table)}
+        needed = {part.folder for snapshot in kept for part in snapshot.parts(table)}
         obsolete += [
             f"{newest.location(table)}/{part.folder}"
             for part in newest.parts_on_storage(table)
-            if part not in needed and part.version <= newest.version
+            if part.folder not in needed and part.version <= newest.version
         ]
     return obsolete
