@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.functions.keys import key_bytes, key_text
 from meterhouse.functions.wallclock import DAY, MINUTE, SECOND, from_micros, to_micros, whole_units
 from meterhouse.operators.chains import chain_heads
 from meterhouse.operators.frames import add_up
-from meterhouse.operators.proximity import join_next
-from meterhouse.operators.ranking import first_per_key
+from meterhouse.operators.proximity import join_next, last_claimants
+from meterhouse.sources.scratch import materialize
 
 MAX_WAIT_SECONDS = 1800
 
@@ -50,23 +51,14 @@ def daily_peak_load(silver: DataFrame) -> DataFrame:
 
 def next_pickups(silver: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -> DataFrame:
     """For every trip, the next pickup in the zone where it ended, and the wait until then."""
-    arrivals = silver.select(
-        "trip_sk",
-        "dropoff_datetime",
-        F.col("dropoff_location_id").alias("zone"),
-        to_micros(F.col("dropoff_datetime")).alias("at"),
-    )
-    departures = silver.select(
-        F.col("trip_sk").alias("next_trip_sk"),
-        F.col("pickup_location_id").alias("zone"),
-        to_micros(F.col("pickup_datetime")).alias("at"),
-    )
+    arrivals = _stops(silver, "dropoff")
+    departures = _stops(silver, "pickup").withColumnRenamed("trip", "next_trip")
     reach = max_wait_seconds * SECOND
-    return join_next(arrivals, departures, ["zone"], "at", "next_trip_sk", reach).select(
-        "trip_sk",
+    return join_next(arrivals, departures, ["zone"], "at", "next_trip", reach).select(
+        key_text("trip").alias("trip_sk"),
         F.col("zone").alias("dropoff_location_id"),
-        "dropoff_datetime",
-        "next_trip_sk",
+        from_micros(F.col("at")).alias("dropoff_datetime"),
+        key_text("next_trip").alias("next_trip_sk"),
         (F.col("gap") / SECOND).alias("wait_seconds"),
     )
 
@@ -77,23 +69,32 @@ def cab_runs(silver: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -> Dat
     A pickup goes to the last of the cabs that were waiting for it. Every trip ends after it
     starts, so links only lead forward in time and cannot form a cycle.
     """
-    claims = next_pickups(silver, max_wait_seconds).where(F.isnotnull("next_trip_sk"))
-    links = first_per_key(claims, ["next_trip_sk"], [F.desc("dropoff_datetime"), "trip_sk"])
-    followers = chain_heads(links.selectExpr("next_trip_sk AS node", "trip_sk AS predecessor"))
-    lengths = followers.groupBy(F.col("head").alias("chain_sk")).count()
+    arrivals, departures = _stops(silver, "dropoff"), _stops(silver, "pickup")
+    trips = last_claimants(arrivals, departures, ["zone"], "at", "trip", max_wait_seconds * SECOND)
+    trips = materialize(trips.toDF("node", "predecessor"), "links")
+    heads = trips.where("predecessor IS NULL").selectExpr("node AS head", "0L AS distance")
+    followers = chain_heads(trips.where("predecessor IS NOT NULL"))
     return (
-        silver.join(followers.withColumnRenamed("node", "trip_sk"), "trip_sk", "left")
-        .select("trip_sk", F.coalesce("head", "trip_sk").alias("chain_sk"), "distance")
-        .join(lengths, "chain_sk", "left")
+        followers.unionByName(heads, allowMissingColumns=True)
+        .withColumn("chain_trips", F.count("*").over(Window.partitionBy("head")))
         .select(
-            "trip_sk",
-            "chain_sk",
-            (F.zeroifnull("distance") + 1).alias("chain_position"),
-            (F.zeroifnull("count") + 1).alias("chain_trips"),
+            F.coalesce(key_text("node"), key_text("head")).alias("trip_sk"),
+            key_text("head").alias("chain_sk"),
+            (F.col("distance") + 1).alias("chain_position"),
+            "chain_trips",
         )
     )
 
 
+def _stops(silver: DataFrame, end: str) -> DataFrame:
+    """Each `trip` with the `zone` of its 'pickup' or 'dropoff', and its instant `at`."""
+    return silver.select(
+        key_bytes("trip_sk").alias("trip"),
+        F.col(f"{end}_location_id").alias("zone"),
+        to_micros(F.col(f"{end}_datetime")).alias("at"),
+    )
+
+
 def _load_changes(silver: DataFrame) -> DataFrame:
     """For every instant `at`, the `trips` that start and the net `change` in trips under way.
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.analytics import demand, fleet, revenue, routes
 from meterhouse.model.layers import Layers
-from meterhouse.sources.scratch import materialize
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +63,9 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each trip's cab would have waited for the next fare where it stopped."""
-    return fleet.next_pickups(_movements(spark, data_dir))
+    return fleet.next_pickups(Layers(spark, data_dir).slim_silver)
 
 
 def trip_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of trips that one cab could have driven in a row."""
-    return fleet.cab_runs(_movements(spark, data_dir))
-
-
-def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and when each trip began and ended, stored for the jobs that read it many times."""
-    ends = ("pickup_location_id", "pickup_datetime", "dropoff_location_id", "dropoff_datetime")
-    return materialize(Layers(spark, data_dir).slim_silver.select("trip_sk", *ends), "movements")
+    return fleet.cab_runs(Layers(spark, data_dir).slim_silver)

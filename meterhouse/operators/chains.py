@@ -12,10 +12,11 @@ def chain_heads(links: DataFrame) -> DataFrame:
     The links must neither fork nor form cycles. Every pass lets each node take over the pointer of
     the node it points at, so a chain of n nodes takes log2(n) passes and never sits in one task. A
     node that has reached its head is `carried` into later passes only while it is pointed at.
+    The first pass reads the links three times, so they should come from a stored table.
     """
     columns = ("node", "head", "distance", "settled", "carried")
     pointers = links.selectExpr("node", "predecessor", "1L", "false", "false").toDF(*columns)
-    pointers, finished = materialize(pointers, "chains"), []
+    finished = []
     while not (pending := pointers.where("NOT settled")).isEmpty():
         finished.append(pointers.where("settled"))
         onward = pointers.selectExpr(

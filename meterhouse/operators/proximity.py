@@ -110,6 +110,33 @@ def close_pairs(
     return seekers.join(others.hint("merge"), "_cell").where(reduce(and_, conditions)).drop("_cell")
 
 
+def last_claimants(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, value: str, reach: int
+) -> DataFrame:
+    """`join_next` from the other side: each event's `value` and that of its last `claimant`.
+
+    Of the probes whose next event it is, that is the latest, and the lowest if several share the
+    instant. In the order used here it stands right before the event, so one shuffle finds it.
+    """
+    time, is_probe = F.col(at), F.col("_probe").isNotNull()
+    columns = (*keys, at, value)
+    both = union_all([events.select(*columns), probes.select(*columns, F.expr("true AS _probe"))])
+    # Events cross an edge along with the probes, as they may be what those probes claim.
+    both = both.withColumn("_block", _each_block(time, time + reach, reach))
+    in_turn = Window.partitionBy("_block", *keys).orderBy(
+        at, F.when(is_probe, F.col(value)).desc_nulls_last(), value
+    )
+    waited = time - F.lag(F.when(is_probe, time)).over(in_turn)
+    claimed = reduce(and_, map(F.isnotnull, keys), waited <= reach)
+    return (
+        # Shuffling first keeps the derived sort columns out of the shuffle.
+        both.repartition("_block", *keys)
+        .withColumn("claimant", F.when(claimed, F.lag(value).over(in_turn)))
+        .where(~is_probe & (F.col("_block") == _block_of(time, reach)))
+        .select(value, "claimant")
+    )
+
+
 def _block_of(time: Column, reach: int) -> Column:
     return whole_units(time, max(1, reach * _BLOCK_REACHES))
 
