@@ -4,31 +4,76 @@ A month reload merges copies within its month only, so it can store a trip a sec
 a month is withdrawn, a trip whose kept copy it held is lost even if another month's file has it.
 """
 
+from collections.abc import Callable, Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.wallclock import among_dates
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import by_date, to_fact, to_silver
-from meterhouse.operators.comparing import differing_groups
-from meterhouse.plans.steps import loading, write_fact
+from meterhouse.model.trips import by_date, starting_on, to_fact, to_silver
+from meterhouse.operators.comparing import differing_cells
+from meterhouse.plans.steps import loading
 from meterhouse.quality.gates import enforce_unique_keys
-from meterhouse.warehouse.store import Warehouse
-from meterhouse.warehouse.tables import FACT, RAW, SILVER
+from meterhouse.warehouse.store import Change, Warehouse
+from meterhouse.warehouse.tables import FACT, RAW, SILVER, Table
 
 
 def repair(warehouse: Warehouse) -> list[str]:
     """Derive silver and fact from all stored raw rows together, and name the months corrected.
 
-    Both tables change in one commit. No trip file is read, and a month that is right already is
-    not written again, so a second repair changes nothing. Corrections merged by key are undone.
+    Both tables change in one commit. No trip file is read, and only files that hold a wrong date
+    are written again, so a second repair changes nothing. Corrections merged by key are undone.
     """
     with loading(warehouse) as change:
         change.require(RAW)
-        rebuilt = to_silver(change.read(RAW), stored_dimensions(change))
-        if in_silver := differing_groups(rebuilt, change.read(SILVER), "source_month"):
-            corrected = rebuilt.where(F.col("source_month").isin(in_silver))
-            change.replace(SILVER, by_date(corrected, "pickup_date"), in_silver)
+        raw, dimensions = change.read(RAW), stored_dimensions(change)
+        in_silver = _correct(
+            change,
+            SILVER,
+            "pickup_date",
+            to_silver(raw, dimensions),
+            lambda days: to_silver(starting_on(raw, days), dimensions),
+        )
         facts = to_fact(change.read(SILVER))
-        if in_fact := differing_groups(facts, change.read(FACT), "source_month"):
-            write_fact(change, in_fact)
+        in_fact = _correct(change, FACT, "pickup_date_key", facts, lambda _: facts)
         enforce_unique_keys(change.read(FACT))
-    return sorted({*in_silver, *in_fact})
+    return sorted(in_silver | in_fact)
+
+
+def with_copies_before(repaired: DataFrame, before: DataFrame) -> DataFrame:
+    """Add to each repaired fact how many facts had its key before, as `copies_before`.
+
+    Keys are unique after a repair, so on a date whose keys it left alone each was there once.
+    """
+    day = "pickup_date_key"
+    keys = (facts.select("trip_sk", day) for facts in (repaired, before))
+    changed = among_dates(day, [value for (value,) in differing_cells(*keys, day)])
+    copies = before.where(changed).groupBy("trip_sk").agg(F.count("*").alias("copies_before"))
+    counted = repaired.where(changed).join(copies, "trip_sk", "left").fillna(0, ["copies_before"])
+    return counted.unionByName(repaired.where(~changed).withColumn("copies_before", F.expr("1L")))
+
+
+def _correct(
+    change: Change,
+    table: Table,
+    date_column: str,
+    right: DataFrame,
+    right_on: Callable[[Collection[date]], DataFrame],
+) -> set[str]:
+    """Replace the dates on which a table differs from the `right` rows, and name their months.
+
+    `right_on` gives at least the right rows of some dates, where that is cheaper than all of them.
+    """
+    wrong = differing_cells(right, change.read(table), "source_month", date_column)
+    if not wrong:
+        return set()
+    months, days = map(set, zip(*wrong))
+    on_wrong_day = among_dates(date_column, days)
+    stale = change.read_parts(table, change.parts(table, months)).where(on_wrong_day)
+    files = [file_id for (file_id,) in stale.select("file_id").distinct().collect()]
+    sound = change.retire(table, files).where(~on_wrong_day.eqNullSafe(True)).drop("file_id")
+    corrected = right_on(days).where(on_wrong_day & F.col("source_month").isin(months))
+    change.append(table, sound.unionByName(by_date(corrected, date_column)))
+    return months
