@@ -28,11 +28,20 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 
 def linear_score(
-    model: GeneralizedLinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+    model: GeneralizedLinearRegressionModel | LogisticRegressionModel,
+    features: Sequence[str],
+    hourly: str | None = None,
 ) -> Column:
-    """A model's weighted sum as arithmetic, which spares building a vector for every row."""
-    weights = model.coefficients.toArray().tolist()
-    terms = (f"{weight!r}D * {as_number(feature)}" for weight, feature in zip(weights, features))
+    """A model's weighted sum as arithmetic, which spares building a vector for every row.
+
+    If `per_hour(hourly)` followed the features, the hour's weight is looked up. A term for each
+    hour would make the generated code too long for the JVM to compile.
+    """
+    weights = [f"{weight!r}D" for weight in model.coefficients.toArray().tolist()]
+    terms = [f"{weight} * {as_number(feature)}" for weight, feature in zip(weights, features)]
+    if hourly:
+        by_hour = f"array(0D, {', '.join(weights[len(features) :])})"
+        terms.append(f"ifnull(get({by_hour}, int(pickup_hour)), 0) * {as_number(hourly)}")
     return F.expr(" + ".join(terms)) + model.intercept
 
 

@@ -8,11 +8,11 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingInput
-from meterhouse.learning.features import feature_vector, linear_score, per_hour
+from meterhouse.learning.features import as_number, feature_vector, linear_score, per_hour
 from meterhouse.model.cleaning import MINUTES_RANGE
 from meterhouse.model.trips import ROUTE
 from meterhouse.operators.joins import look_up
@@ -29,11 +29,15 @@ PRIOR_TRIPS = 10
 
 @dataclass(frozen=True)
 class Target:
-    """A fact column to predict, the SQL expressions to predict it from, and its possible range."""
+    """A fact column to predict, the SQL expressions to predict it from, and its possible range.
+
+    The effect of the expression `hourly` is learned for each hour of the day.
+    """
 
     label: str
     features: tuple[str, ...]
     bounds: tuple[float, float]
+    hourly: str | None = None
 
 
 FARE = Target(
@@ -58,9 +62,9 @@ DURATION = Target(
         "log1p(trip_distance)",
         "trip_distance = 0",
         "IF(weekday(pickup_date_key) >= 5, log1p(trip_distance), 0)",
-        *per_hour("log1p(trip_distance)"),
     ),
     MINUTES_RANGE,
+    hourly="log1p(trip_distance)",
 )
 
 
@@ -82,23 +86,26 @@ class RouteRegression:
         solver = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=1e-4)
         error = label - typical
         for _ in range(REWEIGHTINGS):
-            median_error = examples.agg(F.percentile_approx(F.abs(error), 0.5)).first()[0]
+            errors = examples.select(F.abs(error).alias("error"))
+            median_error = errors.agg(F.percentile_approx("error", 0.5)).first()[0]
             limit = F.lit(HUBER_ERRORS * median_error or 1.0)
-            weight = (limit / F.greatest(F.abs(error), limit)).alias("weight")
-            linear = solver.fit(
-                examples.select(label.alias("label"), weight, feature_vector(target.features))
-            )
-            error = label - linear_score(linear, target.features)
+            weight = limit / F.greatest(F.abs(error), limit)
+            linear = solver.fit(_condensed(examples, label, weight, target))
+            error = label - linear_score(linear, target.features, target.hourly)
         trust = F.count("*") / (F.count("*") + PRIOR_TRIPS)
-        corrections = examples.groupBy(*ROUTE).agg(
-            (trust * F.percentile_approx(error, 0.5, 1000)).alias("correction")
+        # Errors are selected first, as Spark does not compile an expression inside a percentile.
+        corrections = (
+            examples.select(*ROUTE, error.alias("error"))
+            .groupBy(*ROUTE)
+            .agg((trust * F.percentile_approx("error", 0.5, 1000)).alias("correction"))
         )
         return cls(target, linear, materialize(corrections, "route-corrections"))
 
     def predict(self, fact: DataFrame, column: str) -> DataFrame:
         """Add the prediction. On a route that training never saw it is the linear part alone."""
         lowest, highest = (F.lit(float(bound)) for bound in self.target.bounds)
-        corrected = linear_score(self.linear, self.target.features) + F.zeroifnull("correction")
+        score = linear_score(self.linear, self.target.features, self.target.hourly)
+        corrected = score + F.zeroifnull("correction")
         return look_up(fact, self.corrections, list(ROUTE), "left").select(
             *fact.columns, F.least(F.greatest(corrected, lowest), highest).alias(column)
         )
@@ -112,3 +119,32 @@ class RouteRegression:
     def load(cls, spark: SparkSession, target: Target, folder: str) -> "RouteRegression":
         linear = GeneralizedLinearRegressionModel.load(f"{folder}/linear")
         return cls(target, linear, spark.read.parquet(f"{folder}/corrections"))
+
+
+def _condensed(examples: DataFrame, label: Column, weight: Column, target: Target) -> DataFrame:
+    """Two weighted examples in place of all that have the same features, for the same fit.
+
+    Least squares needs only the total weight, mean and spread of their labels, and two labels a
+    standard deviation either side of the mean have all three.
+    """
+    inputs = {f"feature_{n}": as_number(feature) for n, feature in enumerate(target.features)}
+    features = list(inputs)
+    if target.hourly:
+        inputs |= {"hourly": as_number(target.hourly), "pickup_hour": "pickup_hour"}
+        features += per_hour("hourly")
+    values = (F.expr(value).alias(name) for name, value in inputs.items())
+    groups = (
+        examples.select(*values, label.alias("label"), weight.alias("weight"))
+        .groupBy(*inputs)
+        .agg(
+            F.expr("sum(weight) / 2 AS half"),
+            F.expr("sum(weight * label) / sum(weight) AS mean"),
+            F.expr("sum(weight * label * label) / sum(weight) AS mean_square"),
+        )
+    )
+    spread = "sqrt(greatest(mean_square - mean * mean, 0))"
+    return materialize(groups, "examples").select(
+        F.expr(f"explode(array(mean - {spread}, mean + {spread})) AS label"),
+        F.col("half").alias("weight"),
+        feature_vector(features),
+    )
