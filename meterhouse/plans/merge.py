@@ -2,33 +2,46 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.keys import nulls_last_key
+from meterhouse.functions.keys import key_bytes, key_text, nulls_last_key
+from meterhouse.functions.wallclock import among_dates
 from meterhouse.model.dimensions import stored_dimensions
 from meterhouse.model.trips import (
     COPY_PREFERENCE,
     FACT_KEYS,
-    by_date,
     keep_dates_of,
     silver_to_store,
     to_fact,
     to_quarantine,
     with_fact_names,
 )
+from meterhouse.operators.frames import union_all
 from meterhouse.plans.steps import forget_origins, loading
 from meterhouse.warehouse.store import Change, Warehouse
 from meterhouse.warehouse.tables import FACT, QUARANTINE, RAW, SILVER, Table
 
-# The stored trips that the latest merge met again, and the file that held the losing copy.
+# The stored trips that the latest merge met again, and the files that held the two copies.
 MERGE_MATCHES = Table(
-    "last_merge_matches", {"trip_sk": "string", "updated": "boolean", "losing_file": "string"}
+    "last_merge_matches",
+    {
+        "trip_sk": "string",
+        "pickup_date_key": "date",
+        "updated": "boolean",
+        "new_file": "string",
+        "stored_file": "string",
+    },
 )
 
+# Up to this many losing copies are sent to every task, so that their files need no shuffle.
+MAX_BROADCAST_LOSERS = 50_000
+
 # Two facts with one key can differ in these columns only; the key fixes all the others.
 _COMPARED = tuple(FACT_KEYS.get(column, column) for column in COPY_PREFERENCE)
 
+_DATE = FACT_KEYS["pickup_date"]
+
 # Given an arriving and a stored copy as comparable values, whether the arriving one takes over.
 Policy = Callable[[Column, Column], Column]
 
@@ -86,27 +99,61 @@ def _merge(change: Change, table: Table, trips: DataFrame, takes_over: Policy) -
     if stored_parts and new_parts:
         sides = (with_fact_names(change.read_parts(table, p)) for p in (new_parts, stored_parts))
         matches = change.append(MERGE_MATCHES, _match_copies(*sides, takes_over))
-        _drop_losers(change, table, matches.selectExpr("trip_sk", "losing_file AS file_id"))
+        _drop_losers(change, table, _losers(matches, takes_over))
     return arrived
 
 
 def _match_copies(arrived: DataFrame, stored: DataFrame, takes_over: Policy) -> DataFrame:
     """A row of `MERGE_MATCHES` for every stored trip whose key has arrived again."""
+    may_match, key = _sharing_keys(arrived, keep_dates_of(stored, arrived)), ["key", _DATE]
 
     def copies(facts: DataFrame, side: str) -> DataFrame:
-        compared = facts.select("trip_sk", nulls_last_key(*_COMPARED), "file_id")
-        return compared.toDF("trip_sk", f"{side}_copy", f"{side}_file")
+        compared = key_bytes("trip_sk"), _DATE, nulls_last_key(*_COMPARED), "file_id"
+        return facts.where(may_match).select(*compared).toDF(*key, f"{side}_copy", f"{side}_file")
 
     return (
         copies(arrived, "new")
-        .join(copies(keep_dates_of(stored, arrived), "stored"), "trip_sk")
+        .join(copies(stored, "stored"), key)
+        .withColumn("trip_sk", key_text("key"))
         .withColumn("updated", takes_over(F.col("new_copy"), F.col("stored_copy")))
-        .withColumn("losing_file", F.expr("IF(updated, stored_file, new_file)"))
     )
 
 
+def _sharing_keys(arrived: DataFrame, stored: DataFrame) -> Column:
+    """A filter for the files and dates in which the sides share keys. Only hashes are shuffled."""
+    digest = F.xxhash64("trip_sk").alias("digest")
+    new = arrived.select(digest, _DATE, F.col("file_id").alias("new"))
+    shared = new.join(stored.select(digest, F.col("file_id").alias("stored")), "digest")
+    places = shared.select(F.explode(F.array("new", "stored")), _DATE).distinct().collect()
+    files, days = {file_id for file_id, _ in places}, {day for _, day in places}
+    return F.col("file_id").isin(files) & among_dates(_DATE, days)
+
+
+def _losers(matches: DataFrame, takes_over: Policy) -> DataFrame:
+    """The key, date and `file_id` of the copy that has to go, for each of the `MERGE_MATCHES`."""
+    stored_loses = F.col("updated")
+    if takes_over is latest_wins:
+        # What is not updated is equal, so it may as well leave a file that is rewritten anyway.
+        rewritten = matches.where("updated").select("stored_file").distinct().collect()
+        stored_loses = F.col("stored_file").isin([file_id for (file_id,) in rewritten])
+    file_id = F.when(stored_loses, F.col("stored_file")).otherwise(F.col("new_file"))
+    return matches.select("trip_sk", _DATE, file_id.alias("file_id"))
+
+
 def _drop_losers(change: Change, table: Table, losers: DataFrame) -> None:
-    if stale := [file_id for (file_id,) in losers.select("file_id").distinct().collect()]:
-        survivors = change.retire(table, stale).join(losers, losers.columns, "left_anti")
-        date_column = "pickup_date" if table is SILVER else FACT_KEYS["pickup_date"]
-        change.append(table, by_date(survivors, date_column))
+    """Write the losers' files again without them, keeping each file to a few dates."""
+    date_column = "pickup_date" if table is SILVER else _DATE
+    losers = losers.withColumnRenamed(_DATE, date_column)
+    if not (stale := dict(losers.groupBy("file_id").count().collect())):
+        return
+    retired = change.retire(table, stale)
+    if sum(stale.values()) <= MAX_BROADCAST_LOSERS:
+        survivors = retired.join(F.broadcast(losers), losers.columns, "left_anti")
+    else:
+        survivors = (
+            union_all([retired, losers.withColumn("lost", F.lit(True))])
+            .repartitionByRange(date_column, "trip_sk")
+            .withColumn("lost", F.max("lost").over(Window.partitionBy(*losers.columns)))
+            .where(F.isnull("lost"))
+        )
+    change.append(table, survivors)
