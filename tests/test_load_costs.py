@@ -1,8 +1,9 @@
 """Loads and repairs move only the rows that they have to."""
 
-from meterhouse.model.trips import silver_to_store, to_silver
+from meterhouse.model.trips import silver_to_store, to_fact, to_silver
 from meterhouse.plans.repair import repair, with_copies_before
 from meterhouse.plans.steps import build_tables
+from meterhouse.quality.differences import rebuild_differences
 from meterhouse.warehouse.tables import FACT
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import shuffles
@@ -26,3 +27,9 @@ def test_a_repair_keeps_the_files_of_a_months_sound_dates(spark, empty_warehouse
     assert repaired.inputFiles() == sound.inputFiles()
     counted = with_copies_before(repaired, change.read(FACT))
     assert rows_of(counted.select("copies_before")) == [(1,)]
+
+
+def test_dates_that_equal_a_rebuild_are_not_shuffled_by_key(spark, dimensions):
+    raw = raw_frame(spark, EDGE_CASES.values())
+    differences = rebuild_differences(to_fact(to_silver(raw, dimensions)), raw, dimensions)
+    assert shuffles(differences) == 0 and differences.isEmpty()
