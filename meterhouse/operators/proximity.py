@@ -47,35 +47,33 @@ def join_next(
     """A forward as-of join: give each probe its key's first event from 0 to `reach` later.
 
     Adds the event's `value`, the lowest if several share the instant, and the `gap` to it. Both
-    are null without such an event.
+    are null without such an event. Probes and events meet in one shuffle.
     """
     time = F.col(at)
-    instants = (
-        union_all([probes.select(*keys, at), events.select(*keys, at, value)])
-        .groupBy(at, *keys)
-        .agg(F.min(value).alias(value))
+    both = union_all(
+        [
+            probes.withColumn("_block", _block_of(time, reach)),
+            events.select(
+                *keys, at, value, _each_block(time - reach, time, reach).alias("_block")
+            ).withColumn("_event", F.lit(True)),
+        ]
     )
-    is_event = F.col(value).isNotNull()
     from_here_on = (
         Window.partitionBy("_block", *keys)
-        .orderBy(time.desc())
+        .orderBy(time.desc(), F.desc_nulls_last(value))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    seen_from = F.when(is_event, time - reach).otherwise(time)
-    answers = (
-        instants.withColumn("_block", _each_block(seen_from, time, reach))
-        .select(
-            *keys,
-            at,
-            "_block",
-            F.last(value, ignorenulls=True).over(from_here_on).alias(value),
-            (F.min(F.when(is_event, time)).over(from_here_on) - time).alias("gap"),
-        )
-        .where((F.col("_block") == _block_of(time, reach)) & (F.col("gap") <= reach))
-        .drop("_block")
+    answers = both.withColumns(
+        {
+            "_next": F.last(value, ignorenulls=True).over(from_here_on),
+            "gap": F.min(F.when(F.isnotnull(value), time)).over(from_here_on) - time,
+        }
     )
-    return probes.join(answers.hint("merge"), [at, *keys], "left").select(
-        *probes.columns, value, "gap"
+    found = reduce(and_, map(F.isnotnull, keys), F.col("gap") <= reach)
+    return answers.where(F.isnull("_event")).select(
+        *probes.columns,
+        F.when(found, F.col("_next")).alias(value),
+        F.when(found, F.col("gap")).alias("gap"),
     )
 
 

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from meterhouse.operators.proximity import last_claimants
+from meterhouse.operators.proximity import join_next, last_claimants
 from tests.support.compare import rows_of
 from tests.support.plans import shuffles
 from tests.support.trips import frame
@@ -27,3 +27,11 @@ def test_each_event_goes_to_its_last_claimant_in_one_shuffle(spark, reach):
     result = last_claimants(*sides, ["k"], "t", "v", reach)
     assert shuffles(result) == 1
     assert rows_of(result) == list(claimants.items())
+
+
+def test_the_next_event_takes_one_shuffle_and_never_matches_null(spark):
+    probes = frame(spark, "k string, t bigint", [("a", 5), ("a", None), (None, 5)])
+    events = frame(spark, LAYOUT, [("a", 6, None), ("a", 7, 1), ("a", None, 2), (None, 6, 3)])
+    result = join_next(probes, events, ["k"], "t", "v", 3)
+    assert shuffles(result) == 1
+    assert rows_of(result) == [("a", 5, 1, 2), ("a", None, None, None), (None, 5, None, None)]
