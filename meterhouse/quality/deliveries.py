@@ -42,7 +42,11 @@ def file_manifest(feed: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Per file month and raw column: nulls, exact distinct values and extremes, in one scan."""
+    """Per file month and raw column: nulls, exact distinct values and extremes, in one scan.
+
+    Times that differ only in their whole seconds share a group, with a bit for each second. So a
+    task keeps an entry per minute and fraction of a second, instead of one for nearly every row.
+    """
     names = [name for name in RAW.columns if name != "source_month"]
 
     def cell(position: int, name: str) -> Column:
@@ -54,18 +58,25 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     is_null = F.least(*map(F.isnull, _SLOTS.values()))
     number = F.coalesce("real", F.col("whole").cast("double"))
+    second = F.zeroifnull(F.second("time"))
+    minute = (F.col("time") - second * F.expr("INTERVAL 1 SECOND")).alias("time")
     return (
         raw.select("source_month", F.inline(F.array(*(cell(*each) for each in enumerate(names)))))
-        .groupBy("source_month", "position", *_SLOTS.values())
-        .agg(F.count("*").alias("rows"))
+        .groupBy("source_month", "position", "whole", "real", minute)
+        .agg(
+            F.count("*").alias("rows"),
+            F.bit_or(F.call_function("shiftleft", F.expr("1L"), second)).alias("seconds"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
         .groupBy("source_month", F.lit(names)[F.col("position")].alias("column_name"))
         .agg(
             F.sum("rows").alias("row_count"),
             sum_if_or_zero(is_null, "rows").alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.when(is_null, 0).otherwise(F.bit_count("seconds"))).alias("distinct_count"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
-            F.min("time").alias("min_time"),
-            F.max("time").alias("max_time"),
+            F.min("first_time").alias("min_time"),
+            F.max("last_time").alias("max_time"),
         )
     )
