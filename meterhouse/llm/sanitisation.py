@@ -55,7 +55,12 @@ _TERM = re.compile(r"(?<![^\W_])[^\W_]+")
 # Up to this many terms are found sooner one by one than by splitting the whole text.
 _FEW_TERMS = 64
 _COUNTING_BYTES = 4 << 20
-_SCREEN_BITS = 1 << 26
+_SCREEN_BITS_PER_VALUE = 128
+_MAX_SCREEN_BITS = 1 << 28
+_SCREEN_PROBES = 4
+# Bounds on the list of common terms that every task is given.
+_MAX_COMMON_TERMS = 500_000
+_MAX_COMMON_CHARS = 24
 _SPARK_HASH_SEED = 42
 
 
@@ -86,7 +91,7 @@ def disclosures(documents: DataFrame, policy: Policy = POLICY) -> DataFrame:
 
 def masking_edits(documents: DataFrame) -> DataFrame:
     """`doc_id`, `text` and the `edits` that mask its identifiers, for the rows that hold any."""
-    edits = _rewritten(F.col("row.text"), F.array().cast("array<string>"))["spans"]
+    edits = _rewritten(F.col("row.text"), F.array().cast("array<string>"), None)["spans"]
     return _holders(documents.select("doc_id", "text")).select("row.*", edits.alias("edits"))
 
 
@@ -106,61 +111,75 @@ def _holders(documents: DataFrame) -> DataFrame:
 
 
 def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each `row` with its text replaced, and the `spans` that were."""
+    """Each `row` with its text replaced, and the `spans` that were.
+
+    A text's revealing terms are those that pass the screen, less the few that pass it by chance.
+    These are found by an exact join, and only a text that holds one is shuffled to learn of them.
+    """
     text_key = F.md5(text_or_empty()).alias("text_key")
     with working_tables(documents.sparkSession, "term-search") as store:
         with _revelations(documents, policy) as (_, pairs):
             revealing = store(pairs.select("term").distinct())
-        screen = _screen_for(revealing)
-        terms = documents.select(text_key, text_or_empty().alias("text")).mapInArrow(
-            partial(_terms_by_text, screen=screen), "text_key string, term string"
+        screen = _screen_for(revealing, "term")
+        terms = store(
+            documents.select(text_key, text_or_empty().alias("text")).mapInArrow(
+                partial(_terms_by_text, screen=screen), "text_key string, term string"
+            )
         )
-        present = spread_join(store(terms), revealing, ["term"], F.col("text_key"))
-        present = present.groupBy("text_key").agg(F.collect_set("term").alias("revealing"))
-        present = scratch_table(present, "revealing-terms")
-    row, suspect = F.struct("*").alias("row"), _may_hold_terms(screen)
+        harmless = store(terms.select("term").distinct().join(revealing, "term", "left_anti"))
+        spared = spread_join(terms, harmless, ["term"], F.col("text_key"))
+        spared = spared.groupBy("text_key").agg(F.collect_set("term").alias("spared"))
+        spared = scratch_table(spared, "spared-terms")
+    row = F.struct("*").alias("row")
+    suspect = per_text(
+        partial(_passes, _screen_for(spared, "text_key")), F.md5(text_or_empty()), "boolean"
+    )
     # Copies of a text share a key. Adaptive execution splits a partition that they crowd.
     keyed = documents.where(suspect).select(row, text_key)
-    marked = keyed.join(broadcast_if_small(present), "text_key", "left").select("row", "revealing")
+    marked = keyed.join(broadcast_if_small(spared), "text_key", "left").select("row", "spared")
     return (
         marked.union(documents.where(~suspect).select(row, F.array().cast("array<string>")))
-        .withColumn("new", _rewritten(text_or_empty("row.text"), F.col("revealing")))
+        .withColumn("new", _rewritten(text_or_empty("row.text"), F.col("spared"), screen))
         .withColumn("text", F.when(F.col("row.text").isNotNull(), F.col("new.text")))
         .select(F.col("row").withField("text", F.col("text")).alias("row"), "new.spans")
     )
 
 
-def _screen_for(terms: DataFrame) -> Broadcast:
-    """A bitmap of fixed size with a bit set for the hash of each `term`.
-
-    It keeps most other terms, and the texts that hold only those, out of the shuffles. It lets
-    every listed term through, and the join behind it drops those that pass by chance.
-    """
-    bits = terms.select(F.pmod(F.xxhash64("term"), F.lit(_SCREEN_BITS)).cast("int").alias("bit"))
+def _screen_for(table: DataFrame, column: str) -> Broadcast:
+    """A Bloom filter of bounded size that lets every text in a stored table's column through."""
+    places = min((table.count() + 1) * _SCREEN_BITS_PER_VALUE, _MAX_SCREEN_BITS) // 64
+    digest = F.xxhash64(column)
+    start, step = F.shiftrightunsigned(digest, 32), digest.bitwiseAND(0xFFFFFFFF)
+    probes = [(start + probe * step) % (places * 64) for probe in range(_SCREEN_PROBES)]
     filled = (
-        bits.groupBy(F.expr("bit div 64").alias("place"))
+        table.select(F.explode(F.array(*probes).cast("array<int>")).alias("bit"))
+        .groupBy(F.expr("int(bit div 64)").alias("place"))
         .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits"))
         .toArrow()
     )
-    screen = np.zeros(_SCREEN_BITS // 64, np.int64)
+    screen = np.zeros(places, np.int64)
     screen[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return terms.sparkSession.sparkContext.broadcast(screen)
+    return table.sparkSession.sparkContext.broadcast(screen)
 
 
-def _passes(screen: Broadcast, terms: pa.Array) -> np.ndarray:
-    spellings = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+def _passes(screen: Broadcast, values: pa.Array) -> np.ndarray:
+    spellings = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = map(xxh64_intdigest, spellings, repeat(_SPARK_HASH_SEED))
-    bits = (np.fromiter(hashes, np.uint64, len(terms)) % _SCREEN_BITS).astype(np.int64)
-    return (screen.value[bits // 64] >> (bits % 64) & 1).astype(bool)
+    digests = np.fromiter(hashes, np.uint64, len(values))
+    start, step = (digests >> 32).astype(np.int64), (digests & 0xFFFFFFFF).astype(np.int64)
+    bits = (start + np.arange(_SCREEN_PROBES)[:, None] * step) % (len(screen.value) * 64)
+    return (screen.value[bits // 64] >> (bits % 64) & 1).all(axis=0)
 
 
-def _may_hold_terms(screen: Broadcast) -> Column:
-    def test(texts: pa.Array) -> np.ndarray:
-        words = Words.terms_of(texts)
-        owners = words.owners[_passes(screen, words.vocabulary)[words.ids]]
-        return np.bincount(owners, minlength=len(texts)) > 0
-
-    return per_text(test, text_or_empty(), "boolean")
+def _passing_terms(screen: Broadcast | None, texts: pa.Array) -> list[set[str]]:
+    """For each text, those of its terms and their generalised forms that pass the screen."""
+    found = [set() for _ in range(len(texts))]
+    if screen is not None:
+        entries, owners, ids = _terms_and_stems(texts)
+        passing = _passes(screen, entries)[ids]
+        for owner, term in zip(owners[passing], entries.take(ids[passing]).tolist()):
+            found[owner].add(term)
+    return found
 
 
 @contextmanager
@@ -185,8 +204,9 @@ def _revelations(documents: DataFrame, policy: Policy) -> Iterator[tuple[DataFra
             .agg(F.sum("n").alias("n_term"))
             .join(held.select("term").distinct(), "term")
         )
+        rare = store(_without_common_terms(held, terms, circles, n_documents, policy))
         revealing = store(
-            spread_join(held, terms, ["term"], F.col("text_key"))
+            spread_join(rare, terms, ["term"], F.col("text_key"))
             .join(broadcast_if_small(circles), "text_key")
             # Not counted are pairs that would fall short even in all of the entity's documents.
             .where(share("n_entity") >= policy.max_disclosure)
@@ -199,6 +219,29 @@ def _revelations(documents: DataFrame, policy: Policy) -> Iterator[tuple[DataFra
         yield entities.select("entity", "circle"), revealing
 
 
+def _without_common_terms(
+    held: DataFrame, terms: DataFrame, circles: DataFrame, n_documents: int, policy: Policy
+) -> DataFrame:
+    """The pairs of text and term, less most whose term is too common to reveal any of its entities.
+
+    A term can only reveal an entity of n documents if it is in at most n * (N / n)^(1 - share) of
+    all N. The commonest terms are few and make up most pairs, so they are tested before the join.
+    """
+    total = terms.agg(F.sum("n_term")).first()[0] or 0
+    common = terms.where(
+        (F.col("n_term") > total / _MAX_COMMON_TERMS) & (F.length("term") <= _MAX_COMMON_CHARS)
+    )
+    widest = F.max("n_entity")
+    ceiling = widest * F.pow(n_documents / widest, 1 - policy.max_disclosure) + 1
+    ceilings = circles.groupBy("text_key").agg(ceiling.alias("ceiling"))
+    return (
+        held.join(broadcast_if_small(ceilings), "text_key")
+        .join(F.broadcast(common), "term", "left")
+        .where(F.zeroifnull("n_term") <= F.col("ceiling"))
+        .select(*held.columns)
+    )
+
+
 def _circles(mentions: DataFrame, store: Callable) -> tuple[DataFrame, DataFrame]:
     """Each entity with its `circle`, a digest of the texts that it is in, and each circle's texts.
 
@@ -296,19 +339,22 @@ def _with_placeholders(identifiers: list[Span]) -> list[Replacement]:
     return [(kind, start, end, f"[{kind.upper()}]") for kind, start, end in identifiers]
 
 
-def _rewritten(text: Column, revealing: Column) -> Column:
-    """A text's `spans`, given the revealing terms that it holds, and the `text` without them."""
+def _rewritten(text: Column, spared: Column, screen: Broadcast | None) -> Column:
+    """A text's `spans` and the `text` without them. Terms that pass the screen go unless spared."""
     kind = pa.struct({"spans": _ARROW_SPANS, "text": pa.string()})
 
-    def rewrite(text: pa.Scalar, terms: pa.Scalar) -> tuple[list[Replacement], str]:
-        spans = _spans(text.as_py(), set(terms.as_py() or ()))
+    def rewrite(text: pa.Scalar, terms: pa.Scalar, passing: set[str]) -> tuple[list, str]:
+        spans = _spans(text.as_py(), passing.difference(terms.as_py() or ()))
         return spans, _replaced(text.as_py(), spans)
 
     def apply(texts: pa.Array, terms: pa.Array) -> pa.Array:
-        parts = (map(rewrite, texts[part], terms[part]) for part in text_slices(texts))
+        parts = (
+            map(rewrite, texts[part], terms[part], _passing_terms(screen, texts[part]))
+            for part in text_slices(texts)
+        )
         return pa.concat_arrays([pa.array(part, kind) for part in parts])
 
-    return F.arrow_udf(apply, f"struct<spans:{SPANS},text:string>")(text, revealing)
+    return F.arrow_udf(apply, f"struct<spans:{SPANS},text:string>")(text, spared)
 
 
 def _spans(text: str, revealing: set[str]) -> list[Replacement]:

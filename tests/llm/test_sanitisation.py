@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterhouse.llm import queries
+from meterhouse.llm import queries, sanitisation
 from meterhouse.llm.identifiers import find_identifiers
 from meterhouse.llm.sanitisation import Policy, disclosures, find_personal_data, sanitise
 from tests.llm.support import (
@@ -173,3 +173,12 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir):
             if match[0].lower() in revealing
         ]
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans + terms)
+
+
+def test_terms_that_pass_a_crowded_screen_by_chance_are_spared(spark, monkeypatch, either_join):
+    monkeypatch.setattr(sanitisation, "_MAX_SCREEN_BITS", 64)
+    names = " ".join(f"q{n}" for n in range(80))
+    texts = [f"the market {names} {PHONE}", *["the market"] * 20]
+    rows = by_id(sanitise(documents_of(spark, texts)))
+    assert rows[0].text == f"the market {'[REMOVED] ' * 80}[PHONE]"
+    assert [rows[n].text for n in range(1, 21)] == texts[1:]
