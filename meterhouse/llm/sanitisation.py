@@ -26,7 +26,14 @@ from xxhash import xxh64_intdigest
 from meterhouse.llm.arrays import Words, distinct_pairs, per_text, text_slices
 from meterhouse.llm.columns import text_or_empty
 from meterhouse.llm.identifiers import TELLTALE, Span, find_identifiers
-from meterhouse.llm.tables import broadcast_if_small, scratch_table, spread_join, working_tables
+from meterhouse.llm.tables import (
+    broadcast_if_small,
+    is_small,
+    scratch_table,
+    spread_join,
+    working_tables,
+)
+from meterhouse.operators.bloom import BITS_PER_KEY, BloomFilter
 
 
 @dataclass(frozen=True)
@@ -130,24 +137,37 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
         spared = spread_join(terms, harmless, ["term"], F.col("text_key"))
         spared = spared.groupBy("text_key").agg(F.collect_set("term").alias("spared"))
         spared = scratch_table(spared, "spared-terms")
-    row = F.struct("*").alias("row")
-    suspect = per_text(
-        partial(_passes, _screen_for(spared, "text_key")), F.md5(text_or_empty()), "boolean"
-    )
-    # Copies of a text share a key. Adaptive execution splits a partition that they crowd.
-    keyed = documents.where(suspect).select(row, text_key)
-    marked = keyed.join(broadcast_if_small(spared), "text_key", "left").select("row", "spared")
     return (
-        marked.union(documents.where(~suspect).select(row, F.array().cast("array<string>")))
+        _with_spared(documents.select(F.struct("*").alias("row"), text_key), spared)
         .withColumn("new", _rewritten(text_or_empty("row.text"), F.col("spared"), screen))
-        .withColumn("text", F.when(F.col("row.text").isNotNull(), F.col("new.text")))
+        .withColumn("text", F.coalesce("new.text", F.col("row.text").cast("string")))
         .select(F.col("row").withField("text", F.col("text")).alias("row"), "new.spans")
     )
 
 
+def _with_spared(keyed: DataFrame, spared: DataFrame) -> DataFrame:
+    """Each `row` with the terms `spared` in its text, from a stored table of few of the texts.
+
+    This stays in the JVM. Each further Python step of a task takes a worker of its own, with its
+    own copy of the batch, and the executor keeps that worker afterwards.
+    """
+    if is_small(spared):
+        return keyed.join(F.broadcast(spared), "text_key", "left").select("row", "spared")
+    keys = BloomFilter.build(spared, "text_key", _screen_bits(spared) // BITS_PER_KEY)
+    keys = keys._replace(blocks=F.broadcast(keys.blocks))
+    flagged = keys.flag_members(keyed, "text_key", "suspect")
+    # Copies of a text share a key. Adaptive execution splits a partition that they crowd.
+    marked = flagged.where("suspect").join(spared, "text_key", "left").select("row", "spared")
+    return marked.union(flagged.where("NOT suspect").select("row", F.array().cast("array<string>")))
+
+
+def _screen_bits(table: DataFrame) -> int:
+    return min((table.count() + 1) * _SCREEN_BITS_PER_VALUE, _MAX_SCREEN_BITS)
+
+
 def _screen_for(table: DataFrame, column: str) -> Broadcast:
     """A Bloom filter of bounded size that lets every text in a stored table's column through."""
-    places = min((table.count() + 1) * _SCREEN_BITS_PER_VALUE, _MAX_SCREEN_BITS) // 64
+    places = _screen_bits(table) // 64
     digest = F.xxhash64(column)
     start, step = F.shiftrightunsigned(digest, 32), digest.bitwiseAND(0xFFFFFFFF)
     probes = [(start + probe * step) % (places * 64) for probe in range(_SCREEN_PROBES)]
@@ -340,12 +360,15 @@ def _with_placeholders(identifiers: list[Span]) -> list[Replacement]:
 
 
 def _rewritten(text: Column, spared: Column, screen: Broadcast | None) -> Column:
-    """A text's `spans` and the `text` without them. Terms that pass the screen go unless spared."""
+    """A text's `spans` and, if it has any, the `text` without them.
+
+    Terms that pass the screen go unless spared.
+    """
     kind = pa.struct({"spans": _ARROW_SPANS, "text": pa.string()})
 
-    def rewrite(text: pa.Scalar, terms: pa.Scalar, passing: set[str]) -> tuple[list, str]:
+    def rewrite(text: pa.Scalar, terms: pa.Scalar, passing: set[str]) -> tuple[list, str | None]:
         spans = _spans(text.as_py(), passing.difference(terms.as_py() or ()))
-        return spans, _replaced(text.as_py(), spans)
+        return spans, _replaced(text.as_py(), spans) if spans else None
 
     def apply(texts: pa.Array, terms: pa.Array) -> pa.Array:
         parts = (

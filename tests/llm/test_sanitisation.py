@@ -22,6 +22,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import python_steps, shuffles
 
 CARD, PHONE = "4111 1111-1111 1111", "+1 (555) 010-0199"
 
@@ -182,3 +183,10 @@ def test_terms_that_pass_a_crowded_screen_by_chance_are_spared(spark, monkeypatc
     rows = by_id(sanitise(documents_of(spark, texts)))
     assert rows[0].text == f"the market {'[REMOVED] ' * 80}[PHONE]"
     assert [rows[n].text for n in range(1, 21)] == texts[1:]
+
+
+def test_a_text_meets_one_python_worker_whether_or_not_it_is_shuffled(spark, either_join):
+    sanitised = sanitise(documents_of(spark, [f"Quixby {PHONE}", "Ask", "", None]))
+    assert python_steps(sanitised) == (2 if shuffles(sanitised) else 1)
+    rows = by_id(sanitised)
+    assert [rows[n].text for n in range(4)] == ["[REMOVED] [PHONE]", "Ask", "", None]

@@ -11,3 +11,9 @@ def shuffles(rows: DataFrame) -> int:
     with redirect_stdout(StringIO()) as plan:
         rows.explain()
     return len(re.findall(r"Exchange (hash|range)partitioning", plan.getvalue()))
+
+
+def python_steps(rows: DataFrame) -> int:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return len(re.findall(r"EvalPython|MapInArrow|MapInPandas", plan.getvalue()))
