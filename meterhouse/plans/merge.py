@@ -18,6 +18,7 @@ from meterhouse.model.trips import (
     with_fact_names,
 )
 from meterhouse.operators.frames import union_all
+from meterhouse.operators.shares import in_stretches, join_in_shares, task_count
 from meterhouse.plans.steps import forget_origins, loading
 from meterhouse.warehouse.store import Change, Warehouse
 from meterhouse.warehouse.tables import FACT, QUARANTINE, RAW, SILVER, Table
@@ -111,9 +112,9 @@ def _match_copies(arrived: DataFrame, stored: DataFrame, takes_over: Policy) ->
         compared = key_bytes("trip_sk"), _DATE, nulls_last_key(*_COMPARED), "file_id"
         return facts.where(may_match).select(*compared).toDF(*key, f"{side}_copy", f"{side}_file")
 
+    sides = copies(arrived, "new"), copies(stored, "stored")
     return (
-        copies(arrived, "new")
-        .join(copies(stored, "stored"), key)
+        join_in_shares(*sides, key, task_count(*sides))
         .withColumn("trip_sk", key_text("key"))
         .withColumn("updated", takes_over(F.col("new_copy"), F.col("stored_copy")))
     )
@@ -123,7 +124,8 @@ def _sharing_keys(arrived: DataFrame, stored: DataFrame) -> Column:
     """A filter for the files and dates in which the sides share keys. Only hashes are shuffled."""
     digest = F.xxhash64("trip_sk").alias("digest")
     new = arrived.select(digest, _DATE, F.col("file_id").alias("new"))
-    shared = new.join(stored.select(digest, F.col("file_id").alias("stored")), "digest")
+    old = stored.select(digest, F.col("file_id").alias("stored"))
+    shared = join_in_shares(new, old, ["digest"], task_count(new, old))
     places = shared.select(F.explode(F.array("new", "stored")), _DATE).distinct().collect()
     files, days = {file_id for file_id, _ in places}, {day for _, day in places}
     return F.col("file_id").isin(files) & among_dates(_DATE, days)
@@ -150,9 +152,9 @@ def _drop_losers(change: Change, table: Table, losers: DataFrame) -> None:
     if sum(stale.values()) <= MAX_BROADCAST_LOSERS:
         survivors = retired.join(F.broadcast(losers), losers.columns, "left_anti")
     else:
+        marked = union_all([retired, losers.withColumn("lost", F.lit(True))])
         survivors = (
-            union_all([retired, losers.withColumn("lost", F.lit(True))])
-            .repartitionByRange(date_column, "trip_sk")
+            in_stretches(marked, [date_column, "trip_sk"], task_count(marked))
             .withColumn("lost", F.max("lost").over(Window.partitionBy(*losers.columns)))
             .where(F.isnull("lost"))
         )
