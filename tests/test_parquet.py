@@ -1,5 +1,7 @@
 """Partitioned writes do not hold a task's rows in memory."""
 
+import pyarrow.parquet as pq
+
 from meterhouse.sources.parquet import write_parquet
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -19,3 +21,11 @@ def test_any_session_writes_partitions_unsorted_and_is_left_as_it_was(spark, tmp
     write_parquet(rows, str(tmp_path / "rows"), "part")
     assert limits == [16] and plain.conf.get(OPEN_FILES) == "0"
     assert plain.read.parquet(str(tmp_path / "rows")).where("part = id % 20").count() == 60
+
+
+def test_a_large_file_has_row_groups_that_several_tasks_can_share(spark, tmp_path):
+    noise = (f"xxhash64(id, {seed}) AS noise_{seed}" for seed in range(5))
+    write_parquet(spark.range(10**6, numPartitions=1).selectExpr(*noise), str(tmp_path / "rows"))
+    (footer,) = map(pq.read_metadata, (tmp_path / "rows").glob("part-*.parquet"))
+    sizes = [footer.row_group(group).total_byte_size for group in range(footer.num_row_groups)]
+    assert footer.num_rows == 10**6 and max(sizes) < 20 << 20
