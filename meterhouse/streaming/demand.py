@@ -137,4 +137,4 @@ def _new_trips(change: Change, raw: DataFrame, output: Table) -> tuple[DataFrame
     counted = Sightings(f"{output.name}_trips", ["trip_sk"], {c: SILVER.columns[c] for c in kept})
     dimensions = stored_dimensions(change)
     days = calendar_dates(raw, dimensions)
-    return counted.record(change, distinct_trips(raw, dimensions), days), days
+    return counted.record(change, distinct_trips(raw, dimensions), days, raw), days

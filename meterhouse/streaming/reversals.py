@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.model.dimensions import stored_dimensions
-from meterhouse.model.trips import calendar_dates, per_trip, with_trip_columns
+from meterhouse.model.trips import TRIP_KEY, calendar_dates, per_trip, with_trip_columns
+from meterhouse.operators.frames import union_labelled
+from meterhouse.operators.shares import in_shares, join_in_shares, task_count
 from meterhouse.quality.billing import charges_and_reversals
 from meterhouse.streaming.sightings import Sightings
 from meterhouse.warehouse.store import Change
@@ -32,9 +34,19 @@ def raise_reversal_alerts(change: Change, raw: DataFrame) -> None:
     """
     dimensions = stored_dimensions(change)
     days = calendar_dates(raw, dimensions)
-    arriving = with_trip_columns(per_trip(charges_and_reversals(raw, dimensions), also_by=["side"]))
-    new = _SIDES.record(change, arriving.withColumnRenamed("total_amount", "refund_amount"), days)
-    known = _SIDES.on(change, days).selectExpr("trip_sk AS known_sk", "side AS known_side")
-    paired = new.join(known, F.expr("trip_sk = known_sk AND side <> known_side"), "left_semi")
-    if change.append(REVERSAL_ALERTS, paired.select(*REVERSAL_ALERTS.columns).distinct()).isEmpty():
+    sides = in_shares(charges_and_reversals(raw, dimensions), TRIP_KEY[:4], task_count(raw))
+    arriving = with_trip_columns(per_trip(sides, also_by=["side"]))
+    arriving = arriving.withColumnRenamed("total_amount", "refund_amount")
+    earlier = _SIDES.on(change, days)
+    new = _SIDES.record(change, arriving, days, raw)
+    if change.append(REVERSAL_ALERTS, _newly_paired(earlier, new)).isEmpty():
         change.revert(REVERSAL_ALERTS, [""])
+
+
+def _newly_paired(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The charges with a reversal, unless both are earlier ones. No side is remembered twice."""
+    known = union_labelled("seen", {"earlier": earlier, "now": new})
+    charges = known.where("side = 'charge'")
+    reversals = known.where("side = 'reversal'").selectExpr("trip_sk", "seen AS reversal_seen")
+    paired = join_in_shares(charges, reversals, ["trip_sk"], task_count(known))
+    return paired.where("seen = 'now' OR reversal_seen = 'now'")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.months import month_label_of
 from meterhouse.functions.wallclock import among_dates
+from meterhouse.operators.shares import join_in_shares, task_count
 from meterhouse.warehouse.store import Change, Snapshot
 from meterhouse.warehouse.tables import Table
 
@@ -27,9 +28,18 @@ class Sightings:
         """What is remembered of some pickup dates. Other months' files are not opened."""
         return snapshot.read(self.table, months_of(days)).where(among_dates("pickup_date", days))
 
-    def record(self, change: Change, rows: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Remember rows with distinct keys and pickups on `days`, and return those that are new."""
-        unseen = rows.join(self.on(change, days), self.key, "left_anti")
+    def record(
+        self, change: Change, rows: DataFrame, days: Sequence[date], raw: DataFrame | None = None
+    ) -> DataFrame:
+        """Remember rows with distinct keys and pickups on `days`, and return those that are new.
+
+        Given the `raw` rows that they were made of, the work is sized without computing them twice.
+        """
+        unseen = rows
+        if change.parts(self.table, months_of(days)):
+            known = self.on(change, days).select(*self.key, F.lit(True).alias("_seen"))
+            tasks = task_count(rows if raw is None else raw, known)
+            unseen = join_in_shares(rows, known, self.key, tasks, "left").where(F.isnull("_seen"))
         return change.append(
             self.table, unseen.withColumn("pickup_month", month_label_of(F.col("pickup_date")))
         )

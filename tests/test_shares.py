@@ -8,9 +8,10 @@ from meterhouse.model.trips import to_fact, to_silver
 from meterhouse.operators import shares
 from meterhouse.plans import merge
 from meterhouse.sources.scratch import materialize
+from meterhouse.streaming import reversals
 from meterhouse.streaming.facts import upsert_facts
 from meterhouse.warehouse.tables import FACT
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.trips import at, raw_frame, trip
 
 SHARE = 10
@@ -57,3 +58,24 @@ def test_batches_merged_in_shares_equal_a_full_build(
         apply_batch(warehouse, upsert_facts, batch)
     rebuilt = to_fact(to_silver(raw_frame(spark, first + second), dimensions))
     assert_same_rows(warehouse.read(FACT), rebuilt)
+
+
+def test_reversals_are_paired_in_shares_once_and_in_either_order(warehouse, small_shares):
+    def taken_back(minutes: range) -> list[dict]:
+        return trips_at(minutes, fare_amount=-10.0, total_amount=-13.0)
+
+    first = trips_at(range(400)) + taken_back(range(398, 402)) * 2
+    second = trips_at(range(390, 800)) + taken_back(range(397, 403)) + taken_back(range(900, 902))
+    alerted = []
+    for batch in (first, second):
+        apply_batch(warehouse, reversals.raise_reversal_alerts, batch)
+        alerted.append(rows_of(warehouse.read(reversals.REVERSAL_ALERTS).select("pickup_datetime")))
+    assert alerted == [
+        [(row["pickup_datetime"],) for row in trips_at(minutes)]
+        for minutes in (range(398, 400), range(397, 403))
+    ]
+
+    stored, sides = warehouse.snapshot(), reversals._SIDES.table
+    files = stored.read_parts(sides, stored.parts(sides)).groupBy("file_id").count().collect()
+    assert sum(rows for _, rows in files) == 808
+    assert max(rows for _, rows in files) <= 3 * SHARE
